@@ -90,7 +90,7 @@ def drifting_pushes(
 
 
 def _visited(steps: DataFrame, width: int, fan_in: int, interval: int, span: int) -> DataFrame:
-    """The `upto` of each step that the chain takes, working in blocks of `width` microseconds."""
+    """The steps that the chain takes, with the time then `due`; blocks are `width` microseconds."""
 
     def chain(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ordered = block.sort_values("upto")
@@ -104,27 +104,29 @@ def _visited(steps: DataFrame, width: int, fan_in: int, interval: int, span: int
         reached = np.arange(entries)
         while (goes_on := following[reached] < len(upto)).any():
             reached = np.where(goes_on, following[reached], reached)
-        crossings = pd.DataFrame({"upto": upto[:entries], "next_due": next_due[reached]})
-        return crossings.drop_duplicates("next_due", keep="last")
+        # Neighbouring entries that leave the block alike need only one step.
+        ends_run = np.append(reached[:-1] != reached[1:], True)
+        return pd.DataFrame({"upto": upto[:entries], "next_due": next_due[reached]})[ends_run]
 
     def follow(block: pd.DataFrame) -> pd.DataFrame:
-        upto, _, following = chain(block[~block["is_entry"]])
+        upto, next_due, following = chain(block[~block["is_entry"]])
         taken = []
-        for index in np.searchsorted(upto, block["upto"][block["is_entry"]]):
+        for due in block["next_due"][block["is_entry"]]:
+            index = np.searchsorted(upto, due)
             while index < len(upto):
-                taken.append(index)
-                index = following[index]
-        return pd.DataFrame({"upto": upto[taken]})
+                taken.append((upto[index], due))
+                index, due = following[index], next_due[index]
+        return pd.DataFrame(taken, columns=["upto", "due"], dtype="int64")
 
     def by_block(rows: DataFrame):
         return rows.withColumn("block", F.expr(f"upto div {width}")).groupBy("block")
 
     if width > span:
-        entries = steps.agg(F.min("upto").alias("upto"))
+        entries = steps.selectExpr("min(upto) AS upto", "0L AS due")
     else:
         longer = materialize(by_block(steps).applyInPandas(cross, "upto bigint, next_due bigint"))
         entries = _visited(longer, width * fan_in, fan_in, interval, span)
     marked = steps.withColumn("is_entry", F.lit(False)).unionByName(
-        entries.selectExpr("upto", "upto AS next_due", "true AS is_entry")
+        entries.selectExpr("upto", "due AS next_due", "true AS is_entry")
     )
-    return by_block(marked).applyInPandas(follow, "upto bigint")
+    return by_block(marked).applyInPandas(follow, "upto bigint, due bigint")

@@ -3,7 +3,7 @@ WITH counts AS (
   SELECT count(*) AS log_rows, {
     kind: typeof(first(COLUMNS(* EXCLUDE log_id))),
     filled: count(COLUMNS(* EXCLUDE log_id)),
-    nans: count(*) FILTER (COLUMNS(* EXCLUDE log_id)::VARCHAR = 'nan')}
+    nans: count(if(isnan(try_cast(COLUMNS(* EXCLUDE log_id) AS DOUBLE)), 1, NULL))}
   FROM vessel_log)
 SELECT column_name,
   CASE c.kind WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(c.kind) END

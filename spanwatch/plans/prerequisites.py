@@ -1,6 +1,7 @@
 """What several queries need before they can start: the feature table and the saved model."""
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from spanwatch.storage.files import Folder
 from spanwatch.storage.warehouse import Warehouse
 
 _FEATURE_SOURCES = ["vessel_positions", "bridges", "bridge_events"]
+_first_training = threading.Lock()
 
 
 def feature_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -42,6 +44,7 @@ def saved_model(spark: SparkSession, data_dir: str, built: Warehouse | None = No
     A caller that has `built` the feature table already passes its warehouse.
     """
     registry = registry_for(spark, data_dir)
-    if not registry.latest_version():
-        training.train(built or warehouse_with_features(spark, data_dir), registry)
+    with _first_training:
+        if not registry.latest_version():
+            training.train(built or warehouse_with_features(spark, data_dir), registry)
     return registry.load()

@@ -105,9 +105,10 @@ class Table:
         """The stored rows of the partitions that `rows` would fall into."""
         return self.read(() if self.is_empty() else self.partitions_of(rows))
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`, however often."""
-        return self.read_near(rows).join(rows.select(*self.key).distinct(), self.key, "left_semi")
+    def read_matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that agree with any of `rows` in the key, or in its columns `on`."""
+        on = list(on or self.key)
+        return self.read_near(rows).join(rows.select(*on).distinct(), on, "left_semi")
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of every row as it is written; of a key's rows the highest `write_no` holds."""

@@ -75,7 +75,7 @@ def store_positions(warehouse: Warehouse, records: DataFrame) -> None:
         .withColumns({"push_start": F.expr(_BEFORE_ANY_PUSH), "is_withdrawn": F.lit(False)})
     )
     claims.upsert(changes.unionByName(displaced))
-    standing = claims.read_matching(changes).where("NOT is_withdrawn")
+    standing = claims.read_matching(changes, POSITION_KEY).where("NOT is_withdrawn")
     positions.upsert(pushed_positions(standing), remove=changes)
 
 
