@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add("stream", _run_stream, "--data", "--warehouse")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", type=_seconds, help="seconds between batches; else catch up once")
+    stream.add_argument("--every", type=_seconds, help="seconds between batches; else catch up")
     stream.add_argument("--timeout", type=_seconds, help="seconds after which to stop")
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
     stream.add_argument("--types", choices=TYPE_FILTERS, help="message types for the collector")

@@ -16,12 +16,17 @@ def parse_json(text: Column, data_type: str) -> Column:
     return F.from_json(wrapped, f"document {data_type}, is_whole boolean", _STRICT)
 
 
+def was_surely_a_string(text: Column) -> Column:
+    """Whether text read into a string field can't have been a number, boolean, array or object."""
+    return ~text.rlike(r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+)\z)")
+
+
 def json_string(variant: Column) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
 
 
-def json_integer(variant: Column, data_type: str) -> Column:
+def json_integer(variant: Column, data_type: str = "bigint") -> Column:
     """The value if it is a JSON integer that fits `data_type`, else null."""
     return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast(data_type))
 

@@ -114,4 +114,3 @@ MINUTES = TimeGrid(timedelta(minutes=1))
 PUSHES = TimeGrid(timedelta(minutes=10))
 QUARTER_HOURS = TimeGrid(timedelta(minutes=15))
 HOURS = TimeGrid(timedelta(hours=1))
-DAYS = TimeGrid(timedelta(days=1))

@@ -31,7 +31,7 @@ _RESULT = schema_of(
 def tune(
     warehouse: Warehouse,
     feature_rows: DataFrame,
-    candidates: Sequence[Settings] = tuple(evaluation.SEARCH_GRID),
+    candidates: Sequence[Settings] = evaluation.SEARCH_GRID,
 ) -> DataFrame:
     """One row per candidate with its F1 on each fold; the best also has its held-out scores.
 

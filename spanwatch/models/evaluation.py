@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ RETRAINING_PERIOD = timedelta(hours=12)
 LEARNING_RATES = [0.001, 0.01, 0.1]
 MAX_DEPTHS = [1, 3, 5, 7]
 POSITIVE_WEIGHTS = [8, 9, 10, 15]
-SEARCH_GRID = [Settings(*choice) for choice in product(LEARNING_RATES, MAX_DEPTHS, POSITIVE_WEIGHTS)]
+SEARCH_GRID = tuple(starmap(Settings, product(LEARNING_RATES, MAX_DEPTHS, POSITIVE_WEIGHTS)))
 
 
 def cross_validate(

@@ -55,8 +55,8 @@ def fit_forest(
     for round_no in range(rounds):
         targets = 2 * (signs - np.tanh(margins)) if round_no else signs
         splits, leaf_of_row = _grow_tree(cells, targets * weights, weights, max_depth)
-        leaf_weights = np.bincount(leaf_of_row, weights, 2**max_depth)
-        means = np.bincount(leaf_of_row, targets * weights, 2**max_depth) / leaf_weights.clip(1e-300)
+        shares = weights / np.bincount(leaf_of_row, weights)[leaf_of_row]
+        means = np.bincount(leaf_of_row, targets * shares, 2**max_depth)
         leaves = means * learning_rate if round_no else means
         margins += leaves[leaf_of_row]
         trees.append((splits // BINS, borders.ravel()[splits], leaves))
@@ -121,5 +121,6 @@ def _best_splits(sums: np.ndarray) -> np.ndarray:
     amount, weight = (sums[:, index].reshape(len(sums), -1) for index in (0, 1))
     all_amount, all_weight = amount[:, -1:], weight[:, -1:]
     balance = weight * (all_weight - weight)
-    gains = (amount - weight * (all_amount / all_weight)) ** 2 / np.where(balance > 0, balance, np.inf)
+    surplus = amount - weight * (all_amount / all_weight)
+    gains = surplus**2 / np.where(balance > 0, balance, np.inf)
     return np.where(gains.max(axis=1) > _MIN_GAIN, gains.argmax(axis=1), BINS - 1)

@@ -55,8 +55,8 @@ def run_trials(
         trial_no, settings_no = numbers
         model = classifier.fit(rows.where(trials[trial_no].is_train), candidates[settings_no])
         scored = classifier.score(model, rows.where(trials[trial_no].is_test))
-        tagged = scored.withColumns({"trial_no": F.lit(trial_no), "settings_no": F.lit(settings_no)})
-        return materialize(tagged.select(*_SCORED.names))
+        tags = {"trial_no": F.lit(trial_no), "settings_no": F.lit(settings_no)}
+        return materialize(scored.withColumns(tags).select(*_SCORED.names))
 
     large_fits = [
         (trial_no, settings_no)

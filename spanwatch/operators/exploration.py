@@ -126,8 +126,8 @@ def latest_positions(log: DataFrame) -> DataFrame:
 def speed_timeline(log: DataFrame) -> DataFrame:
     """Every timed row with its number in the ship's track and the seconds since the first."""
     points = timed_rows(log).selectExpr("log_id", "ship_id", "time", "ship_speed", "1 AS points")
-    counted = with_running(points, ["ship_id"], ["time", "log_id"], {"points": F.sum, "time": F.min})
-    return counted.select(
+    totals = {"points": F.sum, "time": F.min}
+    return with_running(points, ["ship_id"], ["time", "log_id"], totals).select(
         "log_id",
         "ship_id",
         (F.zeroifnull("points_before") + 1).alias("point_no"),

@@ -1,9 +1,8 @@
 """Fold a ship's messages into one record, without letting bad values replace good ones.
 
-Each column takes its last valid value or, if it has none, its first value. That rule is written as
-a ranking: every value becomes a *candidate*, and the greatest candidate wins. Taking a maximum
-needs no order and ignores repeats, so folds combine before a shuffle, across micro-batches and
-after a replay alike.
+Each column takes its last valid value or, if it has none, its first value. Stated like this, the
+fold is a set of plain aggregates over the message id. They need no order and ignore repeats, so
+folds combine before a shuffle, across micro-batches and after a replay alike.
 """
 
 from collections.abc import Sequence
@@ -13,69 +12,77 @@ from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import GUARDED_COLUMNS, is_valid
 from spanwatch.operators.ordered import with_running
-from spanwatch.schemas import BOOLEAN, LONG, SHIP_RECORD, schema_of
-from spanwatch.session import materialize
+from spanwatch.schemas import SHIP_RECORD
+from spanwatch.session import cached
 
 FOLDED_COLUMNS = [name for name in SHIP_RECORD if name != "ship_id"]
-CANDIDATES = {
-    name: schema_of(valid=BOOLEAN, rank=LONG, value=SHIP_RECORD[name]) for name in FOLDED_COLUMNS
-}
-
-
-def as_candidates(messages: DataFrame, columns: Sequence[str] = FOLDED_COLUMNS) -> DataFrame:
-    """The messages that name a ship, with a candidate in place of each non-null value."""
-    named = messages.where("ship_id IS NOT NULL")
-    return named.withColumns({name: _candidate(name) for name in columns})
-
-
-def best_candidates(candidates: DataFrame, key: Sequence[str], *extras: Column) -> DataFrame:
-    """One row per key with each column's winning candidate, and any further aggregates."""
-    winners = [F.expr(f"max({name}) AS {name}") for name in FOLDED_COLUMNS]
-    return candidates.groupBy(*key).agg(*winners, *extras)
-
-
-def as_values(candidates: DataFrame) -> DataFrame:
-    """Replace each candidate by its value."""
-    return candidates.withColumns({name: F.col(f"{name}.value") for name in FOLDED_COLUMNS})
+# A fold that is to be continued keeps, for each value, the id of the message that it came from.
+SOURCE_COLUMNS = {name: f"{name}_source" for name in FOLDED_COLUMNS}
 
 
 def fold(messages: DataFrame, within: Sequence[str] = (), *extras: Column) -> DataFrame:
     """One record per ship and group `within`, with the number of its messages as `updates`."""
-    updates = F.count("*").alias("updates")
-    key = [*within, "ship_id"]
-    return as_values(best_candidates(as_candidates(messages), key, updates, *extras))
+    values = [_from_winner(name, name, "message_id") for name in FOLDED_COLUMNS]
+    ships = messages.where("ship_id IS NOT NULL").groupBy(*within, "ship_id")
+    return ships.agg(*values, F.count("*").alias("updates"), *extras)
+
+
+def continue_folds(
+    folds: DataFrame, messages: DataFrame, key: Sequence[str], *extras: Column
+) -> DataFrame:
+    """Fold more messages into folds that have their `SOURCE_COLUMNS`, as the result has too."""
+    own_id = dict.fromkeys(SOURCE_COLUMNS.values(), F.col("message_id"))
+    fresh = messages.where("ship_id IS NOT NULL").withColumns(own_id)
+    kept = [
+        _from_winner(column, name, source)
+        for name, source in SOURCE_COLUMNS.items()
+        for column in (name, source)
+    ]
+    return fresh.unionByName(folds, allowMissingColumns=True).groupBy(*key).agg(*kept, *extras)
 
 
 def with_known_values(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace `columns` in every message by the ship's fold up to and including that message."""
     known = {name: F.greatest(name, f"{name}_before")["value"] for name in columns}
-    return _with_earlier_winners(messages, columns).withColumns(known).select(*messages.columns)
+    return _with_running_fold(messages, columns).withColumns(known).select(*messages.columns)
 
 
 def attribute_changes(messages: DataFrame) -> DataFrame:
     """Each name, type or size that differs from the one kept so far, and if it was accepted."""
     attributes = messages.select("message_id", "ship_id", *GUARDED_COLUMNS)
     comparisons = ", ".join(
-        f"""struct('{name}' AS attribute, string({name}_before.value) AS old_value,
-            string({name}.value) AS new_value, {name}.valid AS accepted)"""
+        f"""if({name}_before.value != {name}.value,
+            struct('{name}' AS attribute, string({name}_before.value) AS old_value,
+                string({name}.value) AS new_value, {name}.valid AS accepted), NULL)"""
         for name in GUARDED_COLUMNS
     )
     return (
-        _with_earlier_winners(attributes, GUARDED_COLUMNS)
+        _with_running_fold(attributes, GUARDED_COLUMNS)
         .selectExpr("message_id", "ship_id", f"inline(array({comparisons}))")
-        .where("old_value != new_value")
+        .where("attribute IS NOT NULL")
         .select("message_id", "attribute", "ship_id", "old_value", "new_value", "accepted")
     )
 
 
-def _candidate(name: str) -> Column:
-    """Valid values beat invalid ones; the later of two valid ones wins, else the earlier."""
-    valid = F.expr(f"struct(true AS valid, message_id AS rank, {name} AS value)")
-    invalid = F.expr(f"struct(false AS valid, ~message_id AS rank, {name} AS value)")
-    return F.when(is_valid(name), valid).when(F.col(name).isNotNull(), invalid)
+def _from_winner(column: str, name: str, order: str) -> Column:
+    """The aggregate that takes `column` from the row whose value of `name` the fold keeps."""
+    last_valid = F.max_by(column, F.when(is_valid(name), F.col(order)))
+    if name not in GUARDED_COLUMNS:
+        return last_valid.alias(column)
+    first = F.expr(f"min_by({column}, if({name} IS NULL, NULL, {order}))")
+    return F.coalesce(last_valid, first).alias(column)
 
 
-def _with_earlier_winners(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_running_fold(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Wrap each value so that the fold is a maximum, and add that maximum over earlier messages."""
     # Choosing the segments takes a pass of its own, which should not parse the JSON again.
-    candidates = as_candidates(materialize(messages), columns)
-    return with_running(candidates, ["ship_id"], ["message_id"], dict.fromkeys(columns, F.max))
+    with cached(messages.where("ship_id IS NOT NULL")) as named:
+        ranked = named.withColumns({name: _ranked(name) for name in columns})
+        return with_running(ranked, ["ship_id"], ["message_id"], dict.fromkeys(columns, F.max))
+
+
+def _ranked(name: str) -> Column:
+    """Valid values rank above invalid ones; the later of two valid ones wins, else the earlier."""
+    valid = F.expr(f"struct(true AS valid, message_id AS rank, {name} AS value)")
+    invalid = F.expr(f"struct(false AS valid, ~message_id AS rank, {name} AS value)")
+    return F.when(is_valid(name), valid).when(F.col(name).isNotNull(), invalid)

@@ -52,7 +52,7 @@ def event_extents(
 
 
 def class_figures() -> list[Column]:
-    """The aggregates `negatives`, `positives` and their `ratio`, which is null without positives."""
+    """The aggregates `negatives`, `positives` and their `ratio`, null without positives."""
     negatives, positives = F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)
     ratio = F.try_divide(negatives, positives)
     return [negatives.alias("negatives"), positives.alias("positives"), ratio.alias("ratio")]

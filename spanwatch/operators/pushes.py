@@ -69,7 +69,9 @@ def type_counts(messages: DataFrame) -> DataFrame:
 def completeness(parsed: DataFrame) -> DataFrame:
     """Per push: messages received, readable and without a ship; ships seen and complete."""
     # A fold is complete as soon as each required column has any valid value, so none is needed.
-    any_valid = [F.max(F.when(is_valid(name), F.col(name))).alias(name) for name in REQUIRED_COLUMNS]
+    any_valid = [
+        F.max(F.when(is_valid(name), F.col(name))).alias(name) for name in REQUIRED_COLUMNS
+    ]
     ships = (
         with_push_start(parsed)
         .groupBy("push_start", "ship_id")

@@ -1,7 +1,8 @@
--- Summer time runs from 03:00 on the last Sunday of March to 03:00 on that of October, by the clock.
+-- By the clock, summer time runs from 03:00 on the last Sunday of March to the same in October.
 -- uses: readable_state_changes
 WITH readings AS (
-  SELECT bridge_id, make_date(year(clock), 3, 31) AS march, make_date(year(clock), 10, 31) AS october,
+  SELECT bridge_id, make_date(year(clock), 3, 31) AS march,
+    make_date(year(clock), 10, 31) AS october,
     clock >= march - dayofweek(march)::INT + INTERVAL 3 HOUR
       AND clock < october - dayofweek(october)::INT + INTERVAL 3 HOUR AS is_summer,
     unnest([true, false]) AS is_fixed,

@@ -63,7 +63,8 @@ def append_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_log_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, where log and positions table disagree; failed writes show as `log_only`."""
-    return checks.hourly_differences(*read_inputs(spark, data_dir, "vessel_log", "vessel_positions"))
+    log, stored = read_inputs(spark, data_dir, "vessel_log", "vessel_positions")
+    return checks.hourly_differences(log, stored)
 
 
 def validate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,13 @@ parts AS (
     if(kind IN ('PositionReport', 'StandardClassBPositionReport'), body, NULL) AS moved
   FROM bodies)
 SELECT message_id, received_at, j ->> '$.MessageType' AS message_type,
-  if(json_type(meta, '$.MMSI') LIKE '%BIGINT', try_cast(meta ->> '$.MMSI' AS BIGINT), NULL)
-    AS ship_id,
+  if(json_type(meta, '$.MMSI') LIKE '%BIGINT',
+    try_cast(meta ->> '$.MMSI' AS BIGINT), NULL) AS ship_id,
   if(json_type(meta, '$.ShipName') = 'VARCHAR', meta ->> '$.ShipName', NULL) AS ship_name,
-  if(json_type(meta, '$.latitude') != 'VARCHAR', try_cast(meta ->> '$.latitude' AS DOUBLE), NULL)
-    AS latitude,
-  if(json_type(meta, '$.longitude') != 'VARCHAR', try_cast(meta ->> '$.longitude' AS DOUBLE), NULL)
-    AS longitude,
+  if(json_type(meta, '$.latitude') != 'VARCHAR',
+    try_cast(meta ->> '$.latitude' AS DOUBLE), NULL) AS latitude,
+  if(json_type(meta, '$.longitude') != 'VARCHAR',
+    try_cast(meta ->> '$.longitude' AS DOUBLE), NULL) AS longitude,
   if(json_type(meta, '$.time_utc') = 'VARCHAR', meta ->> '$.time_utc', NULL) AS time,
   if(json_type(size, '$.A') LIKE '%BIGINT', try_cast(size ->> '$.A' AS INT), NULL) AS dim_a,
   if(json_type(size, '$.B') LIKE '%BIGINT', try_cast(size ->> '$.B' AS INT), NULL) AS dim_b,
@@ -37,20 +37,20 @@ SELECT message_id, received_at, j ->> '$.MessageType' AS message_type,
   if(json_type(size, '$.D') LIKE '%BIGINT', try_cast(size ->> '$.D' AS INT), NULL) AS dim_d,
   try(dim_a + dim_b) AS length,
   try(dim_c + dim_d) AS width,
-  if(json_type(voyage, '$.Eta.Day') LIKE '%BIGINT', try_cast(voyage ->> '$.Eta.Day' AS INT), NULL)
-    AS eta_day,
-  if(json_type(voyage, '$.Eta.Hour') LIKE '%BIGINT', try_cast(voyage ->> '$.Eta.Hour' AS INT), NULL)
-    AS eta_hour,
-  if(json_type(voyage, '$.Eta.Minute') LIKE '%BIGINT', try_cast(voyage ->> '$.Eta.Minute' AS INT), NULL)
-    AS eta_minute,
-  if(json_type(voyage, '$.Eta.Month') LIKE '%BIGINT', try_cast(voyage ->> '$.Eta.Month' AS INT), NULL)
-    AS eta_month,
-  if(json_type(voyage, '$.Destination') = 'VARCHAR', voyage ->> '$.Destination', NULL)
-    AS destination,
-  if(json_type(typed, '$.Type') LIKE '%BIGINT', try_cast(typed ->> '$.Type' AS INT), NULL)
-    AS ship_type,
-  if(json_type(steered, '$.TrueHeading') != 'VARCHAR', try_cast(steered ->> '$.TrueHeading' AS DOUBLE), NULL)
-    AS ship_heading,
-  if(json_type(moved, '$.Sog') != 'VARCHAR', try_cast(moved ->> '$.Sog' AS DOUBLE), NULL)
-    AS ship_speed
+  if(json_type(voyage, '$.Eta.Day') LIKE '%BIGINT',
+    try_cast(voyage ->> '$.Eta.Day' AS INT), NULL) AS eta_day,
+  if(json_type(voyage, '$.Eta.Hour') LIKE '%BIGINT',
+    try_cast(voyage ->> '$.Eta.Hour' AS INT), NULL) AS eta_hour,
+  if(json_type(voyage, '$.Eta.Minute') LIKE '%BIGINT',
+    try_cast(voyage ->> '$.Eta.Minute' AS INT), NULL) AS eta_minute,
+  if(json_type(voyage, '$.Eta.Month') LIKE '%BIGINT',
+    try_cast(voyage ->> '$.Eta.Month' AS INT), NULL) AS eta_month,
+  if(json_type(voyage, '$.Destination') = 'VARCHAR',
+    voyage ->> '$.Destination', NULL) AS destination,
+  if(json_type(typed, '$.Type') LIKE '%BIGINT',
+    try_cast(typed ->> '$.Type' AS INT), NULL) AS ship_type,
+  if(json_type(steered, '$.TrueHeading') != 'VARCHAR',
+    try_cast(steered ->> '$.TrueHeading' AS DOUBLE), NULL) AS ship_heading,
+  if(json_type(moved, '$.Sog') != 'VARCHAR',
+    try_cast(moved ->> '$.Sog' AS DOUBLE), NULL) AS ship_speed
 FROM parts

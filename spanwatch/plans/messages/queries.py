@@ -29,8 +29,9 @@ def filter_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
     passed = [F.when(types.passes(), name) for name, types in pushes.TYPE_FILTERS.items()]
     return (
         _flattened(spark, data_dir)
-        .select(F.explode(F.array(*passed)).alias("setting"), "message_id", "message_type", "ship_id")
+        .withColumn("setting", F.explode(F.array(*passed)))
         .where("setting IS NOT NULL")
+        .select("setting", "message_id", "message_type", "ship_id")
     )
 
 

@@ -39,7 +39,7 @@ _VERSION = schema_of(
 
 
 def split_train_test(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The repeatable random division of the feature rows into four fifths train and a fifth test."""
+    """The repeatable random division of the feature rows: four fifths train, one fifth test."""
     rows = with_random_subset(feature_rows(*feature_inputs(spark, data_dir)), seed)
     return rows.select(*SLOT_KEY, LABEL, "subset")
 
@@ -97,7 +97,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_time_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test on the last fifth of the time span, where neighbouring slots can't leak into training."""
+    """A test on the last fifth of the time span, so that no neighbouring slot is trained on."""
     tested = evaluation.time_holdout(build_feature_table(spark, data_dir))
     return tested.select(*SLOT_KEY, "subset", *_SCORE)
 

@@ -18,7 +18,7 @@ def collect_vessel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first push of the collector in live mode, which holds all that had landed by its start."""
+    """The first push of the collector in live mode: all that had landed by its start."""
     warehouse = Warehouse.scratch(spark)
     pace = replace(collector.LIVE, stop_after_first=True)
     collector.collect_live(warehouse, _messages(spark, data_dir), pace)

@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwatch.schemas import INPUT_SCHEMAS
+from spanwatch.storage.files import Folder
+
+# Raw text compresses well and is costly to parse, so even a small file is worth several tasks.
+_RAW_TEXT_IDS = {"ais_messages": "message_id", "backfill_lines": "line_id"}
+_RAW_BYTES_PER_TASK = 128 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -12,7 +18,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    return _on_enough_tasks(rows, data_dir, name)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -28,4 +35,16 @@ def stream_input(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path to be a folder; a pattern may match a single file too.
-    return reader.parquet(input_path(data_dir, "{" + name + "}"))
+    rows = reader.parquet(input_path(data_dir, "{" + name + "}"))
+    return _on_enough_tasks(rows, data_dir, name)
+
+
+def _on_enough_tasks(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread raw text whose few, small files would leave cores idle. Large inputs stay as read."""
+    if name not in _RAW_TEXT_IDS:
+        return rows
+    spark = rows.sparkSession
+    files, size = Folder(spark, input_path(data_dir, name)).file_count_and_size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _RAW_BYTES_PER_TASK)
+    splits = max(files, size // _ROW_GROUP_BYTES)
+    return rows.repartition(tasks, _RAW_TEXT_IDS[name]) if tasks > 2 * splits else rows

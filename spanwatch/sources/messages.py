@@ -1,10 +1,18 @@
-"""Ship radio (AIS) messages: from nested JSON to flat, typed ship records."""
+"""Ship radio (AIS) messages: from nested JSON to flat, typed ship records.
+
+A plainly typed schema is by far the quickest to parse. But it can't tell an absent key from a null
+or a string from a number, and one entry that is no object spoils its map of bodies. The few
+messages where any of this may matter are read a second time, with variants.
+"""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanwatch.functions import json_values
 from spanwatch.functions.json_values import json_integer, json_number, json_string, parse_json
-from spanwatch.operators.rows import with_computed
 from spanwatch.schemas import SHIP_RECORD
 
 # The kinds of message body in order of precedence, and the fields that are read from each.
@@ -17,16 +25,27 @@ BODY_FIELDS = {
     "StaticDataReport": ["ReportB"],
     "LongRangeAisBroadcastMessage": ["ShipType"],
 }
-METADATA_KEYS = ["MMSI", "ShipName", "latitude", "longitude", "time_utc"]
+METADATA_TYPES = {
+    "MMSI": "bigint",
+    "ShipName": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "time_utc": "string",
+}
 
-# A variant tells an absent key from a null, and a string from a value that only prints like one.
-_METADATA = "struct<" + ", ".join(f"{key}: variant" for key in METADATA_KEYS) + ">"
 _DIMENSION = "struct<A: int, B: int, C: int, D: int>"
 _BODY = f"""struct<
     Sog: double, TrueHeading: double, Type: int, ShipType: int, Destination: variant,
     Dimension: {_DIMENSION}, Eta: struct<Day: int, Hour: int, Minute: int, Month: int>,
     ReportB: struct<ShipType: int, Dimension: {_DIMENSION}>>"""
-_MESSAGE = f"struct<MessageType: variant, MetaData: {_METADATA}, Message: map<string, {_BODY}>>"
+_TYPED_MESSAGE = f"""struct<
+    MessageType: string,
+    MetaData: struct<{", ".join(f"{key}: {kind}" for key, kind in METADATA_TYPES.items())}>,
+    Message: map<string, {_BODY}>>"""
+_UNTYPED_MESSAGE = f"""struct<
+    MessageType: variant,
+    MetaData: struct<{", ".join(f"{key}: variant" for key in METADATA_TYPES)}>,
+    Message: map<string, string>>"""
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
@@ -35,16 +54,11 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     A message that is no well-formed JSON object with a string `MessageType` is unreadable. Its
     `message_type` is null, and only such messages keep their `message_json`.
     """
-    parsed = with_computed(raw, "_json", parse_json(F.col("message_json"), _MESSAGE))
-    message_type = F.when(F.col("_json.is_whole"), json_string(F.col("_json.document.MessageType")))
-    has_all_keys = " AND ".join(f"_json.document.MetaData.{k} IS NOT NULL" for k in METADATA_KEYS)
-    parts = F.struct(
-        message_type.alias("message_type"),
-        F.when(F.expr(has_all_keys), F.col("_json.document.MetaData")).alias("_meta"),
-        _leading_body().alias("_body"),
-    )
+    # Passing an array of one from step to step evaluates each step once, however often it is used.
+    typed = F.array(parse_json(F.col("message_json"), _TYPED_MESSAGE))
+    parts = F.transform(F.transform(typed, _read_again_if_in_doubt), _parts)
     record = _ship_record()
-    return parsed.select("*", F.inline(F.array(F.when(message_type.isNotNull(), parts)))).select(
+    return raw.select("*", F.inline(parts)).select(
         "message_id",
         "received_at",
         "message_type",
@@ -68,28 +82,50 @@ def flatten(raw: DataFrame) -> DataFrame:
     return readable(parse_messages(raw))
 
 
-def _leading_body() -> Column:
-    """The `kind` and `fields` of the body that takes precedence.
-
-    One entry that is no object spoils the whole typed map. Those rare messages are read again
-    with their bodies as text.
-    """
-    typed = F.col("_json.document.Message")
-    as_text = parse_json(F.col("message_json"), "struct<Message: map<string, string>>")
-    retyped = F.transform_values(
-        as_text["document"]["Message"], lambda _, text: parse_json(text, _BODY)["document"]
+def _read_again_if_in_doubt(parsed: Column) -> Column:
+    message = parsed["document"]
+    certainties = [parsed["is_whole"], message["Message"].isNotNull()]
+    certainties.append(json_values.was_surely_a_string(message["MessageType"]))
+    for key, kind in METADATA_TYPES.items():
+        value = message["MetaData"][key]
+        is_text = kind == "string"
+        certainties.append(json_values.was_surely_a_string(value) if is_text else value.isNotNull())
+    untyped = F.array(parse_json(F.col("message_json"), _UNTYPED_MESSAGE))
+    return F.when(reduce(and_, certainties), message).otherwise(F.transform(untyped, _typed)[0])
+
+
+def _typed(untyped: Column) -> Column:
+    message = untyped["document"]
+    given = {key: message["MetaData"][key] for key in METADATA_TYPES}
+    readers = {"bigint": json_integer, "double": json_number, "string": json_string}
+    values = [readers[kind](given[key]).alias(key) for key, kind in METADATA_TYPES.items()]
+    has_all_keys = reduce(and_, [value.isNotNull() for value in given.values()])
+    bodies = F.transform_values(
+        message["Message"], lambda _, text: parse_json(text, _BODY)["document"]
+    )
+    return F.struct(
+        F.when(untyped["is_whole"], json_string(message["MessageType"])).alias("MessageType"),
+        F.when(has_all_keys, F.struct(*values)).alias("MetaData"),
+        bodies.alias("Message"),
     )
 
-    def pick(bodies: Column) -> Column:
-        kind = F.coalesce(*[F.when(F.map_contains_key(bodies, kind), kind) for kind in BODY_FIELDS])
-        return F.struct(kind.alias("kind"), F.try_element_at(bodies, kind).alias("fields"))
 
-    return F.transform(F.array(F.coalesce(typed, retyped)), pick)[0]
+def _parts(message: Column) -> Column:
+    """The type, metadata and leading body of a readable message; else null."""
+    bodies = message["Message"]
+    kind = F.coalesce(*[F.when(F.map_contains_key(bodies, kind), kind) for kind in BODY_FIELDS])
+    parts = F.struct(
+        message["MessageType"].alias("message_type"),
+        message["MetaData"].alias("_meta"),
+        kind.alias("_kind"),
+        F.try_element_at(bodies, kind).alias("_body"),
+    )
+    return F.when(message["MessageType"].isNotNull(), parts)
 
 
 def _body_field(name: str) -> Column:
     kinds = [kind for kind, fields in BODY_FIELDS.items() if name in fields]
-    return F.when(F.col("_body.kind").isin(kinds), F.col(f"_body.fields.{name}"))
+    return F.when(F.col("_kind").isin(kinds), F.col(f"_body.{name}"))
 
 
 def _ship_record() -> dict[str, Column]:
@@ -97,11 +133,11 @@ def _ship_record() -> dict[str, Column]:
     dimension = F.coalesce(_body_field("Dimension"), report_b["Dimension"])
     bow, stern, port, starboard = (dimension[side] for side in "ABCD")
     return {
-        "ship_id": json_integer(F.col("_meta.MMSI"), "bigint"),
-        "ship_name": json_string(F.col("_meta.ShipName")),
-        "latitude": json_number(F.col("_meta.latitude")),
-        "longitude": json_number(F.col("_meta.longitude")),
-        "time": json_string(F.col("_meta.time_utc")),
+        "ship_id": F.col("_meta.MMSI"),
+        "ship_name": F.col("_meta.ShipName"),
+        "latitude": F.col("_meta.latitude"),
+        "longitude": F.col("_meta.longitude"),
+        "time": F.col("_meta.time_utc"),
         "dim_a": bow,
         "dim_b": stern,
         "dim_c": port,

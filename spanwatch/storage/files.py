@@ -32,12 +32,19 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def listing(self) -> list[FileInfo]:
-        """Name, size and age of everything in the folder, or of the file that it turns out to be."""
+        """Name, size and age of everything in the folder, or of the path if it is a file."""
         return sorted(
             FileInfo(entry.getPath().getName(), entry.getLen(), entry.getModificationTime() / 1000)
             for entry in self._statuses()
         )
 
+    def file_count_and_size(self) -> tuple[int, int]:
+        """The number of files under the folder, and their bytes."""
+        if not self._files.exists(self._root):
+            return 0, 0
+        summary = self._files.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds something of that name."""
         return self._files.exists(self._child(name))

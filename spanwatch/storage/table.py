@@ -206,7 +206,9 @@ class Table:
         writer.options(**self.spec.file_options).save(folder.path, self.spec.file_format)
         return [f"{name}/{part}" for part in folder.names()]
 
-    def _segments_without(self, keys: DataFrame, partitions: set[str], commit: _Commit) -> list[str]:
+    def _segments_without(
+        self, keys: DataFrame, partitions: set[str], commit: _Commit
+    ) -> list[str]:
         """The commit's segments, with those that hold one of `keys` copied without these rows."""
         candidates = _within(commit.segments, partitions)
         if not candidates:

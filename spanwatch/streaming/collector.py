@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import is_complete
 from spanwatch.functions.times import feed_time, utc_now
-from spanwatch.operators.folding import as_values
 from spanwatch.operators.pushes import ALL_TYPES, TypeFilter, pushed_positions, with_push_start
 from spanwatch.schemas import BOOLEAN, POSITION, POSITION_KEY, SHIP_RECORD, TEXT, TIME, schema_of
 from spanwatch.session import cached
@@ -104,8 +103,7 @@ def collect_live(
 
 def pushed_records(warehouse: Warehouse) -> DataFrame:
     """Every record pushed so far. Unlike the CSV log, this tells empty texts from nulls."""
-    records = as_values(warehouse.table(PUSH_FOLDS).read())
-    return records.where(is_complete()).select(*PUSH_LOG.schema.names)
+    return warehouse.table(PUSH_FOLDS).read().where(is_complete()).select(*PUSH_LOG.schema.names)
 
 
 def repair_from_log(warehouse: Warehouse) -> DataFrame:

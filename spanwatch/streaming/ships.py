@@ -76,12 +76,13 @@ def keep_live_ships(warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CA
 
 
 def keep_snapshots(warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CATCH_UP) -> None:
-    """Keep the complete record of each ship and ten minutes of message time; set late ones aside."""
+    """Keep complete records by ship and ten minutes of message time; set late messages aside."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             warehouse.table(LATE_MESSAGES).upsert(batch.where(is_late()))
-            records = merge_folds(warehouse.table(SNAPSHOT_FOLDS), batch.where(~is_late()), batch_id)
+            punctual = batch.where(~is_late())
+            records = merge_folds(warehouse.table(SNAPSHOT_FOLDS), punctual, batch_id)
         warehouse.table(SNAPSHOTS).upsert(records.where(is_complete()))
 
     window_start = PUSHES.round_down(F.col("sent_at"))
@@ -89,7 +90,9 @@ def keep_snapshots(warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CAT
     run_stream(warehouse, SNAPSHOTS.name, windowed, update, pace)
 
 
-def keep_unique_messages(warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CATCH_UP) -> None:
+def keep_unique_messages(
+    warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CATCH_UP
+) -> None:
     """Append the first copy that comes of each ship and instant, leaving out late messages."""
 
     def append_unseen(batch: DataFrame, _: int) -> None:

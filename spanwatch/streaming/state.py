@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from spanwatch.operators import folding
 from spanwatch.operators.rows import salted_join
-from spanwatch.schemas import LONG, TEXT, TIME, schema_of
+from spanwatch.schemas import LONG, SHIP_RECORD, TEXT, TIME, schema_of
 from spanwatch.storage.table import Table, TableSpec
 from spanwatch.storage.warehouse import by_day
 
 
 def fold_state(name: str, window: str) -> TableSpec:
     """A table for `merge_folds`, with one fold per ship and value of the time column `window`."""
-    schema = schema_of(**{window: TIME}, ship_id=LONG, **folding.CANDIDATES, previous_time=TEXT)
+    sources = dict.fromkeys(folding.SOURCE_COLUMNS.values(), LONG)
+    schema = schema_of(**{window: TIME}, **SHIP_RECORD, **sources, previous_time=TEXT)
     return TableSpec(name, schema, [window, "ship_id"], by_day(window))
 
 
@@ -24,12 +25,11 @@ def merge_folds(state: Table, messages: DataFrame, batch_id: int) -> DataFrame:
     `previous_time` is the time text that a record had before this batch, null for a new record.
     """
     if not state.has_batch(batch_id):
-        fresh = folding.as_candidates(messages)
-        stored = state.read_matching(fresh).withColumn("previous_time", F.col("time.value"))
-        together = fresh.unionByName(stored, allowMissingColumns=True)
+        stored = state.read_matching(messages).withColumn("previous_time", F.col("time"))
         previous_time = F.max("previous_time").alias("previous_time")
-        state.upsert(folding.best_candidates(together, state.key, previous_time), batch_id=batch_id)
-    return folding.as_values(state.read_last_write())
+        merged = folding.continue_folds(stored, messages, state.key, previous_time)
+        state.upsert(merged, batch_id=batch_id)
+    return state.read_last_write().drop(*folding.SOURCE_COLUMNS.values())
 
 
 def merge_tallies(

@@ -36,7 +36,7 @@ ODD_TIMES = [
     "2024-03-31 02:30:00 +0060 UTC",
     "0000-01-01 00:00:00 +0000 UTC",
 ]
-ODD_NAMES = [None, "", "  ", "\t ", "TERN@@", "TERN ", "tern", 'Å "B", \\C', "TWO\nLINES"]
+ODD_NAMES = [None, "", "  ", "\t\N{NBSP}", "TERN@@", "TERN ", "tern", 'Å "B", \\C', "TWO\nLINES"]
 ODD_PLACES = [
     (None, 10.1),
     (nan, 10.1),
@@ -125,7 +125,8 @@ def _positions(chance: random.Random) -> list[dict]:
 
 
 def _log(chance: random.Random, positions: list[dict]) -> list[dict]:
-    again = [row | {"ship_speed": chance.choice([4.5, 9.0])} for row in chance.sample(positions, 30)]
+    repeated = chance.sample(positions, 30)
+    again = [row | {"ship_speed": chance.choice([4.5, 9.0])} for row in repeated]
     unstored = [position(1, minutes / 3) for minutes in range(1, 600, 3)]
     rows = positions[20:] + again + unstored + [position(2, 0, time=None)] * 2
     return [
@@ -191,7 +192,9 @@ def _messages(chance: random.Random) -> list[dict]:
     texts = [message_json(5, 20, bodies, ShipName=" ") for bodies in odd_bodies]
     texts += [None, "", "not json", "[]", "5", "null", "{}", whole[:-1], whole + "x", whole + whole]
     texts += [f"[{whole}]", f" \n{whole}\n", whole.replace('"', "'"), whole.replace("MMSI", "mmsi")]
-    texts += [message_json(5, 20, movement(), kind) for kind in (None, 5, ["A"], "", "positionreport")]
+    odd_types = [None, 5, "5", ["A"], "", "positionreport"]
+    texts += [message_json(5, 20, movement(), kind) for kind in odd_types]
+    texts += [message_json(7, 20, movement(), ShipName=name) for name in ("7", "[A", True, 1e30)]
     texts += [message_json(ship, 20, movement()) for ship in (None, "5", 5.5, True, 2**62)]
     texts += [message_json(6, 20, movement(), ShipName=7, latitude="60", longitude=10, time_utc=1)]
     rows += [(20, text, None) for text in texts] + [(400, "{", 9)]
@@ -215,7 +218,8 @@ def _state_changes(chance: random.Random) -> list[dict]:
 
 def _answers() -> list[dict]:
     good = [{"formatted_time": "2024-03-31 02:30:00", "state": 1, "note": "extra"}]
-    days = ["2024-01-02 23:59:59", "2024-01-03 00:00:00", "2025-12-31 23:59:59", "2026-01-01 00:00:00"]
+    days = ["2024-01-02 23:59:59", "2024-01-03 00:00:00"]
+    days += ["2025-12-31 23:59:59", "2026-01-01 00:00:00"]
     mixed = [5, None, "text", good, {"State": 1, "formatted_time": "2024-03-31 00:01:00"}]
     mixed += [{"formatted_time": time, "state": 1} for time in [*days, None, "", 5]]
     mixed += [{"formatted_time": "2024-03-31 00:40:00", "state": s} for s in (1, "0", 2.5, True)]

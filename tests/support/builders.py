@@ -85,8 +85,8 @@ def message_json(ship_id, minutes: float, bodies, message_type="PositionReport",
         "latitude": 60.125,
         "longitude": 10.125,
         "time_utc": feed_text(minutes),
-    }
-    return json.dumps({"MessageType": message_type, "MetaData": known | metadata, "Message": bodies})
+    } | metadata
+    return json.dumps({"MessageType": message_type, "MetaData": known, "Message": bodies})
 
 
 def movement(speed=5.0, heading=90) -> dict:

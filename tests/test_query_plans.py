@@ -23,7 +23,8 @@ def plan_of_query(spark, awkward_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["latest_slot_frames", "label_opening_slots", "ships_before_openings", "ships_near_bridges"]
+    "name",
+    ["latest_slot_frames", "label_opening_slots", "ships_before_openings", "ships_near_bridges"],
 )
 def test_interval_and_area_tests_are_equi_joins_inside_the_jvm(plan_of_query, name):
     plan = plan_of_query(name)
