@@ -1,26 +1,38 @@
-"""The command line: list and run queries, run the production cycle, and keep streams going."""
+"""The command line: land raw files, run queries and jobs, and keep streams going."""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spanwatch.jobs.cycle import STAGES, Cycle
+from spanwatch.jobs.exploration import explore_log
+from spanwatch.jobs.features import build_causal_features
+from spanwatch.jobs.history import load_history
 from spanwatch.jobs.monitoring import settle_outcomes
+from spanwatch.jobs.training import train_per_bridge, training_view
+from spanwatch.jobs.tuning import tune
+from spanwatch.jobs.upkeep import compact_tables
+from spanwatch.jobs.validation import validate_log
 from spanwatch.models.registry import Registry
-from spanwatch.operators.pushes import ALL_TYPES, TYPE_FILTERS
+from spanwatch.operators.pushes import EVERYTHING, TYPE_FILTERS, Box
 from spanwatch.plans import catalog
 from spanwatch.session import build_session
 from spanwatch.sources.inputs import read_input, stream_input
-from spanwatch.storage.warehouse import EVENTS, FEATURES, Warehouse
+from spanwatch.sources.raw import RAW_FORMATS
+from spanwatch.storage.warehouse import EVENTS, FEATURES, POSITIONS, Warehouse
 from spanwatch.streaming import collector, counts, forecasts, ships, slot_features
+from spanwatch.streaming.landing import land_files
 from spanwatch.streaming.runner import Pace
 
+JOBS = ["load-history", "validate", "explore", "causal-features", "tune", "train-per-bridge"]
 STREAMS = [
     "collector",
     "live-collector",
+    "closed-pushes",
     "live-ships",
     "snapshots",
     "unique-messages",
@@ -64,15 +76,32 @@ def _parser() -> argparse.ArgumentParser:
     cycle.add_argument("name", help="name of this cycle; the same name resumes it")
     cycle.add_argument("--stage", choices=STAGES, help="run this stage only")
 
+    add("job", _run_job, "--data", "--warehouse").add_argument("name", choices=JOBS)
+
+    land = add("land", _land, "--data", "--warehouse")
+    land.add_argument("format", choices=RAW_FORMATS)
+    land.add_argument("folder", help="folder in which the raw files arrive")
+
     stream = add("stream", _run_stream, "--data", "--warehouse")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", type=_seconds, help="seconds between batches; else catch up")
-    stream.add_argument("--timeout", type=_seconds, help="seconds after which to stop")
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
     stream.add_argument("--types", choices=TYPE_FILTERS, help="message types for the collector")
+    stream.add_argument(
+        "--box",
+        nargs=4,
+        type=float,
+        action="append",
+        default=[],
+        metavar=tuple(side.upper() for side in Box._fields),
+        help="area for the collector, in degrees; may be repeated",
+    )
+    for command in (land, stream):
+        command.add_argument("--every", type=_seconds, help="seconds per batch; else catch up")
+        command.add_argument("--timeout", type=_seconds, help="seconds after which to stop")
 
     add("repair", _repair, "--warehouse")
     add("settle", _settle, "--warehouse")
+    add("compact", _compact, "--warehouse")
     add("report", _show_report, "--warehouse").add_argument("name")
     return parser
 
@@ -102,10 +131,42 @@ def _run_cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     Cycle(Warehouse(spark, options.warehouse), options.data, options.name).run(options.stage).show()
 
 
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a batch job that is not part of the cycle, and show the first rows of its result."""
+    warehouse = Warehouse(spark, options.warehouse)
+    positions, events = warehouse.table(POSITIONS), warehouse.table(EVENTS)
+
+    def given(name: str) -> DataFrame:
+        return read_input(spark, options.data, name)
+
+    match options.name:
+        case "load-history":
+            result = load_history(warehouse, given("backfill_lines"))
+        case "validate":
+            result = validate_log(warehouse, given("vessel_log"))
+        case "explore":
+            result = explore_log(warehouse, given("vessel_log"), given("bridges"))
+        case "causal-features":
+            sources = positions.read(), given("bridges"), events.read()
+            result = build_causal_features(warehouse, *sources)
+        case "tune":
+            result = tune(warehouse, training_view(warehouse)).where("is_best")
+        case "train-per-bridge":
+            result = train_per_bridge(warehouse)
+    result.show(truncate=False)
+
+
+def _land(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append a folder's new raw files to their input table."""
+    warehouse, pace = Warehouse(spark, options.warehouse), Pace(options.every, options.timeout)
+    land_files(warehouse, options.folder, RAW_FORMATS[options.format], options.data, pace)
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     warehouse, pace = Warehouse(spark, options.warehouse), Pace(options.every, options.timeout)
-    types = TYPE_FILTERS.get(options.types, ALL_TYPES)
+    boxes = [Box(*sides) for sides in options.box]
+    subscription = replace(TYPE_FILTERS.get(options.types, EVERYTHING), boxes=boxes)
 
     def landing(table: str = "ais_messages"):
         return stream_input(spark, options.data, table, options.files_per_batch)
@@ -115,10 +176,12 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
     match options.name:
         case "collector":
-            collector.collect(warehouse, landing(), pace, types)
+            collector.collect(warehouse, landing(), pace, subscription)
         case "live-collector":
             live = Pace(options.every or collector.LIVE.every, options.timeout)
-            collector.collect_live(warehouse, landing(), live, types)
+            collector.collect_live(warehouse, landing(), live, subscription)
+        case "closed-pushes":
+            ships.keep_closed_pushes(warehouse, landing(), pace)
         case "live-ships":
             ships.keep_live_ships(warehouse, landing(), pace)
         case "snapshots":
@@ -152,6 +215,12 @@ def _settle(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Corrected {entries.where('was_changed').count()} outcomes")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the tables' small files, and print the folders that may now be deleted."""
+    for folder in compact_tables(Warehouse(spark, options.warehouse)):
+        print(folder)
+
+
 def _show_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the first rows of the newest edition of a report."""
     Warehouse(spark, options.warehouse).read_report(options.name).show(50, truncate=False)

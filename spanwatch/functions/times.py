@@ -65,9 +65,14 @@ def epoch_micros(instant: Column) -> Column:
     return _divide(instant - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
-def utc_now() -> Column:
-    """The time at which the query, or the micro-batch of a stream, started."""
-    return F.expr(f"{_EPOCH} + {_MICROSECOND} * unix_micros(current_timestamp())")
+def from_zoned(timestamp: Column) -> Column:
+    """The instant of one of Spark's zoned timestamps, such as a file's modification time."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(timestamp)
+
+
+def to_zoned(instant: Column) -> Column:
+    """The instant as a zoned timestamp, the only type that a watermark accepts."""
+    return F.timestamp_micros(epoch_micros(instant))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

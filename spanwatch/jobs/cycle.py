@@ -11,7 +11,7 @@ from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings
 from spanwatch.models.registry import Registry
 from spanwatch.schemas import INT, LONG, TEXT, schema_of
 from spanwatch.session import small_frame
-from spanwatch.sources.inputs import read_input, stream_input
+from spanwatch.sources.inputs import has_input, read_input, read_input_if_any, stream_input
 from spanwatch.storage.files import Folder
 from spanwatch.storage.table import TableSpec
 from spanwatch.storage.warehouse import EVENTS, FEATURES, MONITOR, POSITIONS, Warehouse
@@ -34,7 +34,8 @@ class Cycle:
     """The five stages under one cycle name, such as the time at which a scheduler started them.
 
     Each stage notes its start and its end in the warehouse. Running the same name again skips the
-    finished stages; a new name runs them all again on whatever has arrived since.
+    finished stages; a new name runs them all again on whatever has arrived since. Of the inputs,
+    only `bridges` has to exist.
     """
 
     def __init__(
@@ -43,6 +44,7 @@ class Cycle:
         self._warehouse = warehouse
         self._data_dir = data_dir
         self._settings = settings
+        self._bridges = read_input(warehouse.spark, data_dir, "bridges")
         self._registry = Registry(warehouse)
         self._notes = Folder(warehouse.spark, warehouse.path("cycles", name))
 
@@ -81,8 +83,11 @@ class Cycle:
         return rows_before, self._notes.read(finished)["rows"]
 
     def _collect(self, _: _Attempt) -> None:
-        raw = stream_input(self._warehouse.spark, self._data_dir, "ais_messages")
-        collector.collect(self._warehouse, raw)
+        source = (self._warehouse.spark, self._data_dir, "ais_messages")
+        if has_input(*source):
+            collector.collect(self._warehouse, stream_input(*source))
+        if not self._warehouse.table(collector.FAILED_PUSHES).is_empty():
+            collector.repair_from_log(self._warehouse)
 
     def _backfill(self, attempt: _Attempt) -> None:
         # On a retry the unfinished write is most likely this stage's own. Going ahead is safe
@@ -94,7 +99,7 @@ class Cycle:
         warehouse = self._warehouse
         events.merge_events(warehouse, self._input("bridge_events"), self._input("bridge_feeds"))
         positions, merged = warehouse.table(POSITIONS).read(), warehouse.table(EVENTS).read()
-        features.build_features(warehouse, positions, self._input("bridges"), merged)
+        features.build_features(warehouse, positions, self._bridges, merged)
 
     def _train(self, attempt: _Attempt) -> None:
         is_registered = self._registry.latest_version() > attempt.rows_before
@@ -112,4 +117,4 @@ class Cycle:
         return lambda: self._warehouse.table(spec).read().count()
 
     def _input(self, name: str) -> DataFrame:
-        return read_input(self._warehouse.spark, self._data_dir, name)
+        return read_input_if_any(self._warehouse.spark, self._data_dir, name)

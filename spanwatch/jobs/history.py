@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def load_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Profile the history, write it to the positions table, and return that table."""
-    parsed = _parse_and_set_aside(warehouse, lines)
+    parsed = parse_and_set_aside(warehouse, lines)
     records = parsed.where("status = 'ok'").select(*SHIP_RECORD)
     warehouse.write_reports(
         {
@@ -39,13 +39,14 @@ def backfill(warehouse: Warehouse, lines: DataFrame, yield_to_writers: bool = Tr
     if yield_to_writers and positions.is_being_written():
         log.warning("Backfill skipped: an earlier write to %s is unfinished", positions.path)
         return positions.read(partitions=())
-    parsed = _parse_and_set_aside(warehouse, lines)
+    parsed = parse_and_set_aside(warehouse, lines)
     overlap = checks.history_overlap(parsed, positions.read_near(parsed))
     warehouse.write_reports({"backfill_overlap": overlap})
     return positions.insert_missing(history_positions(parsed))
 
 
-def _parse_and_set_aside(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def parse_and_set_aside(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Parse the lines once, and keep the damaged ones in a table with their file and text."""
     text_if_damaged = F.expr("if(status = 'ok', NULL, line_text)")
     parsed = materialize(parse_history(lines).withColumn("line_text", text_if_damaged))
     warehouse.table(DAMAGED_LINES).insert_missing(damaged_lines(parsed))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,33 +64,71 @@ def train_versions(
 ) -> list[Training]:
     """Train once per split seed. The fits run side by side and are registered in order."""
     view = training_view(warehouse)
-
-    def fit(seed: int):
-        return classifier.fit(with_random_subset(view, seed).where("subset = 'train'"), settings)
-
+    models = map_concurrently(warehouse.spark, lambda seed: _fit(view, seed, settings), seeds)
     trainings = []
-    for seed, model in zip(seeds, map_concurrently(warehouse.spark, fit, seeds), strict=True):
-        scored = classifier.score(model, with_random_subset(view, seed))
-        scored = materialize(scored.select(*_ROW_COLUMNS, "probability", "prediction"))
-        saved = registry.register(model, settings, seed, _test_and_report(warehouse, scored))
+    for seed, model in zip(seeds, models, strict=True):
+        scored = _score_all(model, view, seed)
+        _report(warehouse, scored.where("subset = 'test'"))
+        saved = registry.register(model, settings, seed, _measure(scored))
         trainings.append(Training(saved, scored))
     return trainings
 
 
 def train_per_bridge(
-    warehouse: Warehouse, seed: int = DEFAULT_SEED, settings: Settings = DEFAULT_SETTINGS
+    warehouse: Warehouse,
+    seed: int = DEFAULT_SEED,
+    settings: Settings = DEFAULT_SETTINGS,
+    most_rows: int = per_bridge.BRIDGE_ROWS,
 ) -> DataFrame:
-    """Fit, save and test a model for each bridge; return every feature row with its score."""
-    rows = with_random_subset(training_view(warehouse), seed)
+    """Fit, save and test a model for each bridge; return every feature row with its score.
+
+    The models are rows of `BRIDGE_MODELS`. A bridge with more than `most_rows` is instead fitted
+    across the cluster, and its model is registered under the name `bridge_<id>`.
+    """
+    view = training_view(warehouse)
+    oversized = per_bridge.oversized_bridges(view, most_rows)
+    rows = with_random_subset(view.where(~F.col("bridge_id").isin(oversized)), seed)
     fitted = per_bridge.fit_each_bridge(rows.where("subset = 'train'"), settings)
     models = warehouse.table(BRIDGE_MODELS).replace_all(fitted)
     scored = materialize(per_bridge.score_each_bridge(rows, models, _ROW_COLUMNS))
+
+    def train_oversized(bridge_id: int) -> DataFrame:
+        own = view.where(F.col("bridge_id") == bridge_id)
+        return _train_one_bridge(own, Registry(warehouse, f"bridge_{bridge_id}"), seed, settings)
+
+    for more in map_concurrently(warehouse.spark, train_oversized, oversized):
+        scored = scored.unionByName(more)
+    trained = scored.where("subset = 'train'").select("bridge_id").distinct()
     results = scored.where("subset = 'test'").groupBy("bridge_id").agg(*_test_figures())
-    per_model = models.select("bridge_id").join(results, "bridge_id", "left")
-    warehouse.table(BRIDGE_MODEL_METRICS).replace_all(per_model.fillna({"test_rows": 0}))
+    per_model = trained.join(results, "bridge_id", "left").fillna({"test_rows": 0})
+    warehouse.table(BRIDGE_MODEL_METRICS).replace_all(per_model)
     return scored
 
 
+def _train_one_bridge(
+    rows: DataFrame, registry: Registry, seed: int, settings: Settings
+) -> DataFrame:
+    divided = with_random_subset(rows, seed)
+    extremes = F.zeroifnull(F.min(LABEL)), F.zeroifnull(F.max(LABEL))
+    lowest, highest = divided.where("subset = 'train'").agg(*extremes).first()
+    if lowest == highest:
+        certain = {"probability": F.lit(float(lowest)), "prediction": F.lit(lowest)}
+        return divided.select(*_ROW_COLUMNS).withColumns(certain)
+    model = _fit(rows, seed, settings)
+    scored = _score_all(model, rows, seed)
+    registry.register(model, settings, seed, _measure(scored))
+    return scored
+
+
+def _fit(rows: DataFrame, seed: int, settings: Settings) -> GBTClassificationModel:
+    return classifier.fit(with_random_subset(rows, seed).where("subset = 'train'"), settings)
+
+
+def _score_all(model: GBTClassificationModel, rows: DataFrame, seed: int) -> DataFrame:
+    scored = classifier.score(model, with_random_subset(rows, seed))
+    return materialize(scored.select(*_ROW_COLUMNS, "probability", "prediction"))
+
+
 def _test_figures() -> list[Column]:
     return [
         F.count("*").alias("test_rows"),
@@ -98,8 +137,12 @@ def _test_figures() -> list[Column]:
     ]
 
 
-def _test_and_report(warehouse: Warehouse, scored: DataFrame) -> Metrics:
-    tested = scored.where("subset = 'test'")
+def _measure(scored: DataFrame) -> Metrics:
+    tested = scored.where("subset = 'test'").agg(*_test_figures()).first()
+    return Metrics(feature_rows=scored.count(), **tested.asDict())
+
+
+def _report(warehouse: Warehouse, tested: DataFrame) -> None:
     warehouse.write_reports(
         {
             "training_scores": metrics.classification_report(tested, LABEL, "prediction", LABELS),
@@ -107,4 +150,3 @@ def _test_and_report(warehouse: Warehouse, scored: DataFrame) -> Metrics:
             "training_errors": tested.agg(*metrics.error_figures(LABEL, "prediction")),
         }
     )
-    return Metrics(feature_rows=scored.count(), **tested.agg(*_test_figures()).first().asDict())

@@ -13,7 +13,11 @@ from spanwatch.schemas import DOUBLE, INT, LABEL, MODEL_INPUTS, SLOT_KEY, TEXT,
 from spanwatch.session import materialize, small_frame
 
 INPUTS = list(MODEL_INPUTS)
-ROWS_PER_PARTITION = 250_000
+# Every level of every tree is a pass that merges one histogram per partition. Small tables are
+# therefore spread thinly over a few cores only, and large ones get well-filled partitions.
+_THIN_PARTITION_ROWS = 10_000
+_THIN_PARTITIONS = 8
+_FULL_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,8 @@ def fit(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> GBTClassifica
     if not row_count:
         zeros = [f"0 AS {name}" for name in [*SLOT_KEY, LABEL, *INPUTS]]
         rows, settings = rows.sparkSession.range(1).selectExpr(*zeros), replace(settings, rounds=1)
-    partitions = max(math.ceil(row_count / ROWS_PER_PARTITION), 2)
+    thinly = min(math.ceil(row_count / _THIN_PARTITION_ROWS), _THIN_PARTITIONS)
+    partitions = max(math.ceil(row_count / _FULL_PARTITION_ROWS), thinly, 2)
     laid_out = rows.repartition(partitions, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
     trees = GBTClassifier(
         featuresCol="_inputs",

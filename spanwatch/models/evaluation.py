@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from itertools import product, starmap
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions.times import TimeGrid
@@ -13,10 +13,12 @@ from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings
 from spanwatch.models.trials import TASK_ROWS, Trial, run_trials
 from spanwatch.operators import metrics
 from spanwatch.operators.labels import HORIZON
-from spanwatch.schemas import LABEL, SLOT_KEY
+from spanwatch.schemas import LABEL, LONG, SLOT_KEY, schema_of
+from spanwatch.session import small_frame
 
 FOLDS = 5
 RETRAINING_PERIOD = timedelta(hours=12)
+_RETRAINING = schema_of(period=LONG, train_rows=LONG, positives=LONG)
 
 # The values that tuning compares, in every combination.
 LEARNING_RATES = [0.001, 0.01, 0.1]
@@ -78,14 +80,14 @@ def walk_forward(
         }
     )
     retrainings = _retrainings(dated)
-    fitted = retrainings.where("positives > 0 AND positives < train_rows").select("period")
     trials = [
         Trial(F.col("known_from") <= number, F.col("period") == number)
-        for (number,) in fitted.collect()
+        for number, train_rows, positives in retrainings
+        if 0 < positives < train_rows
     ]
     scored = run_trials(dated, trials, [settings], task_rows).select(*SLOT_KEY, "probability")
     return (
-        dated.join(F.broadcast(retrainings), "period")
+        dated.join(F.broadcast(small_frame(rows.sparkSession, retrainings, _RETRAINING)), "period")
         .join(scored, SLOT_KEY, "left")
         .select(
             *rows.columns,
@@ -97,19 +99,18 @@ def walk_forward(
     )
 
 
-def _retrainings(dated: DataFrame) -> DataFrame:
-    """The rows and openings known at the start of each period with rows: two lines per day."""
+def _retrainings(dated: DataFrame) -> list[tuple[int, int, int]]:
+    """Each period that has rows, with the rows and openings known at its start: two per day."""
     changes = dated.selectExpr(
         f"stack(2, period, true, 0, 0, known_from, false, 1, {LABEL})"
         " AS (period, has_rows, new_rows, new_positives)"
     )
-    so_far = Window.orderBy("period")
-    return (
-        changes.groupBy("period")
-        .agg(
-            F.bool_or("has_rows").alias("has_rows"),
-            F.sum(F.sum("new_rows")).over(so_far).alias("train_rows"),
-            F.sum(F.sum("new_positives")).over(so_far).alias("positives"),
-        )
-        .where("has_rows")
+    by_period = changes.groupBy("period").agg(
+        F.bool_or("has_rows"), F.sum("new_rows"), F.sum("new_positives")
     )
+    retrainings, train_rows, positives = [], 0, 0
+    for number, has_rows, new_rows, new_positives in sorted(by_period.collect()):
+        train_rows, positives = train_rows + new_rows, positives + new_positives
+        if has_rows:
+            retrainings.append((number, train_rows, positives))
+    return retrainings

@@ -1,7 +1,8 @@
 """A separate classifier for every bridge, kept as rows of a table.
 
 A bridge has at most one feature row per quarter hour, 35,000 a year, however much traffic it sees.
-Each model is therefore fitted in one task, and the bridges spread over the cluster.
+Each model is therefore fitted in one task, and the bridges spread over the cluster. Callers first
+take out the bridges that `oversized_bridges` names.
 """
 
 from dataclasses import asdict
@@ -9,11 +10,16 @@ from dataclasses import asdict
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings, input_array, predicted_label
 from spanwatch.models.small_fits import Forest, fit_forest
 from spanwatch.schemas import DOUBLE, INT, LABEL, LONG, schema_of
+from spanwatch.session import shuffle_partitions
+
+# The feature rows of fourteen years, whose inputs take 170 MB.
+BRIDGE_ROWS = 500_000
 
 # The arrays are those of a `Forest`. They are null if all train rows had `only_label`.
 BRIDGE_MODEL = schema_of(
@@ -26,6 +32,12 @@ BRIDGE_MODEL = schema_of(
 )
 
 
+def oversized_bridges(rows: DataFrame, most_rows: int = BRIDGE_ROWS) -> list[int]:
+    """The bridges with more feature rows than one task should hold."""
+    sizes = rows.groupBy("bridge_id").count()
+    return sorted(row.bridge_id for row in sizes.where(F.col("count") > most_rows).collect())
+
+
 def fit_each_bridge(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One `BRIDGE_MODEL` row for every bridge among the labelled feature rows."""
     options = asdict(settings)
@@ -71,5 +83,5 @@ def score_each_bridge(rows: DataFrame, models: DataFrame, keep: list[str]) -> Da
 def _spread_by_bridge(rows: DataFrame) -> DataFrame:
     """Fix the number of tasks. Fitting is costly per byte, so merging small partitions hurts."""
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, 2 * spark.sparkContext.defaultParallelism), "bridge_id")
+    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "bridge_id")

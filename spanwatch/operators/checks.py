@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanwatch.functions.geometry import Point, is_true, without_nan
+from spanwatch.functions.geometry import Point, great_circle_distance, is_true, without_nan
 from spanwatch.functions.ships import is_valid
-from spanwatch.functions.times import HOURS, feed_time
-from spanwatch.operators.rows import last_per_key, salted_join, with_computed
+from spanwatch.functions.times import HOURS, feed_time, seconds_between
+from spanwatch.operators.joins import lookup_join
+from spanwatch.operators.ordered import with_running
+from spanwatch.operators.resampling import track_points
+from spanwatch.operators.rows import last_per_key, with_computed
 from spanwatch.schemas import POSITION, POSITION_KEY
 
+TOP_KNOTS = 100.0
+POSITION_ERROR_M = 100.0
+_NAUTICAL_MILE_M = 1852.0
+
 
 def log_positions(log: DataFrame) -> DataFrame:
     """The log's rows with a time as rows of the positions table; of repeated keys the last."""
@@ -25,7 +32,7 @@ def with_broken_rules(log: DataFrame) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    rows = salted_join(log, repeated_keys, POSITION_KEY, spread_by=["log_id"], how="left")
+    rows = lookup_join(log, repeated_keys, POSITION_KEY, spread_by=["log_id"], how="left")
     broken = [F.when(is_broken, name) for name, is_broken in _rules().items()]
     return rows.select(*log.columns, F.array_compact(F.array(*broken)).alias("broken_rules"))
 
@@ -74,6 +81,29 @@ def hourly_differences(log: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def track_jumps(positions: DataFrame, top_knots: float = TOP_KNOTS) -> DataFrame:
+    """Ships whose track moves faster than any ship can, as when transponders share a number.
+
+    `moves` counts the steps between a ship's possible positions, and `jumps` the too fast ones.
+    """
+    points = track_points(positions).where(Point.named().is_possible())
+    stops = points.withColumn("stop", F.struct("observed_at", "latitude", "longitude"))
+    steps = with_running(stops, ["ship_id"], ["observed_at"], {"stop": F.max})
+    metres = great_circle_distance(Point.named("stop_before."), Point.named())
+    hours = seconds_between(F.col("stop_before.observed_at"), F.col("observed_at")) / 3600
+    reach = hours * (top_knots * _NAUTICAL_MILE_M) + POSITION_ERROR_M
+    return (
+        steps.withColumn("jump_m", F.when(metres > reach, metres))
+        .groupBy("ship_id")
+        .agg(
+            F.count("stop_before").alias("moves"),
+            F.count("jump_m").alias("jumps"),
+            F.max("jump_m").alias("longest_jump_m"),
+        )
+        .where("jumps > 0")
+    )
+
+
 def _rules() -> dict[str, Column]:
     return {
         "length": ~is_valid("length"),

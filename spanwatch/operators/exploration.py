@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spanwatch.functions.geometry import Point
 from spanwatch.functions.times import day_text, feed_time, seconds_between
+from spanwatch.operators.joins import lookup_join
 from spanwatch.operators.ordered import with_row_number, with_running
-from spanwatch.operators.rows import last_per_key, salted_join, with_computed
+from spanwatch.operators.rows import last_per_key, with_computed
 from spanwatch.operators.spatial import in_watch_boxes
 from spanwatch.schemas import ETA_COLUMNS
 
@@ -87,7 +88,7 @@ def inconsistent_types(log: DataFrame) -> DataFrame:
 def rows_of_ships(log: DataFrame, ships: DataFrame) -> DataFrame:
     """The log rows of the ships that occur in `ships`."""
     listed = ships.select("ship_id").distinct()
-    return salted_join(log, listed, ["ship_id"], spread_by=["log_id"], how="left_semi")
+    return lookup_join(log, listed, ["ship_id"], spread_by=["log_id"], how="left_semi")
 
 
 def eta_variation(log: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def path_pieces(log: DataFrame, piece_points: int = PIECE_POINTS) -> DataFrame:
     if piece_points > 1:
         return pieces.where("piece_no > 1 OR size(path) > 1")
     drawable = numbered.where("point_no = 2").select("ship_id")
-    return salted_join(pieces, drawable, ["ship_id"], spread_by=["piece_no"], how="left_semi")
+    return lookup_join(pieces, drawable, ["ship_id"], spread_by=["piece_no"], how="left_semi")
 
 
 def tracks_near_bridges(log: DataFrame, bridges: DataFrame) -> DataFrame:

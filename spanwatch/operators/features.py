@@ -13,16 +13,17 @@ LOSS_REASONS = ["warm_up", "no_ships", "no_size", "shadowed", "kept"]
 
 def feature_rows(positions: DataFrame, bridges: DataFrame, events: DataFrame) -> DataFrame:
     """The rows of the feature table, from positions (or log rows) and UTC events."""
-    occupied = traffic.occupied_slots(resampling.next_observation_spans(positions), bridges)
-    return with_slot_time(labels.with_label(_with_lags(occupied), events)).select(*FEATURE_ROW)
+    spans = resampling.next_observation_spans(positions)
+    return _labelled_and_lagged(traffic.occupied_slots(spans, bridges), events)
 
 
 def causal_feature_rows(positions: DataFrame, bridges: DataFrame, events: DataFrame) -> DataFrame:
     """Feature rows without look-ahead: past observations, true geometry and final labels."""
     spans = resampling.past_observation_spans(positions)
-    lagged = _with_lags(traffic.occupied_slots(spans, bridges, true_approach))
-    final = lagged.join(labels.event_extents(events), "bridge_id").where("slot <= last_final_slot")
-    return with_slot_time(labels.with_label(final, events)).select(*FEATURE_ROW)
+    occupied = traffic.occupied_slots(spans, bridges, true_approach)
+    rows = _labelled_and_lagged(occupied, events).join(labels.event_extents(events), "bridge_id")
+    is_final = F.col("time") <= QUARTER_HOURS.start(F.col("last_final_slot"))
+    return rows.where(is_final).select(*FEATURE_ROW)
 
 
 def traffic_series(positions: DataFrame, bridges: DataFrame) -> DataFrame:
@@ -50,6 +51,11 @@ def loss_reason() -> Column:
     )
 
 
+def _labelled_and_lagged(occupied: DataFrame, events: DataFrame) -> DataFrame:
+    """Labels come first, while the rows are narrow and still partitioned by bridge and slot."""
+    return with_slot_time(_with_lags(labels.with_label(occupied, events))).select(*FEATURE_ROW)
+
+
 def _with_lags(occupied: DataFrame) -> DataFrame:
     """The slots whose own figures and all lags are known.
 

@@ -22,7 +22,7 @@ SOURCE_COLUMNS = {name: f"{name}_source" for name in FOLDED_COLUMNS}
 
 def fold(messages: DataFrame, within: Sequence[str] = (), *extras: Column) -> DataFrame:
     """One record per ship and group `within`, with the number of its messages as `updates`."""
-    values = [_from_winner(name, name, "message_id") for name in FOLDED_COLUMNS]
+    values = [_kept_value(name, "message_id") for name in FOLDED_COLUMNS]
     ships = messages.where("ship_id IS NOT NULL").groupBy(*within, "ship_id")
     return ships.agg(*values, F.count("*").alias("updates"), *extras)
 
@@ -33,12 +33,10 @@ def continue_folds(
     """Fold more messages into folds that have their `SOURCE_COLUMNS`, as the result has too."""
     own_id = dict.fromkeys(SOURCE_COLUMNS.values(), F.col("message_id"))
     fresh = messages.where("ship_id IS NOT NULL").withColumns(own_id)
-    kept = [
-        _from_winner(column, name, source)
-        for name, source in SOURCE_COLUMNS.items()
-        for column in (name, source)
-    ]
-    return fresh.unionByName(folds, allowMissingColumns=True).groupBy(*key).agg(*kept, *extras)
+    values = [_kept_value(name, source) for name, source in SOURCE_COLUMNS.items()]
+    sources = [_kept_source(name, source) for name, source in SOURCE_COLUMNS.items()]
+    both = fresh.unionByName(folds, allowMissingColumns=True)
+    return both.groupBy(*key).agg(*values, *sources, *extras)
 
 
 def with_known_values(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,13 +62,21 @@ def attribute_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-def _from_winner(column: str, name: str, order: str) -> Column:
-    """The aggregate that takes `column` from the row whose value of `name` the fold keeps."""
-    last_valid = F.max_by(column, F.when(is_valid(name), F.col(order)))
+def _kept_value(name: str, order: str) -> Column:
+    """The aggregate that folds the column `name`."""
+    last_valid = F.max_by(name, F.when(is_valid(name), F.col(order)))
     if name not in GUARDED_COLUMNS:
-        return last_valid.alias(column)
-    first = F.expr(f"min_by({column}, if({name} IS NULL, NULL, {order}))")
-    return F.coalesce(last_valid, first).alias(column)
+        return last_valid.alias(name)
+    first = F.expr(f"min_by({name}, if({name} IS NULL, NULL, {order}))")
+    return F.coalesce(last_valid, first).alias(name)
+
+
+def _kept_source(name: str, order: str) -> Column:
+    """The aggregate that gives the `order` of the row from which `_kept_value` takes its value."""
+    last_valid = F.max(F.when(is_valid(name), F.col(order)))
+    if name not in GUARDED_COLUMNS:
+        return last_valid.alias(order)
+    return F.coalesce(last_valid, F.expr(f"min(if({name} IS NULL, NULL, {order}))")).alias(order)
 
 
 def _with_running_fold(messages: DataFrame, columns: Sequence[str]) -> DataFrame:

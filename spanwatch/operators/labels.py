@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanwatch.functions.times import QUARTER_HOURS, TimeGrid
+from spanwatch.functions.times import QUARTER_HOURS, TimeGrid, seconds_between
+from spanwatch.operators.ordered import with_running
 from spanwatch.operators.rows import spread
 from spanwatch.schemas import LABEL
-from spanwatch.sources.bridge_states import openings
+from spanwatch.sources.bridge_states import CLOSED, OPENED, openings
 
 HORIZON = timedelta(minutes=30)
 
@@ -51,6 +52,28 @@ def event_extents(
     )
 
 
+def open_spells(events: DataFrame) -> DataFrame:
+    """Each distinct opening with the bridge's next later event, if it has one.
+
+    `ended_by` is 'closing', 'opening' where the closing is missing, or 'fault'. Of several states
+    at one instant the lowest counts.
+    """
+    instants = events.groupBy("bridge_id", "time").agg(
+        F.bool_or(F.col("state") == OPENED).alias("is_opening"),
+        F.struct("time", F.min("state").alias("state")).alias("event"),
+    )
+    backwards = with_running(instants, ["bridge_id"], [F.desc("time")], {"event": F.min})
+    end = F.col("event_before")
+    ended_by = F.when(end["state"] == CLOSED, "closing").when(end["state"] == OPENED, "opening")
+    return backwards.where("is_opening").select(
+        "bridge_id",
+        F.col("time").alias("opened_at"),
+        end["time"].alias("ended_at"),
+        ended_by.when(end.isNotNull(), "fault").alias("ended_by"),
+        seconds_between(F.col("time"), end["time"]).alias("open_seconds"),
+    )
+
+
 def class_figures() -> list[Column]:
     """The aggregates `negatives`, `positives` and their `ratio`, null without positives."""
     negatives, positives = F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)

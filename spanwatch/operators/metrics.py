@@ -79,6 +79,28 @@ def classification_report(
     return totals.selectExpr(f"inline(concat(lines, array({macro}, {weighted})))", "accuracy")
 
 
+def threshold_scores(rows: DataFrame, truth: str, probability: str, steps: int = 20) -> DataFrame:
+    """Precision, recall and F1 of label 1 if it is predicted above each `threshold`; one pass.
+
+    The thresholds divide the range from 0 to 1 into `steps` equal parts.
+    """
+    is_true = F.col(truth) == 1
+
+    def line(threshold: float) -> Column:
+        is_guessed = F.col(probability) > threshold
+        hits, guessed, support = map(F.count_if, (is_true & is_guessed, is_guessed, is_true))
+        return F.struct(
+            F.lit(threshold).alias("threshold"),
+            guessed.alias("predicted"),
+            _share(hits, guessed).alias("precision_score"),
+            _share(hits, support).alias("recall_score"),
+            _share(2 * hits, guessed + support).alias("f1_score"),
+        )
+
+    lines = F.array(*[line(step / steps) for step in range(1, steps)])
+    return rows.agg(lines.alias("lines")).select(F.inline("lines"))
+
+
 def _class_line(truth: str, guess: str, label, undefined: float) -> Column:
     is_true, is_guessed = F.col(truth) == label, F.col(guess) == label
     hits, support = F.count_if(is_true & is_guessed), F.count_if(is_true)

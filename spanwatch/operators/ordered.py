@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwatch.session import materialize
+from spanwatch.session import materialize, shuffle_partitions
 
 
 def with_running(
@@ -43,6 +43,7 @@ def with_running(
     running = {f"{name}_before": total(name).over(earlier_rows) for name, total in totals.items()}
     return (
         segments.unionByName(summaries, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_segment")
         .withColumns(running)
         .where(F.col("_is_summary").isNull())
         .drop("_segment", "_is_summary")

@@ -76,6 +76,33 @@ def approximate_percentiles(
     )
 
 
+def mean_shifts(
+    earlier: DataFrame, later: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and column, the means of two tables and the `shift` between them.
+
+    The shift is counted in standard deviations of the earlier values. It is null if these don't
+    vary, or if either table has no value.
+    """
+    numbers = [f"{_number(name)} AS `{name}`" for name in columns]
+    both = earlier.selectExpr(*by, "false AS is_later", *numbers).union(
+        later.selectExpr(*by, "true AS is_later", *numbers)
+    )
+    old, new = F.expr("if(is_later, NULL, value)"), F.expr("if(is_later, value, NULL)")
+    deviation = F.when(F.min(old) < F.max(old), F.stddev_samp(old))
+    return (
+        both.unpivot([*by, "is_later"], list(columns), "column_name", "value")
+        .groupBy(*by, "column_name")
+        .agg(
+            F.count(old).alias("earlier_count"),
+            F.count(new).alias("later_count"),
+            F.avg(old).alias("earlier_mean"),
+            F.avg(new).alias("later_mean"),
+            F.try_divide(F.avg(new) - F.avg(old), deviation).alias("shift"),
+        )
+    )
+
+
 def _number(name: str) -> str:
     return f"nanvl(double(`{name}`), NULL)"
 

@@ -2,34 +2,59 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanwatch.functions.geometry import is_true
 from spanwatch.functions.ships import REQUIRED_COLUMNS, is_complete, is_valid
 from spanwatch.functions.times import PUSHES
 from spanwatch.operators.rows import last_per_key, top_per_group
 from spanwatch.schemas import POSITION, POSITION_KEY
 
 
+class Box(NamedTuple):
+    """An area between two latitudes and two longitudes, borders included."""
+
+    south: float
+    west: float
+    north: float
+    east: float
+
+    def holds_ship(self) -> Column:
+        """Whether the row's position lies in the box."""
+        in_latitude = F.col("latitude").between(self.south, self.north)
+        return is_true(in_latitude & F.col("longitude").between(self.west, self.east))
+
+
 @dataclass(frozen=True)
-class TypeFilter:
-    """Passes message types that are not on `skip` and, unless it is empty, are on `allow`."""
+class Subscription:
+    """The messages to collect: of no type on `skip`, of a type on `allow`, from one of `boxes`.
+
+    An empty list sets no condition.
+    """
 
     skip: Sequence[str] = ()
     allow: Sequence[str] = ()
+    boxes: Sequence[Box] = ()
 
     def passes(self) -> Column:
-        """Whether the row's `message_type` passes."""
-        message_type = F.col("message_type")
-        allowed = message_type.isin(*self.allow) if self.allow else F.lit(True)
-        return allowed & ~message_type.isin(*self.skip) if self.skip else allowed
+        """Whether the flattened message is wanted."""
+        wanted = ~F.col("message_type").isin(list(self.skip))
+        if self.allow:
+            wanted &= F.col("message_type").isin(list(self.allow))
+        if self.boxes:
+            wanted &= reduce(or_, [box.holds_ship() for box in self.boxes])
+        return wanted
 
 
-ALL_TYPES = TypeFilter()
+EVERYTHING = Subscription()
 TYPE_FILTERS = {
-    "positions_only": TypeFilter(allow=["PositionReport"]),
-    "skip_frequent": TypeFilter(
+    "positions_only": Subscription(allow=["PositionReport"]),
+    "skip_frequent": Subscription(
         skip=[
             "PositionReport",
             "UnknownMessage",

@@ -38,6 +38,14 @@ def observations(positions: DataFrame) -> DataFrame:
     )
 
 
+def track_points(positions: DataFrame) -> DataFrame:
+    """Where each ship was at every instant at which it was observed."""
+    points = observations(positions).select(
+        "ship_id", "observed_at", "precedence", "latitude", "longitude"
+    )
+    return first_per_key(points, ["ship_id", "observed_at"], "precedence").drop("precedence")
+
+
 def first_in_slot(observed: DataFrame, grid: TimeGrid = QUARTER_HOURS) -> DataFrame:
     """Each ship's earliest observation in every `slot` in which it has one."""
     slotted = observed.withColumn("slot", grid.floor(F.col("observed_at")))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 16
 _LONGEST_ARRAY = 4096
 
 
@@ -69,24 +68,6 @@ def top_counts(rows: DataFrame, key: str, name: str, count: int) -> DataFrame:
     return top_per_group(counts, [], [F.desc(name), F.asc(key)], count).select("place", key, name)
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join `rows`, in which a key may be very frequent, to a lookup with few rows per key.
-
-    The rows of a key are divided by a hash of `spread_by` and the lookup is repeated for each
-    part. Both sides then enter the join straight from a shuffle, which lets adaptive execution
-    split further any part that is still too large.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
-
-
 def with_action(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Mark each incoming row 'inserted', 'updated' or 'unchanged'; null equals null."""
     values = _other_columns(stored, key)

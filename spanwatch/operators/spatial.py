@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from spanwatch.functions import geometry
 from spanwatch.functions.geometry import Point
-from spanwatch.operators.rows import salted_join
+from spanwatch.operators.joins import BROADCAST_BYTES, salted_join
 
 CELL_DEGREES = (0.0625, 1.0, 16.0, 256.0)
-BROADCAST_BYTES = 32 * 1024 * 1024
 _CELLS_ACROSS = 16
 _GRID_LIMIT_DEGREES = 1024.0
 _ENTRY_BYTES = 128
@@ -141,6 +140,6 @@ def _join_on_cells(
     if sum(bytes_by_grid.values()) <= broadcast_bytes:
         paired = located.join(F.broadcast(cells), _CELL)
     else:
-        paired = salted_join(located, cells.hint("merge"), _CELL, spread_by=positions.columns)
+        paired = salted_join(located, cells, _CELL, spread_by=positions.columns)
     in_box = "latitude BETWEEN _south AND _north AND longitude BETWEEN _west AND _east"
     return paired.where(in_box).drop(*_CELL, *_BOX)

@@ -17,11 +17,13 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions.times import TimeGrid, epoch_micros
-from spanwatch.operators.rows import salted_join, spread
+from spanwatch.operators.joins import lookup_join
+from spanwatch.operators.ordered import with_row_number
+from spanwatch.operators.rows import spread
 from spanwatch.session import materialize
 
 STEPS_PER_TASK = 4_000_000
@@ -50,9 +52,8 @@ def ticks(
         steps = arrivals.select("upto", (F.col("upto") + interval_micros).alias("next_due"))
         visited = _visited(steps, interval_micros * fan_in, fan_in, interval_micros, end - start)
         arrivals = arrivals.join(visited, "upto", "left_semi")
-    # There is at most one tick per interval, however many messages arrive.
-    tick_no = F.row_number().over(Window.orderBy("upto")).cast("bigint") - 1
-    return arrivals.select(tick_no.alias("tick_no"), "received_at", "message_id")
+    numbered = with_row_number(arrivals, "place", [], ["upto"])
+    return numbered.selectExpr("place - 1 AS tick_no", "received_at", "message_id")
 
 
 def drifting_pushes(
@@ -61,17 +62,21 @@ def drifting_pushes(
     """The pushes that every `ticks_per_push`-th tick closes, with their messages and ships."""
     messages = materialize(messages.select("received_at", "message_id", "ship_id"))
     arrival = F.struct("received_at", "message_id")
-    pushes = materialize(
+    borders = (
         ticks(messages, interval)
         .where(F.col("tick_no") % ticks_per_push == 0)
-        .select(F.expr(f"tick_no div {ticks_per_push} AS push_no"), arrival.alias("closing"))
-        .withColumn("opening", F.lag("closing").over(Window.orderBy("push_no")))
-        .where("push_no > 0")
+        .select(F.expr(f"tick_no div {ticks_per_push} AS closes"), arrival.alias("arrival"))
+    )
+    pushes = (
+        borders.withColumn("push_no", F.expr("explode(array(closes, closes + 1))"))
+        .groupBy("push_no")
+        .agg(F.min("arrival").alias("opening"), F.max("arrival").alias("closing"))
+        .where("opening < closing")
     )
     # A push lasts at least one period, so no more than two overlap any period.
     periods = TimeGrid(interval * ticks_per_push)
     first, last = (periods.floor(F.col(f"{side}.received_at")) for side in ("opening", "closing"))
-    candidates = salted_join(
+    candidates = lookup_join(
         messages.withColumn("period", periods.floor(F.col("received_at"))),
         spread(pushes, "period", first, last),
         ["period"],

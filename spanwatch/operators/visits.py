@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from spanwatch.functions.geometry import is_true
 from spanwatch.functions.ships import NEAR_M
-from spanwatch.functions.times import TimeGrid
+from spanwatch.functions.times import TimeGrid, feed_time
+from spanwatch.operators.joins import lookup_join
 from spanwatch.operators.labels import HORIZON
 from spanwatch.operators.ordered import with_row_number
-from spanwatch.operators.resampling import observations
-from spanwatch.operators.rows import first_per_key, salted_join, spread
+from spanwatch.operators.resampling import track_points
+from spanwatch.operators.rows import spread, with_computed
 from spanwatch.operators.spatial import in_zones, within_distance
 from spanwatch.sources.bridge_states import openings
 
@@ -30,11 +31,7 @@ def visits(
     Runs are first found within blocks of a track. Only those that touch the edge of their block,
     two per block at most, are then compared along the whole track.
     """
-    points = observations(positions).select(
-        "ship_id", "observed_at", "precedence", "latitude", "longitude"
-    )
-    track = first_per_key(points, ["ship_id", "observed_at"], "precedence").drop("precedence")
-    numbered = with_row_number(track, "point_no", ["ship_id"], ["observed_at"])
+    numbered = with_row_number(track_points(positions), "point_no", ["ship_id"], ["observed_at"])
     single_points = in_zones(numbered, bridges).selectExpr(
         "bridge_id",
         "ship_id",
@@ -62,11 +59,13 @@ def near_before_openings(
     periods = TimeGrid(lead)
     observed_at, opened_at = F.col("observed_at"), F.col("opened_at")
     watch_from = opened_at - F.lit(lead)
-    near = within_distance(observations(positions), bridges, metres)
+    near = with_computed(
+        within_distance(positions, bridges, metres), "observed_at", feed_time(F.col("time"))
+    )
     watched = spread(
         openings(events).distinct(), "period", periods.floor(watch_from), periods.floor(opened_at)
     )
-    paired = salted_join(
+    paired = lookup_join(
         near.withColumn("period", periods.floor(observed_at)),
         watched,
         ["bridge_id", "period"],

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from spanwatch.functions.times import CIVIL_BRIDGE_ZONE, LEGACY_BRIDGE_ZONE
 from spanwatch.jobs import history
 from spanwatch.jobs.features import build_causal_features, build_features, reprocess_raw_feeds
-from spanwatch.operators import features, labels, monitor
+from spanwatch.operators import features, labels, monitor, profiles
 from spanwatch.operators.resampling import slots_of
 from spanwatch.plans.prerequisites import feature_inputs, warehouse_with_features
-from spanwatch.schemas import LABEL, SLOT_KEY
+from spanwatch.schemas import LABEL, SLOT_KEY, TRAFFIC
 from spanwatch.sources.bridge_states import utc_events
 from spanwatch.sources.inputs import read_input, read_inputs
 from spanwatch.storage.warehouse import CAUSAL_FEATURES, FEATURES, POSITIONS, Warehouse
@@ -47,6 +47,11 @@ def label_time_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def opening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each opening lasted, to check the label's horizon and find missing closings."""
+    return labels.open_spells(utc_events(read_input(spark, data_dir, "bridge_events")))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bridge, the ratio of quiet slots to opening slots, for choosing the class weight."""
     events = utc_events(read_input(spark, data_dir, "bridge_events"))
@@ -101,6 +106,13 @@ def features_from_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(FEATURES).read()
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each bridge's newly collected traffic lies from what the model was trained on."""
+    stored = features.feature_rows(*feature_inputs(spark, data_dir))
+    collected = features_from_raw_feeds(spark, data_dir)
+    return profiles.mean_shifts(stored, collected, list(TRAFFIC), by=["bridge_id"])
+
+
 def latest_slot_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bridge's newest feature row: the history it rests on and the window it speaks for."""
     frames = monitor.latest_frames(features.feature_rows(*feature_inputs(spark, data_dir)))

@@ -17,9 +17,10 @@ from spanwatch.storage.warehouse import EVENTS, POSITIONS, Warehouse
 
 
 def read_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw history line with its status, and the typed record of each good one."""
+    """Every raw history line with its status and, if good, its record. Damage is set aside."""
     lines = read_input(spark, data_dir, "backfill_lines")
-    return parse_history(lines).select("line_id", "status", *SHIP_RECORD)
+    parsed = history.parse_and_set_aside(Warehouse.scratch(spark), lines)
+    return parsed.select("line_id", "status", *SHIP_RECORD)
 
 
 def initial_history_load(spark: SparkSession, data_dir: str) -> DataFrame:

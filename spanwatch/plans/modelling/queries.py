@@ -11,6 +11,7 @@ from spanwatch.models import classifier, evaluation
 from spanwatch.models.random_rows import random_inputs
 from spanwatch.models.registry import Registry
 from spanwatch.models.splits import DEFAULT_SEED, with_random_subset
+from spanwatch.operators import metrics
 from spanwatch.operators.features import feature_rows
 from spanwatch.plans.features.queries import build_feature_table, features_from_raw_feeds
 from spanwatch.plans.prerequisites import (
@@ -90,6 +91,15 @@ def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, lines, schema_of(round_no=INT, train_loss=DOUBLE, test_loss=DOUBLE))
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's test scores at other thresholds, to weigh false alarms against misses."""
+    warehouse = warehouse_with_features(spark, data_dir)
+    saved = saved_model(spark, data_dir, warehouse)
+    rows = with_random_subset(training.training_view(warehouse), saved.card.split_seed)
+    tested = saved.score(rows.where("subset = 'test'"))
+    return metrics.threshold_scores(tested, LABEL, "probability")
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 42 inputs ranked by how much the trained model relies on them."""
     saved = saved_model(spark, data_dir)

@@ -25,6 +25,13 @@ def collect_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector.pushed_records(warehouse)
 
 
+def stream_closed_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete records of the pushes that a watermark has closed, each written just once."""
+    warehouse = Warehouse.scratch(spark)
+    ships.keep_closed_pushes(warehouse, _messages(spark, data_dir))
+    return warehouse.table(ships.CLOSED_PUSHES).read()
+
+
 def stream_event_time_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete ship records per ten minutes of the messages' own time, without late messages."""
     warehouse = Warehouse.scratch(spark)

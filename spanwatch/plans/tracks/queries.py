@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanwatch.functions import ships
 from spanwatch.functions.times import QUARTER_HOURS, seconds_between
-from spanwatch.operators import resampling, visits
+from spanwatch.operators import checks, resampling, visits
 from spanwatch.operators.labels import HORIZON
 from spanwatch.operators.spatial import in_zones
 from spanwatch.sources.bridge_states import utc_events
@@ -46,6 +46,13 @@ def resample_lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def impossible_moves(
+    spark: SparkSession, data_dir: str, top_knots: float = checks.TOP_KNOTS
+) -> DataFrame:
+    """The ship numbers whose track jumps, so that resampling mixes several ships into one."""
+    return checks.track_jumps(read_input(spark, data_dir, "vessel_positions"), top_knots)
+
+
 def geofence_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position under each bridge whose zone contains it."""
     return _positions_in_zones(spark, data_dir).select(*_MATCH, "latitude", "longitude")

@@ -9,6 +9,7 @@ from spanwatch.functions.json_values import json_integer, json_string, parse_jso
 from spanwatch.functions.times import LEGACY_BRIDGE_ZONE, wall_time
 from spanwatch.operators.rows import with_computed
 
+CLOSED = 0
 OPENED = 1
 EVENT_KEY = ["bridge_id", "time", "state"]
 

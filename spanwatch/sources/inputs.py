@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwatch.schemas import INPUT_SCHEMAS
+from spanwatch.session import small_frame
 from spanwatch.storage.files import Folder
 
 # Raw text compresses well and is costly to parse, so even a small file is worth several tasks.
@@ -16,12 +17,24 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the named input exists."""
+    return Folder(spark, input_path(data_dir, name)).exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
     return _on_enough_tasks(rows, data_dir, name)
 
 
+def read_input_if_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, or no rows if nothing has landed for it yet."""
+    if has_input(spark, data_dir, name):
+        return read_input(spark, data_dir, name)
+    return small_frame(spark, [], INPUT_SCHEMAS[name])
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]

@@ -26,6 +26,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._files.exists(self._root)
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden and temporary ones."""
         names = (status.getPath().getName() for status in self._statuses())
@@ -40,7 +44,7 @@ class Folder:
 
     def file_count_and_size(self) -> tuple[int, int]:
         """The number of files under the folder, and their bytes."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return 0, 0
         summary = self._files.getContentSummary(self._root)
         return summary.getFileCount(), summary.getLength()
@@ -80,7 +84,7 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
     def _statuses(self):
-        return self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        return self._files.listStatus(self._root) if self.exists() else []
 
 
 class Journal:

@@ -8,6 +8,7 @@ at the partitions of its rows, and copies only the segments in which it replaces
 
 import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanwatch.operators.rows import with_action
-from spanwatch.session import materialize, small_frame
+from spanwatch.session import cached, materialize, small_frame
 from spanwatch.storage.files import Folder, Journal
 
 ABANDONED_AFTER = timedelta(hours=12)
+MOST_SEGMENTS = 4
 
 
 @dataclass(frozen=True)
@@ -150,8 +152,8 @@ class Table:
         """Upsert only the rows that differ from the table; return every key with its `action`."""
         if self.is_empty():
             return self.upsert(rows).select(*self.key, F.lit("inserted").alias("action"))
-        rows = materialize(rows)
-        compared = with_action(rows, self.read_near(rows), self.key)
+        with cached(rows):
+            compared = materialize(with_action(rows, self.read_near(rows), self.key))
         self.upsert(compared.where("action != 'unchanged'"))
         return compared.select(*self.key, "action")
 
@@ -165,10 +167,29 @@ class Table:
                 commit.segments += commit.written
         return self._load(commit.written)
 
+    def delete(self, rows: DataFrame) -> None:
+        """Drop the stored rows that have a key of `rows`."""
+        with self._committing() as commit:
+            keys = rows.select(*self.key)
+            commit.segments = self._segments_without(keys, self.partitions_of(keys), commit)
+
+    def compact(self, most_segments: int = MOST_SEGMENTS) -> set[str]:
+        """Rewrite as one segment each partition that has more than that; return those partitions.
+
+        The newest write is still remembered afterwards, so a stream can replay its last batch.
+        """
+        with self._committing(carries_on=True) as commit:
+            sizes = Counter(map(_partition_of, commit.segments))
+            crowded = {partition for partition, size in sizes.items() if size > most_segments}
+            if crowded:
+                merged = self._write(self._load(_within(commit.segments, crowded)), commit)
+                commit.segments = _within(commit.segments, sizes.keys() - crowded) + merged
+        return crowded
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to delete."""
         current = self._current()
-        in_use = {segment.partition("/")[0] for segment in current.segments}
+        in_use = {segment.partition("/")[0] for segment in current.segments + current.written}
         return [
             f"{self.path}/data/{name}"
             for name in Folder(self.spark, f"{self.path}/data").names()
@@ -185,10 +206,13 @@ class Table:
         return commit
 
     @contextmanager
-    def _committing(self, batch_id: int | None = None) -> Iterator[_Commit]:
+    def _committing(
+        self, batch_id: int | None = None, carries_on: bool = False
+    ) -> Iterator[_Commit]:
         """Yield the next state for the caller to fill in, and publish it if anything changed."""
         before = self._current()
-        commit = _Commit(before.number + 1, self._definition, list(before.segments), [], batch_id)
+        newest_write = (before.written, before.batch_id) if carries_on else ([], batch_id)
+        commit = _Commit(before.number + 1, self._definition, list(before.segments), *newest_write)
         with self._writers.temporary_file(f"{commit.number}-{uuid.uuid4().hex}", {}):
             yield commit
             if commit.segments != before.segments or batch_id is not None or not before.number:

@@ -1,7 +1,9 @@
 """Streaming jobs.
 
 Their results don't depend on how a stream is cut into batches or on the order of the batches, so
-none may drop rows behind a watermark. State that grows with time is therefore kept in tables that
-are partitioned by day, of which a batch touches only the days it has rows for. Every batch handler
-can be replayed, which makes a restart from the checkpoint exact.
+they can't drop rows behind a watermark. State that grows with time is therefore kept in tables that
+are partitioned by day, of which a batch touches only the days it has rows for. The exception is
+`ships.keep_closed_pushes`, which is meant for an ordered feed.
+
+Every batch handler can be replayed, which makes a restart from the checkpoint exact.
 """

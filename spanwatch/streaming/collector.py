@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import is_complete
-from spanwatch.functions.times import feed_time, utc_now
-from spanwatch.operators.pushes import ALL_TYPES, TypeFilter, pushed_positions, with_push_start
+from spanwatch.functions.times import feed_time, from_zoned
+from spanwatch.operators.pushes import EVERYTHING, Subscription, pushed_positions, with_push_start
 from spanwatch.schemas import BOOLEAN, POSITION, POSITION_KEY, SHIP_RECORD, TEXT, TIME, schema_of
 from spanwatch.session import cached
 from spanwatch.sources import messages
@@ -82,23 +82,28 @@ def collect(
     warehouse: Warehouse,
     raw_stream: DataFrame,
     pace: Pace = CATCH_UP,
-    types: TypeFilter = ALL_TYPES,
+    subscription: Subscription = EVERYTHING,
     store: Callable[[Warehouse, DataFrame], None] = store_positions,
 ) -> None:
     """Collect with one push per clock-aligned ten minutes of the messages' arrival."""
     parsed = with_push_start(messages.parse_messages(raw_stream))
-    run_stream(warehouse, "collector", parsed, _publisher(warehouse, types, store), pace)
+    run_stream(warehouse, "collector", parsed, _publisher(warehouse, subscription, store), pace)
 
 
 def collect_live(
-    warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = LIVE, types: TypeFilter = ALL_TYPES
+    warehouse: Warehouse,
+    raw_stream: DataFrame,
+    pace: Pace = LIVE,
+    subscription: Subscription = EVERYTHING,
 ) -> None:
     """Collect with one push per batch: all that has landed when the machine's clock strikes.
 
     `push_start` is then the time of the batch, which Spark restores when it replays one.
     """
-    parsed = messages.parse_messages(raw_stream).withColumn("push_start", utc_now())
-    run_stream(warehouse, "collector", parsed, _publisher(warehouse, types, store_positions), pace)
+    now = from_zoned(F.current_timestamp())
+    parsed = messages.parse_messages(raw_stream).withColumn("push_start", now)
+    publish = _publisher(warehouse, subscription, store_positions)
+    run_stream(warehouse, "collector", parsed, publish, pace)
 
 
 def pushed_records(warehouse: Warehouse) -> DataFrame:
@@ -109,10 +114,14 @@ def pushed_records(warehouse: Warehouse) -> DataFrame:
 def repair_from_log(warehouse: Warehouse) -> DataFrame:
     """Insert the logged records whose key the positions table lacks, and return them.
 
-    Only the log of the days with a failed push is read.
+    Only the log of the days with a failed push is read. Those pushes are then struck off the list.
     """
-    logged = warehouse.table(PUSH_LOG).read_near(warehouse.table(FAILED_PUSHES).read())
-    return warehouse.table(POSITIONS).insert_missing(pushed_positions(logged))
+    failures = warehouse.table(FAILED_PUSHES)
+    failed = failures.read()
+    logged = warehouse.table(PUSH_LOG).read_near(failed)
+    inserted = warehouse.table(POSITIONS).insert_missing(pushed_positions(logged))
+    failures.delete(failed)
+    return inserted
 
 
 def positions_by_origin(warehouse: Warehouse, repaired: DataFrame) -> DataFrame:
@@ -131,12 +140,12 @@ def positions_by_origin(warehouse: Warehouse, repaired: DataFrame) -> DataFrame:
 
 
 def _publisher(
-    warehouse: Warehouse, types: TypeFilter, store: Callable[[Warehouse, DataFrame], None]
+    warehouse: Warehouse, subscription: Subscription, store: Callable[[Warehouse, DataFrame], None]
 ) -> Callable[[DataFrame, int], None]:
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             warehouse.table(UNREADABLE_MESSAGES).upsert(messages.unreadable(batch))
-            wanted = messages.readable(batch).where(types.passes())
+            wanted = messages.readable(batch).where(subscription.passes())
             touched = merge_folds(warehouse.table(PUSH_FOLDS), wanted, batch_id)
         # More messages never make a complete record incomplete, so the log needs no deletions.
         records = touched.where(is_complete())

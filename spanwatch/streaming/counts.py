@@ -8,6 +8,7 @@ from spanwatch.functions.times import MINUTES, QUARTER_HOURS
 from spanwatch.operators.pushes import with_push_start
 from spanwatch.operators.spatial import in_zones
 from spanwatch.schemas import BOOLEAN, LONG, SLOT_KEY, TIME, schema_of
+from spanwatch.session import cached
 from spanwatch.sources.messages import flatten
 from spanwatch.storage.table import TableSpec
 from spanwatch.storage.warehouse import Warehouse, by_day
@@ -59,16 +60,15 @@ def keep_zone_traffic(
     tallies, traffic = warehouse.table(ZONE_TALLIES), warehouse.table(ZONE_TRAFFIC)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_tallies(tallies, traffic, _per_ship(batch), batch_id, SLOT_KEY, _traffic_by_slot)
-
-    sightings = in_zones(timed_messages(raw_stream).where(~is_late()), bridges).select(
-        "bridge_id",
-        QUARTER_HOURS.round_down(F.col("sent_at")).alias("time"),
-        "ship_id",
-        F.lit(1).alias("messages"),
-        is_moving().alias("has_moved"),
-    )
-    run_stream(warehouse, ZONE_TRAFFIC.name, sightings, update, pace)
+        with cached(batch):
+            sightings = in_zones(batch, bridges).withColumn("messages", F.lit(1))
+            counted = _per_ship(sightings)
+            merge_tallies(tallies, traffic, counted, batch_id, SLOT_KEY, _traffic_by_slot)
+
+    slot_start = QUARTER_HOURS.round_down(F.col("sent_at")).alias("time")
+    punctual = timed_messages(raw_stream).where(~is_late()).withColumn("has_moved", is_moving())
+    reports = punctual.select(slot_start, "ship_id", "latitude", "longitude", "has_moved")
+    run_stream(warehouse, ZONE_TRAFFIC.name, reports, update, pace)
 
 
 def _progress_by_minute(tallies: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spanwatch.functions.times import monitor_time
 from spanwatch.models.registry import SavedModel
 from spanwatch.operators import monitor
+from spanwatch.operators.joins import lookup_join
 from spanwatch.operators.labels import HORIZON
-from spanwatch.operators.rows import last_per_key, salted_join
+from spanwatch.operators.rows import last_per_key
 from spanwatch.schemas import DOUBLE, LABEL, LONG, MONITOR_KEY, SLOT_KEY, TEXT, TIME, schema_of
 from spanwatch.session import cached, materialize
 from spanwatch.sources.bridge_states import openings, utc_events
@@ -108,7 +109,7 @@ def _forecasts_around(outcomes: Table, seen: Table, opened: DataFrame) -> DataFr
     reach = opened.groupBy("bridge_id").agg(
         F.min("opened_at").alias("earliest"), F.max("opened_at").alias("latest")
     )
-    paired = salted_join(monitor.with_window(stored), reach, ["bridge_id"], spread_by=MONITOR_KEY)
+    paired = lookup_join(monitor.with_window(stored), reach, ["bridge_id"], spread_by=MONITOR_KEY)
     return paired.where("window_start <= latest AND window_end >= earliest").select(*_FORECAST)
 
 

@@ -1,4 +1,4 @@
-"""Streams that keep tables of ships: live state, snapshots by message time, and unique messages."""
+"""Streams that keep tables of ships: live state, snapshots, closed pushes and unique messages."""
 
 from datetime import timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import is_complete
-from spanwatch.functions.times import PUSHES, feed_time
+from spanwatch.functions.times import PUSHES, feed_time, from_zoned, to_zoned
 from spanwatch.operators import folding
 from spanwatch.operators.rows import first_per_key, with_computed
 from spanwatch.schemas import BOOLEAN, DOUBLE, LONG, SHIP_RECORD, TEXT, TIME, schema_of
@@ -32,6 +32,12 @@ SNAPSHOTS = TableSpec(
     ["window_start", "ship_id"],
     by_day("window_start"),
 )
+CLOSED_PUSHES = TableSpec(
+    "closed_pushes",
+    schema_of(push_start=TIME, **SHIP_RECORD),
+    ["push_start", "ship_id"],
+    by_day("push_start"),
+)
 LATE_MESSAGES = TableSpec(
     "late_messages",
     schema_of(message_id=LONG, received_at=TIME, message_type=TEXT, **SHIP_RECORD),
@@ -90,6 +96,33 @@ def keep_snapshots(warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CAT
     run_stream(warehouse, SNAPSHOTS.name, windowed, update, pace)
 
 
+def keep_closed_pushes(
+    warehouse: Warehouse,
+    raw_stream: DataFrame,
+    pace: Pace = CATCH_UP,
+    disorder: timedelta = ALLOWED_DELAY,
+) -> None:
+    """Append each push's complete records once, for readers that can't take revisions.
+
+    This is for a feed that comes in order of arrival, give or take `disorder`. A push closes when
+    a message has arrived that long after its end, and takes no more messages then. The state store
+    holds the open pushes only.
+    """
+    table = warehouse.table(CLOSED_PUSHES)
+    arrivals = (
+        raw_stream.withColumn("received_at", to_zoned(F.col("received_at")))
+        .withWatermark("received_at", f"{disorder.total_seconds()} seconds")
+        .transform(flatten)
+        .withColumn("push", F.window("received_at", f"{PUSHES.step.total_seconds()} seconds"))
+    )
+    records = folding.fold(arrivals, ["push"]).where(is_complete())
+
+    def append(closed: DataFrame, _: int) -> None:
+        table.upsert(closed.withColumn("push_start", from_zoned(F.col("push.start"))))
+
+    run_stream(warehouse, CLOSED_PUSHES.name, records, append, pace)
+
+
 def keep_unique_messages(
     warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CATCH_UP
 ) -> None:

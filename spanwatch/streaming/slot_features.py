@@ -1,21 +1,22 @@
 """Keep each bridge's traffic series current while log rows land, however late.
 
-Three tables are kept: each ship's first observation per slot, the additive totals per bridge and
-slot, and the gapless series. A batch resamples only the stretch of track around its rows, once as
-it was and once as it is now, and adds the difference to the totals.
+The state is each ship's first observation per slot, and the additive totals per bridge and slot.
+A batch resamples only its own rows and their stored neighbours, once as the track was and once as
+it is now, and adds the difference to the totals. Two small tables say where tracks and series end,
+so that a batch reads only the days that it affects.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwatch.functions.times import QUARTER_HOURS
+from spanwatch.functions.times import QUARTER_HOURS, day_text
 from spanwatch.operators import resampling, traffic
 from spanwatch.operators.features import with_slot_time
 from spanwatch.operators.rows import spread
 from spanwatch.schemas import LONG, POSITION, SLOT_KEY, TEXT, TIME, TRAFFIC, schema_of
 from spanwatch.session import materialize
 from spanwatch.storage.table import Table, TableSpec
-from spanwatch.storage.warehouse import Warehouse, by_day
+from spanwatch.storage.warehouse import Warehouse, by_day, by_month
 from spanwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 SLOT_OBSERVATIONS = TableSpec(
@@ -36,9 +37,19 @@ SLOT_TOTALS = TableSpec(
     ["bridge_id", "slot"],
     by_day("slot", QUARTER_HOURS.start),
 )
+DAILY_TRACK_ENDS = TableSpec(
+    "daily_track_ends",
+    schema_of(ship_id=LONG, day=TEXT, first=LONG, last=LONG),
+    ["ship_id", "day"],
+    by_month("day"),
+)
+SERIES_ENDS = TableSpec(
+    "series_ends", schema_of(bridge_id=LONG, first=LONG, last=LONG), ["bridge_id"]
+)
 SLOT_FEATURES = TableSpec(
     "slot_features", schema_of(bridge_id=LONG, time=TIME, **TRAFFIC), SLOT_KEY, by_day("time")
 )
+_IS_OCCUPIED = "unique_boats_count > 0"
 
 
 def keep_slot_features(
@@ -48,11 +59,12 @@ def keep_slot_features(
 
     The totals hold what the zones were when a row landed. After changing `bridges`, start afresh.
     """
-    tracks, totals, series = map(warehouse.table, [SLOT_OBSERVATIONS, SLOT_TOTALS, SLOT_FEATURES])
+    tracks, track_ends = warehouse.table(SLOT_OBSERVATIONS), warehouse.table(DAILY_TRACK_ENDS)
+    totals = warehouse.table(SLOT_TOTALS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(resampling.first_in_slot(batch))
-        before = _stored_around(tracks, fresh)
+        before = _stored_neighbours(tracks, track_ends, fresh)
         after = resampling.first_in_slot(before.unionByName(fresh))
         # The totals go first: once the tracks are written, `before` can't be found any more.
         if not totals.has_batch(batch_id):
@@ -60,28 +72,33 @@ def keep_slot_features(
             summed = traffic.slot_totals(change.unionByName(totals.read_matching(change)))
             totals.upsert(summed, batch_id=batch_id)
         tracks.upsert(after.join(fresh, tracks.key, "left_semi"))
-        _update_series(series, totals)
+        _extend_track_ends(track_ends, fresh)
+        _update_series(warehouse.table(SLOT_FEATURES), warehouse.table(SERIES_ENDS), totals)
 
     run_stream(warehouse, SLOT_FEATURES.name, resampling.observations(log_stream), update, pace)
 
 
-def _stored_around(tracks: Table, fresh: DataFrame) -> DataFrame:
-    """Per ship, the stored observations within its fresh ones and the nearest on either side."""
+def _stored_neighbours(tracks: Table, track_ends: Table, fresh: DataFrame) -> DataFrame:
+    """The stored observations in the slot of a fresh one, and the nearest on either side of it.
+
+    A neighbour lies on the same day, or else at an end of the ship's track on another day.
+    """
     if tracks.is_empty():
         return tracks.read()
-    reach = fresh.groupBy("ship_id").agg(F.min("slot").alias("low"), F.max("slot").alias("high"))
-    stretch = F.expr("greatest(low - 1, least(slot, high + 1))")
-    nearest = (
-        tracks.read()
-        .join(reach, "ship_id")
-        .groupBy("ship_id", stretch.alias("stretch"))
-        .agg(F.min_by("slot", F.abs(F.col("slot") - stretch)).alias("slot"))
+    other_days = _end_slots(track_ends.read().join(fresh, "ship_id", "left_semi"))
+    slots = (
+        fresh.selectExpr(*tracks.key, "true AS is_fresh")
+        .union(tracks.read_near(fresh).selectExpr(*tracks.key, "false"))
+        .union(other_days.selectExpr(*tracks.key, "false"))
     )
-    return materialize(tracks.read_matching(materialize(nearest)))
+    beside = Window.partitionBy("ship_id").orderBy("slot").rowsBetween(-1, 1)
+    is_wanted = F.bool_or(F.bool_or("is_fresh")).over(beside).alias("is_wanted")
+    wanted = slots.groupBy(*tracks.key).agg(is_wanted).where("is_wanted")
+    return materialize(tracks.read_matching(materialize(wanted)))
 
 
 def _change_of_totals(before: DataFrame, after: DataFrame, bridges: DataFrame) -> DataFrame:
-    """The span of a stretch's first observation is cut short alike in both, and so cancels out."""
+    """A span that no fresh observation borders is wrong alike in both tracks, and cancels out."""
     gained = resampling.spans_back_to_previous(after).withColumn("sign", F.lit(1))
     lost = resampling.spans_back_to_previous(before).withColumn("sign", F.lit(-1))
     contributed = traffic.contributions(gained.unionByName(lost), bridges)
@@ -89,34 +106,53 @@ def _change_of_totals(before: DataFrame, after: DataFrame, bridges: DataFrame) -
     return traffic.slot_totals(signed).where(" OR ".join(f"{n} != 0" for n in traffic.TOTALS))
 
 
-def _update_series(series: Table, totals: Table) -> None:
+def _extend_track_ends(track_ends: Table, fresh: DataFrame) -> None:
+    day = day_text(QUARTER_HOURS.start(F.col("slot"))).alias("day")
+    slots = fresh.select("ship_id", day, "slot")
+    known = _end_slots(track_ends.read_matching(slots))
+    track_ends.upsert(_ends_of(slots.unionByName(known), *track_ends.key))
+
+
+def _update_series(series: Table, series_ends: Table, totals: Table) -> None:
     """Write the changed slots and those that a series gains; remove those that it loses."""
     changed = totals.read_last_write()
-    occupied = totals.read().where("unique_boats_count > 0")
-    published = series.read().withColumn("slot", QUARTER_HOURS.floor(F.col("time")))
-    extents = materialize(
-        _extents(occupied, "new").join(_extents(published, "old"), "bridge_id", "full")
-    )
-    inside = changed.join(extents, "bridge_id").where("slot BETWEEN new_first AND new_last")
-    rows = inside.join(_slots_only_in(extents, "new", "old"), totals.key, "full")
-    series.upsert(
-        with_slot_time(traffic.figures(rows)),
-        remove=with_slot_time(_slots_only_in(extents, "old", "new")),
+    old = series_ends.read().join(changed, "bridge_id", "left_semi")
+    new = materialize(_ends_after(changed, old, totals))
+    inside = changed.join(new, "bridge_id").where("slot BETWEEN first AND last")
+    rows = inside.join(_slots_beyond(new, old), totals.key, "full")
+    lost = _slots_beyond(old, new)
+    series.upsert(with_slot_time(traffic.figures(rows)), remove=with_slot_time(lost))
+    series_ends.upsert(new, remove=old)
+
+
+def _ends_after(changed: DataFrame, old: DataFrame, totals: Table) -> DataFrame:
+    """The new ends of the changed series. Only one whose end slot has emptied is searched anew."""
+    old_slots = _end_slots(old)
+    occupied = old_slots.join(changed, totals.key, "left_anti").unionByName(
+        changed.where(_IS_OCCUPIED).select(*totals.key)
     )
+    shrunk = old_slots.join(changed.where(f"NOT {_IS_OCCUPIED}"), totals.key, "left_semi")
+    if not shrunk.isEmpty():
+        history = totals.read().where(_IS_OCCUPIED).join(shrunk, "bridge_id", "left_semi")
+        occupied = occupied.unionByName(history.select(*totals.key))
+    return _ends_of(occupied, "bridge_id")
+
+
+def _ends_of(slots: DataFrame, *key: str) -> DataFrame:
+    return slots.groupBy(*key).agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
 
 
-def _extents(slots: DataFrame, prefix: str) -> DataFrame:
-    first, last = F.min("slot").alias(f"{prefix}_first"), F.max("slot").alias(f"{prefix}_last")
-    return slots.groupBy("bridge_id").agg(first, last)
+def _end_slots(ends: DataFrame) -> DataFrame:
+    return ends.withColumn("slot", F.explode(F.array("first", "last"))).drop("first", "last")
 
 
-def _slots_only_in(extents: DataFrame, this: str, other: str) -> DataFrame:
-    """The slots of each bridge's extent `this` that lie before or after its extent `other`."""
-    ranges = extents.selectExpr(
+def _slots_beyond(ends: DataFrame, other_ends: DataFrame) -> DataFrame:
+    """The slots between each bridge's `ends` that are not between its `other_ends`."""
+    other = other_ends.selectExpr("bridge_id", "first AS other_first", "last AS other_last")
+    ranges = ends.join(other, "bridge_id", "left").selectExpr(
         "bridge_id",
-        f"""stack(2,
-            {this}_first, least({this}_last, {other}_first - 1),
-            nvl2({other}_last, greatest({this}_first, {other}_last + 1), NULL), {this}_last
-        ) AS (first, last)""",
+        """stack(2,
+            first, least(last, other_first - 1),
+            nvl2(other_last, greatest(first, other_last + 1), NULL), last) AS (low, high)""",
     )
-    return spread(ranges, "slot", F.col("first"), F.col("last")).select("bridge_id", "slot")
+    return spread(ranges, "slot", F.col("low"), F.col("high")).select("bridge_id", "slot")

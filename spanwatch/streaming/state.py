@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.operators import folding
-from spanwatch.operators.rows import salted_join
+from spanwatch.operators.joins import lookup_join
 from spanwatch.schemas import LONG, SHIP_RECORD, TEXT, TIME, schema_of
 from spanwatch.storage.table import Table, TableSpec
 from spanwatch.storage.warehouse import by_day
@@ -47,5 +47,5 @@ def merge_tallies(
     if not tallies.has_batch(batch_id):
         tallies.append(batch_tallies, batch_id)
     touched = tallies.read_last_write().select(*group).distinct()
-    needed = salted_join(tallies.read_near(touched), touched, group, ["ship_id"], "left_semi")
+    needed = lookup_join(tallies.read_near(touched), touched, group, ["ship_id"], "left_semi")
     summaries.upsert(summarise(needed))

@@ -1,5 +1,7 @@
 """Properties of the physical plans that matter on large inputs."""
 
+import re
+
 import pytest
 
 from spanwatch.operators import spatial
@@ -43,5 +45,11 @@ def test_recent_entries_are_limited_before_the_shuffle(plan_of_query):
 
 def test_zones_beyond_the_size_limit_are_not_broadcast(spark, awkward_dir, plan_of):
     positions, bridges, _ = feature_inputs(spark, awkward_dir)
-    assert "Broadcast" in plan_of(spatial.in_zones(positions, bridges))
-    assert "Broadcast" not in plan_of(spatial.in_zones(positions, bridges, broadcast_bytes=100))
+
+    def broadcast_columns(limit: int) -> set[str]:
+        plan = plan_of(spatial.in_zones(positions, bridges, broadcast_bytes=limit))
+        return set(re.findall(r"(\w+)#", str(re.findall(r"BroadcastExchange\nInput .*", plan))))
+
+    assert "_edges" in broadcast_columns(spatial.BROADCAST_BYTES)
+    hot_cell_list = {"_cell_size", "_cell_row", "_cell_column", "_salts"}
+    assert broadcast_columns(100) == hot_cell_list
