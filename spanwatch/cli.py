@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwatch.jobs.cycle import STAGES, Cycle
+from spanwatch.jobs.events import merge_events
 from spanwatch.jobs.exploration import explore_log
-from spanwatch.jobs.features import build_causal_features
+from spanwatch.jobs.features import build_causal_features, build_features_from_stream
 from spanwatch.jobs.history import load_history
 from spanwatch.jobs.monitoring import settle_outcomes
 from spanwatch.jobs.training import train_per_bridge, training_view
@@ -28,7 +29,16 @@ from spanwatch.streaming import collector, counts, forecasts, ships, slot_featur
 from spanwatch.streaming.landing import land_files
 from spanwatch.streaming.runner import Pace
 
-JOBS = ["load-history", "validate", "explore", "causal-features", "tune", "train-per-bridge"]
+JOBS = [
+    "load-history",
+    "validate",
+    "explore",
+    "events",
+    "features-from-stream",
+    "causal-features",
+    "tune",
+    "train-per-bridge",
+]
 STREAMS = [
     "collector",
     "live-collector",
@@ -146,6 +156,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
             result = validate_log(warehouse, given("vessel_log"))
         case "explore":
             result = explore_log(warehouse, given("vessel_log"), given("bridges"))
+        case "events":
+            result = merge_events(warehouse, given("bridge_events"), given("bridge_feeds"))
+        case "features-from-stream":
+            result = build_features_from_stream(warehouse, events.read())
         case "causal-features":
             sources = positions.read(), given("bridges"), events.read()
             result = build_causal_features(warehouse, *sources)
@@ -179,7 +193,8 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
             collector.collect(warehouse, landing(), pace, subscription)
         case "live-collector":
             live = Pace(options.every or collector.LIVE.every, options.timeout)
-            collector.collect_live(warehouse, landing(), live, subscription)
+            landed = stream_input(spark, options.data, "ais_messages", all_at_once=True)
+            collector.collect_live(warehouse, landed, live, subscription)
         case "closed-pushes":
             ships.keep_closed_pushes(warehouse, landing(), pace)
         case "live-ships":

@@ -3,17 +3,37 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed_text",
+}
 
 
 def parse_json(text: Column, data_type: str) -> Column:
-    """Read a JSON document as `struct<document: data_type, is_whole: boolean>`.
+    """Read a JSON document as `data_type`; ask `document_of` and `is_flawless` about the result.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
-    wrapped in an object whose last key is reached only if all of the text is well-formed.
+    wrapped in an object whose last key comes after all of it.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"is_whole":true}'))
-    return F.from_json(wrapped, f"document {data_type}, is_whole boolean", _STRICT)
+    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"is_whole":true}'))
+    schema = f"documents array<{data_type}>, is_whole boolean, flawed_text string"
+    return F.from_json(wrapped, schema, _STRICT)
+
+
+def document_of(parsed: Column) -> Column:
+    """What the parser could read. It skips over wrong types, and even over some broken syntax."""
+    return F.get(parsed["documents"], 0)
+
+
+def is_flawless(parsed: Column) -> Column:
+    """Whether the text was exactly one well-formed document of the declared type."""
+    return parsed["is_whole"] & parsed["flawed_text"].isNull() & (F.size(parsed["documents"]) == 1)
+
+
+def is_well_formed(text: Column) -> Column:
+    """Whether the text is exactly one JSON document, of any type."""
+    return F.exists(F.array(parse_json(text, "string")), is_flawless)
 
 
 def was_surely_a_string(text: Column) -> Column:

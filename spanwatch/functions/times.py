@@ -41,6 +41,11 @@ def wall_time(text: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), clock)
 
 
+def written_date(text: Column) -> Column:
+    """The date with which a time text starts, else null. Far cheaper than reading the instant."""
+    return F.substring(text, 1, 10).try_cast("date")
+
+
 def _to_utc(text: Column, offset: Column) -> Column:
     clock = F.substring_index(text, " ", 2).try_cast("timestamp_ntz")
     hours_and_minutes = offset.try_cast("int")

@@ -9,6 +9,7 @@ from spanwatch.session import cached
 from spanwatch.sources import messages
 from spanwatch.sources.bridge_states import utc_events
 from spanwatch.storage.warehouse import CAUSAL_FEATURES, FEATURES, UNREADABLE_MESSAGES, Warehouse
+from spanwatch.streaming.slot_features import SLOT_FEATURES
 
 
 def build_features(
@@ -23,6 +24,15 @@ def build_features(
     return warehouse.table(FEATURES).upsert_changes(rows)
 
 
+def build_features_from_stream(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Like `build_features`, but from the series that `keep_slot_features` keeps current.
+
+    This reads no positions, only one row per bridge and slot, so it suits a long history.
+    """
+    rows = features.feature_rows_of_series(warehouse.table(SLOT_FEATURES).read(), events)
+    return warehouse.table(FEATURES).upsert_changes(rows)
+
+
 def build_causal_features(
     warehouse: Warehouse, positions: DataFrame, bridges: DataFrame, events: DataFrame
 ) -> DataFrame:

@@ -12,7 +12,9 @@ from spanwatch.storage.warehouse import FEATURES, MONITOR, Warehouse
 
 def score_latest(warehouse: Warehouse, model: SavedModel) -> DataFrame:
     """Forecast from each bridge's newest feature row, upsert the entries and return them."""
-    frames = materialize(monitor.latest_frames(warehouse.table(FEATURES).read()))
+    features = warehouse.table(FEATURES)
+    newest = features.read().groupBy("bridge_id").agg(F.max("time").alias("time"))
+    frames = materialize(monitor.latest_frames(features.read_near(newest)))
     forecast = monitor.state_text(F.col("prediction") == 1)
     entries = model.score(frames).withColumn("prediction", forecast).select(*MONITOR_ENTRY)
     table = warehouse.table(MONITOR)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spanwatch.models import classifier, per_bridge
 from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings
 from spanwatch.models.registry import Metrics, Registry, SavedModel
+from spanwatch.models.small_fits import TASK_ROWS
 from spanwatch.models.splits import DEFAULT_SEED, with_random_subset
 from spanwatch.operators import metrics
 from spanwatch.schemas import DOUBLE, LABEL, LONG, SLOT_KEY, schema_of
@@ -78,15 +79,15 @@ def train_per_bridge(
     warehouse: Warehouse,
     seed: int = DEFAULT_SEED,
     settings: Settings = DEFAULT_SETTINGS,
-    most_rows: int = per_bridge.BRIDGE_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Fit, save and test a model for each bridge; return every feature row with its score.
 
-    The models are rows of `BRIDGE_MODELS`. A bridge with more than `most_rows` is instead fitted
+    The models are rows of `BRIDGE_MODELS`. A bridge with more than `task_rows` is instead fitted
     across the cluster, and its model is registered under the name `bridge_<id>`.
     """
     view = training_view(warehouse)
-    oversized = per_bridge.oversized_bridges(view, most_rows)
+    oversized = per_bridge.oversized_bridges(view, task_rows)
     rows = with_random_subset(view.where(~F.col("bridge_id").isin(oversized)), seed)
     fitted = per_bridge.fit_each_bridge(rows.where("subset = 'train'"), settings)
     models = warehouse.table(BRIDGE_MODELS).replace_all(fitted)

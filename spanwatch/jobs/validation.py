@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from spanwatch.functions.times import feed_time
+from spanwatch.functions.times import written_date
 from spanwatch.operators.checks import with_broken_rules
 from spanwatch.schemas import LONG, SHIP_RECORD, TEXT, schema_of
 from spanwatch.session import materialize
@@ -12,7 +12,7 @@ from spanwatch.storage.table import TableSpec
 from spanwatch.storage.warehouse import Warehouse, by_day
 
 ACCEPTED = TableSpec(
-    "accepted_log", schema_of(log_id=LONG, **SHIP_RECORD), partition=by_day("time", feed_time)
+    "accepted_log", schema_of(log_id=LONG, **SHIP_RECORD), partition=by_day("time", written_date)
 )
 QUARANTINE = TableSpec(
     "quarantined_log", schema_of(log_id=LONG, **SHIP_RECORD, broken_rules=ArrayType(TEXT))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from spanwatch.functions.times import TimeGrid
 from spanwatch.models import classifier, splits
 from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings
-from spanwatch.models.trials import TASK_ROWS, Trial, run_trials
+from spanwatch.models.small_fits import TASK_ROWS
+from spanwatch.models.trials import Trial, run_trials
 from spanwatch.operators import metrics
 from spanwatch.operators.labels import HORIZON
 from spanwatch.schemas import LABEL, LONG, SLOT_KEY, schema_of

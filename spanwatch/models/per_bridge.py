@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings, input_array, predicted_label
-from spanwatch.models.small_fits import Forest, fit_forest
+from spanwatch.models.small_fits import TASK_ROWS, Forest, fit_forest
 from spanwatch.schemas import DOUBLE, INT, LABEL, LONG, schema_of
 from spanwatch.session import shuffle_partitions
 
-# The feature rows of fourteen years, whose inputs take 170 MB.
-BRIDGE_ROWS = 500_000
-
 # The arrays are those of a `Forest`. They are null if all train rows had `only_label`.
 BRIDGE_MODEL = schema_of(
     bridge_id=LONG,
@@ -32,10 +29,10 @@ BRIDGE_MODEL = schema_of(
 )
 
 
-def oversized_bridges(rows: DataFrame, most_rows: int = BRIDGE_ROWS) -> list[int]:
+def oversized_bridges(rows: DataFrame, task_rows: int = TASK_ROWS) -> list[int]:
     """The bridges with more feature rows than one task should hold."""
     sizes = rows.groupBy("bridge_id").count()
-    return sorted(row.bridge_id for row in sizes.where(F.col("count") > most_rows).collect())
+    return sorted(row.bridge_id for row in sizes.where(F.col("count") > task_rows).collect())
 
 
 def fit_each_bridge(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

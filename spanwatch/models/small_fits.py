@@ -11,8 +11,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
+# The most rows that callers give to one task. Their inputs take 170 MB.
+TASK_ROWS = 500_000
 BINS = 32
 _MIN_GAIN = 1e-12
+_CHUNK_ROWS = 512
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,13 +51,14 @@ def fit_forest(
     signs = 2.0 * labels - 1
     weights = np.where(labels == 1, float(positive_weight), 1.0)
     borders = np.array([_bin_borders(values, weights) for values in rows.T])
-    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(borders, rows.T, strict=True)])
-    cells = bins + np.arange(rows.shape[1]) * BINS
+    cells = np.empty(rows.shape, dtype=np.int16)
+    for index, values in enumerate(rows.T):
+        cells[:, index] = index * BINS + np.searchsorted(borders[index], values)
 
     trees, margins = [], np.zeros(len(rows))
     for round_no in range(rounds):
         targets = 2 * (signs - np.tanh(margins)) if round_no else signs
-        splits, leaf_of_row = _grow_tree(cells, targets * weights, weights, max_depth)
+        splits, leaf_of_row = _grow_tree(cells, (targets + 1j) * weights, max_depth)
         shares = weights / np.bincount(leaf_of_row, weights)[leaf_of_row]
         means = np.bincount(leaf_of_row, targets * shares, 2**max_depth)
         leaves = means * learning_rate if round_no else means
@@ -76,14 +80,18 @@ def _bin_borders(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _grow_tree(
-    cells: np.ndarray, amounts: np.ndarray, weights: np.ndarray, max_depth: int
+    cells: np.ndarray, loads: np.ndarray, max_depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's split, as the last cell (input and bin) that goes left, and each row's leaf."""
+    """Each node's split, as the last cell (input and bin) that goes left, and each row's leaf.
+
+    A row's load has its weighted target as the real part and its weight as the imaginary part, so
+    that one pass sums both.
+    """
     splits = np.full(2**max_depth - 1, BINS - 1)
     each_row = np.arange(len(cells))
     # Only nodes that hold rows are worked on: `nodes` lists them and `groups` points into it.
     nodes, groups = np.zeros(1, dtype=np.intp), np.zeros(len(cells), dtype=np.intp)
-    sums = _running_sums(cells, amounts, weights, groups, 1)
+    sums = _running_sums(cells, loads, groups, 1)
     for depth in range(max_depth):
         best = _best_splits(sums)
         splits[2**depth - 1 + nodes] = best
@@ -93,9 +101,9 @@ def _grow_tree(
         if depth + 1 < max_depth:
             # The smaller child is summed from its rows; the other is the rest of the parent.
             smaller = 2 * np.arange(len(nodes)) + (sizes[1::2] < sizes[::2])
-            few = children == smaller[groups]
-            part = _running_sums(cells[few], amounts[few], weights[few], groups[few], len(nodes))
-            both = np.empty((len(sizes), *sums.shape[1:]))
+            few = np.flatnonzero(children == smaller[groups])
+            part = _running_sums(cells.take(few, axis=0), loads[few], groups[few], len(nodes))
+            both = np.empty((len(sizes), *sums.shape[1:]), dtype=complex)
             both[smaller], both[smaller ^ 1] = part, sums - part
             sums = both[occupied]
         nodes = (2 * nodes[:, None] + (0, 1)).ravel()[occupied]
@@ -104,21 +112,22 @@ def _grow_tree(
 
 
 def _running_sums(
-    cells: np.ndarray, amounts: np.ndarray, weights: np.ndarray, groups: np.ndarray, count: int
+    cells: np.ndarray, loads: np.ndarray, groups: np.ndarray, count: int
 ) -> np.ndarray:
-    """Amount and weight of the rows up to each bin, shaped (group, 2, input, bin)."""
+    """The load of the rows up to each bin, shaped (group, input, bin)."""
     inputs = cells.shape[1]
-    slots = (cells + groups[:, None] * (inputs * BINS)).ravel()
-    sums = np.empty((count, 2, inputs, BINS))
-    for index, values in enumerate((amounts, weights)):
-        by_bin = np.bincount(slots, values.repeat(inputs), count * inputs * BINS)
-        by_bin.reshape(count, inputs, BINS).cumsum(axis=2, out=sums[:, index])
-    return sums
+    by_bin = np.zeros(count * inputs * BINS, dtype=complex)
+    for start in range(0, len(cells), _CHUNK_ROWS):
+        chunk = slice(start, start + _CHUNK_ROWS)
+        slots = cells[chunk] + groups[chunk, None] * (inputs * BINS)
+        np.add.at(by_bin, slots.ravel(), loads[chunk].repeat(inputs))
+    return by_bin.reshape(count, inputs, BINS).cumsum(axis=2)
 
 
 def _best_splits(sums: np.ndarray) -> np.ndarray:
     """For each group the cell that lowers the variance most, or one that keeps its rows whole."""
-    amount, weight = (sums[:, index].reshape(len(sums), -1) for index in (0, 1))
+    by_cell = sums.reshape(len(sums), -1)
+    amount, weight = by_cell.real, by_cell.imag
     all_amount, all_weight = amount[:, -1:], weight[:, -1:]
     balance = weight * (all_weight - weight)
     surplus = amount - weight * (all_amount / all_weight)

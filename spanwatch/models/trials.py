@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from spanwatch.models import classifier
 from spanwatch.models.classifier import Settings
-from spanwatch.models.small_fits import fit_forest
+from spanwatch.models.small_fits import TASK_ROWS, fit_forest
 from spanwatch.schemas import DOUBLE, INT, LABEL, LONG, SLOT_KEY, TIME, schema_of
 from spanwatch.session import map_concurrently, materialize, small_frame
 
-TASK_ROWS = 100_000
 _SCORED = schema_of(
     trial_no=INT, settings_no=INT, bridge_id=LONG, time=TIME, bridge_status=INT, probability=DOUBLE
 )

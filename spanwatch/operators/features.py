@@ -7,6 +7,7 @@ from spanwatch.functions.ships import true_approach
 from spanwatch.functions.times import QUARTER_HOURS
 from spanwatch.operators import labels, resampling, traffic
 from spanwatch.schemas import FEATURE_ROW, LAG_COUNT, LAGGED_TRAFFIC, split_lag
+from spanwatch.sources.bridge_states import last_events
 
 LOSS_REASONS = ["warm_up", "no_ships", "no_size", "shadowed", "kept"]
 
@@ -21,9 +22,14 @@ def causal_feature_rows(positions: DataFrame, bridges: DataFrame, events: DataFr
     """Feature rows without look-ahead: past observations, true geometry and final labels."""
     spans = resampling.past_observation_spans(positions)
     occupied = traffic.occupied_slots(spans, bridges, true_approach)
-    rows = _labelled_and_lagged(occupied, events).join(labels.event_extents(events), "bridge_id")
-    is_final = F.col("time") <= QUARTER_HOURS.start(F.col("last_final_slot"))
-    return rows.where(is_final).select(*FEATURE_ROW)
+    rows = _labelled_and_lagged(occupied, events).join(last_events(events), "bridge_id")
+    return rows.where(labels.is_final(F.col("time"), F.col("last_event"))).select(*FEATURE_ROW)
+
+
+def feature_rows_of_series(series: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of the feature table, from traffic figures by `bridge_id` and `time`."""
+    slots = series.withColumn("slot", QUARTER_HOURS.floor(F.col("time"))).drop("time")
+    return _labelled_and_lagged(slots, events)
 
 
 def traffic_series(positions: DataFrame, bridges: DataFrame) -> DataFrame:

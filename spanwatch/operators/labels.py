@@ -6,7 +6,7 @@ that it makes positive. The interval test so becomes an equi-join.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwatch.functions.times import QUARTER_HOURS, TimeGrid, seconds_between
@@ -38,17 +38,39 @@ def with_label(
     return slots.join(positives, ["bridge_id", "slot"], "left").fillna({LABEL: 0})
 
 
-def event_extents(
+def is_final(slot_start: Column, last_event: Column, horizon: timedelta = HORIZON) -> Column:
+    """Whether the bridge has reported anything at or after the end of the slot's horizon."""
+    return slot_start + F.lit(horizon) <= last_event
+
+
+def label_series(
     events: DataFrame, horizon: timedelta = HORIZON, grid: TimeGrid = QUARTER_HOURS
 ) -> DataFrame:
-    """Per bridge, the slots of its first and last event and the `last_final_slot`.
+    """The label and `is_final` of every `slot` from a bridge's first event to its last.
 
-    A label is final once the bridge has reported anything at or after the end of its horizon.
+    Only the slots that an event reaches are shuffled. The quiet ones are then filled in between.
     """
-    return events.groupBy("bridge_id").agg(
-        grid.floor(F.min("time")).alias("first_slot"),
-        grid.floor(F.max("time")).alias("last_slot"),
-        grid.floor(F.max("time") - F.lit(horizon)).alias("last_final_slot"),
+    time, is_opening = F.col("time"), F.col("state") == OPENED
+    in_horizon = time <= grid.start(F.col("reached")) + F.lit(horizon)
+    earliest = F.least(F.when(is_opening, grid.ceil(time - F.lit(horizon))), grid.floor(time))
+    bridge = Window.partitionBy("bridge_id")
+    reached = (
+        spread(events, "reached", earliest, grid.floor(time))
+        .groupBy("bridge_id", "reached")
+        .agg(
+            F.bool_or(is_opening & in_horizon).alias("opens"),
+            F.min(F.min(time)).over(bridge).alias("first_event"),
+            F.max(F.max(time)).over(bridge).alias("last_event"),
+            F.lead("reached").over(bridge.orderBy("reached")).alias("next_reached"),
+        )
+        .where(F.col("reached") >= grid.floor(F.col("first_event")))
+    )
+    slots = spread(reached, "slot", F.col("reached"), F.expr("nvl(next_reached - 1, reached)"))
+    return slots.select(
+        "bridge_id",
+        "slot",
+        F.expr("int(opens AND slot = reached)").alias(LABEL),
+        is_final(grid.start(F.col("slot")), F.col("last_event"), horizon).alias("is_final"),
     )
 
 

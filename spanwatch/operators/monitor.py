@@ -12,7 +12,7 @@ from spanwatch.operators.labels import HORIZON
 from spanwatch.operators.ordered import with_running
 from spanwatch.operators.rows import last_per_key, top_per_group
 from spanwatch.schemas import LABEL, MONITOR_KEY, split_lag
-from spanwatch.sources.bridge_states import openings
+from spanwatch.sources.bridge_states import last_events, openings
 
 STATES = ["closed", "open"]
 RECENT_COUNT = 4
@@ -126,8 +126,7 @@ def with_openings(windows: DataFrame, opened: DataFrame) -> DataFrame:
 
 def settled_outcomes(entries: DataFrame, events: DataFrame) -> DataFrame:
     """The entries with outcomes taken from the events, where these reach past the window's end."""
-    last_events = events.groupBy("bridge_id").agg(F.max("time").alias("last_event"))
-    dated = lookup_join(entries, last_events, ["bridge_id"], spread_by=MONITOR_KEY, how="left")
+    dated = lookup_join(entries, last_events(events), ["bridge_id"], MONITOR_KEY, how="left")
     known = with_openings(with_window(dated), openings(events))
     is_settled = is_true(F.col("has_window") & (F.col("last_event") >= F.col("window_end")))
     outcome = F.when(is_settled, state_text(F.col("openings") > 0)).otherwise(F.col("outcome"))

@@ -7,9 +7,8 @@ from spanwatch.functions.times import CIVIL_BRIDGE_ZONE, LEGACY_BRIDGE_ZONE
 from spanwatch.jobs import history
 from spanwatch.jobs.features import build_causal_features, build_features, reprocess_raw_feeds
 from spanwatch.operators import features, labels, monitor, profiles
-from spanwatch.operators.resampling import slots_of
 from spanwatch.plans.prerequisites import feature_inputs, warehouse_with_features
-from spanwatch.schemas import LABEL, SLOT_KEY, TRAFFIC
+from spanwatch.schemas import SLOT_KEY, TRAFFIC
 from spanwatch.sources.bridge_states import utc_events
 from spanwatch.sources.inputs import read_input, read_inputs
 from spanwatch.storage.warehouse import CAUSAL_FEATURES, FEATURES, POSITIONS, Warehouse
@@ -23,10 +22,7 @@ def slot_traffic_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_opening_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quarter hour, whether the bridge opens within 30 minutes, and if that is final."""
     events = utc_events(read_input(spark, data_dir, "bridge_events"))
-    labelled = labels.with_label(slots_of(labels.event_extents(events)), events)
-    return features.with_slot_time(
-        labelled.selectExpr("bridge_id", "slot", LABEL, "slot <= last_final_slot AS is_final")
-    )
+    return features.with_slot_time(labels.label_series(events))
 
 
 def label_time_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,21 +14,21 @@ from spanwatch.storage.warehouse import UNREADABLE_MESSAGES, Warehouse
 
 def flatten_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed ship record per readable JSON message. The others are set aside in a table."""
-    parsed = materialize(messages.parse_messages(read_input(spark, data_dir, "ais_messages")))
+    parsed = materialize(messages.parse_messages(_raw(spark, data_dir)))
     Warehouse.scratch(spark).table(UNREADABLE_MESSAGES).upsert(messages.unreadable(parsed))
     return messages.readable(parsed)
 
 
 def unreadable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that give no ship record, with their text, for finding faults of the feed."""
-    return messages.unreadable(messages.parse_messages(read_input(spark, data_dir, "ais_messages")))
+    return messages.unreadable(messages.parse_messages(_raw(spark, data_dir), with_bodies=False))
 
 
 def filter_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that pass each of the collector's named type filters."""
     passed = [F.when(types.passes(), name) for name, types in pushes.TYPE_FILTERS.items()]
     return (
-        _flattened(spark, data_dir)
+        _headers(spark, data_dir)
         .withColumn("setting", F.explode(F.array(*passed)))
         .where("setting IS NOT NULL")
         .select("setting", "message_id", "message_type", "ship_id")
@@ -42,7 +42,7 @@ def fold_ship_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each type every ship sent."""
-    return pushes.type_counts(_flattened(spark, data_dir))
+    return pushes.type_counts(_headers(spark, data_dir))
 
 
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def positions_with_known_attributes(spark: SparkSession, data_dir: str) -> DataF
 
 def push_completeness_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per push, the messages and ships that came in, and the ships complete enough to store."""
-    return pushes.completeness(messages.parse_messages(read_input(spark, data_dir, "ais_messages")))
+    return pushes.completeness(messages.parse_messages(_raw(spark, data_dir)))
 
 
 def top_ships_per_push(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The ships with the most updates in each push, under the name in their first message."""
     ships = (
-        pushes.with_push_start(_flattened(spark, data_dir).where("ship_id IS NOT NULL"))
+        pushes.with_push_start(_headers(spark, data_dir).where("ship_id IS NOT NULL"))
         .groupBy("push_start", "ship_id")
         .agg(
             F.count("*").alias("updates"),
@@ -98,8 +98,16 @@ def approx_top_senders(spark: SparkSession, data_dir: str, count: int = 10) -> D
 
 def replay_collector_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drifting pushes of a collector that looks at its clock only when a message arrives."""
-    return ticks.drifting_pushes(_flattened(spark, data_dir))
+    return ticks.drifting_pushes(_headers(spark, data_dir))
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "ais_messages")
 
 
 def _flattened(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.flatten(read_input(spark, data_dir, "ais_messages"))
+    return messages.flatten(_raw(spark, data_dir))
+
+
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.headers(_raw(spark, data_dir))

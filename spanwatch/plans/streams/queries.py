@@ -21,14 +21,17 @@ def collect_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first push of the collector in live mode: all that had landed by its start."""
     warehouse = Warehouse.scratch(spark)
     pace = replace(collector.LIVE, stop_after_first=True)
-    collector.collect_live(warehouse, _messages(spark, data_dir), pace)
+    landed = stream_input(spark, data_dir, "ais_messages", all_at_once=True)
+    collector.collect_live(warehouse, landed, pace)
     return collector.pushed_records(warehouse)
 
 
 def stream_closed_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records of the pushes that a watermark has closed, each written just once."""
     warehouse = Warehouse.scratch(spark)
-    ships.keep_closed_pushes(warehouse, _messages(spark, data_dir))
+    # Stored files may be in any order. In a single batch, none falls behind the watermark.
+    landed = stream_input(spark, data_dir, "ais_messages", all_at_once=True)
+    ships.keep_closed_pushes(warehouse, landed)
     return warehouse.table(ships.CLOSED_PUSHES).read()
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwatch.functions.json_values import json_integer, json_string, parse_json
+from spanwatch.functions import json_values
 from spanwatch.functions.times import LEGACY_BRIDGE_ZONE, wall_time
 from spanwatch.operators.rows import with_computed
 
@@ -30,10 +30,16 @@ def openings(events: DataFrame) -> DataFrame:
     return events.where(F.col("state") == OPENED).selectExpr("bridge_id", "time AS opened_at")
 
 
+def last_events(events: DataFrame) -> DataFrame:
+    """`(bridge_id, last_event)`: up to when each bridge's state is known."""
+    return events.groupBy("bridge_id").agg(F.max("time").alias("last_event"))
+
+
 def parse_answers(feeds: DataFrame) -> DataFrame:
     """Each answer with its `elements`, which are null unless it is a well-formed JSON array."""
-    parsed = with_computed(feeds, "_json", parse_json(F.col("feed_json"), "array<variant>"))
-    return parsed.selectExpr(*feeds.columns, "if(_json.is_whole, _json.document, NULL) AS elements")
+    text = F.col("feed_json")
+    elements = json_values.document_of(json_values.parse_json(text, "array<variant>"))
+    return with_computed(feeds, "elements", F.when(json_values.is_well_formed(text), elements))
 
 
 def failed_answers(answers: DataFrame) -> DataFrame:
@@ -53,8 +59,8 @@ def answered_events(
     )
     state_changes = answers.select("bridge_id", F.explode("elements").alias("element")).select(
         "bridge_id",
-        json_string(time).alias("formatted_time"),
-        json_integer(state, "int").alias("state"),
+        json_values.json_string(time).alias("formatted_time"),
+        json_values.json_integer(state, "int").alias("state"),
     )
     written_day = F.substring("formatted_time", 1, 10)
     in_range = written_day.between(first_day.isoformat(), last_day.isoformat())

@@ -1,7 +1,8 @@
 """Old CSV log files, given as raw lines that may be headers, cut off or glued together.
 
 Spark's CSV reader repairs broken quoting silently and accepts padded numbers, so the lines are
-checked against the grammar here instead.
+checked against the grammar here instead. Nearly all match one pattern for plainly written records.
+Only the others are looked at field by field.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,16 @@ from pyspark.sql.types import DataType
 from spanwatch.operators.rows import last_per_key, with_computed
 from spanwatch.schemas import DOUBLE, POSITION, POSITION_KEY, SHIP_RECORD, TEXT
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # One field and its comma, directly after the previous one: quoted, or free of quotes and commas.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_FIELD = rf'\G("?)((?<="){_QUOTED_TEXT}|[^",]*+)\1,'
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_PLAIN_INTEGER = r"(?:-?\d++(?:\.0*+)?+)?+"
+_PLAIN_FIELDS = {TEXT: _ANY_FIELD, DOUBLE: r"(?:-?\d{1,99}+(?:\.\d*+)?+)?+"}
+_PLAIN_RECORD = ",".join(_PLAIN_FIELDS.get(kind, _PLAIN_INTEGER) for kind in SHIP_RECORD.values())
+_ANY_RECORD = ",".join([_ANY_FIELD] * len(SHIP_RECORD))
 _NUMBER = r"\A[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
-_PLAIN_INTEGER = r"\A[+-]?\d++(?:\.0*+)?\z"
+_NO_NUMBER = "?"
 
 
 def parse_history(lines: DataFrame) -> DataFrame:
@@ -23,25 +30,24 @@ def parse_history(lines: DataFrame) -> DataFrame:
     The status is the first that applies of 'blank', 'header', 'malformed' (broken quoting, a wrong
     number of fields, or a bad number), 'no_key' (no ship or no time) and 'ok'.
     """
-    text, fields = F.col("line_text"), F.col("_fields")
-    split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
-    parsed = with_computed(lines, "_fields", split)
-    parsed = with_computed(parsed, "_texts", F.transform(fields, _unquoted))
-    values = [
-        _typed(F.get("_texts", index), kind).alias(name)
-        for index, (name, kind) in enumerate(SHIP_RECORD.items())
-    ]
-    parsed = with_computed(parsed, "_record", F.struct(*values))
+    text = F.col("line_text")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 2)
+    plain_fields = F.when(text.contains('"'), fields).otherwise(F.split(text, ","))
+    checked = F.when(text.rlike(rf"\A{_PLAIN_RECORD}\z"), plain_fields).when(
+        text.rlike(rf"\A{_ANY_RECORD}\z"), F.transform(fields, _written_plainly)
+    )
+    given = {name: F.expr(f"_fields[{index}]") for index, name in enumerate(SHIP_RECORD)}
+    values = [_typed(given[name], kind).alias(name) for name, kind in SHIP_RECORD.items()]
+    parsed = with_computed(lines, "_fields", checked).withColumn("_record", F.struct(*values))
 
     has_bad_number = " OR ".join(
-        f"(get(_texts, {index}) IS NOT NULL AND _record.{name} IS NULL)"
+        f"(_record.{name} IS NULL AND _fields[{index}] != '')"
         for index, name in enumerate(SHIP_RECORD)
     )
-    is_well_formed = (F.size(fields) == len(SHIP_RECORD)) & (F.array_join(fields, ",") == text)
     status = (
         F.when(text == "", "blank")
-        .when(F.get("_texts", 0) == "ship_id", "header")
-        .when(~is_well_formed | F.expr(has_bad_number), "malformed")
+        .when(F.substring_index(text, ",", 1).isin("ship_id", '"ship_id"'), "header")
+        .when(F.expr(f"_fields IS NULL OR {has_bad_number}"), "malformed")
         .when(F.expr("_record.ship_id IS NULL OR _record.time IS NULL"), "no_key")
         .otherwise("ok")
     )
@@ -61,20 +67,27 @@ def damaged_lines(parsed: DataFrame) -> DataFrame:
     return damaged.select("file_name", "line_id", "status", "line_text")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _written_plainly(field: Column, index: Column) -> Column:
+    """The field as `_typed` can read it. A bad number becomes text that no cast accepts."""
+
+    def is_of(wanted: DataType) -> Column:
+        return index.isin([no for no, kind in enumerate(SHIP_RECORD.values()) if kind == wanted])
+
+    is_finite = field.rlike(_NUMBER) & (F.abs(field.try_cast("double")) < float("inf"))
+    whole = F.when(_is_whole(field), field.try_cast("decimal(38, 0)").cast("string"))
+    number = F.when(is_of(DOUBLE), F.when(is_finite, field)).otherwise(whole)
+    return F.when(is_of(TEXT) | (field == ""), field).otherwise(F.nvl(number, F.lit(_NO_NUMBER)))
 
 
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed(field: Column, kind: DataType) -> Column:
     if kind == TEXT:
-        return text
-    if kind == DOUBLE:
-        number = text.try_cast("double")
-        return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
-    plain = F.substring_index(text, ".", 1).try_cast(kind.simpleString())
-    scientific = text.try_cast("decimal(38, 0)").try_cast(kind.simpleString())
-    return F.when(text.rlike(_PLAIN_INTEGER), plain).when(_is_whole(text), scientific)
+        value = F.replace(field, F.lit('""'), F.lit('"'))
+    elif kind == DOUBLE:
+        value = field.try_cast("double")
+    else:
+        value = F.substring_index(field, ".", 1).try_cast(kind.simpleString())
+    # A failed cast raises an exception inside Spark, which is far too slow for every empty field.
+    return F.when(field != "", value)
 
 
 def _is_whole(text: Column) -> Column:

@@ -10,6 +10,7 @@ from spanwatch.storage.files import Folder
 _RAW_TEXT_IDS = {"ais_messages": "message_id", "backfill_lines": "line_id"}
 _RAW_BYTES_PER_TASK = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -41,12 +42,22 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    all_at_once: bool = False,
 ) -> DataFrame:
-    """An input table as a stream of the files that have landed and will land."""
+    """An input table as a stream of the files that have landed and will land.
+
+    By default, a backlog is worked off in batches whose size suits the cluster.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not all_at_once:
+        batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path to be a folder; a pattern may match a single file too.
     rows = reader.parquet(input_path(data_dir, "{" + name + "}"))
     return _on_enough_tasks(rows, data_dir, name)

@@ -2,7 +2,7 @@
 
 A plainly typed schema is by far the quickest to parse. But it can't tell an absent key from a null
 or a string from a number, and one entry that is no object spoils its map of bodies. The few
-messages where any of this may matter are read a second time, with variants.
+messages where any of this may matter are checked for broken syntax and read again, with variants.
 """
 
 from functools import reduce
@@ -38,31 +38,30 @@ _BODY = f"""struct<
     Sog: double, TrueHeading: double, Type: int, ShipType: int, Destination: variant,
     Dimension: {_DIMENSION}, Eta: struct<Day: int, Hour: int, Minute: int, Month: int>,
     ReportB: struct<ShipType: int, Dimension: {_DIMENSION}>>"""
-_TYPED_MESSAGE = f"""struct<
+_TYPED_HEADER = f"""
     MessageType: string,
-    MetaData: struct<{", ".join(f"{key}: {kind}" for key, kind in METADATA_TYPES.items())}>,
-    Message: map<string, {_BODY}>>"""
-_UNTYPED_MESSAGE = f"""struct<
+    MetaData: struct<{", ".join(f"{key}: {kind}" for key, kind in METADATA_TYPES.items())}>"""
+_UNTYPED_HEADER = f"""
     MessageType: variant,
-    MetaData: struct<{", ".join(f"{key}: variant" for key in METADATA_TYPES)}>,
-    Message: map<string, string>>"""
+    MetaData: struct<{", ".join(f"{key}: variant" for key in METADATA_TYPES)}>"""
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def parse_messages(raw: DataFrame, with_bodies: bool = True) -> DataFrame:
     """Every raw message with its `message_type` and ship record.
 
     A message that is no well-formed JSON object with a string `MessageType` is unreadable. Its
-    `message_type` is null, and only such messages keep their `message_json`.
+    `message_type` is null, and only such messages keep their `message_json`. Without the bodies,
+    which are the costly part, a record has only the ship, its name, its place and the time.
     """
-    # Passing an array of one from step to step evaluates each step once, however often it is used.
-    typed = F.array(parse_json(F.col("message_json"), _TYPED_MESSAGE))
-    parts = F.transform(F.transform(typed, _read_again_if_in_doubt), _parts)
-    record = _ship_record()
+    typed = _read(_TYPED_HEADER, _BODY if with_bodies else None)
+    certain = F.transform(typed, lambda parsed: _read_again_if_in_doubt(parsed, with_bodies))
+    parts = F.transform(certain, lambda message: _parts(message, with_bodies))
+    record = _header_values() | (_body_values() if with_bodies else {})
     return raw.select("*", F.inline(parts)).select(
         "message_id",
         "received_at",
         "message_type",
-        *[record[name].alias(name) for name in SHIP_RECORD],
+        *[record[name].alias(name) for name in SHIP_RECORD if name in record],
         F.when(F.col("message_type").isNull(), F.col("message_json")).alias("message_json"),
     )
 
@@ -82,45 +81,76 @@ def flatten(raw: DataFrame) -> DataFrame:
     return readable(parse_messages(raw))
 
 
-def _read_again_if_in_doubt(parsed: Column) -> Column:
-    message = parsed["document"]
-    certainties = [parsed["is_whole"], message["Message"].isNotNull()]
+def headers(raw: DataFrame) -> DataFrame:
+    """Like `flatten`, but quicker, for jobs that need nothing from the messages' bodies."""
+    return readable(parse_messages(raw, with_bodies=False))
+
+
+def _read(fields: str, body: str | None = None) -> Column:
+    """The parsed message in an array of one. Each `transform` of that is evaluated just once."""
+    fields = f"{fields}, Message: map<string, {body}>" if body else fields
+    return F.array(parse_json(F.col("message_json"), f"struct<{fields}>"))
+
+
+def _read_again_if_in_doubt(parsed: Column, with_bodies: bool) -> Column:
+    message = json_values.document_of(parsed)
+    certainties = [json_values.is_flawless(parsed)]
     certainties.append(json_values.was_surely_a_string(message["MessageType"]))
     for key, kind in METADATA_TYPES.items():
         value = message["MetaData"][key]
         is_text = kind == "string"
         certainties.append(json_values.was_surely_a_string(value) if is_text else value.isNotNull())
-    untyped = F.array(parse_json(F.col("message_json"), _UNTYPED_MESSAGE))
-    return F.when(reduce(and_, certainties), message).otherwise(F.transform(untyped, _typed)[0])
+    untyped = _read(_UNTYPED_HEADER, "string" if with_bodies else None)
+    again = F.transform(untyped, lambda variants: _typed(variants, with_bodies))[0]
+    is_well_formed = json_values.is_well_formed(F.col("message_json"))
+    return F.when(reduce(and_, certainties), message).when(is_well_formed, again)
 
 
-def _typed(untyped: Column) -> Column:
-    message = untyped["document"]
+def _typed(untyped: Column, with_bodies: bool) -> Column:
+    message = json_values.document_of(untyped)
     given = {key: message["MetaData"][key] for key in METADATA_TYPES}
     readers = {"bigint": json_integer, "double": json_number, "string": json_string}
     values = [readers[kind](given[key]).alias(key) for key, kind in METADATA_TYPES.items()]
     has_all_keys = reduce(and_, [value.isNotNull() for value in given.values()])
-    bodies = F.transform_values(
-        message["Message"], lambda _, text: parse_json(text, _BODY)["document"]
-    )
-    return F.struct(
-        F.when(untyped["is_whole"], json_string(message["MessageType"])).alias("MessageType"),
+    fields = [
+        json_string(message["MessageType"]).alias("MessageType"),
         F.when(has_all_keys, F.struct(*values)).alias("MetaData"),
-        bodies.alias("Message"),
-    )
+    ]
+    if with_bodies:
+        fields.append(_typed_bodies(message["Message"]).alias("Message"))
+    return F.struct(*fields)
+
 
+def _typed_bodies(present: Column) -> Column:
+    """The bodies whose kind is a key of `present`. In a struct, a bad one can't spoil the rest."""
+    kinds = ", ".join(f"{kind}: {_BODY}" for kind in BODY_FIELDS)
 
-def _parts(message: Column) -> Column:
+    def as_map(parsed: Column) -> Column:
+        bodies = json_values.document_of(parsed)["Message"]
+        by_kind = F.create_map(*[part for k in BODY_FIELDS for part in (F.lit(k), bodies[k])])
+        return F.map_filter(by_kind, lambda kind, _: F.map_contains_key(present, kind))
+
+    return F.transform(_read(f"Message: struct<{kinds}>"), as_map)[0]
+
+
+def _parts(message: Column, with_bodies: bool) -> Column:
     """The type, metadata and leading body of a readable message; else null."""
-    bodies = message["Message"]
-    kind = F.coalesce(*[F.when(F.map_contains_key(bodies, kind), kind) for kind in BODY_FIELDS])
-    parts = F.struct(
-        message["MessageType"].alias("message_type"),
-        message["MetaData"].alias("_meta"),
-        kind.alias("_kind"),
-        F.try_element_at(bodies, kind).alias("_body"),
-    )
-    return F.when(message["MessageType"].isNotNull(), parts)
+    parts = [message["MessageType"].alias("message_type"), message["MetaData"].alias("_meta")]
+    if with_bodies:
+        bodies = message["Message"]
+        kind = F.coalesce(*[F.when(F.map_contains_key(bodies, kind), kind) for kind in BODY_FIELDS])
+        parts += [kind.alias("_kind"), F.try_element_at(bodies, kind).alias("_body")]
+    return F.when(message["MessageType"].isNotNull(), F.struct(*parts))
+
+
+def _header_values() -> dict[str, Column]:
+    return {
+        "ship_id": F.col("_meta.MMSI"),
+        "ship_name": F.col("_meta.ShipName"),
+        "latitude": F.col("_meta.latitude"),
+        "longitude": F.col("_meta.longitude"),
+        "time": F.col("_meta.time_utc"),
+    }
 
 
 def _body_field(name: str) -> Column:
@@ -128,16 +158,11 @@ def _body_field(name: str) -> Column:
     return F.when(F.col("_kind").isin(kinds), F.col(f"_body.{name}"))
 
 
-def _ship_record() -> dict[str, Column]:
+def _body_values() -> dict[str, Column]:
     eta, report_b = _body_field("Eta"), _body_field("ReportB")
     dimension = F.coalesce(_body_field("Dimension"), report_b["Dimension"])
     bow, stern, port, starboard = (dimension[side] for side in "ABCD")
     return {
-        "ship_id": F.col("_meta.MMSI"),
-        "ship_name": F.col("_meta.ShipName"),
-        "latitude": F.col("_meta.latitude"),
-        "longitude": F.col("_meta.longitude"),
-        "time": F.col("_meta.time_utc"),
         "dim_a": bow,
         "dim_b": stern,
         "dim_c": port,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwatch import schemas
-from spanwatch.functions.times import day_text, feed_time, monitor_time
+from spanwatch.functions.times import day_text, monitor_time, written_date
 from spanwatch.schemas import INT, LONG, TEXT, TIME, schema_of
 from spanwatch.session import map_concurrently, shared_folder
 from spanwatch.storage.files import Journal
@@ -16,7 +16,7 @@ from spanwatch.storage.table import Table, TableSpec
 
 
 def by_day(column: str, parse: Callable[[Column], Column] | None = None) -> Callable[[], Column]:
-    """Partition by the UTC day of an instant, or of a time text that `parse` reads."""
+    """Partition by the day of an instant, or of what `parse` makes of the column."""
 
     def day() -> Column:
         instant = parse(F.col(column)) if parse else F.col(column)
@@ -36,7 +36,7 @@ def by_hash(column: str, buckets: int) -> Callable[[], Column]:
 
 
 POSITIONS = TableSpec(
-    "positions", schema_of(**schemas.POSITION), schemas.POSITION_KEY, by_day("time", feed_time)
+    "positions", schema_of(**schemas.POSITION), schemas.POSITION_KEY, by_day("time", written_date)
 )
 EVENTS = TableSpec(
     "events",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import is_complete
-from spanwatch.functions.times import feed_time, from_zoned
+from spanwatch.functions.times import from_zoned, written_date
 from spanwatch.operators.pushes import EVERYTHING, Subscription, pushed_positions, with_push_start
 from spanwatch.schemas import BOOLEAN, POSITION, POSITION_KEY, SHIP_RECORD, TEXT, TIME, schema_of
 from spanwatch.session import cached
@@ -36,7 +36,7 @@ POSITION_CLAIMS = TableSpec(
     "position_claims",
     schema_of(push_start=TIME, is_withdrawn=BOOLEAN, **POSITION),
     [*POSITION_KEY, "push_start"],
-    by_day("time", feed_time),
+    by_day("time", written_date),
 )
 FAILED_PUSHES = TableSpec("failed_pushes", schema_of(push_start=TIME, reason=TEXT), ["push_start"])
 LIVE = Pace(every=timedelta(minutes=10))

@@ -9,11 +9,11 @@ from spanwatch.operators.pushes import with_push_start
 from spanwatch.operators.spatial import in_zones
 from spanwatch.schemas import BOOLEAN, LONG, SLOT_KEY, TIME, schema_of
 from spanwatch.session import cached
-from spanwatch.sources.messages import flatten
+from spanwatch.sources.messages import flatten, headers
 from spanwatch.storage.table import TableSpec
 from spanwatch.storage.warehouse import Warehouse, by_day
 from spanwatch.streaming.runner import CATCH_UP, Pace, run_stream
-from spanwatch.streaming.ships import is_late, timed_messages
+from spanwatch.streaming.ships import is_late, with_sent_at
 from spanwatch.streaming.state import merge_tallies
 
 PROGRESS_TALLIES = TableSpec(
@@ -49,7 +49,7 @@ def keep_progress(warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CATC
         merge_tallies(tallies, progress, counted, batch_id, ["push_start"], _progress_by_minute)
 
     minute_start = MINUTES.round_down(F.col("received_at")).alias("minute_start")
-    arrivals = with_push_start(flatten(raw_stream)).select("push_start", minute_start, "ship_id")
+    arrivals = with_push_start(headers(raw_stream)).select("push_start", minute_start, "ship_id")
     run_stream(warehouse, PROGRESS.name, arrivals, update, pace)
 
 
@@ -66,8 +66,9 @@ def keep_zone_traffic(
             merge_tallies(tallies, traffic, counted, batch_id, SLOT_KEY, _traffic_by_slot)
 
     slot_start = QUARTER_HOURS.round_down(F.col("sent_at")).alias("time")
-    punctual = timed_messages(raw_stream).where(~is_late()).withColumn("has_moved", is_moving())
-    reports = punctual.select(slot_start, "ship_id", "latitude", "longitude", "has_moved")
+    punctual = with_sent_at(flatten(raw_stream)).where(~is_late())
+    has_moved = is_moving().alias("has_moved")
+    reports = punctual.select(slot_start, "ship_id", "latitude", "longitude", has_moved)
     run_stream(warehouse, ZONE_TRAFFIC.name, reports, update, pace)
 
 

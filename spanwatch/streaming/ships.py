@@ -11,7 +11,7 @@ from spanwatch.operators import folding
 from spanwatch.operators.rows import first_per_key, with_computed
 from spanwatch.schemas import BOOLEAN, DOUBLE, LONG, SHIP_RECORD, TEXT, TIME, schema_of
 from spanwatch.session import cached
-from spanwatch.sources.messages import flatten
+from spanwatch.sources.messages import flatten, headers
 from spanwatch.storage.table import TableSpec
 from spanwatch.storage.warehouse import Warehouse, by_day, by_hash
 from spanwatch.streaming.runner import CATCH_UP, Pace, run_stream
@@ -59,9 +59,9 @@ UNIQUE_MESSAGES = TableSpec(
 )
 
 
-def timed_messages(raw: DataFrame) -> DataFrame:
+def with_sent_at(messages: DataFrame) -> DataFrame:
     """The flattened messages with a ship and a readable time, whose instant is `sent_at`."""
-    named = flatten(raw).where("ship_id IS NOT NULL")
+    named = messages.where("ship_id IS NOT NULL")
     return with_computed(named, "sent_at", feed_time(F.col("time"))).where("sent_at IS NOT NULL")
 
 
@@ -92,7 +92,7 @@ def keep_snapshots(warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CAT
         warehouse.table(SNAPSHOTS).upsert(records.where(is_complete()))
 
     window_start = PUSHES.round_down(F.col("sent_at"))
-    windowed = timed_messages(raw_stream).withColumn("window_start", window_start)
+    windowed = with_sent_at(flatten(raw_stream)).withColumn("window_start", window_start)
     run_stream(warehouse, SNAPSHOTS.name, windowed, update, pace)
 
 
@@ -133,6 +133,6 @@ def keep_unique_messages(
         with cached(unique):
             warehouse.table(UNIQUE_MESSAGES).insert_missing(unique)
 
-    punctual = timed_messages(raw_stream).where(~is_late()).withColumn("time", F.col("sent_at"))
-    copies = punctual.select(*UNIQUE_MESSAGES.schema.names)
+    punctual = with_sent_at(headers(raw_stream)).where(~is_late())
+    copies = punctual.withColumn("time", F.col("sent_at")).select(*UNIQUE_MESSAGES.schema.names)
     run_stream(warehouse, UNIQUE_MESSAGES.name, copies, append_unseen, pace)

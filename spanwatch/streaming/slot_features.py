@@ -155,4 +155,6 @@ def _slots_beyond(ends: DataFrame, other_ends: DataFrame) -> DataFrame:
             first, least(last, other_first - 1),
             nvl2(other_last, greatest(first, other_last + 1), NULL), last) AS (low, high)""",
     )
+    # The ranges are few and may be long, so Spark must not merge them into one task.
+    ranges = ranges.repartition(ends.sparkSession.sparkContext.defaultParallelism, "bridge_id")
     return spread(ranges, "slot", F.col("low"), F.col("high")).select("bridge_id", "slot")

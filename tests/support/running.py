@@ -19,8 +19,6 @@ def local_session(shared_folder: Path) -> SparkSession:
             "spark.checkpoint.dir": str(shared_folder),
             "spark.sql.session.timeZone": "Europe/Stockholm",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.broadcast.blockSize": "256k",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
