@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from spanwatch.jobs.training import train_per_bridge, training_view
 from spanwatch.jobs.tuning import tune
 from spanwatch.jobs.upkeep import compact_tables
 from spanwatch.jobs.validation import validate_log
+from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings
 from spanwatch.models.registry import Registry
 from spanwatch.operators.pushes import EVERYTHING, TYPE_FILTERS, Box
 from spanwatch.plans import catalog
@@ -85,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     cycle = add("cycle", _run_cycle, "--data", "--warehouse")
     cycle.add_argument("name", help="name of this cycle; the same name resumes it")
     cycle.add_argument("--stage", choices=STAGES, help="run this stage only")
+    for setting, default in asdict(DEFAULT_SETTINGS).items():
+        flag, meaning = f"--{setting.replace('_', '-')}", f"for training; {default} by default"
+        cycle.add_argument(flag, type=type(default), default=default, help=meaning)
 
     add("job", _run_job, "--data", "--warehouse").add_argument("name", choices=JOBS)
 
@@ -112,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     add("repair", _repair, "--warehouse")
     add("settle", _settle, "--warehouse")
     add("compact", _compact, "--warehouse")
+    add("models", _list_models, "--warehouse")
     add("report", _show_report, "--warehouse").add_argument("name")
     return parser
 
@@ -138,7 +143,9 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     """Collect, backfill, build features, train and score."""
-    Cycle(Warehouse(spark, options.warehouse), options.data, options.name).run(options.stage).show()
+    settings = Settings(**{name: getattr(options, name) for name in asdict(DEFAULT_SETTINGS)})
+    cycle = Cycle(Warehouse(spark, options.warehouse), options.data, options.name, settings)
+    cycle.run(options.stage).show()
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -236,6 +243,18 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _list_models(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the saved versions of the model with their settings and test scores."""
+    registry = Registry(Warehouse(spark, options.warehouse))
+    for version in range(1, registry.latest_version() + 1):
+        card = registry.card(version)
+        print(version, card.settings, card.metrics)
+
+
 def _show_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the first rows of the newest edition of a report."""
-    Warehouse(spark, options.warehouse).read_report(options.name).show(50, truncate=False)
+    warehouse = Warehouse(spark, options.warehouse)
+    written = warehouse.report_names()
+    if options.name not in written:
+        raise SystemExit(f"No report {options.name!r}. There are: {', '.join(written) or 'none'}")
+    warehouse.read_report(options.name).show(50, truncate=False)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwatch.schemas import DOUBLE, INT, LABEL, MODEL_INPUTS, SLOT_KEY, TEXT, schema_of, split_lag
-from spanwatch.session import materialize, small_frame
+from spanwatch.session import map_concurrently, materialize, small_frame
 
 INPUTS = list(MODEL_INPUTS)
 # Every level of every tree is a pass that merges one histogram per partition. Small tables are
@@ -44,28 +44,24 @@ def predicted_label() -> Column:
 
 
 def fit(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> GBTClassificationModel:
-    """Fit the classifier on labelled feature rows. Without rows it never predicts an opening.
+    """Fit the classifier on labelled feature rows. Without rows it never predicts an opening."""
+    return fit_each(rows, [settings])[0]
+
+
+def fit_each(rows: DataFrame, candidates: Sequence[Settings]) -> list[GBTClassificationModel]:
+    """Fit one classifier per candidate, side by side, on a single copy of the rows.
 
     The rows are laid out by their key first, so the same rows always give the same model.
     """
-    row_count = rows.count()
+    spark, row_count = rows.sparkSession, rows.count()
     if not row_count:
-        zeros = [f"0 AS {name}" for name in [*SLOT_KEY, LABEL, *INPUTS]]
-        rows, settings = rows.sparkSession.range(1).selectExpr(*zeros), replace(settings, rounds=1)
+        rows = spark.range(1).selectExpr(*[f"0 AS {name}" for name in [*SLOT_KEY, LABEL, *INPUTS]])
+        candidates = [replace(settings, rounds=1) for settings in candidates]
     thinly = min(math.ceil(row_count / _THIN_PARTITION_ROWS), _THIN_PARTITIONS)
     partitions = max(math.ceil(row_count / _FULL_PARTITION_ROWS), thinly, 2)
     laid_out = rows.repartition(partitions, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
-    trees = GBTClassifier(
-        featuresCol="_inputs",
-        labelCol=LABEL,
-        weightCol="_weight",
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        seed=0,
-    )
-    model = trees.fit(materialize(_weighted_examples(laid_out, settings)))
-    return model.setProbabilityCol("_probabilities").setRawPredictionCol("").setPredictionCol("")
+    examples = materialize(_examples(laid_out))
+    return map_concurrently(spark, lambda settings: _boost(examples, settings), candidates)
 
 
 def score(
@@ -87,7 +83,7 @@ def round_losses(
     if rows.isEmpty():
         return [None] * settings.rounds
     # MLlib reports the deviance, which is twice the log loss.
-    deviances = model.evaluateEachIteration(_weighted_examples(rows, settings))
+    deviances = model.evaluateEachIteration(_weighted(_examples(rows), settings))
     losses = [deviance / 2 for deviance in deviances]
     return losses + losses[-1:] * (settings.rounds - len(losses))
 
@@ -105,7 +101,24 @@ def importances(
     )
 
 
-def _weighted_examples(rows: DataFrame, settings: Settings) -> DataFrame:
+def _boost(examples: DataFrame, settings: Settings) -> GBTClassificationModel:
+    trees = GBTClassifier(
+        featuresCol="_inputs",
+        labelCol=LABEL,
+        weightCol="_weight",
+        maxIter=settings.rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        seed=0,
+    )
+    model = trees.fit(_weighted(examples, settings))
+    return model.setProbabilityCol("_probabilities").setRawPredictionCol("").setPredictionCol("")
+
+
+def _examples(rows: DataFrame) -> DataFrame:
+    return rows.select(array_to_vector(input_array()).alias("_inputs"), LABEL)
+
+
+def _weighted(examples: DataFrame, settings: Settings) -> DataFrame:
     weight = F.when(F.col(LABEL) == 1, float(settings.positive_weight)).otherwise(1.0)
-    inputs = array_to_vector(input_array())
-    return rows.select(inputs.alias("_inputs"), LABEL, weight.alias("_weight"))
+    return examples.withColumn("_weight", weight)

@@ -50,20 +50,17 @@ def run_trials(
     sizes = rows.agg(*[F.count_if(trial.is_train | trial.is_test) for trial in trials]).first()
     small = {no: trial for no, trial in enumerate(trials) if sizes[no] <= task_rows}
 
-    def across_cluster(numbers: tuple[int, int]) -> DataFrame:
-        trial_no, settings_no = numbers
-        model = classifier.fit(rows.where(trials[trial_no].is_train), candidates[settings_no])
-        scored = classifier.score(model, rows.where(trials[trial_no].is_test))
-        tags = {"trial_no": F.lit(trial_no), "settings_no": F.lit(settings_no)}
-        return materialize(scored.withColumns(tags).select(*_SCORED.names))
-
-    large_fits = [
-        (trial_no, settings_no)
-        for trial_no in range(len(trials))
-        if trial_no not in small
-        for settings_no in range(len(candidates))
-    ]
-    parts = map_concurrently(spark, across_cluster, large_fits)
+    def across_cluster(trial_no: int) -> DataFrame:
+        trial = trials[trial_no]
+        tested = rows.where(trial.is_test).withColumn("trial_no", F.lit(trial_no))
+        scores = [
+            classifier.score(model, tested).withColumn("settings_no", F.lit(no))
+            for no, model in enumerate(classifier.fit_each(rows.where(trial.is_train), candidates))
+        ]
+        return materialize(reduce(DataFrame.union, scores).select(*_SCORED.names))
+
+    large = [no for no in range(len(trials)) if no not in small]
+    parts = map_concurrently(spark, across_cluster, large)
     if small:
         parts.append(_side_by_side(rows, small, candidates))
     return reduce(DataFrame.unionByName, parts)

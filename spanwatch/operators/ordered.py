@@ -24,8 +24,11 @@ def with_running(
 
     A total is an aggregate that can be applied to its own results, such as `F.sum`, `F.min` or
     `F.max`. It is null for a key's first row. Rows that tie in `order` stay in one segment and
-    come in no particular order.
+    come in no particular order. Without key columns, all rows form one history.
     """
+    if not key:
+        whole = rows.withColumn("_whole", F.lit(True))
+        return with_running(whole, ["_whole"], order, totals).drop("_whole")
     ranged = rows.repartitionByRange(*key, *order)
     segments = materialize(ranged.withColumn("_segment", F.spark_partition_id()))
 

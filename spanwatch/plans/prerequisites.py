@@ -10,8 +10,7 @@ from spanwatch.jobs.features import build_features
 from spanwatch.models.registry import Registry, SavedModel
 from spanwatch.session import shared_folder
 from spanwatch.sources.bridge_states import utc_events
-from spanwatch.sources.inputs import input_path, read_inputs
-from spanwatch.storage.files import Folder
+from spanwatch.sources.inputs import input_stamp, read_inputs
 from spanwatch.storage.warehouse import Warehouse
 
 _FEATURE_SOURCES = ["vessel_positions", "bridges", "bridge_events"]
@@ -33,8 +32,8 @@ def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def registry_for(spark: SparkSession, data_dir: str) -> Registry:
     """This application's registry of models trained on these inputs; a new one if they change."""
-    listings = [Folder(spark, input_path(data_dir, name)).listing() for name in _FEATURE_SOURCES]
-    fingerprint = hashlib.sha256(repr((str(data_dir), listings)).encode()).hexdigest()
+    stamps = [input_stamp(spark, data_dir, name) for name in _FEATURE_SOURCES]
+    fingerprint = hashlib.sha256(repr(stamps).encode()).hexdigest()
     return Registry(Warehouse(spark, f"{shared_folder(spark)}/registry-{fingerprint}"))
 
 

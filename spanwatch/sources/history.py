@@ -93,6 +93,6 @@ def _typed(field: Column, kind: DataType) -> Column:
 def _is_whole(text: Column) -> Column:
     """Whether a decimal number has only zeros after the point, once its exponent has moved it."""
     whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    significant = F.length(F.regexp_replace(F.concat(whole, fraction), "(?<!0)0++$", ""))
     fits = significant - F.length(whole) <= F.zeroifnull(exponent.try_cast("double"))
     return text.rlike(_NUMBER) & ((significant == 0) | fits)

@@ -23,6 +23,13 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, input_path(data_dir, name)).exists()
 
 
+def input_stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Place, age and size of an input, by which to tell that it has changed."""
+    path = input_path(data_dir, name)
+    modified = Folder(spark, str(data_dir)).last_modified(path.rpartition("/")[2])
+    return path, modified, *Folder(spark, path).file_count_and_size()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))

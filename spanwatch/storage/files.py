@@ -4,19 +4,10 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """One entry of a folder; `modified_at` is in seconds since 1970."""
-
-    name: str
-    size: int
-    modified_at: float
-
-
 class Folder:
     """A folder that need not exist yet."""
 
@@ -32,15 +23,14 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden and temporary ones."""
-        names = (status.getPath().getName() for status in self._statuses())
+        statuses = self._files.listStatus(self._root) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def listing(self) -> list[FileInfo]:
-        """Name, size and age of everything in the folder, or of the path if it is a file."""
-        return sorted(
-            FileInfo(entry.getPath().getName(), entry.getLen(), entry.getModificationTime() / 1000)
-            for entry in self._statuses()
-        )
+    def last_modified(self, pattern: str) -> float:
+        """When an entry that matches the glob last changed, in seconds since 1970; else 0."""
+        statuses = self._files.globStatus(self._child(pattern)) or []
+        return max((status.getModificationTime() / 1000 for status in statuses), default=0)
 
     def file_count_and_size(self) -> tuple[int, int]:
         """The number of files under the folder, and their bytes."""
@@ -83,9 +73,6 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
-    def _statuses(self):
-        return self._files.listStatus(self._root) if self.exists() else []
-
 
 class Journal:
     """JSON entries numbered from 1 without gaps. An entry never changes once it is written."""

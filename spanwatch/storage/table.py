@@ -3,7 +3,7 @@
 Every write goes to a new folder with one sub-folder, a *segment*, per partition. It takes effect
 when a journal entry lists the segments that now make up the table. So a stopped write leaves the
 earlier table readable, and of two concurrent writers one fails without harm. An upsert looks only
-at the partitions of its rows, and copies only the segments in which it replaces something.
+at the partitions of its rows, and copies only the files in which it replaces something.
 """
 
 import time
@@ -11,7 +11,8 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ from spanwatch.storage.files import Folder, Journal
 
 ABANDONED_AFTER = timedelta(hours=12)
 MOST_SEGMENTS = 4
+_SHARES_PER_PARTITION = 8
+# The file of a scanned row, as `<segment>/<name>`. Spark applies filters on it while listing files.
+_FILE = "substring_index(_metadata.file_path, '/', -3)"
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,16 @@ class TableSpec:
 
 @dataclass
 class _Commit:
-    """One state of a table: its segments, and those among them that hold the newest rows."""
+    """One state of a table: the files of its `segments`, less the `retired` ones.
+
+    `written` are the segments that the newest write brought, from the micro-batch `batch_id`.
+    """
 
     number: int
     definition: dict
-    segments: list[str]
-    written: list[str]
+    segments: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
+    written: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
 
@@ -75,12 +83,8 @@ class Table:
 
     def is_being_written(self) -> bool:
         """Whether a write has started that may still finish."""
-        prefix = f"{self._journal.last_number() + 1}-"
-        oldest = time.time() - ABANDONED_AFTER.total_seconds()
-        return any(
-            marker.name.startswith(prefix) and marker.modified_at > oldest
-            for marker in self._writers.listing()
-        )
+        started = self._writers.last_modified(f"{self._journal.last_number() + 1}-*")
+        return time.time() - started < ABANDONED_AFTER.total_seconds()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the newest write came from this micro-batch, which is then being replayed."""
@@ -96,8 +100,9 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, or those of some partitions. Later writes don't alter them."""
-        segments = self._current().segments
-        return self._load(segments if partitions is None else _within(segments, partitions))
+        current = self._current()
+        wanted = current.segments if partitions is None else _within(current.segments, partitions)
+        return self._load(wanted, current.retired)
 
     def read_last_write(self) -> DataFrame:
         """The rows that the newest write brought."""
@@ -118,7 +123,7 @@ class Table:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = reader.load(f"{self.path}/data/*/part=*", self.spec.file_format)
-        return rows.withColumn("write_no", F.substring_index(_segment(), "-", 1).cast("bigint"))
+        return rows.withColumn("write_no", F.substring_index(F.expr(_FILE), "-", 1).cast("bigint"))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows whose keys are known to be new; return them as written."""
@@ -145,7 +150,8 @@ class Table:
             if remove is not None and commit.segments:
                 keys = keys.unionByName(remove.select(*self.key))
                 partitions |= self.partitions_of(remove)
-            commit.segments = self._segments_without(keys, partitions, commit) + commit.written
+            self._drop_keys(keys, partitions, commit)
+            commit.segments += commit.written
         return written
 
     def upsert_changes(self, rows: DataFrame) -> DataFrame:
@@ -170,8 +176,7 @@ class Table:
     def delete(self, rows: DataFrame) -> None:
         """Drop the stored rows that have a key of `rows`."""
         with self._committing() as commit:
-            keys = rows.select(*self.key)
-            commit.segments = self._segments_without(keys, self.partitions_of(keys), commit)
+            self._drop_keys(rows.select(*self.key), self.partitions_of(rows), commit)
 
     def compact(self, most_segments: int = MOST_SEGMENTS) -> set[str]:
         """Rewrite as one segment each partition that has more than that; return those partitions.
@@ -182,8 +187,9 @@ class Table:
             sizes = Counter(map(_partition_of, commit.segments))
             crowded = {partition for partition, size in sizes.items() if size > most_segments}
             if crowded:
-                merged = self._write(self._load(_within(commit.segments, crowded)), commit)
-                commit.segments = _within(commit.segments, sizes.keys() - crowded) + merged
+                rows = self._load(_within(commit.segments, crowded), commit.retired)
+                others = _within(commit.segments, sizes.keys() - crowded)
+                commit.segments = others + self._write(rows, commit)
         return crowded
 
     def unused_folders(self) -> list[str]:
@@ -199,7 +205,7 @@ class Table:
     def _current(self) -> _Commit:
         number = self._journal.last_number()
         if not number:
-            return _Commit(0, self._definition, [], [])
+            return _Commit(0, self._definition)
         commit = _Commit(**self._journal.read(number))
         if commit.definition != self._definition:
             raise ValueError(f"{self.path} has another key or schema; use a new version")
@@ -211,11 +217,15 @@ class Table:
     ) -> Iterator[_Commit]:
         """Yield the next state for the caller to fill in, and publish it if anything changed."""
         before = self._current()
-        newest_write = (before.written, before.batch_id) if carries_on else ([], batch_id)
-        commit = _Commit(before.number + 1, self._definition, list(before.segments), *newest_write)
+        commit = replace(deepcopy(before), number=before.number + 1)
+        if not carries_on:
+            commit.written, commit.batch_id = [], batch_id
         with self._writers.temporary_file(f"{commit.number}-{uuid.uuid4().hex}", {}):
             yield commit
-            if commit.segments != before.segments or batch_id is not None or not before.number:
+            listed = set(commit.segments)
+            commit.retired = [file for file in commit.retired if _segment_of(file) in listed]
+            is_changed = (commit.segments, commit.retired) != (before.segments, before.retired)
+            if is_changed or batch_id is not None or not before.number:
                 self._journal.write(commit.number, asdict(commit))
 
     def _write(self, rows: DataFrame, commit: _Commit) -> list[str]:
@@ -226,37 +236,48 @@ class Table:
             for column in self.spec.schema
         ]
         laid_out = rows.selectExpr(*declared).withColumn("part", self.spec.partition())
-        writer = laid_out.hint("rebalance", "part").write.partitionBy("part")
+        # All rows may be of one day. Spark merges shares that are small and splits large ones.
+        share = F.pmod(F.hash(*(self.key or self.spec.schema.names)), F.lit(_SHARES_PER_PARTITION))
+        balanced = laid_out.withColumn("_share", share).hint("rebalance", "part", "_share")
+        writer = balanced.drop("_share").write.partitionBy("part")
         writer.options(**self.spec.file_options).save(folder.path, self.spec.file_format)
         return [f"{name}/{part}" for part in folder.names()]
 
-    def _segments_without(
-        self, keys: DataFrame, partitions: set[str], commit: _Commit
-    ) -> list[str]:
-        """The commit's segments, with those that hold one of `keys` copied without these rows."""
+    def _drop_keys(self, keys: DataFrame, partitions: set[str], commit: _Commit) -> None:
+        """Retire the files that hold one of `keys`, and copy their other rows to new segments."""
         candidates = _within(commit.segments, partitions)
         if not candidates:
-            return commit.segments
-        stored = self._load(candidates).select(*self.key, _segment().alias("_segment"))
-        hits = stored.join(keys, self.key, "left_semi").select("_segment").distinct()
-        outdated = {segment for (segment,) in hits.collect()}
+            return
+        stored = self._load(candidates, commit.retired).selectExpr(*self.key, f"{_FILE} AS _file")
+        hits = stored.join(keys, self.key, "left_semi").select("_file").distinct()
+        outdated = sorted(file for (file,) in hits.collect())
         if not outdated:
-            return commit.segments
-        survivors = self._load(sorted(outdated)).join(keys, self.key, "left_anti")
-        untouched = [segment for segment in commit.segments if segment not in outdated]
-        return untouched + self._write(survivors, commit)
-
-    def _load(self, segments: Sequence[str]) -> DataFrame:
+            return
+        touched = sorted(set(map(_segment_of, outdated)))
+        survivors = self._load(touched).where(_is_from(outdated)).join(keys, self.key, "left_anti")
+        commit.segments += self._write(survivors, commit)
+        commit.retired += outdated
+        retired_counts = Counter(map(_segment_of, commit.retired))
+        for segment in touched:
+            files, _ = Folder(self.spark, f"{self.path}/data/{segment}").file_count_and_size()
+            if retired_counts[segment] == files:
+                commit.segments.remove(segment)
+
+    def _load(self, segments: Sequence[str], retired: Sequence[str] = ()) -> DataFrame:
         if not segments:
             return small_frame(self.spark, [], self.spec.schema)
         reader = self.spark.read.schema(self.spec.schema).options(**self.spec.file_options)
         paths = [f"{self.path}/data/{segment}" for segment in segments]
-        return reader.load(paths, self.spec.file_format)
+        rows = reader.load(paths, self.spec.file_format)
+        return rows.where(~_is_from(retired)) if retired else rows
+
+
+def _is_from(files: Sequence[str]) -> Column:
+    return F.expr(f"{_FILE} IN ({', '.join(map(repr, files))})")
 
 
-def _segment() -> Column:
-    """The segment that a scanned row lies in: the two folders above its file."""
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+def _segment_of(file: str) -> str:
+    return file.rpartition("/")[0]
 
 
 def _partition_of(segment: str) -> str:

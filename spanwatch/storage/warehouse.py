@@ -11,7 +11,7 @@ from spanwatch import schemas
 from spanwatch.functions.times import day_text, monitor_time, written_date
 from spanwatch.schemas import INT, LONG, TEXT, TIME, schema_of
 from spanwatch.session import map_concurrently, shared_folder
-from spanwatch.storage.files import Journal
+from spanwatch.storage.files import Folder, Journal
 from spanwatch.storage.table import Table, TableSpec
 
 
@@ -105,6 +105,11 @@ class Warehouse:
 
         map_concurrently(self.spark, write, reports)
 
+    def report_names(self) -> list[str]:
+        """The reports that jobs have written."""
+        names = Folder(self.spark, self.path("reports")).names()
+        return [name for name in names if self._editions(name).last_number()]
+
     def read_report(self, name: str) -> DataFrame:
         """The newest edition of a report."""
         editions = self._editions(name)

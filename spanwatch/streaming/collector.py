@@ -75,7 +75,7 @@ def store_positions(warehouse: Warehouse, records: DataFrame) -> None:
     )
     claims.upsert(changes.unionByName(displaced))
     standing = claims.read_matching(changes, POSITION_KEY).where("NOT is_withdrawn")
-    positions.upsert(pushed_positions(standing), remove=changes)
+    positions.upsert(pushed_positions(standing), remove=changes.where("is_withdrawn"))
 
 
 def collect(

@@ -1,5 +1,6 @@
 """Run a stream into a batch handler, for as long as asked."""
 
+import logging
 import threading
 import time
 from collections.abc import Callable
@@ -12,6 +13,8 @@ from spanwatch.storage.warehouse import Warehouse
 
 _POLL_SECONDS = 0.2
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -49,6 +52,7 @@ def run_stream(
             if stopping.is_set():
                 raise InterruptedError(f"Stream {name} is stopping; batch {batch_id} is left")
             handle_batch(batch, batch_id)
+        log.info("Stream %s has finished batch %d", name, batch_id)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
     if pace.every is None:

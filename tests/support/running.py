@@ -22,7 +22,8 @@ def local_session(shared_folder: Path) -> SparkSession:
             "spark.broadcast.blockSize": "256k",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+                " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             ),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
