@@ -90,12 +90,18 @@ def _arc_length(haversine: Column) -> Column:
 
 
 def polygon_edges(vertices: str) -> Column:
-    """The edges `(x1, y1, x2, y2)` of the closed ring through a column of `(lon, lat)` vertices."""
-    following = f"{vertices}[(i + 1) % size({vertices})]"
-    return F.expr(
-        f"transform({vertices}, (v, i) -> struct("
-        f"v.lon AS x1, v.lat AS y1, {following}.lon AS x2, {following}.lat AS y2))"
-    )
+    """The edges of the closed ring through a column of `(lon, lat)` vertices.
+
+    An edge has its box, `south`, `north`, `west` and `east`. It starts in the south at the
+    longitude `foot` and ends `run` degrees further east.
+    """
+    following = f"transform({vertices}, (v, i) -> {vertices}[(i + 1) % size({vertices})])"
+    return F.expr(f"""
+        zip_with({vertices}, {following}, (a, b) -> struct(
+            least(a.lat, b.lat) AS south, greatest(a.lat, b.lat) AS north,
+            least(a.lon, b.lon) AS west, greatest(a.lon, b.lon) AS east,
+            if(a.lat <= b.lat, a.lon, b.lon) AS foot,
+            if(a.lat <= b.lat, b.lon - a.lon, a.lon - b.lon) AS run))""")
 
 
 def strictly_inside(edges: str, x: str, y: str) -> Column:
@@ -104,10 +110,9 @@ def strictly_inside(edges: str, x: str, y: str) -> Column:
     It counts crossings of a ray that runs east, so `edges` may leave out every edge that lies
     wholly north, south or west of the point.
     """
-    side = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
+    side = f"e.run * ({y} - e.south) - (e.north - e.south) * ({x} - e.foot)"
     return F.expr(f"""
         aggregate({edges}, 0, (crossings, e) -> CASE
-            WHEN {y} < least(e.y1, e.y2) OR {y} > greatest(e.y1, e.y2) THEN crossings
-            WHEN {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) AND {side} = 0 THEN NULL
-            WHEN (e.y1 > {y}) != (e.y2 > {y}) AND ({side} > 0) = (e.y2 > e.y1) THEN crossings + 1
-            ELSE crossings END) % 2 = 1""")
+            WHEN {y} < e.south OR {y} > e.north OR {x} > e.east THEN crossings
+            WHEN {x} < e.west OR {side} > 0 THEN crossings + int({y} < e.north)
+            WHEN {side} < 0 THEN crossings END) % 2 = 1""")

@@ -17,6 +17,7 @@ CIVIL_BRIDGE_ZONE = "Europe/Stockholm"
 _CLOCK = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _OFFSET = r"[+-](?:[01]\d|2[0-3])[0-5]\d"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_BEFORE_ANY_INSTANT = timedelta(days=10_000_000)
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
@@ -50,7 +51,7 @@ def _to_utc(text: Column, offset: Column) -> Column:
     clock = F.substring_index(text, " ", 2).try_cast("timestamp_ntz")
     hours_and_minutes = offset.try_cast("int")
     minutes = _divide(hours_and_minutes, F.lit(100)) * 60 + hours_and_minutes % 100
-    return clock - F.expr("INTERVAL 1 MINUTE") * minutes
+    return F.when(offset == "+0000", clock).otherwise(clock - F.expr("INTERVAL 1 MINUTE") * minutes)
 
 
 def monitor_text(instant: Column) -> Column:
@@ -116,8 +117,9 @@ class TimeGrid:
         return self.step // timedelta(microseconds=1)
 
     def _number(self, micros: Column) -> Column:
-        step = F.lit(self._micros)
-        return _divide(micros - F.pmod(micros, step), step)
+        # Division cuts towards zero, so count from a slot that lies before any instant.
+        slots_back = _BEFORE_ANY_INSTANT // self.step
+        return _divide(micros + slots_back * self._micros, F.lit(self._micros)) - slots_back
 
 
 MINUTES = TimeGrid(timedelta(minutes=1))

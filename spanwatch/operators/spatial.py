@@ -18,7 +18,7 @@ CELL_DEGREES = (0.0625, 1.0, 16.0, 256.0)
 _CELLS_ACROSS = 16
 _GRID_LIMIT_DEGREES = 1024.0
 _ENTRY_BYTES = 128
-_EDGE_BYTES = 48
+_EDGE_BYTES = 64
 _CELL = ["_cell_size", "_cell_row", "_cell_column"]
 _BOX = ["_south", "_north", "_west", "_east"]
 
@@ -94,9 +94,9 @@ def _cell_number(degrees: Column) -> Column:
 
 def _can_meet_ray_from_cell(edge: Column) -> Column:
     return (
-        (_cell_number(F.least(edge["y1"], edge["y2"])) <= F.col("_cell_row"))
-        & (_cell_number(F.greatest(edge["y1"], edge["y2"])) >= F.col("_cell_row"))
-        & (_cell_number(F.greatest(edge["x1"], edge["x2"])) >= F.col("_cell_column"))
+        (_cell_number(edge["south"]) <= F.col("_cell_row"))
+        & (_cell_number(edge["north"]) >= F.col("_cell_row"))
+        & (_cell_number(edge["east"]) >= F.col("_cell_column"))
     )
 
 

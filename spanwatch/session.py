@@ -53,7 +53,8 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the loss of an executor can't hurt them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew lets Spark tell them from their source's when the two are joined.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 @contextmanager
