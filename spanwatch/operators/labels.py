@@ -35,7 +35,8 @@ def with_label(
 ) -> DataFrame:
     """Add the label, 1 or 0, to rows that have a `bridge_id` and a `slot`."""
     positives = positive_slots(events, horizon, grid).withColumn(LABEL, F.lit(1))
-    return slots.join(positives, ["bridge_id", "slot"], "left").fillna({LABEL: 0})
+    # The positives grow with the data, and Spark's estimate of their size misses the expansion.
+    return slots.join(positives.hint("merge"), ["bridge_id", "slot"], "left").fillna({LABEL: 0})
 
 
 def is_final(slot_start: Column, last_event: Column, horizon: timedelta = HORIZON) -> Column:

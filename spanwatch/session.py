@@ -17,6 +17,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates from compressed files are far too low, so leave most broadcasts to measured sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "2MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanwatch.operators.rows import with_action
+from spanwatch.schemas import TEXT, TIME
 from spanwatch.session import cached, materialize, small_frame
 from spanwatch.storage.files import Folder, Journal
 
@@ -115,7 +116,7 @@ class Table:
     def read_matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with any of `rows` in the key, or in its columns `on`."""
         on = list(on or self.key)
-        return self.read_near(rows).join(rows.select(*on).distinct(), on, "left_semi")
+        return self._possible_matches(rows, on).join(rows.select(*on).distinct(), on, "left_semi")
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of every row as it is written; of a key's rows the highest `write_no` holds."""
@@ -167,7 +168,8 @@ class Table:
         """Add the rows whose key is not stored, and return them. Stored rows never change."""
         with self._committing() as commit:
             if commit.segments:
-                rows = materialize(rows.join(self.read_near(rows), self.key, "left_anti"))
+                stored = self._possible_matches(rows, self.key)
+                rows = materialize(rows.join(stored, self.key, "left_anti"))
             if not commit.segments or not rows.isEmpty():
                 commit.written = self._write(rows, commit)
                 commit.segments += commit.written
@@ -202,6 +204,10 @@ class Table:
             if name not in in_use and int(name.partition("-")[0]) <= current.number
         ]
 
+    def _possible_matches(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        stored = self.read_near(rows)
+        return stored if self.is_empty() else _in_time_span(stored, rows.select(*on))
+
     def _current(self) -> _Commit:
         number = self._journal.last_number()
         if not number:
@@ -249,8 +255,8 @@ class Table:
         if not candidates:
             return
         stored = self._load(candidates, commit.retired).selectExpr(*self.key, f"{_FILE} AS _file")
-        hits = stored.join(keys, self.key, "left_semi").select("_file").distinct()
-        outdated = sorted(file for (file,) in hits.collect())
+        hits = _in_time_span(stored, keys).join(keys, self.key, "left_semi")
+        outdated = sorted(file for (file,) in hits.select("_file").distinct().collect())
         if not outdated:
             return
         touched = sorted(set(map(_segment_of, outdated)))
@@ -272,6 +278,14 @@ class Table:
         return rows.where(~_is_from(retired)) if retired else rows
 
 
+def _in_time_span(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out rows earlier or later than all `keys`, so that a batch shuffles no whole day."""
+    for name in [column.name for column in keys.schema if column.dataType == TIME]:
+        ends = keys.agg(F.min(name).cast(TEXT), F.max(name).cast(TEXT)).first()
+        stored = stored.where(F.col(name).between(*[F.lit(end).cast(TIME) for end in ends]))
+    return stored
+
+
 def _is_from(files: Sequence[str]) -> Column:
     return F.expr(f"{_FILE} IN ({', '.join(map(repr, files))})")
 

@@ -39,6 +39,15 @@ def test_features_read_only_their_columns_and_parse_times_once(spark, awkward_di
     assert plan.count("RLIKE(time#") == 1
 
 
+def test_labels_are_joined_without_a_broadcast_or_a_shuffle_of_their_own(
+    spark, awkward_dir, plan_of
+):
+    plan = plan_of(feature_rows(*feature_inputs(spark, awkward_dir)))
+    assert plan.count(") BroadcastExchange") == 1
+    # By ship and slot, by ship, traffic and openings by bridge and slot, and by bridge.
+    assert plan.count(") Exchange") == 5
+
+
 def test_recent_entries_are_limited_before_the_shuffle(plan_of_query):
     assert "row_number(), 4, Partial" in plan_of_query("monitor_recent_entries")
 
