@@ -16,13 +16,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from spanwatch.llm.batches import offsets_of, ranges
 
 WINDOW, STRIDE = 32, 24
-WIDTH, HIDDEN, CLASSES = 16, 48, 64
+WIDTH, HIDDEN, CLASSES = 16, 32, 48
 BATCH_WINDOWS = 96
 # The most frequent subwords have an embedding of their own; the others share that of their class.
-_OWN_EMBEDDINGS = 1984
+_OWN_EMBEDDINGS = 2000
 _SHAPES = {
     "embedding": (_OWN_EMBEDDINGS + CLASSES, WIDTH),
-    "position": (WINDOW, WIDTH),
+    # Added to the attention scores by the distance between two subwords.
+    "distance": (WINDOW,),
     # With one head, the query and key maps act only through their product.
     "query_key": (WIDTH, WIDTH),
     "value": (WIDTH, HIDDEN),
@@ -32,6 +33,7 @@ _SHAPES = {
 _OFFSETS = offsets_of([math.prod(shape) for shape in _SHAPES.values()])
 _CONTEXT = WINDOW - STRIDE
 _VISIBLE = np.tri(STRIDE, WINDOW, _CONTEXT, dtype=np.float32)
+_DISTANCES = np.abs(np.subtract.outer(np.arange(_CONTEXT, WINDOW), np.arange(WINDOW)))
 _MOST_LOGIT = np.float32(30)
 
 
@@ -84,6 +86,8 @@ def initial_weights(seed: int = 0) -> np.ndarray:
     weights = np.random.default_rng(seed).standard_normal(_OFFSETS[-1], np.float32)
     for name, part in _parts(weights).items():
         part *= 0.3 if name == "embedding" else 0.5 / math.sqrt(len(part))
+    # At first, attention goes to the subwords just before the latest one.
+    _parts(weights)["distance"][:] = -2 * np.log(np.r_[3, 1:WINDOW])
     return weights
 
 
@@ -122,13 +126,13 @@ class Network:
         to_scores = to_context @ inputs.mT
         to_scores -= expected
         to_scores *= attention
+        slopes["distance"][:] = np.bincount(_DISTANCES.ravel(), to_scores.sum(axis=0).ravel())
         to_queries = (to_scores @ inputs).reshape(latest.shape)
         slopes["query_key"][:] = latest.T @ to_queries
 
         to_inputs = attention.mT @ to_context + to_scores.mT @ queries
         to_latest = to_hidden @ weights["residual"].T + to_queries @ weights["query_key"].T
         to_inputs[:, _CONTEXT:] += to_latest.reshape(queries.shape)
-        slopes["position"][:] = to_inputs.sum(axis=0)
         cells = (rows.reshape(-1, 1) * np.int64(WIDTH) + np.arange(WIDTH)).ravel()
         embedding = slopes["embedding"].ravel()
         embedding[:] = np.bincount(cells, to_inputs.ravel(), len(embedding))
@@ -149,11 +153,10 @@ class Network:
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         weights, rows = self._parts, self.lexicon.rows.take(windows[:, :-1])
         inputs = weights["embedding"].take(rows, axis=0)
-        inputs += weights["position"]
         latest = inputs[:, _CONTEXT:].reshape(-1, WIDTH)
         queries = (latest @ weights["query_key"]).reshape(-1, STRIDE, WIDTH)
         attention = _exp(queries @ inputs.mT)
-        attention *= _VISIBLE
+        attention *= _VISIBLE * np.exp(weights["distance"]).take(_DISTANCES)
         attention /= _row_sums(attention.reshape(-1, WINDOW)).reshape(-1, STRIDE, 1)
         context = (attention @ inputs).reshape(-1, WIDTH)
         hidden = context @ weights["value"]

@@ -99,7 +99,7 @@ def sliced_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[
         parts = text_slices(columns[0])
         return pa.concat_arrays([function(*[c[part] for c in columns]) for part in parts])
 
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, result_type)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from spanwatch.llm.batches import joined
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # A space only ever begins a piece, so a word has the same subwords whatever its neighbours are.
 # Pieces are of bounded length, because merging takes time quadratic in it.
-_PIECE = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}| "
+_PIECE = r" ?[^ ]{1,64}| "
 
 
 def read_ranks(path: str | None = None) -> bytes:

@@ -69,7 +69,7 @@ def train_toxicity(
     partial = labelled.mapInArrow(count, "cue string, texts long, toxic long")
     cues = _most_telling(partial, total, toxic) if 0 < toxic < total else []
     if not cues:
-        return ToxicityModel(decoder, [], np.zeros(0), np.log((toxic + 1) / (total - toxic + 2)))
+        return ToxicityModel(decoder, [], np.zeros(0), np.log((toxic + 1) / (total - toxic + 1)))
 
     def present(texts: pa.Array) -> pa.Array:
         owners, found = _known_cues_in(shared.value.restore(texts), cues)
