@@ -51,7 +51,7 @@ def planted_examples(docs: DataFrame, count: int = EXAMPLES) -> DataFrame:
         return choices[F.floor(uniform("id", F.lit(purpose), *seeds) * F.size(choices)).cast("int")]
 
     def one_of(texts: list[str], purpose: str, *seeds: Column) -> Column:
-        return pick(F.split(F.lit("\n".join(texts)), "\n"), purpose, *seeds)
+        return pick(F.split(F.lit("\t".join(texts)), "\t"), purpose, *seeds)
 
     def filled(mark: Column, place: Column) -> Column:
         fillings = [F.when(mark == m, one_of(list(f), "fill", place)) for m, f in _FILLINGS.items()]
