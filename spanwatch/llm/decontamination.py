@@ -74,7 +74,8 @@ class PieceIndex:
         self._pieces: dict[int, dict[int, list[tuple[int, int, int]]]] = {}
 
         seeds = [hashes.tolist() for hashes in _seed_hashes(words.ids)]
-        for (item_id, _, fewest), first, size in zip(passages, words.offsets, words.lengths.tolist()):
+        sizes = words.lengths.tolist()
+        for (item_id, _, fewest), first, size in zip(passages, words.offsets, sizes):
             if size < max(fewest, 1):
                 continue
             budget = min(size * tolerance.error_percent // 100, size - 1)

@@ -179,7 +179,8 @@ def _gram_counts(words: Words) -> pa.RecordBatch:
     ranks = np.cumsum(np.bincount(points.view(np.int64)) > 0, dtype=np.uint64)[points]
     codes = sum(ranks[starts + step] << np.uint64(16 * step) for step in range(_ORDER))
     grams = pa.table({"code": codes, "start": starts, "count": np.repeat(counts[plain], sizes + 1)})
-    totals = grams.group_by("code", use_threads=False).aggregate([("start", "min"), ("count", "sum")])
+    by_code = grams.group_by("code", use_threads=False)
+    totals = by_code.aggregate([("start", "min"), ("count", "sum")])
     names = [text[start : start + _ORDER] for start in totals["start_min"].to_numpy().tolist()]
     return pa.record_batch(
         {"gram": pa.array(names, pa.string()), "count": totals["count_sum"].combine_chunks()}

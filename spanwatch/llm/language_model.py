@@ -65,7 +65,8 @@ def train_language_model(
     frequencies = _subword_counts(counts, ranks_file)
     share = _WARM_UP_WORDS / max(frequencies[subwords.opens_word].sum(), 1)
     frequencies[subwords.end] = docs.count()
-    model = LanguageModel(ranks_file, Lexicon.of(frequencies, subwords.opens_word), initial_weights())
+    lexicon = Lexicon.of(frequencies, subwords.opens_word)
+    model = LanguageModel(ranks_file, lexicon, initial_weights())
     sample = docs.where(uniform("doc_id", "text") < float(share)).select("text")
     sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"))
     return _mixed(docs, _mixed(sample, model, _WARM_UP_RATE, warm_up_steps), _RATE)

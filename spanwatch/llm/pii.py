@@ -50,7 +50,7 @@ def train_span_model(examples: DataFrame, precision: float = PRECISION) -> SpanM
         .select("key", "kind", "label", F.array(*features()).alias("features"))
     )
     calibrating = uniform("key") < _CALIBRATION_SHARE
-    training = rows.where(~calibrating).select("label", array_to_vector("features").alias("features"))
+    training = rows.where(~calibrating).withColumn("features", array_to_vector("features"))
     if training.isEmpty():
         return SpanModel("0D", {})
     boosting = GBTClassifier(maxIter=_TREES, maxDepth=_DEPTH, stepSize=_STEP, seed=0)
@@ -125,7 +125,8 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
     blocked = (F.max(F.when(certain, end)).over(earlier) > start) | (
         F.min(F.when(certain, start)).over(later) < end
     )
-    rivals = Window.partitionBy("key", "cluster").orderBy(F.desc("probability"), start - end, *order)
+    likeliest_first = [F.desc("probability"), start - end, *order]
+    rivals = Window.partitionBy("key", "cluster").orderBy(*likeliest_first)
     return (
         spans.withColumn("blocked", blocked)
         .where("certain OR blocked IS NOT TRUE")
@@ -145,7 +146,8 @@ def _redacted(text: Column, spans: Column) -> Column:
             F.greatest(so_far["end"], span["end"]).alias("end"),
         )
 
+    def with_rest(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(
-        spans, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
+    return F.aggregate(spans, nothing, replace, with_rest)

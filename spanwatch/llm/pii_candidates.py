@@ -83,7 +83,8 @@ GENERATORS = [
     Generator(
         "phone",
         _DIGIT,
-        r"[+(0-9](?<![\w+(].)(?<![0-9][.-].)[0-9]{0,5}+(?:[ ()./-]{1,2}+[0-9]{2,8}+){1,4}(?!\w|\.[0-9])",
+        r"[+(0-9](?<![\w+(].)(?<![0-9][.-].)[0-9]{0,5}+"
+        r"(?:[ ()./-]{1,2}+[0-9]{2,8}+){1,4}(?!\w|\.[0-9])",
     ),
     Generator("phone", _DIGIT, r"[0-9](?<![\w+].)[0-9]{8,11}+(?!\w)"),
 ]

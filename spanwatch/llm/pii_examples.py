@@ -4,6 +4,8 @@ An example is a made-up value, personal or merely similar, that is set between w
 at times behind a word that announces it.
 """
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,16 @@ from spanwatch.llm.pii_candidates import CUES
 EXAMPLES = 6000
 _CONTEXTS = 300
 # In a format, # is any digit, % one from 1 to 9, ? a letter and ^ a hex digit.
-_FILLINGS = {"#": "0123456789", "%": "123456789", "?": "abcdefghiklmnoprstu", "^": "0123456789abcdef"}
+_FILLINGS = {"#": digits, "%": digits[1:], "?": ascii_lowercase, "^": digits + "abcdef"}
 _PERSONAL = {
     "email": [
         "?????.##@????.com", "?????? [at] ????? [dot] org", "????(at)??????.de",
         "?????_?? @ ????.net", "???## {at} ????? dot com", "???.????? (at) ???.co.uk",
     ],
-    "ip": ["%#.1##.%#.%", "2001:^^^:^^^^::^^^^", "2^^^:^^^^:^^^^:^^^:^^:^^^^:^^^^:^^^^", "fe80::^^^^:^^^"],
+    "ip": [
+        "%#.1##.%#.%", "2001:^^^:^^^^::^^^^", "2^^^:^^^^:^^^^:^^^:^^:^^^^:^^^^:^^^^",
+        "fe80::^^^^:^^^",
+    ],
     "card": [
         "4###############", "4### #### #### ####", "51##-####-####-####", "55##############",
         "4###.####.####.####", "37## ###### #####", "6011 #### #### ####",
@@ -62,9 +67,11 @@ def planted_examples(docs: DataFrame, count: int = EXAMPLES) -> DataFrame:
     cases += [(kind, CUES[kind], f) for kind, each in _AMBIGUOUS.items() for f in each]
     cases += [("", [*CUES["other"], *[""] * 20], f) for f in _OTHER + _AMBIGUOUS["phone"]]
     cases += [("", CUES["other"], f) for f in ("4###############", "%##-###-####")]
-    case = F.split(one_of([f"{kind}|{','.join(cues)}|{f}" for kind, cues, f in cases], "case"), r"\|")
+    written = [f"{kind}|{','.join(cues)}|{form}" for kind, cues, form in cases]
+    case = F.split(one_of(written, "case"), r"\|")
     cue = F.nullif(pick(F.split(F.col("case")[1], ","), "cue"), F.lit(""))
     announced = F.concat(cue, one_of([" ", ": ", " is ", " no. "], "link"))
+    ending = one_of([" ", ". ", ", ", "\n"], "end")
     parts = (
         docs.sparkSession.range(count, numPartitions=4)
         .withColumn("case", case)
@@ -73,7 +80,7 @@ def planted_examples(docs: DataFrame, count: int = EXAMPLES) -> DataFrame:
             F.col("case")[0].alias("kind"),
             F.concat_ws("", one_of(contexts, "before"), announced).alias("before"),
             F.array_join(F.transform(F.split(F.col("case")[2], ""), filled), "").alias("value"),
-            F.concat(one_of([" ", ". ", ", ", "\n"], "end"), one_of(contexts, "after")).alias("after"),
+            F.concat(ending, one_of(contexts, "after")).alias("after"),
         )
     )
     start = F.length("before")

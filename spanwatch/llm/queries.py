@@ -33,7 +33,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
     warc.write_archive(read_table(spark, data_dir, "pages"), folder)
     return warc.read_records(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id", "file"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
     )
 
 

@@ -17,11 +17,11 @@ from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spanwatch.llm.columns import document_key, let, lower_ascii, with_results, words
 from spanwatch.llm.components import connected_components
 from spanwatch.operators.joins import lookup_join
+from spanwatch.schemas import LONG, schema_of
 from spanwatch.session import materialize, small_frame
 
 SHINGLE_WORDS = 3
@@ -156,7 +156,7 @@ def _cells(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     crowded = distinct.select("fingerprint", packed.alias("local"), F.lit(-1).alias("wider"))
     masks, settled, cell = [-1], [], ["free", "fixed"]
     while steps := [(mask, part) for mask in masks for part in _narrower(mask, max_distance)]:
-        parts = small_frame(distinct.sparkSession, steps, StructType.fromDDL("wider long, free long"))
+        parts = small_frame(distinct.sparkSession, steps, schema_of(wider=LONG, free=LONG))
         members = lookup_join(crowded, parts, ["wider"], ["fingerprint"]).withColumn(
             "fixed", F.col("local").bitwiseAND(F.bitwise_not("free"))
         )

@@ -114,7 +114,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = Fals
             fields["restored_text"] = pc.binary_join(lists, pa.scalar(" ", each.type))
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    result = "struct<score: double, restored_text: string>" if with_text else "struct<score: double>"
+    result = "score double, restored_text string" if with_text else "score double"
     return with_fields(docs, sliced_udf(score, result)("text"))
 
 

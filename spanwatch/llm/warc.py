@@ -138,7 +138,8 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = read_records(spark, folder).withColumn("html", F.col("payload").cast("string"))
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("html")
-    filled = revisits.join(responses.select("payload_digest", "html").hint("merge"), "payload_digest")
+    payloads = responses.select("payload_digest", "html").hint("merge")
+    filled = revisits.join(payloads, "payload_digest")
     return responses.unionByName(filled).select("page_id", "url", "html")
 
 
@@ -160,7 +161,8 @@ def _with_originals(records: DataFrame, index: DataFrame, min_bytes: int) -> Dat
         .groupBy("payload_digest")
         .agg(F.min(page).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .selectExpr("payload_digest", "copies", "original.page_id first_id", "original.url first_url")
+        .select("payload_digest", "copies", "original.page_id", "original.url")
+        .withColumnsRenamed({"page_id": "first_id", "url": "first_url"})
     )
     original = F.struct(F.col("first_id").alias("page_id"), F.col("first_url").alias("url"))
     is_copy = F.col("copies").isNotNull() & (original != F.struct("page_id", "url"))

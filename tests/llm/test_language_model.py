@@ -80,7 +80,8 @@ def test_held_out_text_beats_unigrams_by_distant_context(spark):
     model = language_model.train_language_model(training, counts)
     right = sentences(1000)
     wrong = right.replace("cat", "?").replace("dog", "cat").replace("?", "dog")
-    scored = language_model.score_documents(documents(spark, [(1, right), (2, wrong)]), model, counts)
+    held_out = documents(spark, [(1, right), (2, wrong)])
+    scored = language_model.score_documents(held_out, model, counts)
     good, bad = scored.orderBy("doc_id").collect()
     assert good.score > good.base_score / 3
     assert bad.score < good.score - 10

@@ -49,7 +49,7 @@ def model(spark):
 
 
 def test_certain_spans_equal_plain_patterns(spark, model):
-    bits = ["a@b.cd", "_", "@", ".", "-", " ", "+1", "(2)", "255", "256", "007", "1.2.3.4", "😀", "x"]
+    bits = ["a@b.cd", "+1", "(2)", "255", "256", "007", "1.2.3.4", *"_@.- 😀x"]
     bits += ["4111 1111 1111 1111", "+44 20 7946 0000", "000000", "\n", "9" * 25]
     texts = ["".join(random.Random(seed).choices(bits, k=25)) for seed in range(400)]
     rows = corpus.with_odd_rows(texts) + [(None, texts[0]), (1, texts[1]), (1, texts[2])]

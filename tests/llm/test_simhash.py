@@ -55,13 +55,15 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, many_partitions):
     links = [*zip(chain, chain[1:]), *[(199, i) for i in range(100, 199)], (7, 7)]
     links += [(draw.randrange(-90, 0), draw.randrange(-90, 0)) for _ in range(60)] + links[:5]
     found = connected_components(frame(spark, links, "a long, b long")).collect()
-    assert sorted(found) == sorted(pair for pair in plain_roots(links).items() if pair[0] != pair[1])
+    roots = plain_roots(links).items()
+    assert sorted(found) == sorted((node, root) for node, root in roots if node != root)
 
 
 def test_copies_and_odd_rows(spark):
     long = prose(1, 100_000)
     edited = [f"{prose(2, 1500)} {ending}" for ending in "abcdefgh"]
-    rows = corpus.with_odd_rows([prose(3), long, long.replace("ka", "KA") + " x", *edited, prose(3)])
+    texts = [prose(3), long, long.replace("ka", "KA") + " x", *edited, prose(3)]
+    rows = corpus.with_odd_rows(texts)
     docs = corpus.with_clashing_columns(documents(spark, rows), "fingerprint", "component_id")
 
     grouped = simhash.near_duplicates(docs).collect()

@@ -55,7 +55,8 @@ def test_viterbi_finds_the_best_of_all_paths(model, stretch):
 
 
 def test_disguised_insults_are_found_in_texts_of_any_length(spark, model):
-    toxic = ["1d10t", f"{prose(1, 200_000)} l o s e r", f"{prose(700)} Stuuupid!", "a " * 20_000 + "f00l"]
+    toxic = ["1d10t", f"{prose(1, 200_000)} l o s e r", f"{prose(700)} Stuuupid!"]
+    toxic.append("a " * 20_000 + "f00l")
     rows = corpus.with_odd_rows([*toxic, prose(1, 200_000), *map(prose, range(800, 830))])
     docs = corpus.with_clashing_columns(documents(spark, rows), "score")
 
