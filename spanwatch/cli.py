@@ -4,17 +4,23 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanwatch.jobs.collected_log import COLLECTED_LOG, backfill_from_log, load_log, read_log
 from spanwatch.jobs.cycle import STAGES, Cycle
-from spanwatch.jobs.events import merge_events
+from spanwatch.jobs.events import merge_events, read_events_anew
 from spanwatch.jobs.exploration import explore_log
-from spanwatch.jobs.features import build_causal_features, build_features_from_stream
+from spanwatch.jobs.features import (
+    build_causal_features,
+    build_features_from_stream,
+    relabel_features,
+    reprocess_raw_feeds,
+)
 from spanwatch.jobs.history import load_history
 from spanwatch.jobs.monitoring import settle_outcomes
-from spanwatch.jobs.training import train_per_bridge, training_view
+from spanwatch.jobs.training import retrain_if_better, train_per_bridge, training_view
 from spanwatch.jobs.tuning import tune
 from spanwatch.jobs.upkeep import compact_tables
 from spanwatch.jobs.validation import validate_log
@@ -23,6 +29,7 @@ from spanwatch.models.registry import Registry
 from spanwatch.operators.pushes import EVERYTHING, TYPE_FILTERS, Box
 from spanwatch.plans import catalog
 from spanwatch.session import build_session
+from spanwatch.sources.bridge_states import ALL_EVENTS, EventScope
 from spanwatch.sources.inputs import read_input, stream_input
 from spanwatch.sources.raw import RAW_FORMATS
 from spanwatch.storage.warehouse import EVENTS, FEATURES, POSITIONS, Warehouse
@@ -32,11 +39,15 @@ from spanwatch.streaming.runner import Pace
 
 JOBS = [
     "load-history",
+    "load-log",
+    "backfill-log",
     "validate",
     "explore",
     "events",
     "features-from-stream",
     "causal-features",
+    "relabel",
+    "retrain",
     "tune",
     "train-per-bridge",
 ]
@@ -48,6 +59,7 @@ STREAMS = [
     "snapshots",
     "unique-messages",
     "progress",
+    "busiest-ships",
     "zone-traffic",
     "slot-features",
     "slot-forecasts",
@@ -90,7 +102,15 @@ def _parser() -> argparse.ArgumentParser:
         flag, meaning = f"--{setting.replace('_', '-')}", f"for training; {default} by default"
         cycle.add_argument(flag, type=type(default), default=default, help=meaning)
 
-    add("job", _run_job, "--data", "--warehouse").add_argument("name", choices=JOBS)
+    job = add("job", _run_job, "--data", "--warehouse")
+    job.add_argument("name", choices=JOBS)
+    job.add_argument("--table-version", type=int, default=3, help="to write when relabelling")
+    job.add_argument("--threshold", type=float, help="accuracy to exceed when retraining")
+    for command in (cycle, job):
+        command.set_defaults(**asdict(ALL_EVENTS))
+        command.add_argument("--first-day", type=date.fromisoformat, help="of the events to take")
+        command.add_argument("--last-day", type=date.fromisoformat, help="by default there is none")
+        command.add_argument("--zone", help=f"of the bridges' clocks; {ALL_EVENTS.zone} by default")
 
     land = add("land", _land, "--data", "--warehouse")
     land.add_argument("format", choices=RAW_FORMATS)
@@ -109,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
         metavar=tuple(side.upper() for side in Box._fields),
         help="area for the collector, in degrees; may be repeated",
     )
+    for command in (job, stream):
+        command.add_argument("--collected", action="store_true", help="read the log of `load-log`")
+    for command in (cycle, job, stream):
+        command.add_argument("--model-version", type=int, help="to score with; else the newest")
     for command in (land, stream):
         command.add_argument("--every", type=_seconds, help="seconds per batch; else catch up")
         command.add_argument("--timeout", type=_seconds, help="seconds after which to stop")
@@ -125,6 +149,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _scope(options: argparse.Namespace) -> EventScope:
+    return EventScope(options.first_day, options.last_day, options.zone)
+
+
 def _list_queries() -> None:
     for area in catalog.AREAS:
         print(area)
@@ -144,7 +172,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     """Collect, backfill, build features, train and score."""
     settings = Settings(**{name: getattr(options, name) for name in asdict(DEFAULT_SETTINGS)})
-    cycle = Cycle(Warehouse(spark, options.warehouse), options.data, options.name, settings)
+    warehouse, scope = Warehouse(spark, options.warehouse), _scope(options)
+    cycle = Cycle(warehouse, options.data, options.name, settings, scope, options.model_version)
     cycle.run(options.stage).show()
 
 
@@ -154,22 +183,39 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     positions, events = warehouse.table(POSITIONS), warehouse.table(EVENTS)
 
     def given(name: str) -> DataFrame:
+        if name == "vessel_log" and options.collected:
+            return read_log(warehouse)
         return read_input(spark, options.data, name)
 
+    def event_sources() -> tuple[DataFrame, DataFrame, EventScope]:
+        return given("bridge_events"), given("bridge_feeds"), _scope(options)
+
     match options.name:
         case "load-history":
             result = load_history(warehouse, given("backfill_lines"))
+        case "load-log":
+            result = load_log(warehouse)
+        case "backfill-log":
+            result = backfill_from_log(positions, given("vessel_log"))
         case "validate":
             result = validate_log(warehouse, given("vessel_log"))
         case "explore":
             result = explore_log(warehouse, given("vessel_log"), given("bridges"))
         case "events":
-            result = merge_events(warehouse, given("bridge_events"), given("bridge_feeds"))
+            result = merge_events(warehouse, *event_sources())
         case "features-from-stream":
             result = build_features_from_stream(warehouse, events.read())
         case "causal-features":
             sources = positions.read(), given("bridges"), events.read()
             result = build_causal_features(warehouse, *sources)
+        case "relabel":
+            chosen = read_events_anew(warehouse, *event_sources())
+            result = relabel_features(warehouse, chosen, options.table_version).read()
+        case "retrain":
+            raw = map(given, ["ais_messages", "bridge_feeds", "bridge_events", "bridges"])
+            reprocess_raw_feeds(scratch := Warehouse.scratch(spark), *raw, _scope(options))
+            new, gate = scratch.table(FEATURES).read(), (options.threshold, options.model_version)
+            result = retrain_if_better(warehouse, Registry(warehouse), new, *gate)
         case "tune":
             result = tune(warehouse, training_view(warehouse)).where("is_best")
         case "train-per-bridge":
@@ -200,8 +246,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
             collector.collect(warehouse, landing(), pace, subscription)
         case "live-collector":
             live = Pace(options.every or collector.LIVE.every, options.timeout)
-            landed = stream_input(spark, options.data, "ais_messages", all_at_once=True)
-            collector.collect_live(warehouse, landed, live, subscription)
+            collector.collect_live(warehouse, landing(), live, subscription)
         case "closed-pushes":
             ships.keep_closed_pushes(warehouse, landing(), pace)
         case "live-ships":
@@ -212,13 +257,16 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
             ships.keep_unique_messages(warehouse, landing(), pace)
         case "progress":
             counts.keep_progress(warehouse, landing(), pace)
+        case "busiest-ships":
+            counts.keep_busiest_ships(warehouse, landing(), pace)
         case "zone-traffic":
             counts.keep_zone_traffic(warehouse, landing(), bridges(), pace)
         case "slot-features":
-            slot_features.keep_slot_features(warehouse, landing("vessel_log"), bridges(), pace)
+            log = warehouse.table(COLLECTED_LOG) if options.collected else landing("vessel_log")
+            slot_features.keep_slot_features(warehouse, log, bridges(), pace)
         case "slot-forecasts":
-            rows = warehouse.table(FEATURES).read_stream(options.files_per_batch)
-            forecasts.keep_slot_forecasts(warehouse, rows, Registry(warehouse).load(), pace)
+            model = Registry(warehouse).load(options.model_version)
+            forecasts.keep_slot_forecasts(warehouse, model, pace)
         case "forecast-outcomes":
             entries, state_changes = landing("bridge_predictions"), landing("bridge_events")
             forecasts.keep_forecast_outcomes(warehouse, entries, state_changes, pace)

@@ -1,5 +1,7 @@
 """Strict JSON reading: no lenient syntax, and no conversion between strings and numbers."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,27 +10,31 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed_text",
 }
+_SEAL = f"k{secrets.token_hex(8)}"
 
 
 def parse_json(text: Column, data_type: str) -> Column:
     """Read a JSON document as `data_type`; ask `document_of` and `is_flawless` about the result.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
-    wrapped in an object whose last key comes after all of it.
+    wrapped in an object of two entries, the last of which comes after all of it. A text that closes
+    the wrapper itself changes the number of entries, or would have to guess the last one's key.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"is_whole":true}'))
-    schema = f"documents array<{data_type}>, is_whole boolean, flawed_text string"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    schema = f"{_SEAL} map<string, array<{data_type}>>, flawed_text string"
     return F.from_json(wrapped, schema, _STRICT)
 
 
 def document_of(parsed: Column) -> Column:
     """What the parser could read. It skips over wrong types, and even over some broken syntax."""
-    return F.get(parsed["documents"], 0)
+    return F.get(parsed[_SEAL][""], 0)
 
 
 def is_flawless(parsed: Column) -> Column:
     """Whether the text was exactly one well-formed document of the declared type."""
-    return parsed["is_whole"] & parsed["flawed_text"].isNull() & (F.size(parsed["documents"]) == 1)
+    entries = parsed[_SEAL]
+    is_sealed = (F.size(entries) == 2) & entries[_SEAL].isNotNull()
+    return is_sealed & parsed["flawed_text"].isNull() & (F.size(entries[""]) == 1)
 
 
 def is_well_formed(text: Column) -> Column:

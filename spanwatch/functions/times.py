@@ -76,11 +76,6 @@ def from_zoned(timestamp: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(timestamp)
 
 
-def to_zoned(instant: Column) -> Column:
-    """The instant as a zoned timestamp, the only type that a watermark accepts."""
-    return F.timestamp_micros(epoch_micros(instant))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from `start` to `end`, with their microsecond fraction."""
     return _divide(end - start, F.expr(_MICROSECOND)) / 1e6

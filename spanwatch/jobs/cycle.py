@@ -6,15 +6,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from spanwatch.jobs import events, features, history, monitoring, training
+from spanwatch.jobs import events, history, monitoring, refresh, training
 from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings
 from spanwatch.models.registry import Registry
 from spanwatch.schemas import INT, LONG, TEXT, schema_of
 from spanwatch.session import small_frame
+from spanwatch.sources.bridge_states import ALL_EVENTS, EventScope
 from spanwatch.sources.inputs import has_input, read_input, read_input_if_any, stream_input
 from spanwatch.storage.files import Folder
 from spanwatch.storage.table import TableSpec
-from spanwatch.storage.warehouse import EVENTS, FEATURES, MONITOR, POSITIONS, Warehouse
+from spanwatch.storage.warehouse import FEATURES, MONITOR, POSITIONS, Warehouse
 from spanwatch.streaming import collector
 
 STAGES = ["collect", "backfill", "features", "train", "score"]
@@ -35,15 +36,23 @@ class Cycle:
 
     Each stage notes its start and its end in the warehouse. Running the same name again skips the
     finished stages; a new name runs them all again on whatever has arrived since. Of the inputs,
-    only `bridges` has to exist.
+    only `bridges` has to exist. Scoring uses `model_version`, by default the newest.
     """
 
     def __init__(
-        self, warehouse: Warehouse, data_dir: str, name: str, settings: Settings = DEFAULT_SETTINGS
+        self,
+        warehouse: Warehouse,
+        data_dir: str,
+        name: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        scope: EventScope = ALL_EVENTS,
+        model_version: int | None = None,
     ):
         self._warehouse = warehouse
         self._data_dir = data_dir
         self._settings = settings
+        self._scope = scope
+        self._model_version = model_version
         self._bridges = read_input(warehouse.spark, data_dir, "bridges")
         self._registry = Registry(warehouse)
         self._notes = Folder(warehouse.spark, warehouse.path("cycles", name))
@@ -96,10 +105,9 @@ class Cycle:
         history.backfill(self._warehouse, lines, yield_to_writers=not attempt.is_retry)
 
     def _features(self, _: _Attempt) -> None:
-        warehouse = self._warehouse
-        events.merge_events(warehouse, self._input("bridge_events"), self._input("bridge_feeds"))
-        positions, merged = warehouse.table(POSITIONS).read(), warehouse.table(EVENTS).read()
-        features.build_features(warehouse, positions, self._bridges, merged)
+        sources = self._input("bridge_events"), self._input("bridge_feeds")
+        events.merge_events(self._warehouse, *sources, self._scope)
+        refresh.refresh_features(self._warehouse, self._bridges)
 
     def _train(self, attempt: _Attempt) -> None:
         is_registered = self._registry.latest_version() > attempt.rows_before
@@ -108,7 +116,7 @@ class Cycle:
 
     def _score(self, _: _Attempt) -> None:
         if self._has_features():
-            monitoring.score_latest(self._warehouse, self._registry.load())
+            monitoring.score_latest(self._warehouse, self._registry.load(self._model_version))
 
     def _has_features(self) -> bool:
         return not self._warehouse.table(FEATURES).is_empty()

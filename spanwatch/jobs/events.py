@@ -3,18 +3,37 @@
 from pyspark.sql import DataFrame
 
 from spanwatch.sources import bridge_states
-from spanwatch.storage.warehouse import EVENTS, FAILED_ANSWERS, Warehouse
+from spanwatch.sources.bridge_states import ALL_EVENTS, EventScope, utc_events
+from spanwatch.storage.warehouse import EVENTS, EVENTS_OUT_OF_RANGE, FAILED_ANSWERS, Warehouse
 
 
-def merge_events(warehouse: Warehouse, state_changes: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Add the stored state changes, then the service's answers; return what only the latter had."""
+def merge_events(
+    warehouse: Warehouse, state_changes: DataFrame, feeds: DataFrame, scope: EventScope = ALL_EVENTS
+) -> DataFrame:
+    """Add all stored state changes, then the answers in scope; return what only the latter had."""
     events = warehouse.table(EVENTS)
-    events.insert_missing(bridge_states.utc_events(state_changes).distinct())
-    return events.insert_missing(read_answers(warehouse, feeds).distinct())
+    events.insert_missing(utc_events(state_changes, scope.zone).distinct())
+    answered = events_in_scope(warehouse, read_answers(warehouse, feeds), scope)
+    return events.insert_missing(answered.distinct())
+
+
+def read_events_anew(
+    warehouse: Warehouse, state_changes: DataFrame, feeds: DataFrame, scope: EventScope
+) -> DataFrame:
+    """The events in scope from both sources, with repeats. The event table stays as it is."""
+    both = state_changes.unionByName(read_answers(warehouse, feeds))
+    return events_in_scope(warehouse, both, scope)
 
 
 def read_answers(warehouse: Warehouse, feeds: DataFrame) -> DataFrame:
-    """Set the failed answers aside and return the events of the others, with repeats."""
+    """Set the failed answers aside and return the state changes of the others, with repeats."""
     answers = bridge_states.parse_answers(feeds)
     warehouse.table(FAILED_ANSWERS).insert_missing(bridge_states.failed_answers(answers))
-    return bridge_states.answered_events(answers)
+    return bridge_states.answered_changes(answers)
+
+
+def events_in_scope(warehouse: Warehouse, state_changes: DataFrame, scope: EventScope) -> DataFrame:
+    """Set the events of other dates aside and return the rest in UTC, with repeats."""
+    others = utc_events(state_changes.where(~scope.covers()), scope.zone)
+    warehouse.table(EVENTS_OUT_OF_RANGE).insert_missing(others.distinct())
+    return utc_events(state_changes.where(scope.covers()), scope.zone)

@@ -1,13 +1,19 @@
 """Build the feature table, from stored positions or straight from the raw feeds."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import is_complete
-from spanwatch.jobs.events import read_answers
-from spanwatch.operators import features, folding, pushes
+from spanwatch.functions.times import QUARTER_HOURS
+from spanwatch.jobs.events import events_in_scope, read_answers
+from spanwatch.operators import features, folding, labels, pushes
+from spanwatch.schemas import FEATURE_ROW, LABEL
 from spanwatch.session import cached
 from spanwatch.sources import messages
-from spanwatch.sources.bridge_states import utc_events
+from spanwatch.sources.bridge_states import ALL_EVENTS, EventScope, utc_events
+from spanwatch.storage.table import Table
 from spanwatch.storage.warehouse import CAUSAL_FEATURES, FEATURES, UNREADABLE_MESSAGES, Warehouse
 from spanwatch.streaming.slot_features import SLOT_FEATURES
 
@@ -17,8 +23,7 @@ def build_features(
 ) -> DataFrame:
     """Upsert the new and changed feature rows; return each fresh row's key and `action`.
 
-    All of history is computed, because a position that was added late changes slots as far back
-    as its ship was silent. Only the days in which something changed are written.
+    All the given positions are resampled. `refresh_features` does only what changes call for.
     """
     rows = features.feature_rows(positions, bridges, events)
     return warehouse.table(FEATURES).upsert_changes(rows)
@@ -41,15 +46,28 @@ def build_causal_features(
     return warehouse.table(CAUSAL_FEATURES).upsert_changes(rows)
 
 
+def relabel_features(warehouse: Warehouse, events: DataFrame, version: int) -> Table:
+    """Write the stored features with labels from `events` as another version of the table."""
+    if version == FEATURES.version:
+        raise ValueError(f"Version {version} is the one that is relabelled; choose another")
+    rows = warehouse.table(FEATURES).read().drop(LABEL)
+    slots = rows.withColumn("slot", QUARTER_HOURS.floor(F.col("time")))
+    table = warehouse.table(replace(FEATURES, version=version))
+    table.upsert_changes(labels.with_label(slots, events).select(*FEATURE_ROW))
+    return table
+
+
 def reprocess_raw_feeds(
     warehouse: Warehouse,
     raw_messages: DataFrame,
     feeds: DataFrame,
     state_changes: DataFrame,
     bridges: DataFrame,
+    scope: EventScope = ALL_EVENTS,
 ) -> None:
     """Build the feature table in one batch from what the collector would make of the messages."""
-    events = utc_events(state_changes).unionByName(read_answers(warehouse, feeds))
+    answered = events_in_scope(warehouse, read_answers(warehouse, feeds), scope)
+    events = utc_events(state_changes, scope.zone).unionByName(answered)
     with cached(messages.parse_messages(raw_messages)) as parsed:
         warehouse.table(UNREADABLE_MESSAGES).insert_missing(messages.unreadable(parsed))
         records = folding.fold(pushes.with_push_start(messages.readable(parsed)), ["push_start"])

@@ -5,24 +5,32 @@ from pyspark.sql import functions as F
 
 from spanwatch.models.registry import SavedModel
 from spanwatch.operators import monitor
-from spanwatch.schemas import MONITOR_ENTRY
-from spanwatch.session import materialize
+from spanwatch.schemas import DOUBLE, INT, MONITOR_ENTRY, schema_of
+from spanwatch.session import materialize, small_frame
 from spanwatch.storage.warehouse import FEATURES, MONITOR, Warehouse
 
+_MODEL_IN_USE = schema_of(model_version=INT, saved_accuracy=DOUBLE)
+
 
 def score_latest(warehouse: Warehouse, model: SavedModel) -> DataFrame:
-    """Forecast from each bridge's newest feature row, upsert the entries and return them."""
+    """Forecast from each bridge's newest feature row, upsert the entries and return them.
+
+    The returned entries also have their `probability`.
+    """
     features = warehouse.table(FEATURES)
     newest = features.read().groupBy("bridge_id").agg(F.max("time").alias("time"))
     frames = materialize(monitor.latest_frames(features.read_near(newest)))
     forecast = monitor.state_text(F.col("prediction") == 1)
-    entries = model.score(frames).withColumn("prediction", forecast).select(*MONITOR_ENTRY)
+    scored = model.score(frames).withColumn("prediction", forecast)
+    entries = scored.select(*MONITOR_ENTRY, "probability")
+    in_use = (model.card.version, model.card.metrics.accuracy)
     table = warehouse.table(MONITOR)
     table.upsert_changes(entries)
     spans = ["bridge_id", "history_from", "time", "datetime_from", "datetime_to"]
     warehouse.write_reports(
         {
             "forecast_frames": frames.select(*spans),
+            "model_in_use": small_frame(warehouse.spark, [in_use], _MODEL_IN_USE),
             "recent_forecasts": monitor.recent_entries(table.read()),
         }
     )

@@ -1,6 +1,7 @@
 """Train, test and save opening classifiers on the warehouse's feature table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -10,22 +11,25 @@ from pyspark.sql import functions as F
 from spanwatch.models import classifier, per_bridge
 from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings
 from spanwatch.models.registry import Metrics, Registry, SavedModel
-from spanwatch.models.small_fits import TASK_ROWS
+from spanwatch.models.small_fits import FIT_ROWS
 from spanwatch.models.splits import DEFAULT_SEED, with_random_subset
 from spanwatch.operators import metrics
-from spanwatch.schemas import DOUBLE, LABEL, LONG, SLOT_KEY, schema_of
-from spanwatch.session import map_concurrently, materialize
+from spanwatch.schemas import BOOLEAN, DOUBLE, LABEL, LONG, SLOT_KEY, schema_of
+from spanwatch.session import map_concurrently, materialize, small_frame
 from spanwatch.storage.files import Folder
 from spanwatch.storage.table import TableSpec
 from spanwatch.storage.warehouse import FEATURES, Warehouse
 
 LABELS = [0, 1]
-BRIDGE_MODELS = TableSpec("bridge_models", per_bridge.BRIDGE_MODEL, ["bridge_id"])
+BRIDGE_MODELS = TableSpec("bridge_models", per_bridge.BRIDGE_MODEL, ["bridge_id"], version=2)
 BRIDGE_MODEL_METRICS = TableSpec(
     "bridge_model_metrics",
     schema_of(bridge_id=LONG, test_rows=LONG, accuracy=DOUBLE, weighted_f1=DOUBLE),
     ["bridge_id"],
 )
+_GATE = schema_of(
+    current_accuracy=DOUBLE, candidate_accuracy=DOUBLE, threshold=DOUBLE, is_saved=BOOLEAN
+)
 _ROW_COLUMNS = [*SLOT_KEY, "subset", LABEL]
 
 
@@ -75,30 +79,53 @@ def train_versions(
     return trainings
 
 
+def retrain_if_better(
+    warehouse: Warehouse,
+    registry: Registry,
+    collected: DataFrame,
+    threshold: float | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Fit a candidate on the feature table and on new rows, and save it only if it is accurate.
+
+    A fifth of the `collected` rows that the table lacks is held out. The candidate's accuracy there
+    must exceed `threshold`, by default that of the current `version`. Returns the new rows with
+    their `current_probability` and `candidate_probability`.
+    """
+    current, view = registry.load(version), training_view(warehouse)
+    settings, seed = current.card.settings, current.card.split_seed
+    new = materialize(collected.join(view, SLOT_KEY, "left_anti").select(view.columns))
+    learnt = with_random_subset(new, seed).where("subset = 'train'").drop("subset")
+    model = classifier.fit(view.unionByName(learnt), settings)
+
+    before, after = _score_all(current.model, new, seed), _score_all(model, new, seed)
+    standing, reached = _measure(before), _measure(after)
+    threshold = standing.accuracy if threshold is None else threshold
+    is_saved = reached.test_rows > 0 and reached.accuracy > threshold
+    if is_saved:
+        feature_rows = reached.feature_rows + view.count()
+        registry.register(model, settings, seed, replace(reached, feature_rows=feature_rows))
+    decision = (standing.accuracy, reached.accuracy, threshold, is_saved)
+    warehouse.write_reports({"retraining_gate": small_frame(warehouse.spark, [decision], _GATE)})
+    return before.select(*_ROW_COLUMNS, F.col("probability").alias("current_probability")).join(
+        after.select(*SLOT_KEY, F.col("probability").alias("candidate_probability")), SLOT_KEY
+    )
+
+
 def train_per_bridge(
     warehouse: Warehouse,
     seed: int = DEFAULT_SEED,
     settings: Settings = DEFAULT_SETTINGS,
-    task_rows: int = TASK_ROWS,
+    fit_rows: int = FIT_ROWS,
 ) -> DataFrame:
     """Fit, save and test a model for each bridge; return every feature row with its score.
 
-    The models are rows of `BRIDGE_MODELS`. A bridge with more than `task_rows` is instead fitted
-    across the cluster, and its model is registered under the name `bridge_<id>`.
+    The models are rows of `BRIDGE_MODELS`. Each is fitted on at most `fit_rows` train rows.
     """
-    view = training_view(warehouse)
-    oversized = per_bridge.oversized_bridges(view, task_rows)
-    rows = with_random_subset(view.where(~F.col("bridge_id").isin(oversized)), seed)
-    fitted = per_bridge.fit_each_bridge(rows.where("subset = 'train'"), settings)
+    rows = with_random_subset(training_view(warehouse), seed)
+    fitted = per_bridge.fit_each_bridge(rows.where("subset = 'train'"), settings, fit_rows)
     models = warehouse.table(BRIDGE_MODELS).replace_all(fitted)
     scored = materialize(per_bridge.score_each_bridge(rows, models, _ROW_COLUMNS))
-
-    def train_oversized(bridge_id: int) -> DataFrame:
-        own = view.where(F.col("bridge_id") == bridge_id)
-        return _train_one_bridge(own, Registry(warehouse, f"bridge_{bridge_id}"), seed, settings)
-
-    for more in map_concurrently(warehouse.spark, train_oversized, oversized):
-        scored = scored.unionByName(more)
     trained = scored.where("subset = 'train'").select("bridge_id").distinct()
     results = scored.where("subset = 'test'").groupBy("bridge_id").agg(*_test_figures())
     per_model = trained.join(results, "bridge_id", "left").fillna({"test_rows": 0})
@@ -106,26 +133,11 @@ def train_per_bridge(
     return scored
 
 
-def _train_one_bridge(
-    rows: DataFrame, registry: Registry, seed: int, settings: Settings
-) -> DataFrame:
-    divided = with_random_subset(rows, seed)
-    extremes = F.zeroifnull(F.min(LABEL)), F.zeroifnull(F.max(LABEL))
-    lowest, highest = divided.where("subset = 'train'").agg(*extremes).first()
-    if lowest == highest:
-        certain = {"probability": F.lit(float(lowest)), "prediction": F.lit(lowest)}
-        return divided.select(*_ROW_COLUMNS).withColumns(certain)
-    model = _fit(rows, seed, settings)
-    scored = _score_all(model, rows, seed)
-    registry.register(model, settings, seed, _measure(scored))
-    return scored
-
-
-def _fit(rows: DataFrame, seed: int, settings: Settings) -> GBTClassificationModel:
+def _fit(rows: DataFrame, seed: int, settings: Settings) -> GBTClassificationModel | None:
     return classifier.fit(with_random_subset(rows, seed).where("subset = 'train'"), settings)
 
 
-def _score_all(model: GBTClassificationModel, rows: DataFrame, seed: int) -> DataFrame:
+def _score_all(model: GBTClassificationModel | None, rows: DataFrame, seed: int) -> DataFrame:
     scored = classifier.score(model, with_random_subset(rows, seed))
     return materialize(scored.select(*_ROW_COLUMNS, "probability", "prediction"))
 

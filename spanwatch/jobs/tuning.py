@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from spanwatch.jobs.training import LABELS
-from spanwatch.models import classifier, evaluation
+from spanwatch.models import classifier, evaluation, trials
 from spanwatch.models.classifier import Settings
-from spanwatch.models.splits import with_random_subset
+from spanwatch.models.small_fits import FIT_ROWS
+from spanwatch.models.splits import with_fold, with_random_subset
 from spanwatch.operators import metrics
 from spanwatch.operators.labels import class_figures
 from spanwatch.schemas import BOOLEAN, DOUBLE, INT, LABEL, schema_of
@@ -32,20 +33,24 @@ def tune(
     warehouse: Warehouse,
     feature_rows: DataFrame,
     candidates: Sequence[Settings] = evaluation.SEARCH_GRID,
+    fit_rows: int = FIT_ROWS,
 ) -> DataFrame:
     """One row per candidate with its F1 on each fold; the best also has its held-out scores.
 
     A random fifth of the rows is held out first. The best candidate has the highest mean F1, and
-    ties go to the lowest learning rate, then depth, then weight.
+    ties go to the lowest learning rate, then depth, then weight. The search and the refit use one
+    learner and one random sample of at most `fit_rows` rows; all rows are validated and tested on.
     """
     rows = materialize(with_random_subset(feature_rows))
-    train, held_out = rows.where("subset = 'train'"), rows.where("subset = 'test'")
-    fold_scores = evaluation.cross_validate(train, candidates)
+    train = materialize(with_fold(rows.where("subset = 'train'"), evaluation.FOLDS))
+    held_out = rows.where("subset = 'test'")
+    fold_scores = evaluation.cross_validate(train, candidates, fit_rows=fit_rows)
     means = {settings: sum(scores) / len(scores) for settings, scores in fold_scores.items()}
     best = min(candidates, key=lambda settings: (-means[settings], astuple(settings)))
 
-    model = classifier.fit(train, best)
-    tested = materialize(classifier.score(model, held_out).select(LABEL, "prediction"))
+    (forest,) = trials.fit_trials(train, [trials.Trial(best)], fit_rows)
+    gain_shares = forest.gain_shares(len(classifier.INPUTS))
+    tested = materialize(trials.score(forest, held_out).select(LABEL, "prediction"))
     test_scores = tested.agg(
         metrics.accuracy(LABEL, "prediction"), metrics.f1_score(LABEL, "prediction", 1)
     ).first()
@@ -62,7 +67,7 @@ def tune(
             "tuning_results": results,
             "tuning_class_balance": rows.agg(*class_figures()),
             "tuning_scores": scores,
-            "tuning_importances": classifier.importances(warehouse.spark, model),
+            "tuning_importances": classifier.ranked_inputs(warehouse.spark, gain_shares),
         }
     )
     return results

@@ -1,5 +1,7 @@
 """Keep the tables quick to read that streams and frequent jobs add small files to."""
 
+from spanwatch.jobs.collected_log import COLLECTED_LOG
+from spanwatch.jobs.refresh import SHIP_DAYS
 from spanwatch.session import map_concurrently
 from spanwatch.storage.table import MOST_SEGMENTS, Table
 from spanwatch.storage.warehouse import (
@@ -18,10 +20,14 @@ GROWING_TABLES = [
     FEATURES,
     MONITOR,
     UNREADABLE_MESSAGES,
+    SHIP_DAYS,
     collector.PUSH_FOLDS,
-    collector.PUSH_LOG,
     collector.POSITION_CLAIMS,
     collector.FAILED_PUSHES,
+    collector.FAILED_WITHDRAWALS,
+    COLLECTED_LOG,
+    counts.SHIP_TALLIES,
+    counts.BUSIEST_SHIPS,
     counts.PROGRESS_TALLIES,
     counts.PROGRESS,
     counts.ZONE_TALLIES,
@@ -32,12 +38,15 @@ GROWING_TABLES = [
     ships.LIVE_SHIPS,
     ships.SNAPSHOT_FOLDS,
     ships.SNAPSHOTS,
+    ships.OPEN_PUSHES,
     ships.CLOSED_PUSHES,
+    ships.MESSAGES_AFTER_CLOSING,
     ships.LATE_MESSAGES,
     ships.UNIQUE_MESSAGES,
     slot_features.SLOT_OBSERVATIONS,
     slot_features.SLOT_TOTALS,
     slot_features.DAILY_TRACK_ENDS,
+    slot_features.TRACK_ENDS,
     slot_features.SERIES_ENDS,
     slot_features.SLOT_FEATURES,
 ]
@@ -55,4 +64,5 @@ def compact_tables(warehouse: Warehouse, most_segments: int = MOST_SEGMENTS) ->
 
     tables = [table for table in map(warehouse.table, GROWING_TABLES) if table.exists()]
     unused = map_concurrently(warehouse.spark, compact, tables)
+    unused.append(collector.push_log(warehouse).unused_folders())
     return [folder for folders in unused for folder in folders]

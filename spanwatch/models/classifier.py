@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,6 +18,7 @@ INPUTS = list(MODEL_INPUTS)
 _THIN_PARTITION_ROWS = 10_000
 _THIN_PARTITIONS = 8
 _FULL_PARTITION_ROWS = 250_000
+_CONCURRENT_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -43,31 +44,37 @@ def predicted_label() -> Column:
     return (F.col("probability") > 0.5).cast("int")
 
 
-def fit(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> GBTClassificationModel:
-    """Fit the classifier on labelled feature rows. Without rows it never predicts an opening."""
-    return fit_each(rows, [settings])[0]
+def fit(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> GBTClassificationModel | None:
+    """Fit the classifier on labelled feature rows. Without rows there is no model."""
+    return fit_each(rows, [F.lit(True)], settings)[0]
 
 
-def fit_each(rows: DataFrame, candidates: Sequence[Settings]) -> list[GBTClassificationModel]:
-    """Fit one classifier per candidate, side by side, on a single copy of the rows.
+def fit_each(
+    rows: DataFrame, conditions: Sequence[Column], settings: Settings = DEFAULT_SETTINGS
+) -> list[GBTClassificationModel | None]:
+    """Fit one classifier per condition on the key, side by side, on a single copy of the rows.
 
     The rows are laid out by their key first, so the same rows always give the same model.
     """
     spark, row_count = rows.sparkSession, rows.count()
-    if not row_count:
-        rows = spark.range(1).selectExpr(*[f"0 AS {name}" for name in [*SLOT_KEY, LABEL, *INPUTS]])
-        candidates = [replace(settings, rounds=1) for settings in candidates]
     thinly = min(math.ceil(row_count / _THIN_PARTITION_ROWS), _THIN_PARTITIONS)
     partitions = max(math.ceil(row_count / _FULL_PARTITION_ROWS), thinly, 2)
     laid_out = rows.repartition(partitions, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
     examples = materialize(_examples(laid_out))
-    return map_concurrently(spark, lambda settings: _boost(examples, settings), candidates)
+
+    def fit_where(condition: Column) -> GBTClassificationModel | None:
+        chosen = examples.where(condition)
+        return None if chosen.isEmpty() else _boost(chosen, settings)
+
+    return map_concurrently(spark, fit_where, conditions, _CONCURRENT_FITS)
 
 
 def score(
-    model: GBTClassificationModel, rows: DataFrame, inputs: Sequence[str] = INPUTS
+    model: GBTClassificationModel | None, rows: DataFrame, inputs: Sequence[str] = INPUTS
 ) -> DataFrame:
-    """Add the `probability` of an opening and the `prediction`, 1 or 0."""
+    """Add the `probability` of an opening and the `prediction`, 1 or 0; 0.5 and 0 without model."""
+    if model is None:
+        return rows.withColumns({"probability": F.lit(0.5), "prediction": F.lit(0)})
     scored = model.transform(rows.withColumn("_inputs", array_to_vector(input_array(inputs))))
     return (
         scored.withColumn("probability", vector_to_array(F.col("_probabilities"))[1])
@@ -77,22 +84,31 @@ def score(
 
 
 def round_losses(
-    model: GBTClassificationModel, rows: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    model: GBTClassificationModel | None, rows: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> list[float | None]:
     """The weighted mean log loss on `rows` after each round, in one pass; None without rows."""
     if rows.isEmpty():
         return [None] * settings.rounds
+    if model is None:
+        return [math.log(2)] * settings.rounds
     # MLlib reports the deviance, which is twice the log loss.
     deviances = model.evaluateEachIteration(_weighted(_examples(rows), settings))
-    losses = [deviance / 2 for deviance in deviances]
-    return losses + losses[-1:] * (settings.rounds - len(losses))
+    return [deviance / 2 for deviance in deviances]
 
 
 def importances(
-    spark: SparkSession, model: GBTClassificationModel, inputs: Sequence[str] = INPUTS
+    spark: SparkSession, model: GBTClassificationModel | None, inputs: Sequence[str] = INPUTS
 ) -> DataFrame:
     """The inputs ranked by their share of the gain from the trees' splits."""
-    shares = dict(zip(inputs, model.featureImportances.toArray().tolist(), strict=True))
+    shares = model.featureImportances.toArray().tolist() if model else [0.0] * len(inputs)
+    return ranked_inputs(spark, shares, inputs)
+
+
+def ranked_inputs(
+    spark: SparkSession, gain_shares: Sequence[float], inputs: Sequence[str] = INPUTS
+) -> DataFrame:
+    """The inputs with their `importance`, the highest first."""
+    shares = dict(zip(inputs, gain_shares, strict=True))
     ranking = sorted(inputs, key=lambda name: (-shares[name], name))
     return small_frame(
         spark,
@@ -116,7 +132,7 @@ def _boost(examples: DataFrame, settings: Settings) -> GBTClassificationModel:
 
 
 def _examples(rows: DataFrame) -> DataFrame:
-    return rows.select(array_to_vector(input_array()).alias("_inputs"), LABEL)
+    return rows.select(*SLOT_KEY, array_to_vector(input_array()).alias("_inputs"), LABEL)
 
 
 def _weighted(examples: DataFrame, settings: Settings) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 from itertools import product, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions.times import TimeGrid
 from spanwatch.models import classifier, splits
 from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings
-from spanwatch.models.small_fits import TASK_ROWS
-from spanwatch.models.trials import Trial, run_trials
-from spanwatch.operators import metrics
+from spanwatch.models.small_fits import FIT_ROWS
+from spanwatch.models.trials import Trial, fit_trials, validation_f1
 from spanwatch.operators.labels import HORIZON
-from spanwatch.schemas import LABEL, LONG, SLOT_KEY, schema_of
+from spanwatch.schemas import LABEL, LONG, schema_of
 from spanwatch.session import small_frame
 
 FOLDS = 5
@@ -29,23 +29,12 @@ SEARCH_GRID = tuple(starmap(Settings, product(LEARNING_RATES, MAX_DEPTHS, POSITI
 
 
 def cross_validate(
-    rows: DataFrame,
-    candidates: Sequence[Settings],
-    folds: int = FOLDS,
-    task_rows: int = TASK_ROWS,
+    rows: DataFrame, candidates: Sequence[Settings], folds: int = FOLDS, fit_rows: int = FIT_ROWS
 ) -> dict[Settings, list[float]]:
-    """Each candidate's F1 for openings on every one of the same label-stratified folds."""
-    trials = [Trial(F.col("fold") != fold, F.col("fold") == fold) for fold in range(folds)]
-    scores = (
-        run_trials(splits.with_fold(rows, folds), trials, candidates, task_rows)
-        .withColumn("prediction", classifier.predicted_label())
-        .groupBy("settings_no", "trial_no")
-        .agg(metrics.f1_score(LABEL, "prediction", 1))
-    )
-    fold_scores = {settings: [0.0] * folds for settings in candidates}
-    for settings_no, fold, f1 in scores.collect():
-        fold_scores[candidates[settings_no]][fold] = f1
-    return fold_scores
+    """Each candidate's F1 for openings on every `fold` of the rows."""
+    trials = list(starmap(Trial, product(candidates, range(folds))))
+    scores = iter(validation_f1(rows, trials, fit_trials(rows, trials, fit_rows)))
+    return {settings: [next(scores) for _ in range(folds)] for settings in candidates}
 
 
 def time_holdout(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -55,7 +44,7 @@ def time_holdout(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
     """
     divided = splits.with_time_subset(rows)
     train = divided.where("subset = 'train'")
-    unscored = {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
+    unscored = _no_scores()
     if train.select(LABEL).distinct().count() < 2:
         return divided.withColumns(unscored)
     tested = classifier.score(classifier.fit(train, settings), divided.where("subset = 'test'"))
@@ -63,10 +52,7 @@ def time_holdout(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
 
 
 def walk_forward(
-    rows: DataFrame,
-    settings: Settings = DEFAULT_SETTINGS,
-    period: timedelta = RETRAINING_PERIOD,
-    task_rows: int = TASK_ROWS,
+    rows: DataFrame, settings: Settings = DEFAULT_SETTINGS, period: timedelta = RETRAINING_PERIOD
 ) -> DataFrame:
     """Score every row with a model fitted, at the start of its period, on the labels known then.
 
@@ -74,32 +60,30 @@ def walk_forward(
     the known rows lack a label.
     """
     periods = TimeGrid(period)
-    dated = rows.withColumns(
-        {
-            "period": periods.floor(F.col("time")),
-            "known_from": periods.floor(F.col("time") + F.lit(HORIZON)) + 1,
-        }
-    )
+    known_from = periods.floor(F.col("time") + F.lit(HORIZON)) + 1
+    dated = rows.withColumns({"period": periods.floor(F.col("time")), "known_from": known_from})
     retrainings = _retrainings(dated)
-    trials = [
-        Trial(F.col("known_from") <= number, F.col("period") == number)
-        for number, train_rows, positives in retrainings
-        if 0 < positives < train_rows
-    ]
-    scored = run_trials(dated, trials, [settings], task_rows).select(*SLOT_KEY, "probability")
+    fitted = [number for number, train_rows, positives in retrainings if 0 < positives < train_rows]
+    models = classifier.fit_each(rows, [known_from <= number for number in fitted], settings)
+
+    def rows_of(number: int) -> DataFrame:
+        start, end = periods.start(F.lit(number)), periods.start(F.lit(number + 1))
+        return dated.where((F.col("time") >= start) & (F.col("time") < end))
+
+    unscored = dated.where(~F.col("period").isin(fitted)).withColumns(_no_scores())
+    scored = map(classifier.score, models, map(rows_of, fitted))
+    trained_at = periods.start(F.col("period")).alias("trained_at")
     return (
-        dated.join(F.broadcast(small_frame(rows.sparkSession, retrainings, _RETRAINING)), "period")
-        .join(scored, SLOT_KEY, "left")
-        .select(
-            *rows.columns,
-            periods.start(F.col("period")).alias("trained_at"),
-            "train_rows",
-            "probability",
-            classifier.predicted_label().alias("prediction"),
-        )
+        reduce(DataFrame.unionByName, scored, unscored)
+        .join(F.broadcast(small_frame(rows.sparkSession, retrainings, _RETRAINING)), "period")
+        .select(*rows.columns, trained_at, "train_rows", "probability", "prediction")
     )
 
 
+def _no_scores() -> dict[str, Column]:
+    return {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
+
+
 def _retrainings(dated: DataFrame) -> list[tuple[int, int, int]]:
     """Each period that has rows, with the rows and openings known at its start: two per day."""
     changes = dated.selectExpr(

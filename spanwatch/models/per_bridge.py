@@ -1,80 +1,79 @@
 """A separate classifier for every bridge, kept as rows of a table.
 
 A bridge has at most one feature row per quarter hour, 35,000 a year, however much traffic it sees.
-Each model is therefore fitted in one task, and the bridges spread over the cluster. Callers first
-take out the bridges that `oversized_bridges` names.
+Each model is therefore fitted in one task, and the bridges spread over the cluster.
 """
 
 from dataclasses import asdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from spanwatch.models.classifier import DEFAULT_SETTINGS, Settings, input_array, predicted_label
-from spanwatch.models.small_fits import TASK_ROWS, Forest, fit_forest
-from spanwatch.schemas import DOUBLE, INT, LABEL, LONG, schema_of
-from spanwatch.session import shuffle_partitions
+from spanwatch.models.classifier import DEFAULT_SETTINGS, INPUTS, Settings, predicted_label
+from spanwatch.models.small_fits import FIT_ROWS, FOREST_COLUMNS, Forest, fit_forest
+from spanwatch.models.splits import uniform_draw
+from spanwatch.operators.rows import top_per_group
+from spanwatch.schemas import DOUBLE, INT, LABEL, LONG, SLOT_KEY, schema_of
+from spanwatch.session import ship_package, shuffle_partitions
 
-# The arrays are those of a `Forest`. They are null if all train rows had `only_label`.
-BRIDGE_MODEL = schema_of(
-    bridge_id=LONG,
-    train_rows=LONG,
-    only_label=INT,
-    inputs=ArrayType(ArrayType(LONG)),
-    thresholds=ArrayType(ArrayType(DOUBLE)),
-    leaves=ArrayType(ArrayType(DOUBLE)),
-)
+# The forest has no trees if all train rows had `only_label`.
+BRIDGE_MODEL = schema_of(bridge_id=LONG, train_rows=LONG, only_label=INT, **FOREST_COLUMNS)
 
 
-def oversized_bridges(rows: DataFrame, task_rows: int = TASK_ROWS) -> list[int]:
-    """The bridges with more feature rows than one task should hold."""
-    sizes = rows.groupBy("bridge_id").count()
-    return sorted(row.bridge_id for row in sizes.where(F.col("count") > task_rows).collect())
+def fit_each_bridge(
+    rows: DataFrame, settings: Settings = DEFAULT_SETTINGS, fit_rows: int = FIT_ROWS
+) -> DataFrame:
+    """One `BRIDGE_MODEL` row for every bridge, from at most `fit_rows` random ones of its rows."""
+    ship_package(rows.sparkSession)
 
-
-def fit_each_bridge(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """One `BRIDGE_MODEL` row for every bridge among the labelled feature rows."""
-    options = asdict(settings)
-
-    def fit(bridge: pd.DataFrame) -> pd.DataFrame:
-        bridge = bridge.sort_values("time")
+    def fit(bridge: pa.Table) -> pa.Table:
+        bridge = bridge.sort_by("time")
         labels = bridge[LABEL].to_numpy()
-        model = {"bridge_id": bridge["bridge_id"].iloc[0], "train_rows": len(bridge)}
-        if labels.min() == labels.max():
-            model |= {"only_label": labels[0], **dict.fromkeys(Forest._fields)}
-        else:
-            forest = fit_forest(np.stack(bridge["_inputs"]), labels, **options)
-            model |= {"only_label": None, **{k: v.tolist() for k, v in forest._asdict().items()}}
-        return pd.DataFrame([model])
-
-    examples = rows.select("bridge_id", "time", LABEL, input_array().alias("_inputs"))
-    return _spread_by_bridge(examples).groupBy("bridge_id").applyInPandas(fit, BRIDGE_MODEL)
+        only_label = labels[0] if labels.min() == labels.max() else None
+        options = asdict(settings) if only_label is None else asdict(settings) | {"rounds": 0}
+        return pa.table(
+            {
+                "bridge_id": bridge["bridge_id"][:1],
+                "train_rows": [len(bridge)],
+                "only_label": pa.array([only_label], pa.int32()),
+                **fit_forest(_inputs_of(bridge), labels, **options).as_columns(),
+            }
+        )
+
+    examples = _spread_by_bridge(rows.select(*SLOT_KEY, LABEL, *INPUTS))
+    order = [uniform_draw("fit", *SLOT_KEY), F.col("time")]
+    sample = top_per_group(examples, ["bridge_id"], order, fit_rows)
+    return sample.groupBy("bridge_id").applyInArrow(fit, BRIDGE_MODEL)
 
 
 def score_each_bridge(rows: DataFrame, models: DataFrame, keep: list[str]) -> DataFrame:
     """The columns `keep` with the `probability` and `prediction` of the bridge's own model.
 
-    A bridge without a model gets probability 0.
+    A bridge without a model gets probability 0. A task scores at most one year of a bridge at once.
     """
+    ship_package(rows.sparkSession)
 
-    def score(bridge: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        probability = 0.0
-        if len(bridge) and len(model):
-            saved = model.iloc[0]
-            if pd.isna(saved["only_label"]):
-                forest = Forest(*[np.stack(saved[name]) for name in Forest._fields])
-                probability = forest.probabilities(np.stack(bridge["_inputs"]))
-            else:
-                probability = float(saved["only_label"])
-        return bridge[keep].assign(probability=probability)
-
-    examples = rows.select(*dict.fromkeys(["bridge_id", *keep]), input_array().alias("_inputs"))
+    def score(year: pa.Table, model: pa.Table) -> pa.Table:
+        only_label = model["only_label"][0].as_py() if len(model) else 0
+        if only_label is None:
+            probability = Forest.of_row(model, 0).probabilities(_inputs_of(year))
+        else:
+            probability = np.full(len(year), float(only_label))
+        return year.select(keep).append_column("probability", pa.array(probability))
+
+    group, year = ["bridge_id", "_year"], F.year("time").alias("_year")
+    examples = rows.select(*dict.fromkeys(["bridge_id", *keep, *INPUTS]), year)
+    years = rows.select("bridge_id", F.year("time")).toDF(*group).distinct()
+    yearly = models.join(years, "bridge_id")
     result = schema_of(**{name: rows.schema[name].dataType for name in keep}, probability=DOUBLE)
-    paired = examples.groupBy("bridge_id").cogroup(models.groupBy("bridge_id"))
-    return paired.applyInPandas(score, result).withColumn("prediction", predicted_label())
+    paired = examples.groupBy(*group).cogroup(yearly.groupBy(*group))
+    return paired.applyInArrow(score, result).withColumn("prediction", predicted_label())
+
+
+def _inputs_of(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in INPUTS]).astype(float, copy=False)
 
 
 def _spread_by_bridge(rows: DataFrame) -> DataFrame:

@@ -26,10 +26,13 @@ class Metrics:
 
 @dataclass(frozen=True)
 class ModelCard:
-    """What the registry knows about a version. Schemas map column names, in order, to types."""
+    """What the registry knows about a version. Schemas map column names, in order, to types.
+
+    A version without a `folder` is untrained: there were no rows to fit it on.
+    """
 
     version: int
-    folder: str
+    folder: str | None
     settings: classifier.Settings
     split_seed: int
     metrics: Metrics
@@ -42,7 +45,7 @@ class SavedModel:
     """A registered model, ready to score."""
 
     card: ModelCard
-    model: GBTClassificationModel
+    model: GBTClassificationModel | None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability` and `prediction`; raise unless `rows` has the inputs as trained."""
@@ -66,14 +69,15 @@ class Registry:
 
     def register(
         self,
-        model: GBTClassificationModel,
+        model: GBTClassificationModel | None,
         settings: classifier.Settings,
         split_seed: int,
         metrics: Metrics,
     ) -> SavedModel:
         """Save the model as the next version."""
-        folder = uuid.uuid4().hex
-        model.save(f"{self._path}/{folder}")
+        folder = model and uuid.uuid4().hex
+        if model:
+            model.save(f"{self._path}/{folder}")
         card = ModelCard(
             version=self.latest_version() + 1,
             folder=folder,
@@ -100,4 +104,5 @@ class Registry:
     def load(self, version: int | None = None) -> SavedModel:
         """A version, by default the newest, as read from storage."""
         card = self.card(version)
-        return SavedModel(card, GBTClassificationModel.load(f"{self._path}/{card.folder}"))
+        model = card.folder and GBTClassificationModel.load(f"{self._path}/{card.folder}")
+        return SavedModel(card, model)

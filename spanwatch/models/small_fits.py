@@ -5,33 +5,56 @@ table but not for hundreds of small ones. This follows MLlib's algorithm on arra
 input, splits by weighted variance, a first tree on the labels and the rest on log-loss gradients.
 """
 
-import sys
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark.sql.types import ArrayType
 
-# The most rows that callers give to one task. Their inputs take 170 MB.
-TASK_ROWS = 500_000
+from spanwatch.schemas import DOUBLE, LONG
+
+# The default bound on the labelled rows of one fit: 67 MB of inputs, or five years of a bridge.
+# Beyond it a random sample is fitted on. Validation and scoring always cover all rows.
+FIT_ROWS = 200_000
 BINS = 32
+FOREST_COLUMNS = {
+    "inputs": ArrayType(ArrayType(LONG)),
+    **dict.fromkeys(["thresholds", "gains", "leaves"], ArrayType(ArrayType(DOUBLE))),
+}
 _MIN_GAIN = 1e-12
 _CHUNK_ROWS = 512
 
-# Tasks receive this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class Forest(NamedTuple):
     """One row per tree, nodes in heap order. A node that doesn't split sends every row left."""
 
     inputs: np.ndarray
     thresholds: np.ndarray
+    gains: np.ndarray
     leaves: np.ndarray
 
+    @classmethod
+    def of_row(cls, table: pa.Table, row: int) -> "Forest":
+        """The forest in a row with the `FOREST_COLUMNS`."""
+        trees = [table[name][row].values for name in cls._fields]
+        return cls(*[np.array(list(part.to_numpy(zero_copy_only=False))) for part in trees])
+
+    def as_columns(self) -> dict[str, pa.Array]:
+        """One row of the `FOREST_COLUMNS`."""
+        return {
+            name: pa.array([list(part)], pa.list_(pa.list_(pa.from_numpy_dtype(part.dtype))))
+            for name, part in self._asdict().items()
+        }
+
+    def gain_shares(self, input_count: int) -> list[float]:
+        """Each input's share of the gain from all splits; zeros if there are none."""
+        gains = np.bincount(self.inputs.ravel().astype(int), self.gains.ravel(), input_count)
+        return (gains / (gains.sum() or 1)).tolist()
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of inputs."""
         margins, each_row = np.zeros(len(rows)), np.arange(len(rows))
-        for inputs, thresholds, leaves in zip(*self, strict=True):
+        for inputs, thresholds, _, leaves in zip(*self, strict=True):
             nodes = np.zeros(len(rows), dtype=np.intp)
             for _ in range(len(inputs).bit_length()):
                 nodes = 2 * nodes + 1 + (rows[each_row, inputs[nodes]] > thresholds[nodes])
@@ -47,7 +70,9 @@ def fit_forest(
     positive_weight: float,
     rounds: int,
 ) -> Forest:
-    """Boost `rounds` trees on at least one row of inputs with labels 0 and 1."""
+    """Boost `rounds` trees on inputs with labels 0 and 1. No trees give the probability 0.5."""
+    if not len(rows) or not rounds:
+        return Forest(np.zeros((0, 0), np.int64), *np.zeros((3, 0, 0)))
     signs = 2.0 * labels - 1
     weights = np.where(labels == 1, float(positive_weight), 1.0)
     borders = np.array([_bin_borders(values, weights) for values in rows.T])
@@ -58,12 +83,12 @@ def fit_forest(
     trees, margins = [], np.zeros(len(rows))
     for round_no in range(rounds):
         targets = 2 * (signs - np.tanh(margins)) if round_no else signs
-        splits, leaf_of_row = _grow_tree(cells, (targets + 1j) * weights, max_depth)
+        splits, gains, leaf_of_row = _grow_tree(cells, (targets + 1j) * weights, max_depth)
         shares = weights / np.bincount(leaf_of_row, weights)[leaf_of_row]
         means = np.bincount(leaf_of_row, targets * shares, 2**max_depth)
         leaves = means * learning_rate if round_no else means
         margins += leaves[leaf_of_row]
-        trees.append((splits // BINS, borders.ravel()[splits], leaves))
+        trees.append((splits // BINS, borders.ravel()[splits], gains, leaves))
     return Forest(*map(np.array, zip(*trees, strict=True)))
 
 
@@ -81,19 +106,19 @@ def _bin_borders(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _grow_tree(
     cells: np.ndarray, loads: np.ndarray, max_depth: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's split, as the last cell (input and bin) that goes left, and each row's leaf.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's split (the last cell of input and bin that goes left) and gain; each row's leaf.
 
     A row's load has its weighted target as the real part and its weight as the imaginary part, so
     that one pass sums both.
     """
-    splits = np.full(2**max_depth - 1, BINS - 1)
+    splits, gains = np.full(2**max_depth - 1, BINS - 1), np.zeros(2**max_depth - 1)
     each_row = np.arange(len(cells))
     # Only nodes that hold rows are worked on: `nodes` lists them and `groups` points into it.
     nodes, groups = np.zeros(1, dtype=np.intp), np.zeros(len(cells), dtype=np.intp)
     sums = _running_sums(cells, loads, groups, 1)
     for depth in range(max_depth):
-        best = _best_splits(sums)
+        best, gains[2**depth - 1 + nodes] = _best_splits(sums)
         splits[2**depth - 1 + nodes] = best
         children = 2 * groups + (cells[each_row, best[groups] // BINS] > best[groups])
         sizes = np.bincount(children, minlength=2 * len(nodes))
@@ -108,7 +133,7 @@ def _grow_tree(
             sums = both[occupied]
         nodes = (2 * nodes[:, None] + (0, 1)).ravel()[occupied]
         groups = (occupied.cumsum() - 1)[children]
-    return splits, nodes[groups]
+    return splits, gains, nodes[groups]
 
 
 def _running_sums(
@@ -124,12 +149,14 @@ def _running_sums(
     return by_bin.reshape(count, inputs, BINS).cumsum(axis=2)
 
 
-def _best_splits(sums: np.ndarray) -> np.ndarray:
-    """For each group the cell that lowers the variance most, or one that keeps its rows whole."""
+def _best_splits(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per group, the cell that lowers the variance most or else keeps it whole, and the gain."""
     by_cell = sums.reshape(len(sums), -1)
     amount, weight = by_cell.real, by_cell.imag
     all_amount, all_weight = amount[:, -1:], weight[:, -1:]
     balance = weight * (all_weight - weight)
     surplus = amount - weight * (all_amount / all_weight)
     gains = surplus**2 / np.where(balance > 0, balance, np.inf)
-    return np.where(gains.max(axis=1) > _MIN_GAIN, gains.argmax(axis=1), BINS - 1)
+    is_worthwhile = (highest := gains.max(axis=1)) > _MIN_GAIN
+    best = np.where(is_worthwhile, gains.argmax(axis=1), BINS - 1)
+    return best, highest * all_weight[:, 0] * is_worthwhile

@@ -1,110 +1,88 @@
-"""Fit many classifiers on parts of one table, and score each on another part.
+"""Fit many classifiers side by side on a bounded sample, and test them on all rows."""
 
-The rows of every trial are counted first. Trials of few rows run side by side, one task each.
-Any larger trial is fitted by MLlib across the cluster.
-"""
-
-import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwatch.models import classifier
-from spanwatch.models.classifier import Settings
-from spanwatch.models.small_fits import TASK_ROWS, fit_forest
-from spanwatch.schemas import DOUBLE, INT, LABEL, LONG, SLOT_KEY, TIME, schema_of
-from spanwatch.session import map_concurrently, materialize, small_frame
-
-_SCORED = schema_of(
-    trial_no=INT, settings_no=INT, bridge_id=LONG, time=TIME, bridge_status=INT, probability=DOUBLE
-)
-
+from spanwatch.models.classifier import INPUTS, Settings, input_array, predicted_label
+from spanwatch.models.small_fits import FIT_ROWS, FOREST_COLUMNS, Forest, fit_forest
+from spanwatch.models.splits import uniform_draw
+from spanwatch.schemas import LABEL, LONG, SLOT_KEY, schema_of
+from spanwatch.session import ship_package
 
-@dataclass(frozen=True)
-class Trial:
-    """Conditions for the rows to fit on and for the rows to score."""
 
-    is_train: Column
-    is_test: Column
+class Trial(NamedTuple):
+    """Settings to fit with, and the `fold` whose rows are left out; None leaves out none."""
 
+    settings: Settings
+    fold: int | None = None
 
-def run_trials(
-    rows: DataFrame,
-    trials: Sequence[Trial],
-    candidates: Sequence[Settings],
-    task_rows: int = TASK_ROWS,
-) -> DataFrame:
-    """Score the test rows of every trial under every candidate setting.
 
-    `trial_no` and `settings_no` in the result are positions in the two lists. A trial without
-    train rows gives probability 0.
-    """
+def fit_trials(rows: DataFrame, trials: Sequence[Trial], fit_rows: int = FIT_ROWS) -> list[Forest]:
+    """One forest per trial, all from the same random sample of at most `fit_rows` rows."""
     spark = rows.sparkSession
-    if not trials:
-        return small_frame(spark, [], _SCORED)
-    sizes = rows.agg(*[F.count_if(trial.is_train | trial.is_test) for trial in trials]).first()
-    small = {no: trial for no, trial in enumerate(trials) if sizes[no] <= task_rows}
-
-    def across_cluster(trial_no: int) -> DataFrame:
-        trial = trials[trial_no]
-        tested = rows.where(trial.is_test).withColumn("trial_no", F.lit(trial_no))
-        scores = [
-            classifier.score(model, tested).withColumn("settings_no", F.lit(no))
-            for no, model in enumerate(classifier.fit_each(rows.where(trial.is_train), candidates))
-        ]
-        return materialize(reduce(DataFrame.union, scores).select(*_SCORED.names))
-
-    large = [no for no in range(len(trials)) if no not in small]
-    parts = map_concurrently(spark, across_cluster, large)
-    if small:
-        parts.append(_side_by_side(rows, small, candidates))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _side_by_side(
-    rows: DataFrame, trials: dict[int, Trial], candidates: Sequence[Settings]
-) -> DataFrame:
-    """Give each trial as many tasks as keep the cluster busy, and deal the candidates to them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    hands = min(len(candidates), math.ceil(3 * cores / len(trials)))
-    trial_numbers = list(trials)
-    options = [asdict(settings) for settings in candidates]
-    by_cost = sorted(range(len(options)), key=lambda no: options[no]["max_depth"])
-
-    def run_task(part: pd.DataFrame) -> pd.DataFrame:
-        position, hand = divmod(int(part["task_no"].iloc[0]), hands)
-        part = part.sort_values(SLOT_KEY)
-        inputs, labels = np.stack(part["inputs"]), part[LABEL].to_numpy()
-        is_train, is_test = part["is_train"].to_numpy(), part["is_test"].to_numpy()
-        tested = part.loc[is_test, [*SLOT_KEY, LABEL]].assign(trial_no=trial_numbers[position])
-        results = []
-        for settings_no in by_cost[hand::hands]:
-            probability = 0.0
-            if is_train.any():
-                forest = fit_forest(inputs[is_train], labels[is_train], **options[settings_no])
-                probability = forest.probabilities(inputs[is_test])
-            results.append(tested.assign(settings_no=settings_no, probability=probability))
-        return pd.concat(results)
-
-    roles = [
-        F.struct(
-            F.lit(position * hands).alias("first_task"),
-            trial.is_train.alias("is_train"),
-            trial.is_test.alias("is_test"),
-        )
-        for position, trial in enumerate(trials.values())
-    ]
-    inputs = classifier.input_array().alias("inputs")
-    return (
-        rows.select(*SLOT_KEY, LABEL, inputs, F.inline(F.array(*roles)))
-        .where("is_train OR is_test")
-        .withColumn("task_no", F.expr(f"explode(sequence(first_task, first_task + {hands - 1}))"))
-        .repartitionById(len(trials) * hands, "task_no")
-        .groupBy("task_no")
-        .applyInPandas(run_task, _SCORED)
-    )
+    ship_package(spark)
+    draw = uniform_draw("fit", *SLOT_KEY)
+    # Rows whose draw is far too high for the sample never leave their task.
+    likely = rows.where(draw * rows.count() < fit_rows + 10 * fit_rows**0.5)
+    sample = likely.orderBy(draw, *SLOT_KEY).limit(fit_rows)
+    shared = spark.sparkContext.broadcast(_examples(sample).toArrow().combine_chunks())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs, labels, folds = _arrays(shared.value)
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            settings, fold = trials[number]
+            forest = fit_forest(inputs[folds != fold], labels[folds != fold], **asdict(settings))
+            yield pa.record_batch({"id": [number], **forest.as_columns()})
+
+    tasks = min(len(trials), 4 * spark.sparkContext.defaultParallelism)
+    numbers = spark.range(len(trials), numPartitions=tasks)
+    fitted = numbers.mapInArrow(fit, schema_of(id=LONG, **FOREST_COLUMNS)).toArrow().sort_by("id")
+    return [Forest.of_row(fitted, row) for row in range(len(trials))]
+
+
+def validation_f1(
+    rows: DataFrame, trials: Sequence[Trial], forests: Sequence[Forest]
+) -> list[float]:
+    """Each trial's F1 for openings on all rows of the fold that it left out; 0 if undefined."""
+    shared = rows.sparkSession.sparkContext.broadcast(forests)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits, claims = np.zeros((2, len(trials)), np.int64)
+        for inputs, labels, folds in map(_arrays, batches):
+            for number, ((_, fold), forest) in enumerate(zip(trials, shared.value, strict=True)):
+                truth = labels[folds == fold] == 1
+                guess = forest.probabilities(inputs[folds == fold]) > 0.5
+                hits[number] += (truth & guess).sum()
+                claims[number] += truth.sum() + guess.sum()
+        yield pa.record_batch({"id": np.arange(len(trials)), "hits": hits, "claims": claims})
+
+    counted = _examples(rows).mapInArrow(count, "id long, hits long, claims long")
+    f1 = F.expr("zeroifnull(try_divide(2 * sum(hits), sum(claims)))")
+    scores = dict(counted.groupBy("id").agg(f1).collect())
+    return [scores.get(number, 0.0) for number in range(len(trials))]
+
+
+def score(forest: Forest, rows: DataFrame) -> DataFrame:
+    """Add the `probability` of an opening and the `prediction`, 1 or 0."""
+
+    @F.arrow_udf("double")
+    def probability(inputs: pa.Array) -> pa.Array:
+        return pa.array(forest.probabilities(inputs.flatten().to_numpy().reshape(-1, len(INPUTS))))
+
+    scored = rows.withColumn("probability", probability(input_array()))
+    return scored.withColumn("prediction", predicted_label())
+
+
+def _examples(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(name).cast("double") for name in INPUTS], LABEL, "fold")
+
+
+def _arrays(examples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    *inputs, labels, folds = (column.to_numpy() for column in examples.columns)
+    return np.column_stack(inputs), labels, folds

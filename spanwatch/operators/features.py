@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from spanwatch.functions.ships import true_approach
 from spanwatch.functions.times import QUARTER_HOURS
 from spanwatch.operators import labels, resampling, traffic
+from spanwatch.operators.rows import spread
 from spanwatch.schemas import FEATURE_ROW, LAG_COUNT, LAGGED_TRAFFIC, split_lag
 from spanwatch.sources.bridge_states import last_events
 
 LOSS_REASONS = ["warm_up", "no_ships", "no_size", "shadowed", "kept"]
+_SLOTS_PER_BLOCK = 8192
 
 
 def feature_rows(positions: DataFrame, bridges: DataFrame, events: DataFrame) -> DataFrame:
     """The rows of the feature table, from positions (or log rows) and UTC events."""
-    spans = resampling.next_observation_spans(positions)
+    return feature_rows_of_spans(resampling.next_observation_spans(positions), bridges, events)
+
+
+def feature_rows_of_spans(spans: DataFrame, bridges: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of the feature table, from resampled tracks."""
     return _labelled_and_lagged(traffic.occupied_slots(spans, bridges), events)
 
 
@@ -66,14 +72,17 @@ def _with_lags(occupied: DataFrame) -> DataFrame:
     """The slots whose own figures and all lags are known.
 
     A null spoils its slot and the five after it. It is thus enough to look among the slots without
-    nulls for runs of six, and empty slots never need to be generated.
+    nulls for runs of six, and empty slots never need to be generated. A series is cut into blocks,
+    each of which also gets the last five slots of the block before it.
     """
-    series = "OVER (PARTITION BY bridge_id ORDER BY slot)"
+    block, lent_to = (f"floor((slot + {ahead}) / {_SLOTS_PER_BLOCK})" for ahead in (0, LAG_COUNT))
+    known = spread(occupied.where(traffic.has_sizes()), "_block", F.expr(block), F.expr(lent_to))
+    series = "OVER (PARTITION BY bridge_id, _block ORDER BY slot)"
     lags = [
         f"lag({figure}, {lag}) {series} AS {name}"
         for name in LAGGED_TRAFFIC
         for figure, lag in [split_lag(name)]
     ]
     ends_run = f"lag(slot, {LAG_COUNT}) {series} = slot - {LAG_COUNT} AS _ends_run"
-    lagged = occupied.where(traffic.has_sizes()).selectExpr("*", *lags, ends_run)
-    return lagged.where("_ends_run").drop("_ends_run")
+    lagged = known.selectExpr("*", *lags, ends_run)
+    return lagged.where(f"_ends_run AND _block = {block}").drop("_ends_run", "_block")

@@ -66,7 +66,8 @@ def label_series(
         )
         .where(F.col("reached") >= grid.floor(F.col("first_event")))
     )
-    slots = spread(reached, "slot", F.col("reached"), F.expr("nvl(next_reached - 1, reached)"))
+    quiet_until = F.expr("nvl(next_reached - 1, reached)")
+    slots = spread(reached, "slot", F.col("reached"), quiet_until, deal_by=["bridge_id"])
     return slots.select(
         "bridge_id",
         "slot",

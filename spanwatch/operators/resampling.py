@@ -77,9 +77,9 @@ def past_observation_spans(
     return latest.withColumn("last_slot", last_slot).drop("precedence")
 
 
-def slots_of(spans: DataFrame) -> DataFrame:
-    """One row per span and `slot` that it fills."""
-    filled = spread(spans, "slot", F.col("first_slot"), F.col("last_slot"))
+def slots_of(spans: DataFrame, owner: str = "ship_id") -> DataFrame:
+    """One row per span and `slot` that it fills. A wrong date can make a span last for decades."""
+    filled = spread(spans, "slot", F.col("first_slot"), F.col("last_slot"), deal_by=[owner])
     return filled.drop("first_slot", "last_slot")
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanwatch.session import shuffle_partitions
+
 _LONGEST_ARRAY = 4096
 
 
@@ -17,20 +19,24 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def spread(
+    rows: DataFrame, name: str, first: Column, last: Column, deal_by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row for every whole number `name` from `first` to `last`; never, if none.
 
-    Numbers are generated in stretches, so a range of any length needs little memory.
+    Numbers are generated in stretches, so a range of any length needs little memory. Where ranges
+    may be long, `deal_by` names columns by which the stretches are first dealt out over all tasks.
     """
     stretch, end = F.col("_stretch"), F.col("_last")
-    numbers = F.sequence(stretch, F.least(stretch + (_LONGEST_ARRAY - 1), end))
-    return (
+    stretches = (
         rows.withColumns({"_first": first, "_last": last})
         .where("_first <= _last")
         .withColumn("_stretch", F.explode(F.sequence("_first", end, F.lit(_LONGEST_ARRAY))))
-        .withColumn(name, F.explode(numbers))
-        .drop("_first", "_last", "_stretch")
     )
+    if deal_by:
+        stretches = stretches.repartition(shuffle_partitions(rows.sparkSession), *deal_by, stretch)
+    numbers = F.sequence(stretch, F.least(stretch + (_LONGEST_ARRAY - 1), end))
+    return stretches.withColumn(name, F.explode(numbers)).drop("_first", "_last", "_stretch")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:

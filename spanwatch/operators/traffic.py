@@ -38,7 +38,8 @@ def contributions(
         amounts[f"{size}_sum"] = F.zeroifnull(size)
         amounts[f"{size}_count"] = F.col(size).isNotNull()
     matched = in_zones(spans, bridges)
-    return slots_of(matched.withColumns({name: amounts[name].cast("int") for name in TOTALS}))
+    counted = matched.withColumns({name: amounts[name].cast("int") for name in TOTALS})
+    return slots_of(counted, "bridge_id")
 
 
 def slot_totals(contributed: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def without_gaps(occupied: DataFrame) -> DataFrame:
     """Add each bridge's empty slots between its first and last: counts 0 and averages null."""
     gap_end = F.coalesce(F.lead("slot").over(bridge_series()) - 1, "slot")
     runs = occupied.withColumn("_gap_end", gap_end).withColumnRenamed("slot", "_occupied")
-    filled = spread(runs, "slot", F.col("_occupied"), F.col("_gap_end"))
+    filled = spread(runs, "slot", F.col("_occupied"), F.col("_gap_end"), deal_by=["bridge_id"])
     values = [
         f"if(slot = _occupied, {name}, {0 if name in COUNTS else 'NULL'}) AS {name}"
         for name in TRAFFIC

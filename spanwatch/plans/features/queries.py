@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from spanwatch.functions.times import CIVIL_BRIDGE_ZONE, LEGACY_BRIDGE_ZONE
 from spanwatch.jobs import history
-from spanwatch.jobs.features import build_causal_features, build_features, reprocess_raw_feeds
+from spanwatch.jobs.events import read_events_anew
+from spanwatch.jobs.features import build_causal_features, relabel_features, reprocess_raw_feeds
+from spanwatch.jobs.refresh import refresh_features
 from spanwatch.operators import features, labels, monitor, profiles
-from spanwatch.plans.prerequisites import feature_inputs, warehouse_with_features
-from spanwatch.schemas import SLOT_KEY, TRAFFIC
-from spanwatch.sources.bridge_states import utc_events
+from spanwatch.operators.joins import lookup_join
+from spanwatch.plans.prerequisites import STUDY_PERIOD, feature_inputs, warehouse_with_features
+from spanwatch.schemas import LABEL, SLOT_KEY, TRAFFIC
+from spanwatch.sources.bridge_states import EventScope, last_events, utc_events
 from spanwatch.sources.inputs import read_input, read_inputs
-from spanwatch.storage.warehouse import CAUSAL_FEATURES, FEATURES, POSITIONS, Warehouse
+from spanwatch.storage.warehouse import CAUSAL_FEATURES, EVENTS, FEATURES, POSITIONS, Warehouse
+
+_CIVIL_EVENTS = EventScope(STUDY_PERIOD.first_day, zone=CIVIL_BRIDGE_ZONE)
 
 
 def slot_traffic_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,19 +91,34 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     A stored row that a rebuild no longer gives stays as it was and is marked 'stale'.
     """
     stored, bridges, events = feature_inputs(spark, data_dir)
-    warehouse = warehouse_with_features(spark, data_dir)
-    positions = warehouse.table(POSITIONS, starting_as=stored)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(POSITIONS, starting_as=stored)
+    warehouse.table(EVENTS, starting_as=events.distinct())
+    refresh_features(warehouse, bridges)
     history.backfill(warehouse, read_input(spark, data_dir, "backfill_lines"))
-    actions = build_features(warehouse, positions.read(), bridges, events)
+    actions = refresh_features(warehouse, bridges)
     refreshed = warehouse.table(FEATURES).read().join(actions, SLOT_KEY, "left")
-    return refreshed.fillna({"action": "stale"})
+    return refreshed.fillna({"action": "unchanged"})
+
+
+def relabel_feature_table(
+    spark: SparkSession, data_dir: str, scope: EventScope = _CIVIL_EVENTS, version: int = 2
+) -> DataFrame:
+    """Each feature row's old label, and its new one with the bridges' clocks in civil time."""
+    warehouse = warehouse_with_features(spark, data_dir)
+    sources = read_inputs(spark, data_dir, "bridge_events", "bridge_feeds")
+    events = read_events_anew(warehouse, *sources, scope)
+    new = relabel_features(warehouse, events, version).read().select(*SLOT_KEY, LABEL)
+    old = warehouse.table(FEATURES).read().select(*SLOT_KEY, F.col(LABEL).alias("old_status"))
+    reach = last_events(events).withColumnRenamed("last_event", "last_event_at")
+    return lookup_join(old.join(new, SLOT_KEY), reach, ["bridge_id"], ["time"], "left")
 
 
 def features_from_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built in one batch from raw messages and the status service's answers."""
     warehouse = Warehouse.scratch(spark)
     raw = read_inputs(spark, data_dir, "ais_messages", "bridge_feeds", "bridge_events", "bridges")
-    reprocess_raw_feeds(warehouse, *raw)
+    reprocess_raw_feeds(warehouse, *raw, STUDY_PERIOD)
     return warehouse.table(FEATURES).read()
 
 

@@ -1,17 +1,8 @@
--- uses: bridge_events_to_utc
-WITH elements AS (
-  SELECT bridge_id, unnest(json_extract(if(json_valid(feed_json), feed_json, '[]'), '$[*]')) AS e
-  FROM bridge_feeds),
-answered AS (
-  SELECT bridge_id, try_cast(e ->> '$.formatted_time' AS TIMESTAMP) AS clock,
-    try_cast(e ->> '$.state' AS INT) AS state
-  FROM elements
-  WHERE json_type(e, '$.state') LIKE '%BIGINT' AND state IS NOT NULL
-    AND strftime(clock, '%Y-%m-%d %H:%M:%S') = (e ->> '$.formatted_time')
-    AND clock::DATE BETWEEN DATE '2024-01-03' AND DATE '2025-12-31')
+-- uses: bridge_events_to_utc, answered_state_changes
 SELECT bridge_id, time, state, bool_and(from_feed) AS is_new
 FROM (
   SELECT bridge_id, time, state, false AS from_feed FROM bridge_events_to_utc
   UNION ALL
-  SELECT bridge_id, clock + INTERVAL 1 HOUR, state, true FROM answered)
+  SELECT bridge_id, clock + INTERVAL 1 HOUR, state, true FROM answered_state_changes
+  WHERE clock::DATE BETWEEN DATE '2024-01-03' AND DATE '2025-12-31')
 GROUP BY ALL

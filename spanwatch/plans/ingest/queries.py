@@ -8,6 +8,7 @@ from spanwatch.jobs import events, history, validation
 from spanwatch.jobs.cycle import Cycle
 from spanwatch.operators import checks
 from spanwatch.operators.resampling import MEASURES
+from spanwatch.plans.prerequisites import STUDY_PERIOD
 from spanwatch.schemas import POSITION, POSITION_KEY, SHIP_RECORD
 from spanwatch.sources.bridge_states import EVENT_KEY, utc_events
 from spanwatch.sources.history import parse_history
@@ -94,10 +95,11 @@ def load_bridge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after merging the status service's answers, with their additions marked."""
     state_changes, feeds = read_inputs(spark, data_dir, "bridge_events", "bridge_feeds")
     warehouse = Warehouse.scratch(spark)
-    added = events.merge_events(warehouse, state_changes, feeds).withColumn("is_new", F.lit(True))
+    added = events.merge_events(warehouse, state_changes, feeds, STUDY_PERIOD)
+    added = added.withColumn("is_new", F.lit(True))
     return warehouse.table(EVENTS).read().join(added, EVENT_KEY, "left").fillna({"is_new": False})
 
 
 def run_scheduled_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, backfill, build features, train and score, with each table's growth."""
-    return Cycle(Warehouse.scratch(spark), data_dir, "first").run()
+    return Cycle(Warehouse.scratch(spark), data_dir, "first", scope=STUDY_PERIOD).run()

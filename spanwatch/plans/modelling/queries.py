@@ -1,6 +1,7 @@
 """Queries that train, tune, test and apply the opening classifier."""
 
 from dataclasses import astuple
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from spanwatch.schemas import DOUBLE, INT, LABEL, LONG, MONITOR_KEY, SLOT_KEY, T
 from spanwatch.session import small_frame
 from spanwatch.sources.bridge_states import utc_events
 from spanwatch.sources.inputs import read_input, read_inputs
-from spanwatch.storage.warehouse import MONITOR, Warehouse
+from spanwatch.storage.warehouse import FEATURES, MONITOR, Warehouse
 
 _SCORE = [LABEL, "probability", "prediction"]
 _VERSION = schema_of(
@@ -37,6 +38,16 @@ _VERSION = schema_of(
     weighted_f1=DOUBLE,
     reload_mismatches=LONG,
 )
+_RUN = schema_of(
+    run_no=INT,
+    bridge_id=LONG,
+    model_version=INT,
+    datetime_from=TEXT,
+    datetime_to=TEXT,
+    probability=DOUBLE,
+    prediction=TEXT,
+    outcome=TEXT,
+)
 
 
 def split_train_test(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -127,6 +138,31 @@ def score_latest_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().join(new_keys, MONITOR_KEY, "left").fillna({"is_new": False})
 
 
+def roll_back_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's new entries after scoring with model version 1, then 2, then 1 again."""
+    warehouse = warehouse_with_features(spark, data_dir)
+    if warehouse.table(FEATURES).is_empty():
+        return small_frame(spark, [], _RUN)
+    table = warehouse.table(MONITOR, starting_as=read_input(spark, data_dir, "bridge_predictions"))
+    registry, runs = _registry_with_saved_model(warehouse, data_dir), []
+    for run_no, version in enumerate([1, 2, 1], 1):
+        if version > registry.latest_version():
+            training.train(warehouse, registry, seed=DEFAULT_SEED + 1)
+        entries = monitoring.score_latest(warehouse, registry.load(version))
+        stored = table.read().join(entries.select(*MONITOR_KEY, "probability"), MONITOR_KEY)
+        runs.append(stored.withColumns({"run_no": F.lit(run_no), "model_version": F.lit(version)}))
+    return reduce(DataFrame.union, runs).select(*_RUN.names)
+
+
+def retrain_with_accuracy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly collected rows as scored by the saved model and by a candidate that must beat it."""
+    warehouse = warehouse_with_features(spark, data_dir)
+    features, registry = warehouse.table(FEATURES), _registry_with_saved_model(warehouse, data_dir)
+    collected = features.read() if features.is_empty() else features_from_raw_feeds(spark, data_dir)
+    scored = training.retrain_if_better(warehouse, registry, collected)
+    return scored.withColumn("newest_version", F.lit(registry.latest_version()))
+
+
 def score_unseen_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's score for every feature row of the newly collected raw feeds."""
     scored = saved_model(spark, data_dir).score(features_from_raw_feeds(spark, data_dir))
@@ -139,3 +175,10 @@ def score_random_feature_rows(
     """A smoke test: the saved model's prediction for one random plausible row per bridge."""
     rows = random_inputs(read_input(spark, data_dir, "bridges"), seed)
     return saved_model(spark, data_dir).score(rows).drop("probability")
+
+
+def _registry_with_saved_model(warehouse: Warehouse, data_dir: str) -> Registry:
+    """A registry of the warehouse's own, with the saved model for these inputs as version 1."""
+    registry, saved = Registry(warehouse), saved_model(warehouse.spark, data_dir, warehouse)
+    registry.register(saved.model, saved.card.settings, saved.card.split_seed, saved.card.metrics)
+    return registry

@@ -2,6 +2,7 @@
 
 import hashlib
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +10,12 @@ from spanwatch.jobs import training
 from spanwatch.jobs.features import build_features
 from spanwatch.models.registry import Registry, SavedModel
 from spanwatch.session import shared_folder
-from spanwatch.sources.bridge_states import utc_events
+from spanwatch.sources.bridge_states import EventScope, utc_events
 from spanwatch.sources.inputs import input_stamp, read_inputs
 from spanwatch.storage.warehouse import Warehouse
 
+# The dates that the named queries take from the status service. By default, jobs take all.
+STUDY_PERIOD = EventScope(date(2024, 1, 3), date(2025, 12, 31))
 _FEATURE_SOURCES = ["vessel_positions", "bridges", "bridge_events"]
 _first_training = threading.Lock()
 

@@ -1,13 +1,16 @@
 """Queries that run a streaming job over all that has landed, and return the table it keeps."""
 
-from dataclasses import replace
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spanwatch.jobs import collected_log, exploration, validation
 from spanwatch.plans.prerequisites import saved_model, warehouse_with_features
 from spanwatch.sources.inputs import read_input, stream_input
-from spanwatch.storage.warehouse import FEATURES, Warehouse
+from spanwatch.storage.warehouse import POSITIONS, Warehouse
 from spanwatch.streaming import collector, counts, forecasts, ships, slot_features
+from spanwatch.streaming.runner import CATCH_UP
 
 
 def collect_vessel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,21 +20,50 @@ def collect_vessel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector.pushed_records(warehouse)
 
 
+def repair_failed_inserts(
+    spark: SparkSession, data_dir: str, offline_hours: Collection[int] = (6, 7)
+) -> DataFrame:
+    """The positions table after collecting through its outage and repairing it from the log."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(POSITIONS, starting_as=read_input(spark, data_dir, "vessel_positions"))
+    store = collector.store_except_in(offline_hours)
+    collector.collect(warehouse, _messages(spark, data_dir), store=store)
+    return collector.positions_by_origin(warehouse, collector.repair_from_log(warehouse))
+
+
+def process_collected_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ship, what exploring, validating and backfilling make of the collector's own log."""
+    warehouse, bridges = Warehouse.scratch(spark), read_input(spark, data_dir, "bridges")
+    collector.collect(warehouse, _messages(spark, data_dir))
+    log = collected_log.load_log(warehouse)
+    summaries = exploration.explore_log(warehouse, log, bridges)
+    failures = validation.validate_log(warehouse, log)
+    restored = collected_log.backfill_from_log(Warehouse.scratch(spark).table(POSITIONS), log)
+    loaded = warehouse.table(collected_log.COLLECTED_LOG)
+    slot_features.keep_slot_features(warehouse, loaded, bridges)
+
+    failing = failures.groupBy("ship_id").agg(F.count_distinct("log_id").alias("failing_rows"))
+    kept = restored.groupBy("ship_id").agg(F.count("*").alias("restored_rows"))
+    figures = ["reports", "first_time", "last_time", "type_count", "eta_count", "bridges_near"]
+    return (
+        summaries.select("ship_id", *figures)
+        .join(failing, "ship_id", "left")
+        .join(kept, "ship_id", "left")
+        .fillna(0)
+    )
+
+
 def collect_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first push of the collector in live mode: all that had landed by its start."""
+    """The pushes by the machine's clock that the collector makes until it has caught up."""
     warehouse = Warehouse.scratch(spark)
-    pace = replace(collector.LIVE, stop_after_first=True)
-    landed = stream_input(spark, data_dir, "ais_messages", all_at_once=True)
-    collector.collect_live(warehouse, landed, pace)
+    collector.collect_live(warehouse, _messages(spark, data_dir), CATCH_UP)
     return collector.pushed_records(warehouse)
 
 
 def stream_closed_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete records of the pushes that a watermark has closed, each written just once."""
+    """The complete records of every push, each written just once, when the push has closed."""
     warehouse = Warehouse.scratch(spark)
-    # Stored files may be in any order. In a single batch, none falls behind the watermark.
-    landed = stream_input(spark, data_dir, "ais_messages", all_at_once=True)
-    ships.keep_closed_pushes(warehouse, landed)
+    ships.keep_closed_pushes(warehouse, _messages(spark, data_dir), is_finished=True)
     return warehouse.table(ships.CLOSED_PUSHES).read()
 
 
@@ -63,6 +95,13 @@ def stream_progress_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(counts.PROGRESS).read()
 
 
+def stream_busiest_ships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, the three ships with the most updates since the last push."""
+    warehouse = Warehouse.scratch(spark)
+    counts.keep_busiest_ships(warehouse, _messages(spark, data_dir))
+    return warehouse.table(counts.BUSIEST_SHIPS).read()
+
+
 def stream_zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live traffic per zone and quarter hour, straight from the messages."""
     warehouse = Warehouse.scratch(spark)
@@ -92,7 +131,7 @@ def stream_score_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's forecast for every feature row, made as the rows land."""
     warehouse = warehouse_with_features(spark, data_dir)
     model = saved_model(spark, data_dir, warehouse)
-    forecasts.keep_slot_forecasts(warehouse, warehouse.table(FEATURES).read_stream(), model)
+    forecasts.keep_slot_forecasts(warehouse, model)
     return warehouse.table(forecasts.SLOT_FORECASTS).read()
 
 

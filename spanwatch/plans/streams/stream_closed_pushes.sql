@@ -1,4 +1,3 @@
--- A push lasts ten minutes, and closes once a message arrives ten minutes after its end.
+-- Where no message comes after its push has closed, these are the collector's pushes.
 -- uses: collect_vessel_stream
 SELECT * FROM collect_vessel_stream
-WHERE push_start + INTERVAL 20 MINUTE <= (SELECT max(received_at) FROM ais_messages)

@@ -1,8 +1,9 @@
 """State changes of bridges, from stored rows and from the status service's JSON answers."""
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions import json_values
@@ -13,9 +14,22 @@ CLOSED = 0
 OPENED = 1
 EVENT_KEY = ["bridge_id", "time", "state"]
 
-# The dates that the status service is asked about.
-FIRST_FEED_DAY = date(2024, 1, 3)
-LAST_FEED_DAY = date(2025, 12, 31)
+
+@dataclass(frozen=True)
+class EventScope:
+    """The dates of the events to take, as written and both included, and the bridges' zone."""
+
+    first_day: date = date.min
+    last_day: date = date.max
+    zone: str = LEGACY_BRIDGE_ZONE
+
+    def covers(self) -> Column:
+        """Whether the date of a state change lies in the range."""
+        written_day = F.substring("formatted_time", 1, 10)
+        return written_day.between(self.first_day.isoformat(), self.last_day.isoformat())
+
+
+ALL_EVENTS = EventScope()
 
 
 def utc_events(state_changes: DataFrame, zone: str = LEGACY_BRIDGE_ZONE) -> DataFrame:
@@ -38,7 +52,10 @@ def last_events(events: DataFrame) -> DataFrame:
 def parse_answers(feeds: DataFrame) -> DataFrame:
     """Each answer with its `elements`, which are null unless it is a well-formed JSON array."""
     text = F.col("feed_json")
-    elements = json_values.document_of(json_values.parse_json(text, "array<variant>"))
+    # Elements stay text, so that a bad one can't spoil the others. No key or time has an escaped
+    # quote, and without those an element that is a string can't pass for an object.
+    unquoted = F.regexp_replace(text, r'\\(?:["\\]|u0022)', "?")
+    elements = json_values.document_of(json_values.parse_json(unquoted, "array<string>"))
     return with_computed(feeds, "elements", F.when(json_values.is_well_formed(text), elements))
 
 
@@ -47,21 +64,13 @@ def failed_answers(answers: DataFrame) -> DataFrame:
     return answers.where("elements IS NULL").drop("elements")
 
 
-def answered_events(
-    answers: DataFrame,
-    first_day: date = FIRST_FEED_DAY,
-    last_day: date = LAST_FEED_DAY,
-    zone: str = LEGACY_BRIDGE_ZONE,
-) -> DataFrame:
-    """The events in the answers whose date, as written, lies in the range; repeats stay."""
-    time, state = (
-        F.try_variant_get("element", f"$.{key}", "variant") for key in ("formatted_time", "state")
-    )
-    state_changes = answers.select("bridge_id", F.explode("elements").alias("element")).select(
+def answered_changes(answers: DataFrame) -> DataFrame:
+    """The elements of the answers in the form of stored state changes; repeats stay."""
+    wanted = "struct<formatted_time: variant, state: variant>"
+    change = json_values.document_of(json_values.parse_json(F.col("element"), wanted))
+    elements = answers.select("bridge_id", F.explode("elements").alias("element"))
+    return with_computed(elements, "change", change).select(
         "bridge_id",
-        json_values.json_string(time).alias("formatted_time"),
-        json_values.json_integer(state, "int").alias("state"),
+        json_values.json_string(F.col("change.formatted_time")).alias("formatted_time"),
+        json_values.json_integer(F.col("change.state"), "int").alias("state"),
     )
-    written_day = F.substring("formatted_time", 1, 10)
-    in_range = written_day.between(first_day.isoformat(), last_day.isoformat())
-    return utc_events(state_changes.where(in_range), zone)

@@ -49,11 +49,7 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_input(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    files_per_batch: int | None = None,
-    all_at_once: bool = False,
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that have landed and will land.
 
@@ -62,7 +58,7 @@ def stream_input(
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif not all_at_once:
+    else:
         batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path to be a folder; a pattern may match a single file too.

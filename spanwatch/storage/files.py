@@ -70,6 +70,10 @@ class Folder:
         finally:
             self._files.delete(self._child(name), False)
 
+    def discard(self, name: str) -> None:
+        """Remove a sub-folder that the caller made earlier in this run."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,11 @@ _FILE = "substring_index(_metadata.file_path, '/', -3)"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. `partition` derives a short text from key columns, such as their day."""
+    """What a table holds. `partition` derives a short text from key columns, such as their day.
+
+    `arrives_by` names a key column, a time or a time text, that mostly rises from write to write.
+    Its range is noted for every write, so that later ones need not open that write's files.
+    """
 
     name: str
     schema: StructType
@@ -42,6 +47,14 @@ class TableSpec:
     version: int = 1
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
+    arrives_by: str | None = None
+
+
+class Reach(NamedTuple):
+    """Where some keys can lie: their partitions, and the ends of their time columns as text."""
+
+    partitions: set[str]
+    ends: dict[str, list[str]]
 
 
 @dataclass
@@ -49,6 +62,7 @@ class _Commit:
     """One state of a table: the files of its `segments`, less the `retired` ones.
 
     `written` are the segments that the newest write brought, from the micro-batch `batch_id`.
+    `ranges` has the ends of `arrives_by` for those segments for which they are known.
     """
 
     number: int
@@ -57,6 +71,7 @@ class _Commit:
     retired: list[str] = field(default_factory=list)
     written: list[str] = field(default_factory=list)
     batch_id: int | None = None
+    ranges: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Table:
@@ -99,6 +114,27 @@ class Table:
         """The partitions that `rows` would fall into."""
         return {name for (name,) in rows.select(self.spec.partition()).distinct().collect()}
 
+    def reach_of(self, rows: DataFrame, on: Sequence[str] | None = None) -> Reach:
+        """Where the keys of `rows`, or their columns `on`, can lie."""
+        times = [
+            name
+            for name in on or self.key
+            if name == self.spec.arrives_by or self.spec.schema[name].dataType == TIME
+        ]
+        ends = [F.array(F.min(name).cast(TEXT), F.max(name).cast(TEXT)) for name in times]
+        partitions, *found = rows.agg(F.collect_set(self.spec.partition()), *ends).first()
+        return Reach(set(partitions), dict(zip(times, found, strict=True)))
+
+    def write_number(self) -> int:
+        """The number of the newest write; 0 before the first."""
+        return self._journal.last_number()
+
+    def changed_partitions(self, since: int) -> set[str]:
+        """The partitions that were written to after the write with that number."""
+        then, now = self._as_of(since), self._current()
+        changed = {*then.segments, *then.retired} ^ {*now.segments, *now.retired}
+        return {_partition_of(name.split("/")[1]) for name in changed}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, or those of some partitions. Later writes don't alter them."""
         current = self._current()
@@ -118,13 +154,19 @@ class Table:
         on = list(on or self.key)
         return self._possible_matches(rows, on).join(rows.select(*on).distinct(), on, "left_semi")
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of every row as it is written; of a key's rows the highest `write_no` holds."""
-        reader = self.spark.readStream.schema(self.spec.schema).options(**self.spec.file_options)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        rows = reader.load(f"{self.path}/data/*/part=*", self.spec.file_format)
-        return rows.withColumn("write_no", F.substring_index(F.expr(_FILE), "-", 1).cast("bigint"))
+    def read_within(self, reach: Reach) -> DataFrame:
+        """The stored rows in a reach, so that a batch shuffles no whole day."""
+        return self._load_within(self._current(), reach)
+
+    def read_since(self, number: int, until: int | None = None) -> DataFrame:
+        """The rows that were written or copied after the write with that number, and still hold."""
+        state = self._current() if until is None else self._as_of(until)
+        newer = [segment for segment in state.segments if int(segment.partition("-")[0]) > number]
+        return self._load(newer, state.retired)
+
+    def stream_write_numbers(self) -> DataFrame:
+        """A stream of the `number` of every write that has taken effect."""
+        return self.spark.readStream.json(f"{self._journal.folder.path}/*.json", "number bigint")
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows whose keys are known to be new; return them as written."""
@@ -140,18 +182,29 @@ class Table:
         return self._load(commit.written)
 
     def upsert(
-        self, rows: DataFrame, remove: DataFrame | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        remove: DataFrame | None = None,
+        batch_id: int | None = None,
+        reach: Reach | None = None,
     ) -> DataFrame:
-        """Drop the stored rows with a key of `rows` or `remove`, add `rows`, and return those."""
+        """Drop the stored rows with a key of `rows` or `remove`, add `rows`, and return those.
+
+        A caller that knows a `reach` of all these keys saves the pass that would find one.
+        """
         with self._committing(batch_id) as commit:
             commit.written = self._write(rows, commit)
             written = self._load(commit.written)
             keys = written.select(*self.key)
-            partitions = {_partition_of(segment) for segment in commit.written}
-            if remove is not None and commit.segments:
+            if remove is not None:
                 keys = keys.unionByName(remove.select(*self.key))
-                partitions |= self.partitions_of(remove)
-            self._drop_keys(keys, partitions, commit)
+            nearby = _within(commit.segments, set(map(_partition_of, commit.written)))
+            if reach is None and (nearby or (commit.segments and remove is not None)):
+                reach = self.reach_of(keys)
+            if reach is not None:
+                self._drop_keys(keys, reach, commit)
+                if self.spec.arrives_by in reach.ends:
+                    commit.ranges |= dict.fromkeys(commit.written, reach.ends[self.spec.arrives_by])
             commit.segments += commit.written
         return written
 
@@ -178,7 +231,7 @@ class Table:
     def delete(self, rows: DataFrame) -> None:
         """Drop the stored rows that have a key of `rows`."""
         with self._committing() as commit:
-            self._drop_keys(rows.select(*self.key), self.partitions_of(rows), commit)
+            self._drop_keys(rows.select(*self.key), self.reach_of(rows), commit)
 
     def compact(self, most_segments: int = MOST_SEGMENTS) -> set[str]:
         """Rewrite as one segment each partition that has more than that; return those partitions.
@@ -205,11 +258,27 @@ class Table:
         ]
 
     def _possible_matches(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        stored = self.read_near(rows)
-        return stored if self.is_empty() else _in_time_span(stored, rows.select(*on))
+        return self.read(()) if self.is_empty() else self.read_within(self.reach_of(rows, on))
+
+    def _segments_within(self, state: _Commit, reach: Reach) -> list[str]:
+        segments = _within(state.segments, reach.partitions)
+        if not segments or self.spec.arrives_by not in reach.ends:
+            return segments
+        low, high = reach.ends[self.spec.arrives_by]
+        ranges = {segment: state.ranges.get(segment, (low, high)) for segment in segments}
+        return [name for name, (first, last) in ranges.items() if first <= high and low <= last]
+
+    def _load_within(self, state: _Commit, reach: Reach) -> DataFrame:
+        rows = self._load(self._segments_within(state, reach), state.retired)
+        for name, ends in reach.ends.items():
+            kind = self.spec.schema[name].dataType
+            rows = rows.where(F.col(name).between(*[F.lit(end).cast(kind) for end in ends]))
+        return rows
 
     def _current(self) -> _Commit:
-        number = self._journal.last_number()
+        return self._as_of(self._journal.last_number())
+
+    def _as_of(self, number: int) -> _Commit:
         if not number:
             return _Commit(0, self._definition)
         commit = _Commit(**self._journal.read(number))
@@ -230,6 +299,7 @@ class Table:
             yield commit
             listed = set(commit.segments)
             commit.retired = [file for file in commit.retired if _segment_of(file) in listed]
+            commit.ranges = {name: ends for name, ends in commit.ranges.items() if name in listed}
             is_changed = (commit.segments, commit.retired) != (before.segments, before.retired)
             if is_changed or batch_id is not None or not before.number:
                 self._journal.write(commit.number, asdict(commit))
@@ -249,19 +319,22 @@ class Table:
         writer.options(**self.spec.file_options).save(folder.path, self.spec.file_format)
         return [f"{name}/{part}" for part in folder.names()]
 
-    def _drop_keys(self, keys: DataFrame, partitions: set[str], commit: _Commit) -> None:
+    def _drop_keys(self, keys: DataFrame, reach: Reach, commit: _Commit) -> None:
         """Retire the files that hold one of `keys`, and copy their other rows to new segments."""
-        candidates = _within(commit.segments, partitions)
-        if not candidates:
+        if not self._segments_within(commit, reach):
             return
-        stored = self._load(candidates, commit.retired).selectExpr(*self.key, f"{_FILE} AS _file")
-        hits = _in_time_span(stored, keys).join(keys, self.key, "left_semi")
+        stored = self._load_within(commit, reach).selectExpr(*self.key, f"{_FILE} AS _file")
+        hits = stored.join(keys, self.key, "left_semi")
         outdated = sorted(file for (file,) in hits.select("_file").distinct().collect())
         if not outdated:
             return
         touched = sorted(set(map(_segment_of, outdated)))
         survivors = self._load(touched).where(_is_from(outdated)).join(keys, self.key, "left_anti")
-        commit.segments += self._write(survivors, commit)
+        copies = self._write(survivors, commit)
+        if all(segment in commit.ranges for segment in touched):
+            ends = [end for segment in touched for end in commit.ranges[segment]]
+            commit.ranges |= dict.fromkeys(copies, [min(ends), max(ends)])
+        commit.segments += copies
         commit.retired += outdated
         retired_counts = Counter(map(_segment_of, commit.retired))
         for segment in touched:
@@ -275,17 +348,11 @@ class Table:
         reader = self.spark.read.schema(self.spec.schema).options(**self.spec.file_options)
         paths = [f"{self.path}/data/{segment}" for segment in segments]
         rows = reader.load(paths, self.spec.file_format)
+        wanted = set(segments)
+        retired = [file for file in retired if _segment_of(file) in wanted]
         return rows.where(~_is_from(retired)) if retired else rows
 
 
-def _in_time_span(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Leave out rows earlier or later than all `keys`, so that a batch shuffles no whole day."""
-    for name in [column.name for column in keys.schema if column.dataType == TIME]:
-        ends = keys.agg(F.min(name).cast(TEXT), F.max(name).cast(TEXT)).first()
-        stored = stored.where(F.col(name).between(*[F.lit(end).cast(TIME) for end in ends]))
-    return stored
-
-
 def _is_from(files: Sequence[str]) -> Column:
     return F.expr(f"{_FILE} IN ({', '.join(map(repr, files))})")
 

@@ -36,7 +36,11 @@ def by_hash(column: str, buckets: int) -> Callable[[], Column]:
 
 
 POSITIONS = TableSpec(
-    "positions", schema_of(**schemas.POSITION), schemas.POSITION_KEY, by_day("time", written_date)
+    "positions",
+    schema_of(**schemas.POSITION),
+    schemas.POSITION_KEY,
+    by_day("time", written_date),
+    arrives_by="time",
 )
 EVENTS = TableSpec(
     "events",
@@ -44,6 +48,7 @@ EVENTS = TableSpec(
     ["bridge_id", "time", "state"],
     by_month("time"),
 )
+EVENTS_OUT_OF_RANGE = replace(EVENTS, name="events_out_of_range")
 FEATURES = TableSpec("features", schema_of(**schemas.FEATURE_ROW), schemas.SLOT_KEY, by_day("time"))
 CAUSAL_FEATURES = replace(FEATURES, version=2)
 MONITOR = TableSpec(

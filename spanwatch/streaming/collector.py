@@ -5,43 +5,43 @@ the records are revised, so the outcome is the same however the stream was cut.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import is_complete
-from spanwatch.functions.times import from_zoned, written_date
+from spanwatch.functions.times import PUSHES, TimeGrid, from_zoned, written_date
 from spanwatch.operators.pushes import EVERYTHING, Subscription, pushed_positions, with_push_start
-from spanwatch.schemas import BOOLEAN, POSITION, POSITION_KEY, SHIP_RECORD, TEXT, TIME, schema_of
+from spanwatch.schemas import LONG, POSITION, POSITION_KEY, SHIP_RECORD, TEXT, TIME, schema_of
 from spanwatch.session import cached
 from spanwatch.sources import messages
-from spanwatch.storage.csv_log import CSV_OPTIONS
-from spanwatch.storage.table import TableSpec
+from spanwatch.storage.push_log import PushLog
+from spanwatch.storage.table import Reach, TableSpec
 from spanwatch.storage.warehouse import POSITIONS, UNREADABLE_MESSAGES, Warehouse, by_day
 from spanwatch.streaming.runner import CATCH_UP, Pace, run_stream
 from spanwatch.streaming.state import fold_state, merge_folds
 
 PUSH_FOLDS = fold_state("push_folds", "push_start")
-PUSH_LOG = TableSpec(
-    "push_log",
-    schema_of(push_start=TIME, **SHIP_RECORD),
-    ["push_start", "ship_id"],
-    by_day("push_start"),
-    file_format="csv",
-    file_options=CSV_OPTIONS,
-)
+# A claim's `origin` is 'collector', 'backfill' or 'stored', and null once it is withdrawn.
 POSITION_CLAIMS = TableSpec(
     "position_claims",
-    schema_of(push_start=TIME, is_withdrawn=BOOLEAN, **POSITION),
+    schema_of(push_start=TIME, origin=TEXT, **POSITION),
     [*POSITION_KEY, "push_start"],
     by_day("time", written_date),
+    version=2,
+    arrives_by="time",
 )
 FAILED_PUSHES = TableSpec("failed_pushes", schema_of(push_start=TIME, reason=TEXT), ["push_start"])
-LIVE = Pace(every=timedelta(minutes=10))
+FAILED_WITHDRAWALS = TableSpec(
+    "failed_withdrawals", schema_of(ship_id=LONG, time=TEXT, push_start=TIME), POSITION_CLAIMS.key
+)
+LIVE = Pace(every=timedelta(minutes=1))
 _BEFORE_ANY_PUSH = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
+Store = Callable[[Warehouse, DataFrame], None]
+
 log = logging.getLogger(__name__)
 
 
@@ -60,22 +60,20 @@ def store_positions(warehouse: Warehouse, records: DataFrame) -> None:
     goes back to an earlier push or to the row that was stored before any push, or disappears.
     Every push's claim to a key is kept for that, and so is each row that a claim displaced.
     """
-    positions, claims = warehouse.table(POSITIONS), warehouse.table(POSITION_CLAIMS)
-    moved = records.where("previous_time != time").withColumn("time", F.col("previous_time"))
-    changes = (
-        records.withColumn("is_withdrawn", F.lit(False))
-        .unionByName(moved.withColumn("is_withdrawn", F.lit(True)))
-        .where("time != ''")
-        .select(*POSITION_CLAIMS.schema.names)
-    )
-    displaced = (
-        positions.read_matching(changes)
-        .join(claims.read_near(changes), POSITION_KEY, "left_anti")
-        .withColumns({"push_start": F.expr(_BEFORE_ANY_PUSH), "is_withdrawn": F.lit(False)})
-    )
-    claims.upsert(changes.unionByName(displaced))
-    standing = claims.read_matching(changes, POSITION_KEY).where("NOT is_withdrawn")
-    positions.upsert(pushed_positions(standing), remove=changes.where("is_withdrawn"))
+    claimed = records.withColumn("origin", F.lit("collector"))
+    _apply(warehouse, claimed.unionByName(_withdrawals(records), allowMissingColumns=True))
+
+
+def store_except_in(offline_hours: Collection[int]) -> Store:
+    """A writer for a positions table that takes no pushes in these hours of the UTC day."""
+
+    def store(warehouse: Warehouse, records: DataFrame) -> None:
+        is_offline = F.hour("push_start").isin(list(offline_hours))
+        store_positions(warehouse, records.where(~is_offline))
+        if not records.where(is_offline).isEmpty():
+            raise PushesNotStored("the positions table is offline", records.where(is_offline))
+
+    return store
 
 
 def collect(
@@ -83,7 +81,7 @@ def collect(
     raw_stream: DataFrame,
     pace: Pace = CATCH_UP,
     subscription: Subscription = EVERYTHING,
-    store: Callable[[Warehouse, DataFrame], None] = store_positions,
+    store: Store = store_positions,
 ) -> None:
     """Collect with one push per clock-aligned ten minutes of the messages' arrival."""
     parsed = with_push_start(messages.parse_messages(raw_stream))
@@ -95,30 +93,46 @@ def collect_live(
     raw_stream: DataFrame,
     pace: Pace = LIVE,
     subscription: Subscription = EVERYTHING,
+    pushes: TimeGrid = PUSHES,
 ) -> None:
-    """Collect with one push per batch: all that has landed when the machine's clock strikes.
+    """Collect with one push per ten minutes of the machine's clock, each of which starts afresh.
 
-    `push_start` is then the time of the batch, which Spark restores when it replays one.
+    A message belongs to the push in which its batch began, a time that Spark restores when it
+    replays the batch. Batches are of bounded size, and a push takes as many as it has time for.
     """
-    now = from_zoned(F.current_timestamp())
+    now = pushes.round_down(from_zoned(F.current_timestamp()))
     parsed = messages.parse_messages(raw_stream).withColumn("push_start", now)
     publish = _publisher(warehouse, subscription, store_positions)
     run_stream(warehouse, "collector", parsed, publish, pace)
 
 
+def push_log(warehouse: Warehouse) -> PushLog:
+    """The collector's CSV log."""
+    return PushLog(warehouse.spark, warehouse.path("log"))
+
+
 def pushed_records(warehouse: Warehouse) -> DataFrame:
     """Every record pushed so far. Unlike the CSV log, this tells empty texts from nulls."""
-    return warehouse.table(PUSH_FOLDS).read().where(is_complete()).select(*PUSH_LOG.schema.names)
+    folds = warehouse.table(PUSH_FOLDS).read()
+    return folds.where(is_complete()).select("push_start", *SHIP_RECORD)
 
 
 def repair_from_log(warehouse: Warehouse) -> DataFrame:
-    """Insert the logged records whose key the positions table lacks, and return them.
+    """Give the positions table the keys of a run without failures; return the rows inserted.
 
-    Only the log of the days with a failed push is read. Those pushes are then struck off the list.
+    Keys that a failed write should have withdrawn are withdrawn, and logged records whose key is
+    missing are inserted. Only the log of the failed pushes is read, which are then struck off.
     """
-    failures = warehouse.table(FAILED_PUSHES)
-    failed = failures.read()
-    logged = warehouse.table(PUSH_LOG).read_near(failed)
+    failures, withdrawals = warehouse.table(FAILED_PUSHES), warehouse.table(FAILED_WITHDRAWALS)
+    failed, pending = failures.read(), withdrawals.read()
+    logged = push_log(warehouse).read(failed).withColumn("origin", F.lit("backfill"))
+    if not withdrawals.is_empty():
+        # A still later revision may have gone back to the key.
+        due = pending.join(logged, withdrawals.key, "left_anti")
+        _apply(warehouse, logged.limit(0).unionByName(due, allowMissingColumns=True))
+        withdrawals.delete(pending)
+    claims = warehouse.table(POSITION_CLAIMS).read_near(logged).where("origin IS NOT NULL")
+    _note_claims(warehouse, logged.join(claims, withdrawals.key, "left_anti"))
     inserted = warehouse.table(POSITIONS).insert_missing(pushed_positions(logged))
     failures.delete(failed)
     return inserted
@@ -126,9 +140,8 @@ def repair_from_log(warehouse: Warehouse) -> DataFrame:
 
 def positions_by_origin(warehouse: Warehouse, repaired: DataFrame) -> DataFrame:
     """The positions table with the `origin` of each row: 'backfill', 'collector' or 'stored'."""
-    claims = warehouse.table(POSITION_CLAIMS).read()
-    pushed = claims.where(f"NOT is_withdrawn AND push_start > {_BEFORE_ANY_PUSH}")
-    pushed_keys = pushed.selectExpr(*POSITION_KEY, "'collector' AS by_push").distinct()
+    pushed = warehouse.table(POSITION_CLAIMS).read().where("origin = 'collector'")
+    pushed_keys = pushed.selectExpr(*POSITION_KEY, "origin AS by_push").distinct()
     repaired_keys = repaired.selectExpr(*POSITION_KEY, "'backfill' AS by_repair")
     return (
         warehouse.table(POSITIONS)
@@ -139,22 +152,60 @@ def positions_by_origin(warehouse: Warehouse, repaired: DataFrame) -> DataFrame:
     )
 
 
+def _withdrawals(records: DataFrame) -> DataFrame:
+    """The claims that records give up because a revision has changed their time."""
+    moved = records.where("previous_time != time")
+    return moved.selectExpr("ship_id", "previous_time AS time", "push_start")
+
+
+def _note_claims(warehouse: Warehouse, changes: DataFrame) -> Reach:
+    """Keep claims and withdrawals, and the stored rows that they are the first to touch."""
+    positions, claims = warehouse.table(POSITIONS), warehouse.table(POSITION_CLAIMS)
+    changes = changes.where("time != ''").select(*POSITION_CLAIMS.schema.names)
+    reach = positions.reach_of(changes)
+    displaced = (
+        positions.read_within(reach)
+        .join(changes, POSITION_KEY, "left_semi")
+        .join(claims.read_within(reach), POSITION_KEY, "left_anti")
+        .withColumns({"push_start": F.expr(_BEFORE_ANY_PUSH), "origin": F.lit("stored")})
+    )
+    claims.upsert(changes.unionByName(displaced), reach=reach)
+    return reach
+
+
+def _apply(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Note the changes, and give each of their keys to its latest claim that still stands."""
+    reach, claims = _note_claims(warehouse, changes), warehouse.table(POSITION_CLAIMS)
+    noted = claims.read_last_write()
+    standing = claims.read_within(reach).where("origin IS NOT NULL")
+    winners = pushed_positions(standing.join(noted, POSITION_KEY, "left_semi"))
+    warehouse.table(POSITIONS).upsert(winners, remove=noted.where("origin IS NULL"), reach=reach)
+
+
 def _publisher(
-    warehouse: Warehouse, subscription: Subscription, store: Callable[[Warehouse, DataFrame], None]
+    warehouse: Warehouse, subscription: Subscription, store: Store
 ) -> Callable[[DataFrame, int], None]:
+    folds, unreadable = warehouse.table(PUSH_FOLDS), warehouse.table(UNREADABLE_MESSAGES)
+    csv_log = push_log(warehouse)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            warehouse.table(UNREADABLE_MESSAGES).upsert(messages.unreadable(batch))
+            if not unreadable.has_batch(batch_id):
+                unreadable.upsert(messages.unreadable(batch), batch_id=batch_id)
             wanted = messages.readable(batch).where(subscription.passes())
-            touched = merge_folds(warehouse.table(PUSH_FOLDS), wanted, batch_id)
-        # More messages never make a complete record incomplete, so the log needs no deletions.
-        records = touched.where(is_complete())
-        warehouse.table(PUSH_LOG).upsert(records)
+            reach = folds.reach_of(wanted)
+            records = merge_folds(folds, wanted, batch_id, reach).where(is_complete())
+        # More messages never make a complete record incomplete, so no push ever has to vanish.
+        # The calendar bounds the number of pushes.
+        pushes = F.broadcast(records.select("push_start").distinct())
+        whole = folds.read_within(reach).where(is_complete()).join(pushes, "push_start")
+        csv_log.write(whole, batch_id)
         try:
             store(warehouse, records)
         except Exception as error:
             log.error("Batch %d is in the log but not wholly in the table: %s", batch_id, error)
             lost = error.records if isinstance(error, PushesNotStored) else records
+            warehouse.table(FAILED_WITHDRAWALS).upsert(_withdrawals(lost))
             failed = lost.select("push_start").distinct().withColumn("reason", F.lit(str(error)))
             warehouse.table(FAILED_PUSHES).upsert(failed)
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import is_moving
 from spanwatch.functions.times import MINUTES, QUARTER_HOURS
+from spanwatch.operators.joins import lookup_join
 from spanwatch.operators.pushes import with_push_start
+from spanwatch.operators.rows import top_per_group
 from spanwatch.operators.spatial import in_zones
-from spanwatch.schemas import BOOLEAN, LONG, SLOT_KEY, TIME, schema_of
+from spanwatch.schemas import BOOLEAN, INT, LONG, SLOT_KEY, TEXT, TIME, schema_of
 from spanwatch.session import cached
 from spanwatch.sources.messages import flatten, headers
 from spanwatch.storage.table import TableSpec
@@ -27,6 +29,21 @@ PROGRESS = TableSpec(
     ["minute_start"],
     by_day("minute_start"),
 )
+SHIP_TALLIES = TableSpec(
+    "ship_tallies",
+    schema_of(
+        push_start=TIME, heard_in=TIME, ship_id=LONG, updates=LONG, message_id=LONG, ship_name=TEXT
+    ),
+    partition=by_day("push_start"),
+)
+BUSIEST_SHIPS = TableSpec(
+    "busiest_ships",
+    schema_of(
+        minute_start=TIME, place=INT, push_start=TIME, ship_id=LONG, ship_name=TEXT, updates=LONG
+    ),
+    ["minute_start", "place"],
+    by_day("minute_start"),
+)
 ZONE_TALLIES = TableSpec(
     "zone_tallies",
     schema_of(bridge_id=LONG, time=TIME, ship_id=LONG, messages=LONG, has_moved=BOOLEAN),
@@ -53,6 +70,32 @@ def keep_progress(warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CATC
     run_stream(warehouse, PROGRESS.name, arrivals, update, pace)
 
 
+def keep_busiest_ships(
+    warehouse: Warehouse, raw_stream: DataFrame, pace: Pace = CATCH_UP, count: int = 3
+) -> None:
+    """Keep, for each minute, the ships with the most updates since the start of its push.
+
+    A ship goes by the name in its first message, and ties go to the earlier first message.
+    """
+    tallies, ranking = warehouse.table(SHIP_TALLIES), warehouse.table(BUSIEST_SHIPS)
+
+    def ranked(counted: DataFrame) -> DataFrame:
+        minutes = counted.selectExpr("push_start", "heard_in AS minute_start").distinct()
+        ships = lookup_join(counted.dropna(subset="ship_id"), minutes, ["push_start"], ["ship_id"])
+        so_far = _updates_per_ship(ships.where("heard_in <= minute_start"), "minute_start")
+        order = [F.desc("updates"), F.asc("message_id")]
+        return top_per_group(so_far, ["minute_start"], order, count)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted = _updates_per_ship(batch, "heard_in")
+        merge_tallies(tallies, ranking, counted, batch_id, ["push_start"], ranked)
+
+    heard = {"heard_in": MINUTES.round_down(F.col("received_at")), "updates": F.lit(1)}
+    arrivals = with_push_start(headers(raw_stream)).withColumns(heard)
+    updates = arrivals.select(*SHIP_TALLIES.schema.names)
+    run_stream(warehouse, BUSIEST_SHIPS.name, updates, update, pace)
+
+
 def keep_zone_traffic(
     warehouse: Warehouse, raw_stream: DataFrame, bridges: DataFrame, pace: Pace = CATCH_UP
 ) -> None:
@@ -90,6 +133,14 @@ def _progress_by_minute(tallies: DataFrame) -> DataFrame:
     )
 
 
+def _updates_per_ship(tallies: DataFrame, minute: str) -> DataFrame:
+    return tallies.groupBy("push_start", minute, "ship_id").agg(
+        F.sum("updates").alias("updates"),
+        F.min_by("ship_name", "message_id").alias("ship_name"),
+        F.min("message_id").alias("message_id"),
+    )
+
+
 def _per_ship(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*SLOT_KEY, "ship_id").agg(
         F.sum("messages").alias("messages"), F.bool_or("has_moved").alias("has_moved")

@@ -8,12 +8,11 @@ from spanwatch.models.registry import SavedModel
 from spanwatch.operators import monitor
 from spanwatch.operators.joins import lookup_join
 from spanwatch.operators.labels import HORIZON
-from spanwatch.operators.rows import last_per_key
 from spanwatch.schemas import DOUBLE, LABEL, LONG, MONITOR_KEY, SLOT_KEY, TEXT, TIME, schema_of
 from spanwatch.session import cached, materialize
 from spanwatch.sources.bridge_states import openings, utc_events
 from spanwatch.storage.table import Table, TableSpec
-from spanwatch.storage.warehouse import Warehouse, by_day, by_month
+from spanwatch.storage.warehouse import FEATURES, Warehouse, by_day, by_month
 from spanwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 _SEVERAL_MONTHS = "several"
@@ -60,23 +59,20 @@ FORECAST_OUTCOMES = TableSpec(
 )
 
 
-def keep_slot_forecasts(
-    warehouse: Warehouse, feature_stream: DataFrame, model: SavedModel, pace: Pace = CATCH_UP
-) -> None:
-    """Score each row of the feature table's stream. A rewritten row replaces its forecast."""
-    forecasts = model.score(feature_stream).select(
-        *SLOT_KEY,
-        "write_no",
-        (F.col("time") + F.lit(HORIZON)).alias("forecast_to"),
-        "probability",
-        monitor.state_text(F.col("prediction") == 1).alias("prediction"),
-        monitor.state_text(F.col(LABEL) == 1).alias("outcome"),
-    )
+def keep_slot_forecasts(warehouse: Warehouse, model: SavedModel, pace: Pace = CATCH_UP) -> None:
+    """Score the feature table's rows as they are written. A rewritten row replaces its forecast."""
 
     def upsert(batch: DataFrame, _: int) -> None:
-        warehouse.table(SLOT_FORECASTS).upsert(last_per_key(batch, SLOT_KEY, "write_no"))
-
-    run_stream(warehouse, SLOT_FORECASTS.name, forecasts, upsert, pace)
+        forecasts = model.score(batch).select(
+            *SLOT_KEY,
+            (F.col("time") + F.lit(HORIZON)).alias("forecast_to"),
+            "probability",
+            monitor.state_text(F.col("prediction") == 1).alias("prediction"),
+            monitor.state_text(F.col(LABEL) == 1).alias("outcome"),
+        )
+        warehouse.table(SLOT_FORECASTS).upsert(forecasts)
+
+    run_stream(warehouse, SLOT_FORECASTS.name, warehouse.table(FEATURES), upsert, pace)
 
 
 def keep_forecast_outcomes(

@@ -9,6 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from spanwatch.storage.table import Table
 from spanwatch.storage.warehouse import Warehouse
 
 _POLL_SECONDS = 0.2
@@ -21,13 +22,11 @@ class Pace:
     """When batches start and when the stream ends.
 
     Without `every`, the stream takes what has landed and then ends. With it, a batch starts at
-    that interval of the machine's clock, or only the first if `stop_after_first`. Either way the
-    stream ends once `timeout` has passed.
+    that interval of the machine's clock. Either way the stream ends once `timeout` has passed.
     """
 
     every: timedelta | None = None
     timeout: timedelta | None = None
-    stop_after_first: bool = False
 
 
 CATCH_UP = Pace()
@@ -36,7 +35,7 @@ CATCH_UP = Pace()
 def run_stream(
     warehouse: Warehouse,
     name: str,
-    rows: DataFrame,
+    rows: DataFrame | Table,
     handle_batch: Callable[[DataFrame, int], object],
     pace: Pace = CATCH_UP,
     output_mode: str = "append",
@@ -44,7 +43,15 @@ def run_stream(
     """Feed `rows` to the handler, going on from where the stream of that name last stopped.
 
     A batch that has begun is always finished first, so a stop never looks like a failed write.
+    A table is followed by its journal, so a write that didn't take effect never reaches a batch.
     """
+    if isinstance(rows, Table):
+
+        def handle_writes(numbers: DataFrame, batch_id: int) -> None:
+            first, last = numbers.selectExpr("min(number)", "max(number)").first()
+            handle_batch(rows.read_since(first - 1, last), batch_id)
+
+        return run_stream(warehouse, name, rows.stream_write_numbers(), handle_writes, pace)
     stopping, busy = threading.Event(), threading.Lock()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,9 +70,8 @@ def run_stream(
     started = time.monotonic()
 
     def is_over() -> bool:
-        if pace.timeout is not None and time.monotonic() - started >= pace.timeout.total_seconds():
-            return True
-        return pace.stop_after_first and query.lastProgress is not None
+        elapsed = timedelta(seconds=time.monotonic() - started)
+        return pace.timeout is not None and elapsed >= pace.timeout
 
     try:
         while not query.awaitTermination(_POLL_SECONDS) and not is_over():

@@ -1,18 +1,21 @@
 """Streams that keep tables of ships: live state, snapshots, closed pushes and unique messages."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.functions.ships import is_complete
-from spanwatch.functions.times import PUSHES, feed_time, from_zoned, to_zoned
+from spanwatch.functions.times import PUSHES, feed_time
 from spanwatch.operators import folding
+from spanwatch.operators.pushes import with_push_start
 from spanwatch.operators.rows import first_per_key, with_computed
 from spanwatch.schemas import BOOLEAN, DOUBLE, LONG, SHIP_RECORD, TEXT, TIME, schema_of
 from spanwatch.session import cached
 from spanwatch.sources.messages import flatten, headers
-from spanwatch.storage.table import TableSpec
+from spanwatch.storage.files import Journal
+from spanwatch.storage.table import Reach, TableSpec
 from spanwatch.storage.warehouse import Warehouse, by_day, by_hash
 from spanwatch.streaming.runner import CATCH_UP, Pace, run_stream
 from spanwatch.streaming.state import fold_state, merge_folds
@@ -32,6 +35,7 @@ SNAPSHOTS = TableSpec(
     ["window_start", "ship_id"],
     by_day("window_start"),
 )
+OPEN_PUSHES = fold_state("open_pushes", "push_start")
 CLOSED_PUSHES = TableSpec(
     "closed_pushes",
     schema_of(push_start=TIME, **SHIP_RECORD),
@@ -44,6 +48,7 @@ LATE_MESSAGES = TableSpec(
     ["message_id", "received_at"],
     by_day("received_at"),
 )
+MESSAGES_AFTER_CLOSING = replace(LATE_MESSAGES, name="messages_after_closing")
 UNIQUE_MESSAGES = TableSpec(
     "unique_messages",
     schema_of(
@@ -101,26 +106,49 @@ def keep_closed_pushes(
     raw_stream: DataFrame,
     pace: Pace = CATCH_UP,
     disorder: timedelta = ALLOWED_DELAY,
+    is_finished: bool = False,
 ) -> None:
-    """Append each push's complete records once, for readers that can't take revisions.
+    """Write each push's complete records once, for readers that can't take revisions.
 
     This is for a feed that comes in order of arrival, give or take `disorder`. A push closes when
-    a message has arrived that long after its end, and takes no more messages then. The state store
-    holds the open pushes only.
+    a message has arrived that long after its end, or when a feed that `is_finished` has been read.
+    Messages for a closed push are set aside in `MESSAGES_AFTER_CLOSING`.
     """
-    table = warehouse.table(CLOSED_PUSHES)
-    arrivals = (
-        raw_stream.withColumn("received_at", to_zoned(F.col("received_at")))
-        .withWatermark("received_at", f"{disorder.total_seconds()} seconds")
-        .transform(flatten)
-        .withColumn("push", F.window("received_at", f"{PUSHES.step.total_seconds()} seconds"))
-    )
-    records = folding.fold(arrivals, ["push"]).where(is_complete())
-
-    def append(closed: DataFrame, _: int) -> None:
-        table.upsert(closed.withColumn("push_start", from_zoned(F.col("push.start"))))
-
-    run_stream(warehouse, CLOSED_PUSHES.name, records, append, pace)
+    folds, start = warehouse.table(OPEN_PUSHES), F.col("push_start").cast("string")
+    closings = Journal(warehouse.spark, warehouse.path("checkpoints", "closings"))
+
+    def last_closing() -> dict:
+        number = closings.last_number()
+        return closings.read(number) if number else {"batch_id": None, "after": "", "upto": ""}
+
+    def publish(closing: dict) -> None:
+        after, upto = closing["after"], closing["upto"]
+        if days := {day for day in folds.partitions() if after[:10] <= day <= upto[:10]}:
+            closed = folds.read_within(Reach(days, {"push_start": [after or min(days), upto]}))
+            warehouse.table(CLOSED_PUSHES).insert_missing(closed.where(is_complete()))
+
+    def close(pushes: DataFrame, batch_id: int | None) -> None:
+        after, (upto,) = last_closing()["upto"], pushes.agg(F.max(start)).first()
+        if upto and upto > after:
+            closing = {"batch_id": batch_id, "after": after, "upto": upto}
+            closings.write(closings.last_number() + 1, closing)
+            publish(closing)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        closing = last_closing()
+        if closing["batch_id"] != batch_id:
+            with cached(batch):
+                is_open = start > closing["upto"]
+                warehouse.table(MESSAGES_AFTER_CLOSING).upsert(batch.where(~is_open))
+                merge_folds(folds, batch.where(is_open), batch_id)
+                due = F.col("received_at") - F.lit(disorder + PUSHES.step)
+                close(batch.select(PUSHES.round_down(due).alias("push_start")), batch_id)
+
+    # A closing is noted first, so one that a stop cut short is completed here.
+    publish(last_closing())
+    run_stream(warehouse, OPEN_PUSHES.name, with_push_start(flatten(raw_stream)), update, pace)
+    if is_finished:
+        close(folds.read(sorted(folds.partitions())[-1:]), None)
 
 
 def keep_unique_messages(

@@ -2,7 +2,7 @@
 
 The state is each ship's first observation per slot, and the additive totals per bridge and slot.
 A batch resamples only its own rows and their stored neighbours, once as the track was and once as
-it is now, and adds the difference to the totals. Two small tables say where tracks and series end,
+it is now, and adds the difference to the totals. Small tables say where tracks and series end,
 so that a batch reads only the days that it affects.
 """
 
@@ -16,7 +16,7 @@ from spanwatch.operators.rows import spread
 from spanwatch.schemas import LONG, POSITION, SLOT_KEY, TEXT, TIME, TRAFFIC, schema_of
 from spanwatch.session import materialize
 from spanwatch.storage.table import Table, TableSpec
-from spanwatch.storage.warehouse import Warehouse, by_day, by_month
+from spanwatch.storage.warehouse import Warehouse, by_day, by_hash, by_month
 from spanwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 SLOT_OBSERVATIONS = TableSpec(
@@ -43,6 +43,9 @@ DAILY_TRACK_ENDS = TableSpec(
     ["ship_id", "day"],
     by_month("day"),
 )
+TRACK_ENDS = TableSpec(
+    "track_ends", schema_of(ship_id=LONG, first=LONG, last=LONG), ["ship_id"], by_hash("ship_id", 8)
+)
 SERIES_ENDS = TableSpec(
     "series_ends", schema_of(bridge_id=LONG, first=LONG, last=LONG), ["bridge_id"]
 )
@@ -53,18 +56,18 @@ _IS_OCCUPIED = "unique_boats_count > 0"
 
 
 def keep_slot_features(
-    warehouse: Warehouse, log_stream: DataFrame, bridges: DataFrame, pace: Pace = CATCH_UP
+    warehouse: Warehouse, log_stream: DataFrame | Table, bridges: DataFrame, pace: Pace = CATCH_UP
 ) -> None:
     """Keep the table `SLOT_FEATURES` equal to the traffic series of all log rows so far.
 
     The totals hold what the zones were when a row landed. After changing `bridges`, start afresh.
     """
-    tracks, track_ends = warehouse.table(SLOT_OBSERVATIONS), warehouse.table(DAILY_TRACK_ENDS)
-    totals = warehouse.table(SLOT_TOTALS)
+    tracks, totals = warehouse.table(SLOT_OBSERVATIONS), warehouse.table(SLOT_TOTALS)
+    track_ends, daily_ends = warehouse.table(TRACK_ENDS), warehouse.table(DAILY_TRACK_ENDS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(resampling.first_in_slot(batch))
-        before = _stored_neighbours(tracks, track_ends, fresh)
+        fresh = materialize(resampling.first_in_slot(resampling.observations(batch)))
+        before = _stored_neighbours(tracks, track_ends, daily_ends, fresh)
         after = resampling.first_in_slot(before.unionByName(fresh))
         # The totals go first: once the tracks are written, `before` can't be found any more.
         if not totals.has_batch(batch_id):
@@ -72,20 +75,25 @@ def keep_slot_features(
             summed = traffic.slot_totals(change.unionByName(totals.read_matching(change)))
             totals.upsert(summed, batch_id=batch_id)
         tracks.upsert(after.join(fresh, tracks.key, "left_semi"))
-        _extend_track_ends(track_ends, fresh)
+        for ends in (daily_ends, track_ends):
+            _extend_track_ends(ends, fresh)
         _update_series(warehouse.table(SLOT_FEATURES), warehouse.table(SERIES_ENDS), totals)
 
-    run_stream(warehouse, SLOT_FEATURES.name, resampling.observations(log_stream), update, pace)
+    run_stream(warehouse, SLOT_FEATURES.name, log_stream, update, pace)
 
 
-def _stored_neighbours(tracks: Table, track_ends: Table, fresh: DataFrame) -> DataFrame:
+def _stored_neighbours(
+    tracks: Table, track_ends: Table, daily_ends: Table, fresh: DataFrame
+) -> DataFrame:
     """The stored observations in the slot of a fresh one, and the nearest on either side of it.
 
     A neighbour lies on the same day, or else at an end of the ship's track on another day.
     """
     if tracks.is_empty():
         return tracks.read()
-    other_days = _end_slots(track_ends.read().join(fresh, "ship_id", "left_semi"))
+    known = materialize(_dated(fresh).join(track_ends.read(), "ship_id"))
+    around = _days_around(daily_ends, known.where("slot BETWEEN first AND last"))
+    other_days = _end_slots(known.drop("slot").unionByName(around))
     slots = (
         fresh.selectExpr(*tracks.key, "true AS is_fresh")
         .union(tracks.read_near(fresh).selectExpr(*tracks.key, "false"))
@@ -97,6 +105,29 @@ def _stored_neighbours(tracks: Table, track_ends: Table, fresh: DataFrame) -> Da
     return materialize(tracks.read_matching(materialize(wanted)))
 
 
+def _days_around(daily_ends: Table, late: DataFrame) -> DataFrame:
+    """The ships' daily ends, from as few months as enclose every slot that lies within a track."""
+    own = daily_ends.partitions_of(late)
+    if not own:
+        return daily_ends.read(())
+    months = sorted(daily_ends.partitions() | own)
+    low, high, step = months.index(min(own)), months.index(max(own)) + 1, 1
+    while True:
+        ends = daily_ends.read(months[max(low, 0) : high]).join(late, "ship_id", "left_semi")
+        if low <= 0 and high >= len(months):
+            return ends
+        found = _ends_of(_end_slots(ends), "ship_id").toDF("ship_id", "low", "high")
+        is_enclosed = "(low < slot OR low <= first) AND (high > slot OR high >= last)"
+        if late.join(found, "ship_id", "left").where(f"({is_enclosed}) IS NOT TRUE").isEmpty():
+            return ends
+        low, high, step = low - step, high + step, 2 * step
+
+
+def _dated(fresh: DataFrame) -> DataFrame:
+    day = day_text(QUARTER_HOURS.start(F.col("slot")))
+    return fresh.select("ship_id", day.alias("day"), "slot")
+
+
 def _change_of_totals(before: DataFrame, after: DataFrame, bridges: DataFrame) -> DataFrame:
     """A span that no fresh observation borders is wrong alike in both tracks, and cancels out."""
     gained = resampling.spans_back_to_previous(after).withColumn("sign", F.lit(1))
@@ -107,8 +138,7 @@ def _change_of_totals(before: DataFrame, after: DataFrame, bridges: DataFrame) -
 
 
 def _extend_track_ends(track_ends: Table, fresh: DataFrame) -> None:
-    day = day_text(QUARTER_HOURS.start(F.col("slot"))).alias("day")
-    slots = fresh.select("ship_id", day, "slot")
+    slots = _dated(fresh).select(*track_ends.key, "slot")
     known = _end_slots(track_ends.read_matching(slots))
     track_ends.upsert(_ends_of(slots.unionByName(known), *track_ends.key))
 
@@ -155,6 +185,5 @@ def _slots_beyond(ends: DataFrame, other_ends: DataFrame) -> DataFrame:
             first, least(last, other_first - 1),
             nvl2(other_last, greatest(first, other_last + 1), NULL), last) AS (low, high)""",
     )
-    # The ranges are few and may be long, so Spark must not merge them into one task.
-    ranges = ranges.repartition(ends.sparkSession.sparkContext.defaultParallelism, "bridge_id")
-    return spread(ranges, "slot", F.col("low"), F.col("high")).select("bridge_id", "slot")
+    slots = spread(ranges, "slot", F.col("low"), F.col("high"), deal_by=["bridge_id"])
+    return slots.select("bridge_id", "slot")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanwatch.operators import folding
 from spanwatch.operators.joins import lookup_join
 from spanwatch.schemas import LONG, SHIP_RECORD, TEXT, TIME, schema_of
-from spanwatch.storage.table import Table, TableSpec
+from spanwatch.storage.table import Reach, Table, TableSpec
 from spanwatch.storage.warehouse import by_day
 
 
@@ -16,19 +16,24 @@ def fold_state(name: str, window: str) -> TableSpec:
     """A table for `merge_folds`, with one fold per ship and value of the time column `window`."""
     sources = dict.fromkeys(folding.SOURCE_COLUMNS.values(), LONG)
     schema = schema_of(**{window: TIME}, **SHIP_RECORD, **sources, previous_time=TEXT)
-    return TableSpec(name, schema, [window, "ship_id"], by_day(window))
+    return TableSpec(name, schema, [window, "ship_id"], by_day(window), arrives_by=window)
 
 
-def merge_folds(state: Table, messages: DataFrame, batch_id: int) -> DataFrame:
+def merge_folds(
+    state: Table, messages: DataFrame, batch_id: int, reach: Reach | None = None
+) -> DataFrame:
     """Fold a batch of messages into the state, and return the records that it touched.
 
     `previous_time` is the time text that a record had before this batch, null for a new record.
     """
     if not state.has_batch(batch_id):
-        stored = state.read_matching(messages).withColumn("previous_time", F.col("time"))
+        reach = reach or state.reach_of(messages)
+        touched = messages.select(*state.key).distinct()
+        stored = state.read_within(reach).join(touched, state.key, "left_semi")
+        stored = stored.withColumn("previous_time", F.col("time"))
         previous_time = F.max("previous_time").alias("previous_time")
         merged = folding.continue_folds(stored, messages, state.key, previous_time)
-        state.upsert(merged, batch_id=batch_id)
+        state.upsert(merged, batch_id=batch_id, reach=reach)
     return state.read_last_write().drop(*folding.SOURCE_COLUMNS.values())
 
 

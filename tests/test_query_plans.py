@@ -44,8 +44,9 @@ def test_labels_are_joined_without_a_broadcast_or_a_shuffle_of_their_own(
 ):
     plan = plan_of(feature_rows(*feature_inputs(spark, awkward_dir)))
     assert plan.count(") BroadcastExchange") == 1
-    # By ship and slot, by ship, traffic and openings by bridge and slot, and by bridge.
-    assert plan.count(") Exchange") == 5
+    # By ship and slot, by ship, spans by stretch, traffic and openings by bridge and slot, and by
+    # block of a bridge's series.
+    assert plan.count(") Exchange") == 6
 
 
 def test_recent_entries_are_limited_before_the_shuffle(plan_of_query):
