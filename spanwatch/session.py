@@ -3,6 +3,7 @@
 import os
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -70,6 +71,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint().toDF(*rows.columns)
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for the result of a loop of joins.
+
+    A checkpoint inherits its plan's size estimate, whose number of digits every pass multiplies
+    until planning stalls. Files have their real size.
+    """
+    folder = f"{shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during a `with` block. Lost parts are computed again."""
