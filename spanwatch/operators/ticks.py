@@ -1,59 +1,35 @@
 """Replay a clock that is only looked at when a message arrives.
 
 The next tick is the first arrival at least one interval after the previous tick. Every tick thus
-depends on all earlier ones, yet the chain can be followed in parallel:
-
-* A *step* `(upto, next_due)` says: if the next tick is due by `upto`, and no earlier step covers
-  that, then the one after this stretch is due at `next_due`. Each arrival instant is a step.
-* The chain enters a block of time within the block's first interval. Following it from each such
-  entry turns the block's steps into a few longer steps. This repeats over ever longer blocks until
-  one block covers everything.
-* From the start, the entry into each shorter block is then handed back down, level by level.
-
-No task sees more than one block's steps, whose number the clock's resolution bounds.
+depends on all earlier ones, yet the chain can be followed in parallel, by pointer doubling. Each
+arrival points to the one that would tick after it. In a pass, the known ticks number the arrivals
+that they point to, and every pointer is made to jump twice as far. An arrival that nothing points
+to can't be a tick any more and is dropped. A day takes eleven passes and a year twenty, and no task
+holds more than its share of the rows, whatever the rate of messages.
 """
 
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwatch.functions.times import TimeGrid, epoch_micros
+from spanwatch.functions.times import TimeGrid
 from spanwatch.operators.joins import lookup_join
-from spanwatch.operators.ordered import with_row_number
+from spanwatch.operators.ordered import with_running
 from spanwatch.operators.rows import spread
-from spanwatch.session import materialize
-
-STEPS_PER_TASK = 4_000_000
-_WIDEST_BLOCK = 64
+from spanwatch.session import materialize, write_out
 
 
-def ticks(
-    messages: DataFrame, interval: timedelta, steps_per_task: int = STEPS_PER_TASK
-) -> DataFrame:
+def ticks(messages: DataFrame, interval: timedelta) -> DataFrame:
     """`(tick_no, received_at, message_id)` of the clock's start, numbered 0, and of each tick."""
-    interval_micros = interval // timedelta(microseconds=1)
     arrivals = materialize(
-        messages.groupBy("received_at")
-        .agg(F.min("message_id").alias("message_id"))
-        .withColumn("upto", epoch_micros(F.col("received_at")))
-    )
-    start, end, busiest = (
-        arrivals.groupBy(TimeGrid(interval).floor(F.col("received_at")))
-        .agg(F.min("upto").alias("start"), F.max("upto").alias("end"), F.count("*").alias("steps"))
-        .agg(F.min("start"), F.max("end"), F.max("steps"))
-        .first()
+        messages.groupBy("received_at").agg(F.min("message_id").alias("message_id"))
     )
-    if busiest:
-        fan_in = min(max(steps_per_task // busiest, 2), _WIDEST_BLOCK)
-        arrivals = arrivals.withColumn("upto", F.col("upto") - start)
-        steps = arrivals.select("upto", (F.col("upto") + interval_micros).alias("next_due"))
-        visited = _visited(steps, interval_micros * fan_in, fan_in, interval_micros, end - start)
-        arrivals = arrivals.join(visited, "upto", "left_semi")
-    numbered = with_row_number(arrivals, "place", [], ["upto"])
-    return numbered.selectExpr("place - 1 AS tick_no", "received_at", "message_id")
+    chain, reach = write_out(_next_ticks(arrivals, interval)), 1
+    while chain.where("tick_no = 0 AND jump IS NOT NULL").collect():
+        chain, reach = write_out(_doubled(chain, reach)), 2 * reach
+    numbered = chain.where("tick_no IS NOT NULL").join(arrivals, "received_at")
+    return numbered.select("tick_no", "received_at", "message_id")
 
 
 def drifting_pushes(
@@ -94,44 +70,28 @@ def drifting_pushes(
     )
 
 
-def _visited(steps: DataFrame, width: int, fan_in: int, interval: int, span: int) -> DataFrame:
-    """The steps that the chain takes, with the time then `due`; blocks are `width` microseconds."""
-
-    def chain(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ordered = block.sort_values("upto")
-        upto, next_due = ordered["upto"].to_numpy(), ordered["next_due"].to_numpy()
-        return upto, next_due, np.searchsorted(upto, next_due)
-
-    def cross(block: pd.DataFrame) -> pd.DataFrame:
-        upto, next_due, following = chain(block)
-        first_interval_end = upto[0] // width * width + interval
-        entries = min(np.searchsorted(upto, first_interval_end) + 1, len(upto))
-        reached = np.arange(entries)
-        while (goes_on := following[reached] < len(upto)).any():
-            reached = np.where(goes_on, following[reached], reached)
-        # Neighbouring entries that leave the block alike need only one step.
-        ends_run = np.append(reached[:-1] != reached[1:], True)
-        return pd.DataFrame({"upto": upto[:entries], "next_due": next_due[reached]})[ends_run]
-
-    def follow(block: pd.DataFrame) -> pd.DataFrame:
-        upto, next_due, following = chain(block[~block["is_entry"]])
-        taken = []
-        for due in block["next_due"][block["is_entry"]]:
-            index = np.searchsorted(upto, due)
-            while index < len(upto):
-                taken.append((upto[index], due))
-                index, due = following[index], next_due[index]
-        return pd.DataFrame(taken, columns=["upto", "due"], dtype="int64")
+def _next_ticks(arrivals: DataFrame, interval: timedelta) -> DataFrame:
+    """Each arrival's `jump` to the first one at least `interval` later. The first is tick 0."""
+    arrived = F.col("received_at")
+    (start,) = arrivals.agg(F.min(arrived).cast("string")).first()
+    offers = arrivals.select(arrived.alias("due"), arrived.alias("offer"))
+    requests = arrivals.select((arrived + F.lit(interval)).alias("due"), arrived)
+    both = offers.unionByName(requests, allowMissingColumns=True)
+    backwards = with_running(both, [], [F.desc("due"), F.desc("offer")], {"offer": F.min})
+    return backwards.where(arrived.isNotNull()).select(
+        arrived,
+        F.col("offer_before").alias("jump"),
+        F.when(arrived.cast("string") == start, 0).cast("long").alias("tick_no"),
+    )
 
-    def by_block(rows: DataFrame):
-        return rows.withColumn("block", F.expr(f"upto div {width}")).groupBy("block")
 
-    if width > span:
-        entries = steps.selectExpr("min(upto) AS upto", "0L AS due")
-    else:
-        longer = materialize(by_block(steps).applyInPandas(cross, "upto bigint, next_due bigint"))
-        entries = _visited(longer, width * fan_in, fan_in, interval, span)
-    marked = steps.withColumn("is_entry", F.lit(False)).unionByName(
-        entries.selectExpr("upto", "due AS next_due", "true AS is_entry")
+def _doubled(chain: DataFrame, reach: int) -> DataFrame:
+    """One pass over a chain whose jumps each span `reach` ticks."""
+    pointed_to = chain.groupBy(F.col("jump").alias("received_at")).agg(
+        (F.max("tick_no") + reach).alias("tick_no")
     )
-    return by_block(marked).applyInPandas(follow, "upto bigint, due bigint")
+    # Jumps keep their order, so none leads back to a known tick.
+    candidates = chain.drop("tick_no").join(pointed_to, "received_at")
+    kept = chain.where("tick_no IS NOT NULL").unionByName(candidates)
+    onward = chain.selectExpr("received_at AS jump", "jump AS further")
+    return kept.join(onward, "jump", "left").selectExpr("received_at", "further AS jump", "tick_no")
