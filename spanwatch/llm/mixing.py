@@ -2,7 +2,8 @@
 
 A source is first taken whole as often as its target allows. What remains of the target is filled
 by Efraimidis-Spirakis sampling: each document draws an exponential key, divided by its quality
-weight, and documents are taken in the order of their keys until the words add up.
+weight, and documents are taken in the order of their keys while their words fit. The last
+gap is closed by the one other document whose size comes nearest to it.
 """
 
 from collections.abc import Mapping
@@ -76,9 +77,11 @@ def plan_mix(
     ranked = with_running(drawn, ["origin"], [F.asc_nulls_last("draw"), "key"], {"words": F.sum})
 
     budgets = _budgets(units, weights, share, most_epochs)
-    sampled = F.zeroifnull("words_before") + F.col("words") / 2 < F.col("rest")
+    fits = F.zeroifnull("words_before") + F.col("words") <= F.col("rest")
+    placed = materialize(lookup_join(ranked, budgets, ["origin"], ["key"]).withColumn("fits", fits))
+    sampled = F.col("fits") | F.col("key").eqNullSafe(F.col("filler"))
     copies = F.when(F.col("size") > 0, F.col("epochs") + sampled.cast("long")).otherwise(0)
-    plan = lookup_join(ranked, budgets, ["origin"], ["key"]).withColumns(
+    plan = lookup_join(placed, _fillers(placed), ["origin"], ["key"], "left").withColumns(
         {"copies": copies, "taken": copies * F.col("size")}
     )
     names = ["size", "source_size", "target", "copies", "taken"]
@@ -101,6 +104,19 @@ def _origin(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
+def _fillers(placed: DataFrame) -> DataFrame:
+    """Per source, the key of the document that narrows the last gap most, if any does."""
+    filled = F.sum(F.when(F.col("fits"), F.col("words")).otherwise(0))
+    gaps = placed.groupBy("origin").agg((F.max("rest") - filled).alias("gap"))
+    miss = F.abs(F.col("words") - F.col("gap"))
+    return (
+        lookup_join(placed.where("NOT fits"), gaps, ["origin"], ["key"])
+        .where(miss < F.col("gap"))
+        .groupBy("origin")
+        .agg(F.min_by("key", F.struct(miss, F.isnull("draw"), "draw", "key")).alias("filler"))
+    )
+
+
 def _budgets(
     units: DataFrame, weights: Mapping[str | None, float], share: float, most_epochs: int
 ) -> DataFrame:
