@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwatch.session import materialize
+from spanwatch.session import materialize, write_out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,12 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("one", "other").where("one != other")
     edges = materialize(edges.selectExpr("greatest(one, other) node", "least(one, other) root"))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = write_out(_small_star(materialize(_large_star(edges))))
     return edges
 
 
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    # Written out, since Spark splits a skewed join only if both sides come straight from shuffles.
+    # Computed apart, as Spark splits a skewed join only if both sides come straight from shuffles.
     smallest = edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("smallest"))
     return materialize(smallest)
 

@@ -98,15 +98,6 @@ def near_duplicates(
     empty texts have the fingerprint 0, which links like any other. Repeated rows agree. Copies
     enter the search as one fingerprint. Columns with the names of the results are replaced.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    order = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
-
-    roots = connected_components(near_pairs(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
-    named = lookup_join(rooted.drop("first"), firsts, ["root"], ["fingerprint"]).drop("root")
 
     def fields(result: Column) -> Column:
         return F.struct(
@@ -115,16 +106,31 @@ def near_duplicates(
             (result["first"] == result["key"]).alias("is_first"),
         )
 
-    return with_results(docs, lookup_join(prints, named, ["fingerprint"], ["key"]), fields)
+    return with_results(docs, _firsts(docs, shingle_words, max_distance), fields)
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each component of `near_duplicates`, with the columns of `docs`."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    firsts = near_duplicates(rows, shingle_words, max_distance).where("is_first")
-    return firsts.dropDuplicates(["fingerprint"]).select("row.*")
+    firsts = _firsts(docs, shingle_words, max_distance).where(F.col("key") == F.col("first"))
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # The join brings repeated rows together, so dropping them needs no shuffle of its own.
+    return rows.join(firsts.hint("merge"), "key", "semi").dropDuplicates(["key"]).select("row.*")
+
+
+def _firsts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each document's `key` and `fingerprint`, and the key of the `first` of its component."""
+    prints = materialize(fingerprints(docs, shingle_words))
+    order = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
+
+    roots = connected_components(near_pairs(distinct, max_distance)).toDF("fingerprint", "root")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
+    named = lookup_join(rooted.drop("first"), firsts, ["root"], ["fingerprint"]).drop("root")
+    return lookup_join(prints, named, ["fingerprint"], ["key"])
 
 
 def _signed(bits: int) -> int:
