@@ -11,6 +11,7 @@ coordinates. A cell fixes some coordinates and leaves the others free, in such a
 near pair shares a cell. Crowded cells are divided again by their free coordinates.
 """
 
+import json
 from functools import reduce
 from itertools import combinations
 from operator import add, and_
@@ -20,9 +21,8 @@ from pyspark.sql import functions as F
 
 from spanwatch.llm.columns import document_key, let, lower_ascii, with_results, words
 from spanwatch.llm.components import connected_components
-from spanwatch.operators.joins import lookup_join
-from spanwatch.schemas import LONG, schema_of
-from spanwatch.session import materialize, small_frame
+from spanwatch.operators.joins import lookup_join, salted_join
+from spanwatch.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -129,8 +129,8 @@ def _firsts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
-    named = lookup_join(rooted.drop("first"), firsts, ["root"], ["fingerprint"]).drop("root")
-    return lookup_join(prints, named, ["fingerprint"], ["key"])
+    named = salted_join(rooted.drop("first"), firsts, ["root"], ["fingerprint"]).drop("root")
+    return salted_join(prints, named, ["fingerprint"], ["key"])
 
 
 def _signed(bits: int) -> int:
@@ -161,11 +161,10 @@ def _cells(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     packed = reduce(add, [F.shiftleft(c.cast("long"), 2 * i) for i, c in enumerate(relative)])
     crowded = distinct.select("fingerprint", packed.alias("local"), F.lit(-1).alias("wider"))
     masks, settled, cell = [-1], [], ["free", "fixed"]
-    while steps := [(mask, part) for mask in masks for part in _narrower(mask, max_distance)]:
-        parts = small_frame(distinct.sparkSession, steps, schema_of(wider=LONG, free=LONG))
-        members = lookup_join(crowded, parts, ["wider"], ["fingerprint"]).withColumn(
-            "fixed", F.col("local").bitwiseAND(F.bitwise_not("free"))
-        )
+    while any((parts := {mask: _narrower(mask, max_distance) for mask in masks}).values()):
+        parts_of = F.from_json(F.lit(json.dumps(parts)), "map<string, array<bigint>>")
+        members = crowded.withColumn("free", F.explode(parts_of[F.col("wider").cast("string")]))
+        members = members.withColumn("fixed", F.col("local").bitwiseAND(F.bitwise_not("free")))
         divisible = F.bit_count("free") > 2 * max_distance
         large = members.groupBy(*cell).count().where((F.col("count") > cell_size) & divisible)
         large = materialize(large)
