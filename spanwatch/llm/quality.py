@@ -7,6 +7,8 @@ gives each document the mean log ratio of its n-grams. Only built-in functions a
 
 import json
 import math
+import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,17 +23,23 @@ MIN_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 _SYMBOL = "[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, so that junk shows whatever word it sticks to.
-_PUNCTUATION = r"\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E"
+_PUNCTUATION = re.escape(string.punctuation)
 _TOKEN = f"[^{SPACE}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 
 
 def fit_log_ratios(
-    docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS, smoothing: float = 1.0
+    docs: DataFrame,
+    trusted_ids: DataFrame,
+    buckets: int = BUCKETS,
+    smoothing: float = 1.0,
+    noise: float = 2.0,
 ) -> list[float]:
     """For each bucket, the log of its probability in trusted documents over that in all.
 
-    The trusted multinomial gets `smoothing` pseudo-counts per bucket, spread like the raw one.
-    With no trusted text all ratios are therefore 0, as are those of buckets never seen.
+    The trusted multinomial gets `smoothing` pseudo-counts per bucket, spread like the raw one. Its
+    counts also move towards the raw shares by up to `noise` standard deviations, or chance would
+    count against a language with little trusted text. With no trusted text all ratios are 0, as
+    are those of buckets never seen.
     """
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = lookup_join(docs.select("doc_id", "text"), trusted, ["doc_id"], ["text"], "left")
@@ -44,6 +52,9 @@ def fit_log_ratios(
     raw_total, target_total = sum(row.raw for row in counts), sum(row.target for row in counts)
     prior, ratios = smoothing * buckets, [0.0] * buckets
     for bucket, raw, target in counts:
+        expected = raw * target_total / raw_total
+        chance = noise * math.sqrt(expected)
+        target = min(max(expected, target - chance), target + chance)
         ratios[bucket] = math.log((target * raw_total / raw + prior) / (target_total + prior))
     return ratios
 

@@ -47,7 +47,8 @@ def test_figures_equal_plain_python(spark):
 def test_ratio_by_hand(spark):
     docs = documents(spark, [(1, "good"), (2, "bad"), (3, "bad"), (4, "good")])
     trusted = frame(spark, [(1,), (1,), (None,), (99,)], "doc_id long")
-    ratios = quality.fit_log_ratios(docs, trusted, buckets=1024, smoothing=2 / 1024)
+    assert not any(quality.fit_log_ratios(docs, trusted))
+    ratios = quality.fit_log_ratios(docs, trusted, buckets=1024, smoothing=2 / 1024, noise=0)
     found = {row.text: row.log_ratio for row in quality.judge_quality(docs, ratios).collect()}
     # Each of the four n-grams has a quarter of the raw mass, and half a pseudo-count of the two.
     expected = {"good": math.log(1.5 / 4 / 0.25), "bad": math.log(0.5 / 4 / 0.25)}
