@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = r"\x20\x09-\x0D"
+# Listed one by one: Java looks these up in one table, but would test ranges in turn.
+SPACE = r"\x20\t\n\x0B\f\r"
 WORD = f"[^{SPACE}]+"
 
 
@@ -71,9 +72,10 @@ def with_results(
 
     `results` has at most one row for each value of its column `key`, by default a `document_key`.
     """
-    name = "_" * max(map(len, docs.columns)) + "result"
-    packed = results.select(F.struct("*").alias(name))
-    key = document_key() if key is None else key
+    own_key, result = ("_" * max(map(len, docs.columns)) + name for name in ("key", "result"))
+    # The key is computed before the shuffle, so texts that nothing else needs stay out of it.
+    keyed = docs.withColumn(own_key, document_key() if key is None else key)
     # A shuffle join, as the size of results that hold lists can't be estimated.
-    joined = docs.join(packed.hint("merge"), key == F.col(name)["key"], "left")
-    return with_fields(joined, fields(F.col(name))).drop(name)
+    packed = results.select(F.struct("*").alias(result)).hint("merge")
+    joined = keyed.join(packed, F.col(own_key) == F.col(result)["key"], "left")
+    return with_fields(joined, fields(F.col(result))).drop(own_key, result)
