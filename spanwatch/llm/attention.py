@@ -26,15 +26,16 @@ _SHAPES = {
     "distance": (WINDOW,),
     # With one head, the query and key maps act only through their product.
     "query_key": (WIDTH, WIDTH),
-    "value": (WIDTH, HIDDEN),
-    "residual": (WIDTH, HIDDEN),
+    # Applied to the latest subword and to what it attends to, side by side.
+    "hidden": (2 * WIDTH, HIDDEN),
     "output": (HIDDEN, CLASSES),
 }
 _OFFSETS = offsets_of([math.prod(shape) for shape in _SHAPES.values()])
 _CONTEXT = WINDOW - STRIDE
-_VISIBLE = np.tri(STRIDE, WINDOW, _CONTEXT, dtype=np.float32)
+_VISIBLE = np.tri(STRIDE, WINDOW, _CONTEXT, dtype=bool)
 _DISTANCES = np.abs(np.subtract.outer(np.arange(_CONTEXT, WINDOW), np.arange(WINDOW)))
-_MOST_LOGIT = np.float32(30)
+_CELLS = np.arange(_OFFSETS[1]).reshape(_SHAPES["embedding"])
+_SAFE_SUMS = (1e-12, 1e12)
 
 
 @dataclass(frozen=True)
@@ -100,43 +101,41 @@ class Network:
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target of each window; 0 for padding."""
-        *_, odds = self._forward(windows)
+        *_, odds, totals = self._forward(windows)
         wanted = windows[:, _CONTEXT + 1 :].ravel()
-        chance = odds.ravel().take(self._slots(wanted)) / _row_sums(odds)
+        chance = np.maximum(odds.ravel().take(self._slots(wanted)) / totals, np.finfo("f").tiny)
         logs = np.log(chance) + self.lexicon.log_shares.take(wanted)
         return logs.reshape(-1, STRIDE) * (np.arange(STRIDE) < targets[:, None])
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the targets."""
-        rows, inputs, latest, queries, attention, context, hidden, odds = self._forward(windows)
-        gradient = np.empty_like(self.weights)
-        weights, slopes = self._parts, _parts(gradient)
+        rows, inputs, queries, attention, paired, hidden, odds, totals = self._forward(windows)
+        weights, slopes = self._parts, {}
 
         shares = ((np.arange(STRIDE) < targets[:, None]).ravel() / targets.sum()).astype(odds.dtype)
-        odds *= (shares / _row_sums(odds))[:, None]
+        odds *= (shares / totals)[:, None]
         odds.ravel()[self._slots(windows[:, _CONTEXT + 1 :].ravel())] -= shares
-        slopes["output"][:] = hidden.T @ odds
+        slopes["output"] = hidden.T @ odds
         to_hidden = odds @ weights["output"].T
         to_hidden *= hidden > 0
-        slopes["value"][:], slopes["residual"][:] = context.T @ to_hidden, latest.T @ to_hidden
+        slopes["hidden"] = _flat(paired).T @ to_hidden
 
-        to_context = to_hidden @ weights["value"].T
-        expected = _row_sums(to_context * context).reshape(-1, STRIDE, 1)
-        to_context = to_context.reshape(queries.shape)
+        to_paired = (to_hidden @ weights["hidden"].T).reshape(paired.shape)
+        to_latest, to_context = to_paired[..., :WIDTH], to_paired[..., WIDTH:]
         to_scores = to_context @ inputs.mT
-        to_scores -= expected
+        to_scores -= _row_sums(to_scores * attention)[..., None]
         to_scores *= attention
-        slopes["distance"][:] = np.bincount(_DISTANCES.ravel(), to_scores.sum(axis=0).ravel())
-        to_queries = (to_scores @ inputs).reshape(latest.shape)
-        slopes["query_key"][:] = latest.T @ to_queries
-
-        to_inputs = attention.mT @ to_context + to_scores.mT @ queries
-        to_latest = to_hidden @ weights["residual"].T + to_queries @ weights["query_key"].T
-        to_inputs[:, _CONTEXT:] += to_latest.reshape(queries.shape)
-        cells = (rows.reshape(-1, 1) * np.int64(WIDTH) + np.arange(WIDTH)).ravel()
-        embedding = slopes["embedding"].ravel()
-        embedding[:] = np.bincount(cells, to_inputs.ravel(), len(embedding))
-        return gradient
+        slopes["distance"] = np.bincount(_DISTANCES.ravel(), to_scores.sum(axis=0).ravel())
+        to_queries = _flat(to_scores @ inputs)
+        slopes["query_key"] = _flat(paired)[:, :WIDTH].T @ to_queries
+
+        to_inputs = attention.mT @ to_context
+        to_inputs += to_scores.mT @ queries
+        through_queries = (to_queries @ weights["query_key"].T).reshape(queries.shape)
+        to_inputs[:, _CONTEXT:] += to_latest + through_queries
+        cells = _CELLS.take(rows, axis=0).ravel()
+        slopes["embedding"] = np.bincount(cells, to_inputs.ravel(), _CELLS.size)
+        return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=odds.dtype)
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Take an Adam step, of shrinking size, for each batch. Return the number of steps."""
@@ -153,17 +152,17 @@ class Network:
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         weights, rows = self._parts, self.lexicon.rows.take(windows[:, :-1])
         inputs = weights["embedding"].take(rows, axis=0)
-        latest = inputs[:, _CONTEXT:].reshape(-1, WIDTH)
-        queries = (latest @ weights["query_key"]).reshape(-1, STRIDE, WIDTH)
-        attention = _exp(queries @ inputs.mT)
-        attention *= _VISIBLE * np.exp(weights["distance"]).take(_DISTANCES)
-        attention /= _row_sums(attention.reshape(-1, WINDOW)).reshape(-1, STRIDE, 1)
-        context = (attention @ inputs).reshape(-1, WIDTH)
-        hidden = context @ weights["value"]
-        hidden += latest @ weights["residual"]
-        np.maximum(hidden, 0, out=hidden)
-        odds = _exp(hidden @ weights["output"])
-        return rows, inputs, latest, queries, attention, context, hidden, odds
+        paired = np.empty((len(windows), STRIDE, 2 * WIDTH), inputs.dtype)
+        paired[..., :WIDTH] = inputs[:, _CONTEXT:]
+        queries = (_flat(paired)[:, :WIDTH] @ weights["query_key"]).reshape(-1, STRIDE, WIDTH)
+        scores = queries @ inputs.mT
+        scores += np.where(_VISIBLE, weights["distance"].take(_DISTANCES), -np.inf)
+        attention, sums = _odds(scores)
+        attention /= sums[..., None]
+        np.matmul(attention, inputs, out=paired[..., WIDTH:])
+        hidden = _flat(paired) @ weights["hidden"]
+        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
+        return rows, inputs, queries, attention, paired, hidden, *_odds(hidden @ weights["output"])
 
     def _slots(self, wanted: np.ndarray) -> np.ndarray:
         """Where the classes of the wanted subwords lie in the flattened output."""
@@ -175,9 +174,18 @@ def _parts(vector: np.ndarray) -> dict[str, np.ndarray]:
     return {name: piece.reshape(shape) for (name, shape), piece in zip(_SHAPES.items(), pieces)}
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MOST_LOGIT, _MOST_LOGIT, out=logits), out=logits)
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of a softmax. Rows are shifted only if they have to be."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = _row_sums(odds := np.exp(logits))
+    if not _SAFE_SUMS[0] < sums.min() <= sums.max() < _SAFE_SUMS[1]:
+        sums = _row_sums(odds := np.exp(logits - logits.max(axis=-1, keepdims=True)))
+    return odds, sums
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+def _flat(array: np.ndarray) -> np.ndarray:
+    return array.reshape(-1, array.shape[-1])
+
+
+def _row_sums(array: np.ndarray) -> np.ndarray:
+    return (_flat(array) @ np.ones(array.shape[-1], array.dtype)).reshape(array.shape[:-1])

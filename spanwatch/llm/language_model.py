@@ -137,7 +137,7 @@ def _lower_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 def _windows(words: Words, model: LanguageModel) -> Iterator[tuple[np.ndarray, ...]]:
     """The `windows_of` the texts, in portions. Each distinct word is split into subwords once."""
     subwords = subwords_of(model.ranks_file)
-    pieces, offsets = subwords.encode(words.vocabulary)
+    pieces, offsets = subwords.encode_recurring(words.vocabulary)
     sizes = np.diff(offsets)
     for part in portions(words.lengths + 1, _WORDS_AT_ONCE):
         bounds = words.offsets[part.start : part.stop + 1]

@@ -7,14 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
-from spanwatch.llm.batches import joined
+from spanwatch.llm.batches import joined, offsets_of, ranges
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # A space only ever begins a piece, so a word has the same subwords whatever its neighbours are.
 # Pieces are of bounded length, because merging takes time quadratic in it.
 _PIECE = r" ?[^ ]{1,64}| "
+_REMEMBERED_SUBWORDS = 2_000_000
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -34,6 +36,23 @@ class Subwords:
         )
         self.opens_word = np.zeros(self.end + 1, bool)
         self.opens_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
+        self._known = pa.array([], pa.string())
+        self._known_ids, self._known_offsets = self.encode(self._known)
+
+    def encode_recurring(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `encode`, for the words of running text. The first ones met are remembered."""
+        slots = pc.index_in(words, self._known)
+        is_new = slots.is_null().to_numpy(zero_copy_only=False)
+        new = words.filter(is_new).cast(pa.string())
+        ids, offsets = self.encode(new)
+        ids = np.concatenate([self._known_ids[: self._known_offsets[-1]], ids])
+        offsets = np.concatenate([self._known_offsets, self._known_offsets[-1] + offsets[1:]])
+        slots = np.where(is_new, len(self._known) + np.cumsum(is_new) - 1, slots.fill_null(0))
+        if len(ids) <= _REMEMBERED_SUBWORDS:
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids, self._known_offsets = ids, offsets
+        sizes = offsets[slots + 1] - offsets[slots]
+        return ids[ranges(offsets[slots], sizes)], offsets_of(sizes)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words, end to end, and the offsets of the words among them."""

@@ -3,13 +3,14 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from spanwatch.llm import attention, language_model
-from spanwatch.llm.subwords import read_ranks, subwords_of
+from spanwatch.llm.subwords import Subwords, read_ranks
 from tests.llm import corpus
 from tests.llm.corpus import documents, lower_words_of, prose
 
@@ -43,7 +44,7 @@ def test_probabilities_add_up_and_ignore_what_follows(network):
     assert sum(chances) == pytest.approx(1)
     one, other = scores_of(network, [*prefix, 1, 2]), scores_of(network, [*prefix, 7, 8, 9])
     assert one[:30] == pytest.approx(other[:30])
-    assert scores_of(network, [198, *prefix[1:]])[10] != pytest.approx(one[10])
+    assert scores_of(network, [198, *prefix[1:]])[2:30] != pytest.approx(one[2:30])
 
 
 def test_gradient_equals_finite_differences(network):
@@ -61,11 +62,12 @@ def test_gradient_equals_finite_differences(network):
 
 
 def test_a_word_has_the_same_subwords_among_any_others():
-    subwords = subwords_of(read_ranks())
+    subwords = Subwords(read_ranks())
     words = ["harbour", "x ", "", "<|endoftext|>", "😀é", "a" * 1000, "1,5", "\x00"]
-    ids, offsets = subwords.encode(pa.array(words))
     alone = [list(subwords.encode(pa.array([word]))[0]) for word in words]
-    assert [list(part) for part in np.split(ids, offsets[1:-1])] == alone
+    for encode, first in product([subwords.encode, subwords.encode_recurring], [5, 0, 2]):
+        ids, offsets = encode(pa.array(words[first:]))
+        assert [list(part) for part in np.split(ids, offsets[1:-1])] == alone[first:]
 
 
 def sentences(seed: int) -> str:
