@@ -160,7 +160,7 @@ def _places_of_recurring_anchors(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _with_text(passages: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the `text` of passages from their documents."""
+    """Fetch the `text` of passages. All joins in one plan share one shuffle of the documents."""
     wanted = passages.groupBy("key").agg(
         F.collect_list(F.struct(*_PASSAGE, "copies", "start", "length")).alias("passages")
     )
@@ -179,9 +179,10 @@ def _with_text(passages: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _by_shard(passages: DataFrame, shards: int):
-    """Group passages by shard, over a number of tasks that Spark won't reduce by their bytes."""
-    sharded = passages.withColumn("shard", F.pmod("anchor", F.lit(shards)))
-    return sharded.repartition(shuffle_partitions(passages.sparkSession), "shard").groupBy("shard")
+    """Deal the shards out in turn, to a number of tasks that Spark won't reduce by their bytes."""
+    sharded = passages.withColumn("shard", F.pmod("anchor", F.lit(shards)).cast("int"))
+    tasks = shuffle_partitions(passages.sparkSession)
+    return sharded.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def _automaton_of(shard: pa.Table) -> tuple[pa.Table, Words, SuffixAutomaton]:
@@ -249,6 +250,7 @@ def _match_in_shards(
         return pa.table(named | {"first": firsts, "after": afters})
 
     def matched(passages: DataFrame, count: int) -> DataFrame:
+        count = max(count, shuffle_partitions(docs.sparkSession))
         grouped = _by_shard(passages.select(*_PASSAGE, "copies", "text"), count)
         return grouped.applyInArrow(match, "anchor long, fingerprint long, first long, after long")
 
@@ -262,7 +264,8 @@ def _match_in_shards(
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - min_words))
     window = F.concat_ws(" ", F.slice(F.split("text", " "), F.col("offset") + 1, min_words))
     windows = (
-        materialize(_with_text(marked.where("load IS NOT NULL"), docs).distinct())
+        _with_text(marked.where("load IS NOT NULL"), docs)
+        .distinct()
         .select(F.struct(*_PASSAGE).alias("passage"), "copies", "text", offsets.alias("offset"))
         .withColumn("text", window)
         .withColumns({"anchor": F.xxhash64("text"), "fingerprint": F.crc32("text")})
