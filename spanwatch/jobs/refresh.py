@@ -48,15 +48,17 @@ def refresh_features(warehouse: Warehouse, bridges: DataFrame) -> DataFrame:
     notes = Journal(warehouse.spark, warehouse.path("checkpoints", "feature_refreshes"))
     (zones,) = bridges.agg(F.bit_xor(F.xxhash64(*bridges.columns))).first()
     now = {"zones": zones, "positions": positions.write_number(), "events": events.write_number()}
-    then = notes.read(notes.last_number()) if notes.last_number() else {}
+    refresh_no = notes.last_number() + 1
+    then = notes.read(refresh_no - 1) if refresh_no > 1 else {}
     if then.get("zones", "none") != zones:
         then |= {"positions": 0, "events": 0}
 
     changed = sorted(positions.changed_partitions(then["positions"]))
     is_changed = F.col("day").isin(changed) if then["positions"] else F.lit(True)
-    # As the last finished refresh left it, in case a later one was stopped half-way.
-    outdated = index.read_since(0, then.get("index", 0)).where(is_changed)
-    index.upsert(_ship_days(positions.read(changed)), remove=index.read().where(is_changed))
+    # If this refresh was stopped before, the index is read as the last finished one left it.
+    as_of = then.get("index", 0) if index.has_batch(refresh_no) else None
+    outdated = index.read_since(0, as_of).where(is_changed)
+    index.upsert(_ship_days(positions.read(changed)), index.read().where(is_changed), refresh_no)
     ship_days = index.read().unionByName(outdated).withColumn("is_changed", is_changed)
     relabelled = labels.positive_slots(events.read_since(then["events"]))
     days = _days_of(_reached_slots(ship_days).union(relabelled.select("slot", "slot")))
@@ -65,7 +67,7 @@ def refresh_features(warehouse: Warehouse, bridges: DataFrame) -> DataFrame:
     is_due = _overlaps(days, *[QUARTER_HOURS.floor(F.col("time"))] * 2)
     fresh = features.feature_rows_of_spans(spans, bridges, events.read()).where(is_due)
     actions = table.upsert_changes(fresh)
-    notes.write(notes.last_number() + 1, now | {"index": index.write_number()})
+    notes.write(refresh_no, now | {"index": index.write_number()})
     stored = table.read(_dates_within(days, table.partitions())).select(*SLOT_KEY)
     return stored.join(actions, SLOT_KEY, "left").fillna({"action": "stale"})
 
