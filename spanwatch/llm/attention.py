@@ -75,7 +75,9 @@ def windows_of(
     counts = lengths // STRIDE + 1
     origins = offsets_of(counts * STRIDE + _CONTEXT + 1)
     stream = np.full(origins[-1], end, np.int32)
-    stream[ranges(origins[:-1] + _CONTEXT + 1, lengths)] = ids
+    before, after = np.full_like(lengths, _CONTEXT + 1), counts * STRIDE - lengths
+    runs = np.column_stack([before, lengths, after])
+    stream[np.repeat(np.tile([False, True, False], len(lengths)), runs.ravel())] = ids
     owners = np.repeat(np.arange(len(lengths)), counts)
     done = STRIDE * ranges(np.zeros_like(counts), counts)
     windows = sliding_window_view(stream, WINDOW + 1)[origins[owners] + done]
@@ -139,14 +141,22 @@ class Network:
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Take an Adam step, of shrinking size, for each batch. Return the number of steps."""
-        mean, square, step = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+        total, squares, step = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
         for step, batch in enumerate(batches, start=1):
             # The offset keeps the moments of unused embeddings out of the slow subnormal range.
-            gradient = self.gradient(*batch) + np.float32(1e-15)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+            work = self.gradient(*batch)
+            work += 1e-15
+            # Decaying sums, updated in place. What would make them means is part of `size`.
+            total *= 0.9
+            total += work
+            squares *= 0.99
+            squares += np.square(work, out=work)
             size = rate / math.sqrt(1 + step / 100) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            self.weights -= size * mean / (np.sqrt(square) + 1e-7)
+            np.sqrt(squares, out=work)
+            work += 1e-6
+            np.divide(total, work, out=work)
+            work *= size
+            self.weights -= work
         return step
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -158,11 +168,12 @@ class Network:
         scores = queries @ inputs.mT
         scores += np.where(_VISIBLE, weights["distance"].take(_DISTANCES), -np.inf)
         attention, sums = _odds(scores)
-        attention /= sums[..., None]
+        attention *= (1 / sums)[..., None]
         np.matmul(attention, inputs, out=paired[..., WIDTH:])
         hidden = _flat(paired) @ weights["hidden"]
         np.maximum(hidden, np.zeros_like(hidden), out=hidden)
-        return rows, inputs, queries, attention, paired, hidden, *_odds(hidden @ weights["output"])
+        odds, totals = _odds(hidden @ weights["output"])
+        return rows, inputs, queries, attention, paired, hidden, odds, totals
 
     def _slots(self, wanted: np.ndarray) -> np.ndarray:
         """Where the classes of the wanted subwords lie in the flattened output."""

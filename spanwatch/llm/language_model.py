@@ -16,15 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.llm.attention import BATCH_WINDOWS, Lexicon, Network, initial_weights, windows_of
-from spanwatch.llm.batches import (
-    SLICE_BYTES,
-    Words,
-    portions,
-    ranges,
-    sums,
-    text_slices,
-    word_counts,
-)
+from spanwatch.llm.batches import SLICE_BYTES, Words, portions, sums, text_slices, word_counts
 from spanwatch.llm.columns import document_key, uniform, with_results
 from spanwatch.llm.subwords import read_ranks, subwords_of
 from spanwatch.session import materialize, ship_package
@@ -137,13 +129,12 @@ def _lower_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 def _windows(words: Words, model: LanguageModel) -> Iterator[tuple[np.ndarray, ...]]:
     """The `windows_of` the texts, in portions. Each distinct word is split into subwords once."""
     subwords = subwords_of(model.ranks_file)
-    pieces, offsets = subwords.encode_recurring(words.vocabulary)
-    sizes = np.diff(offsets)
+    pieces = subwords.encode_recurring(words.vocabulary)
     for part in portions(words.lengths + 1, _WORDS_AT_ONCE):
         bounds = words.offsets[part.start : part.stop + 1]
-        ids = words.ids[bounds[0] : bounds[-1]]
-        stream = pieces.take(ranges(offsets.take(ids), sizes.take(ids)))
-        lengths = sums(sizes.take(ids), bounds - bounds[0])
+        by_word = pieces.take(words.ids[bounds[0] : bounds[-1]])
+        stream = by_word.values.to_numpy()
+        lengths = np.diff(by_word.offsets.to_numpy()[bounds - bounds[0]])
         windows, targets, owners = windows_of(stream, lengths, subwords.end)
         yield windows, targets, owners + part.start
 
@@ -198,8 +189,9 @@ def _subword_counts(counts: DataFrame, ranks_file: bytes) -> np.ndarray:
         subwords = subwords_of(shared.value)
         totals = np.zeros(subwords.end + 1, np.int64)
         for batch in batches:
-            ids, offsets = subwords.encode(batch["word"])
-            np.add.at(totals, ids, np.repeat(batch["count"].to_numpy(), np.diff(offsets)))
+            ids = subwords.encode(batch["word"])
+            each = batch["count"].take(ids.value_parent_indices())
+            np.add.at(totals, ids.flatten().to_numpy(), each.to_numpy())
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
     partial = counts.where("word != ''").mapInArrow(count, "id long, count long")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from spanwatch.llm.batches import joined, offsets_of, ranges
+from spanwatch.llm.batches import joined
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # A space only ever begins a piece, so a word has the same subwords whatever its neighbours are.
@@ -37,28 +37,27 @@ class Subwords:
         self.opens_word = np.zeros(self.end + 1, bool)
         self.opens_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
         self._known = pa.array([], pa.string())
-        self._known_ids, self._known_offsets = self.encode(self._known)
+        self._known_ids = self.encode(self._known)
 
-    def encode_recurring(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like `encode`, for the words of running text. The first ones met are remembered."""
-        slots = pc.index_in(words, self._known)
-        is_new = slots.is_null().to_numpy(zero_copy_only=False)
-        new = words.filter(is_new).cast(pa.string())
-        ids, offsets = self.encode(new)
-        ids = np.concatenate([self._known_ids[: self._known_offsets[-1]], ids])
-        offsets = np.concatenate([self._known_offsets, self._known_offsets[-1] + offsets[1:]])
-        slots = np.where(is_new, len(self._known) + np.cumsum(is_new) - 1, slots.fill_null(0))
-        if len(ids) <= _REMEMBERED_SUBWORDS:
-            self._known = pa.concat_arrays([self._known, new])
-            self._known_ids, self._known_offsets = ids, offsets
-        sizes = offsets[slots + 1] - offsets[slots]
-        return ids[ranges(offsets[slots], sizes)], offsets_of(sizes)
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        ids = self._encoding.encode_to_numpy(" " + joined(words, " ")).astype(np.int32)
+        offsets = np.append(np.flatnonzero(self.opens_word[ids]), len(ids))[: len(words) + 1]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the words, end to end, and the offsets of the words among them."""
-        ids = self._encoding.encode_to_numpy(" " + joined(words, " ") if len(words) else " ")
-        ids = ids.astype(np.int32)
-        return ids, np.append(np.flatnonzero(self.opens_word[ids]), len(ids))[: len(words) + 1]
+    def encode_recurring(self, words: pa.Array) -> pa.ListArray:
+        """Like `encode`, for the words of running text. The first ones met are remembered."""
+        # Arrow hashes the second argument anew in every call, so that is the shorter list.
+        places = pc.index_in(self._known, words).fill_null(len(words)).to_numpy()
+        slots = np.full(len(words) + 1, -1)
+        slots[places] = np.arange(len(places))
+        unknown = np.flatnonzero(slots[:-1] < 0)
+        slots[unknown] = len(places) + np.arange(len(unknown))
+        new = words.take(unknown).cast(pa.string())
+        ids = pa.concat_arrays([self._known_ids, self.encode(new)])
+        if len(ids.values) <= _REMEMBERED_SUBWORDS:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(slots[:-1])
 
 
 @lru_cache(maxsize=1)

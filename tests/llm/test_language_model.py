@@ -64,10 +64,9 @@ def test_gradient_equals_finite_differences(network):
 def test_a_word_has_the_same_subwords_among_any_others():
     subwords = Subwords(read_ranks())
     words = ["harbour", "x ", "", "<|endoftext|>", "😀é", "a" * 1000, "1,5", "\x00"]
-    alone = [list(subwords.encode(pa.array([word]))[0]) for word in words]
+    alone = [subwords.encode(pa.array([word]))[0].as_py() for word in words]
     for encode, first in product([subwords.encode, subwords.encode_recurring], [5, 0, 2]):
-        ids, offsets = encode(pa.array(words[first:]))
-        assert [list(part) for part in np.split(ids, offsets[1:-1])] == alone[first:]
+        assert encode(pa.array(words[first:])).to_pylist() == alone[first:]
 
 
 def sentences(seed: int) -> str:
