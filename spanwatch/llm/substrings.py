@@ -173,7 +173,9 @@ def _with_text(passages: DataFrame, docs: DataFrame) -> DataFrame:
 
             return F.transform(result["passages"], with_text)
 
-        return F.struct(F.when(result.isNotNull(), let(words("text"), of_words)).alias("passages"))
+        # Reading the id gives this join the columns of the last one, so Spark reuses the shuffle.
+        is_wanted = result.isNotNull() & result["key"]["doc_id"].eqNullSafe(F.col("doc_id"))
+        return F.struct(F.when(is_wanted, let(words("text"), of_words)).alias("passages"))
 
     return with_results(docs.select("doc_id", "text"), wanted, fetched).select(F.inline("passages"))
 

@@ -92,3 +92,14 @@ def test_sample_documents(spark, samples):
         digest = hashlib.sha256(" ".join(own).encode()).hexdigest()
         expected.add((doc.doc_id, size, size - len(own), digest))
     assert set(queries.remove_repeated_passages(spark, f"{samples}/sf0.01").collect()) == expected
+
+
+@pytest.mark.parametrize("shard_words", [substrings.SHARD_WORDS, 400])
+def test_documents_are_shuffled_only_once(spark, tmp_path, shard_words):
+    texts = [f"{prose(i, 20)} {prose(-1, 50)} {prose(100 + i, 20)}" for i in range(2, 40)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    cut = substrings.remove_repeats(docs, shard_words=shard_words, broadcast_words=0)
+    assert min(row.n_removed for row in cut.collect()) == 50
+    final_plan = cut._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert final_plan.count("FileScan parquet") == 1
