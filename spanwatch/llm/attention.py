@@ -3,7 +3,7 @@
 It reads windows of `WINDOW` subwords and predicts the one that follows each of the last `STRIDE`.
 Windows advance by `STRIDE`, so they overlap and every subword is predicted exactly once. The
 softmax is factored: the network predicts a subword's class, and a subword's share of its class
-comes from the corpus counts. The probabilities of all subwords add up to 1.
+comes from the corpus counts (see `spelling`). The probabilities of all subwords add up to 1.
 """
 
 import math
@@ -34,8 +34,15 @@ _OFFSETS = offsets_of([math.prod(shape) for shape in _SHAPES.values()])
 _CONTEXT = WINDOW - STRIDE
 _VISIBLE = np.tri(STRIDE, WINDOW, _CONTEXT, dtype=bool)
 _DISTANCES = np.abs(np.subtract.outer(np.arange(_CONTEXT, WINDOW), np.arange(WINDOW)))
-_CELLS = np.arange(_OFFSETS[1]).reshape(_SHAPES["embedding"])
+_PLACES = np.arange(STRIDE)
+_PAIR_CELLS = np.arange(_OFFSETS[1] // 2).reshape(-1, WIDTH // 2)
 _SAFE_SUMS = (1e-12, 1e12)
+# A batch is worked through in blocks whose arrays stay in the processor's cache.
+_BLOCK_WINDOWS = 48
+_ZEROS = np.zeros((_BLOCK_WINDOWS * STRIDE, HIDDEN), np.float32)
+_ONES = np.ones(max(WIDTH, WINDOW, CLASSES), np.float32)
+
+Parts = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,11 @@ class Lexicon:
         rows[order[:_OWN_EMBEDDINGS]] = np.arange(min(_OWN_EMBEDDINGS, len(order)))
         return cls(rows, classes, np.log(counts / np.bincount(classes, counts)[classes]))
 
+    @property
+    def end(self) -> int:
+        """The last id, which opens and closes a text."""
+        return len(self.classes) - 1
+
 
 def windows_of(
     ids: np.ndarray, lengths: np.ndarray, end: int
@@ -102,42 +114,25 @@ class Network:
         self._parts = _parts(self.weights)
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each target of each window; 0 for padding."""
-        *_, odds, totals = self._forward(windows)
-        wanted = windows[:, _CONTEXT + 1 :].ravel()
-        chance = np.maximum(odds.ravel().take(self._slots(wanted)) / totals, np.finfo("f").tiny)
-        logs = np.log(chance) + self.lexicon.log_shares.take(wanted)
-        return logs.reshape(-1, STRIDE) * (np.arange(STRIDE) < targets[:, None])
+        """The natural log probability of the class of each target of each window; 0 for padding."""
+        wanted, bias = windows[:, _CONTEXT + 1 :], self._bias()
+        chances = np.empty(wanted.shape, self.weights.dtype)
+        for block in _blocks(windows):
+            *_, odds, totals = self._forward(windows[block], bias)
+            own = odds.take(self._slots(wanted[block].ravel()))
+            chances[block] = (own / totals).reshape(-1, STRIDE)
+        return np.log(np.maximum(chances, np.finfo("f").tiny)) * (_PLACES < targets[:, None])
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the targets."""
-        rows, inputs, queries, attention, paired, hidden, odds, totals = self._forward(windows)
-        weights, slopes = self._parts, {}
-
-        shares = ((np.arange(STRIDE) < targets[:, None]).ravel() / targets.sum()).astype(odds.dtype)
-        odds *= (shares / totals)[:, None]
-        odds.ravel()[self._slots(windows[:, _CONTEXT + 1 :].ravel())] -= shares
-        slopes["output"] = hidden.T @ odds
-        to_hidden = odds @ weights["output"].T
-        to_hidden *= hidden > 0
-        slopes["hidden"] = _flat(paired).T @ to_hidden
-
-        to_paired = (to_hidden @ weights["hidden"].T).reshape(paired.shape)
-        to_latest, to_context = to_paired[..., :WIDTH], to_paired[..., WIDTH:]
-        to_scores = to_context @ inputs.mT
-        to_scores -= _row_sums(to_scores * attention)[..., None]
-        to_scores *= attention
-        slopes["distance"] = np.bincount(_DISTANCES.ravel(), to_scores.sum(axis=0).ravel())
-        to_queries = _flat(to_scores @ inputs)
-        slopes["query_key"] = _flat(paired)[:, :WIDTH].T @ to_queries
-
-        to_inputs = attention.mT @ to_context
-        to_inputs += to_scores.mT @ queries
-        through_queries = (to_queries @ weights["query_key"].T).reshape(queries.shape)
-        to_inputs[:, _CONTEXT:] += to_latest + through_queries
-        cells = _CELLS.take(rows, axis=0).ravel()
-        slopes["embedding"] = np.bincount(cells, to_inputs.ravel(), _CELLS.size)
-        return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=odds.dtype)
+        gradient = np.zeros_like(self.weights)
+        shares = (_PLACES < targets[:, None]) * gradient.dtype.type(1 / targets.sum())
+        slopes, bias = _parts(gradient), self._bias()
+        # Products with a transposed view are much slower than with a copy.
+        back = {name: self._parts[name].T.copy() for name in ("query_key", "hidden", "output")}
+        for block in _blocks(windows):
+            self._add_slopes(slopes, windows[block], shares[block].ravel(), bias, back)
+        return gradient
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Take an Adam step, of shrinking size, for each batch. Return the number of steps."""
@@ -159,30 +154,69 @@ class Network:
             self.weights -= work
         return step
 
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _bias(self) -> np.ndarray:
+        """What is added to the attention scores of a window. It hides all later subwords."""
+        return np.where(_VISIBLE, self._parts["distance"].take(_DISTANCES), -np.inf)
+
+    def _forward(self, windows: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, ...]:
         weights, rows = self._parts, self.lexicon.rows.take(windows[:, :-1])
         inputs = weights["embedding"].take(rows, axis=0)
-        paired = np.empty((len(windows), STRIDE, 2 * WIDTH), inputs.dtype)
-        paired[..., :WIDTH] = inputs[:, _CONTEXT:]
-        queries = (_flat(paired)[:, :WIDTH] @ weights["query_key"]).reshape(-1, STRIDE, WIDTH)
-        scores = queries @ inputs.mT
-        scores += np.where(_VISIBLE, weights["distance"].take(_DISTANCES), -np.inf)
+        keys, latest = inputs.mT.copy(), _flat(inputs[:, _CONTEXT:])
+        queries = _by_window(latest @ weights["query_key"])
+        scores = queries @ keys
+        scores += bias
         attention, sums = _odds(scores)
         attention *= (1 / sums)[..., None]
-        np.matmul(attention, inputs, out=paired[..., WIDTH:])
-        hidden = _flat(paired) @ weights["hidden"]
-        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
+        context = _flat(attention @ inputs)
+        hidden = latest @ weights["hidden"][:WIDTH]
+        hidden += context @ weights["hidden"][WIDTH:]
+        np.maximum(hidden, _ZEROS[: len(hidden)], out=hidden)
         odds, totals = _odds(hidden @ weights["output"])
-        return rows, inputs, queries, attention, paired, hidden, odds, totals
+        return rows, inputs, keys, latest, queries, attention, context, hidden, odds, totals
+
+    def _add_slopes(
+        self, slopes: Parts, windows: np.ndarray, shares: np.ndarray, bias: np.ndarray, back: Parts
+    ) -> None:
+        """Propagate back from targets that count by their `shares`."""
+        *layers, hidden, odds, totals = self._forward(windows, bias)
+        rows, inputs, keys, latest, queries, attention, context = layers
+
+        odds *= (shares / totals)[:, None]
+        odds.ravel()[self._slots(windows[:, _CONTEXT + 1 :].ravel())] -= shares
+        slopes["output"] += hidden.T @ odds
+        to_hidden = odds @ back["output"]
+        to_hidden *= hidden > 0
+        slopes["hidden"][:WIDTH] += latest.T @ to_hidden
+        slopes["hidden"][WIDTH:] += context.T @ to_hidden
+
+        to_context = _by_window(to_hidden @ back["hidden"][:, WIDTH:])
+        to_scores = to_context @ keys
+        to_scores -= _row_sums(to_context * _by_window(context))[..., None]
+        to_scores *= attention
+        slopes["distance"] += np.bincount(_DISTANCES.ravel(), to_scores.sum(axis=0).ravel())
+        to_queries = _flat(to_scores @ inputs)
+        slopes["query_key"] += latest.T @ to_queries
+
+        to_latest = to_hidden @ back["hidden"][:, :WIDTH]
+        to_latest += to_queries @ back["query_key"]
+        to_inputs = attention.mT @ to_context
+        to_inputs += to_scores.mT @ queries
+        to_inputs[:, _CONTEXT:] += _by_window(to_latest)
+        cells = _PAIR_CELLS.take(rows, axis=0).ravel()
+        np.add.at(_pairs(slopes["embedding"]), cells, _pairs(to_inputs))
 
     def _slots(self, wanted: np.ndarray) -> np.ndarray:
         """Where the classes of the wanted subwords lie in the flattened output."""
-        return np.arange(len(wanted)) * CLASSES + self.lexicon.classes.take(wanted)
+        return np.arange(0, len(wanted) * CLASSES, CLASSES) + self.lexicon.classes.take(wanted)
+
 
+def _parts(vector: np.ndarray) -> Parts:
+    spans = zip(_SHAPES.items(), _OFFSETS, _OFFSETS[1:])
+    return {name: vector[start:end].reshape(shape) for (name, shape), start, end in spans}
 
-def _parts(vector: np.ndarray) -> dict[str, np.ndarray]:
-    pieces = np.split(vector, _OFFSETS[1:-1])
-    return {name: piece.reshape(shape) for (name, shape), piece in zip(_SHAPES.items(), pieces)}
+
+def _blocks(windows: np.ndarray) -> list[slice]:
+    return [slice(at, at + _BLOCK_WINDOWS) for at in range(0, len(windows), _BLOCK_WINDOWS)]
 
 
 def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,5 +232,14 @@ def _flat(array: np.ndarray) -> np.ndarray:
     return array.reshape(-1, array.shape[-1])
 
 
+def _by_window(array: np.ndarray) -> np.ndarray:
+    return array.reshape(-1, STRIDE, array.shape[-1])
+
+
+def _pairs(array: np.ndarray) -> np.ndarray:
+    """Each two neighbours as one complex number, which halves the steps of a scattered sum."""
+    return array.ravel().view(np.result_type(array, np.complex64))
+
+
 def _row_sums(array: np.ndarray) -> np.ndarray:
-    return (_flat(array) @ np.ones(array.shape[-1], array.dtype)).reshape(array.shape[:-1])
+    return (_flat(array) @ _ONES[: array.shape[-1]]).reshape(array.shape[:-1])

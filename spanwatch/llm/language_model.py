@@ -2,6 +2,7 @@
 
 Training is by parameter mixing. The network is warmed up on a sample. From there, every task goes
 through its own partition of the corpus once, and Spark averages the results weight by weight.
+Training and scoring both read the table of `encode_documents`, so texts are split only once.
 """
 
 import math
@@ -11,211 +12,127 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.llm.attention import BATCH_WINDOWS, Lexicon, Network, initial_weights, windows_of
-from spanwatch.llm.batches import SLICE_BYTES, Words, portions, sums, text_slices, word_counts
-from spanwatch.llm.columns import document_key, uniform, with_results
-from spanwatch.llm.subwords import read_ranks, subwords_of
-from spanwatch.session import materialize, ship_package
+from spanwatch.llm.batches import text_slices
+from spanwatch.llm.columns import uniform, with_results
+from spanwatch.llm.vocabulary import PSEUDO_COUNT, unpacked
+from spanwatch.session import ship_package
 
-PSEUDO_COUNT = 0.1
-BROADCAST_WORDS = 500_000
 WARM_UP_STEPS = 600
 _WARM_UP_WORDS = 300_000
 _WARM_UP_RATE, _RATE = 0.02, 0.005
-_LONGEST_BROADCAST_WORD = 32
-_WORDS_AT_ONCE = 200_000
+_PACKED_BYTES_AT_ONCE = 1_000_000
 # Weights are summed as integers, so that the order of the sum doesn't matter.
 _FIXED_POINT = 2**16
+_KEY = ["doc_id", "variant"]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's vocabulary and weights. Its size is fixed."""
+    """The network's subword classes and weights. Its size is fixed."""
 
-    ranks_file: bytes
     lexicon: Lexicon
     weights: np.ndarray
 
 
 def train_language_model(
-    docs: DataFrame,
-    counts: DataFrame,
-    ranks_path: str | None = None,
-    warm_up_steps: int = WARM_UP_STEPS,
+    encoded: DataFrame, lexicon: Lexicon, warm_up_steps: int = WARM_UP_STEPS
 ) -> LanguageModel:
-    """Train on every text of `docs`, whose `count_words` are `counts`.
-
-    Without any text, the network stays as it was initialised.
-    """
-    ship_package(docs.sparkSession)
-    ranks_file = read_ranks(ranks_path)
-    subwords = subwords_of(ranks_file)
-    frequencies = _subword_counts(counts, ranks_file)
-    share = _WARM_UP_WORDS / max(frequencies[subwords.opens_word].sum(), 1)
-    frequencies[subwords.end] = docs.count()
-    lexicon = Lexicon.of(frequencies, subwords.opens_word)
-    model = LanguageModel(ranks_file, lexicon, initial_weights())
-    sample = docs.where(uniform("doc_id", "text") < float(share)).select("text")
-    sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"))
-    return _mixed(docs, _mixed(sample, model, _WARM_UP_RATE, warm_up_steps), _RATE)
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """The `count` of every `word`, where the empty word stands for the end of a text."""
-    ends = docs.agg(F.lit("").alias("word"), F.count("*").alias("count")).where("count > 0")
-    return materialize(word_counts(docs).union(ends))
+    """Train on every row of `encode_documents`. Without any, the network stays as initialised."""
+    ship_package(encoded.sparkSession)
+    model = LanguageModel(lexicon, initial_weights())
+    (words,) = encoded.agg(F.sum("n_tokens")).first()
+    sample = encoded.where(uniform(*_KEY) < _WARM_UP_WORDS / (words or 1)).select("subwords")
+    sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("subwords"))
+    return _mixed(encoded, _mixed(sample, model, _WARM_UP_RATE, warm_up_steps), _RATE)
 
 
 def score_documents(
-    docs: DataFrame, model: LanguageModel, counts: DataFrame, broadcast_words: int = BROADCAST_WORDS
+    docs: DataFrame, encoded: DataFrame, model: LanguageModel, counts: DataFrame
 ) -> DataFrame:
     """Add `score` and `base_score`, the log10 probabilities of a text under the two models.
 
+    `encoded` is the `encode_documents` of `docs`, by the vocabulary of the word `counts`.
+
     Both see the words with A to Z in lower case, followed by an end, so a null or empty text is
     just an end. Also added are `n_tokens` (words and end), `n_known` (those among `counts`) and
     `train_tokens`. Ids may be null, repeated rows agree, and columns with these names are replaced.
-
-    The counts of at most `broadcast_words` frequent words are broadcast. The others are joined.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    shared = spark.sparkContext.broadcast((model, _frequent_words(counts, broadcast_words)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words in _lower_words(batches):
-            scores = {"key": rows["key"], "score": _network_scores(words, shared.value[0])}
-            yield pa.record_batch(scores | _frequent_scores(words, shared.value[1]))
-
-    scored = docs.select(document_key().alias("key"), "text").mapInArrow(
-        score,
-        "key struct<doc_id: long, variant: int not null>, score double, n_tokens long,"
-        " n_known long, log_counts double, rare array<string>",
+    figures = ["n_tokens", "n_known", "log_counts"]
+    scored = (
+        _with_score(encoded.select(*_KEY, *figures, "log_shares", "subwords"), model)
+        .groupBy(*_KEY)
+        .agg(F.count("*").alias("copies"), *[F.min(n).alias(n) for n in [*figures, "score"]])
     )
-    scored = materialize(scored.dropDuplicates(["key"]))
     count = F.zeroifnull("count")
     rare = (
-        scored.select("key.*", F.explode("rare").alias("word"))
+        encoded.select(*_KEY, F.explode("rare").alias("word"))
         .join(counts.hint("merge"), "word", "left")
-        .groupBy("doc_id", "variant")
+        .groupBy(*_KEY)
         .agg(F.count("count").alias("known"), F.sum(F.log10(count + PSEUDO_COUNT)).alias("logs"))
-        .select(F.struct("doc_id", "variant").alias("key"), "known", "logs")
     )
 
     def fields(result: Column) -> Column:
         log_mass = math.log10(total + PSEUDO_COUNT * (distinct + 1))
-        log_counts = result["log_counts"] + F.zeroifnull(result["logs"])
+        known, logs = (F.zeroifnull(result[name]) / result["copies"] for name in ("known", "logs"))
         return F.struct(
             result["n_tokens"].alias("n_tokens"),
-            (result["n_known"] + F.zeroifnull(result["known"])).alias("n_known"),
+            (result["n_known"] + known.cast("long")).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (log_counts - result["n_tokens"] * log_mass).alias("base_score"),
+            (result["log_counts"] + logs - result["n_tokens"] * log_mass).alias("base_score"),
             result["score"].alias("score"),
         )
 
-    return with_results(docs, scored.drop("rare").join(rare, "key", "left"), fields)
+    # Inside a struct, null ids are equal.
+    scored, rare = (rows.withColumn("key", F.struct(*_KEY)).drop(*_KEY) for rows in (scored, rare))
+    return with_results(docs, scored.join(rare.hint("merge"), "key", "left"), fields)
 
 
-def _lower_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in batches:
-        for part in text_slices(batch["text"], 2 * SLICE_BYTES):
-            yield batch[part], Words.of(pc.ascii_lower(batch["text"][part]))
+def _with_score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows with `score` in place of `subwords`."""
+    ship_package(encoded.sparkSession)
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = Network(shared.value.lexicon, shared.value.weights)
+        for rows, windows, targets, owners in _windows(batches, network.lexicon):
+            by_window = network.log_probabilities(windows, targets).sum(axis=1, dtype=float)
+            logs = np.bincount(owners, by_window) + rows["log_shares"].to_numpy()
+            yield rows.drop_columns("subwords").append_column("score", logs / math.log(10))
 
-def _windows(words: Words, model: LanguageModel) -> Iterator[tuple[np.ndarray, ...]]:
-    """The `windows_of` the texts, in portions. Each distinct word is split into subwords once."""
-    subwords = subwords_of(model.ranks_file)
-    pieces = subwords.encode_recurring(words.vocabulary)
-    for part in portions(words.lengths + 1, _WORDS_AT_ONCE):
-        bounds = words.offsets[part.start : part.stop + 1]
-        by_word = pieces.take(words.ids[bounds[0] : bounds[-1]])
-        stream = by_word.values.to_numpy()
-        lengths = np.diff(by_word.offsets.to_numpy()[bounds - bounds[0]])
-        windows, targets, owners = windows_of(stream, lengths, subwords.end)
-        yield windows, targets, owners + part.start
+    result = encoded.drop("subwords").withColumn("score", F.col("log_shares"))
+    return encoded.mapInArrow(score, result.schema)
 
 
-def _batches(order: np.ndarray) -> list[np.ndarray]:
-    return np.split(order, range(BATCH_WINDOWS, len(order), BATCH_WINDOWS))
+def _windows(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[tuple]:
+    """Portions of encoded rows, each followed by the `windows_of` its texts."""
+    for batch in batches:
+        for part in text_slices(batch["subwords"], _PACKED_BYTES_AT_ONCE):
+            yield batch[part], *windows_of(*unpacked(batch["subwords"][part], lexicon), lexicon.end)
 
 
-def _network_scores(words: Words, model: LanguageModel) -> np.ndarray:
-    network, scores = Network(model.lexicon, model.weights), np.zeros(len(words.lengths))
-    for windows, targets, owners in _windows(words, model):
-        for batch in _batches(np.arange(len(windows))):
-            logs = network.log_probabilities(windows[batch], targets[batch])
-            np.add.at(scores, owners[batch], logs.sum(axis=1))
-    return scores / math.log(10)
-
-
-def _frequent_scores(words: Words, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-    """Each text's sums over its frequent words and its end, and the list of its other words."""
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
-    ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-    offsets = words.offsets + np.arange(len(words.offsets))
-    slots = pc.index_in(vocabulary, frequent["word"].combine_chunks())
-    counts = frequent["count"].take(slots).fill_null(0).to_numpy()
-    logs = np.where(counts > 0, np.log10(counts + PSEUDO_COUNT), 0)
-    rare = np.flatnonzero((counts == 0).take(ids))
-    rare_offsets = np.searchsorted(rare, offsets)
-    return {
-        "n_tokens": words.lengths + 1,
-        "n_known": words.lengths + 1 - np.diff(rare_offsets),
-        "log_counts": sums(logs.take(ids), offsets),
-        "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), vocabulary.take(ids[rare])),
-    }
-
-
-def _frequent_words(counts: DataFrame, most: int) -> pa.Table:
-    """The short words whose count reaches the lowest power of two that leaves at most `most`."""
-    short = counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    bits = F.length(F.bin("count"))
-    fewest_bits, taken = 65, 0
-    for size, words in sorted(short.groupBy(bits).count().collect(), reverse=True):
-        taken += words
-        if taken <= most:
-            fewest_bits = size
-    return short.where(bits >= fewest_bits).toArrow().combine_chunks()
-
-
-def _subword_counts(counts: DataFrame, ranks_file: bytes) -> np.ndarray:
-    shared = counts.sparkSession.sparkContext.broadcast(ranks_file)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = subwords_of(shared.value)
-        totals = np.zeros(subwords.end + 1, np.int64)
-        for batch in batches:
-            ids = subwords.encode(batch["word"])
-            each = batch["count"].take(ids.value_parent_indices())
-            np.add.at(totals, ids.flatten().to_numpy(), each.to_numpy())
-        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-    partial = counts.where("word != ''").mapInArrow(count, "id long, count long")
-    frequencies = np.zeros(subwords_of(ranks_file).end + 1, np.int64)
-    for subword, total in partial.groupBy("id").sum("count").collect():
-        frequencies[subword] = total
-    return frequencies
+def _batches(order: np.ndarray) -> list[np.ndarray]:
+    return np.split(order, range(BATCH_WINDOWS, len(order), BATCH_WINDOWS))
 
 
 def _mixed(
-    docs: DataFrame, model: LanguageModel, rate: float, steps: int | None = None
+    encoded: DataFrame, model: LanguageModel, rate: float, steps: int | None = None
 ) -> LanguageModel:
     """Train a copy on each partition, and average the copies by their numbers of steps.
 
     A copy sees its texts once, or else makes `steps` steps by going over them as often as needed.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, random = shared.value, np.random.default_rng(0)
         shuffled = (
             (windows[batch], targets[batch])
-            for _, words in _lower_words(batches)
-            for windows, targets, _ in _windows(words, start)
+            for _, windows, targets, _ in _windows(batches, start.lexicon)
             for batch in _batches(random.permutation(len(windows)))
         )
         if steps is not None:
@@ -228,7 +145,7 @@ def _mixed(
             moved = np.flatnonzero(sums_and_steps)
             yield pa.record_batch({"position": moved, "value": sums_and_steps[moved]})
 
-    partial = docs.select("text").mapInArrow(train, "position long, value long")
+    partial = encoded.select("subwords").mapInArrow(train, "position long, value long")
     positions, values = partial.groupBy("position").sum("value").toArrow().columns
     totals = np.zeros(len(model.weights) + 1)
     totals[positions.to_numpy()] = values.to_numpy()

@@ -16,6 +16,7 @@ from spanwatch.llm import (
     simhash,
     substrings,
     toxicity,
+    vocabulary,
     warc,
 )
 from spanwatch.llm.columns import held_out, let, words
@@ -47,10 +48,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document, under models of nine tenths of them."""
     docs = read_documents(spark, data_dir).withColumn("held_out", held_out(10))
-    training = docs.where(~F.col("held_out"))
-    counts = language_model.count_words(training)
-    model = language_model.train_language_model(training, counts)
-    return language_model.score_documents(docs, model, counts).select(
+    counts = vocabulary.count_words(docs.where(~held_out(10)))
+    known = vocabulary.fit_vocabulary(counts)
+    encoded = vocabulary.encode_documents(docs, known)
+    model = language_model.train_language_model(encoded.where(~held_out(10)), known.lexicon)
+    return language_model.score_documents(docs, encoded, model, counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 
 from spanwatch.llm.batches import joined
@@ -16,7 +15,6 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # A space only ever begins a piece, so a word has the same subwords whatever its neighbours are.
 # Pieces are of bounded length, because merging takes time quadratic in it.
 _PIECE = r" ?[^ ]{1,64}| "
-_REMEMBERED_SUBWORDS = 2_000_000
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -36,8 +34,6 @@ class Subwords:
         )
         self.opens_word = np.zeros(self.end + 1, bool)
         self.opens_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
-        self._known = pa.array([], pa.string())
-        self._known_ids = self.encode(self._known)
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
@@ -45,20 +41,6 @@ class Subwords:
         offsets = np.append(np.flatnonzero(self.opens_word[ids]), len(ids))[: len(words) + 1]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-    def encode_recurring(self, words: pa.Array) -> pa.ListArray:
-        """Like `encode`, for the words of running text. The first ones met are remembered."""
-        # Arrow hashes the second argument anew in every call, so that is the shorter list.
-        places = pc.index_in(self._known, words).fill_null(len(words)).to_numpy()
-        slots = np.full(len(words) + 1, -1)
-        slots[places] = np.arange(len(places))
-        unknown = np.flatnonzero(slots[:-1] < 0)
-        slots[unknown] = len(places) + np.arange(len(unknown))
-        new = words.take(unknown).cast(pa.string())
-        ids = pa.concat_arrays([self._known_ids, self.encode(new)])
-        if len(ids.values) <= _REMEMBERED_SUBWORDS:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(slots[:-1])
-
 
 @lru_cache(maxsize=1)
 def subwords_of(ranks_file: bytes) -> Subwords:

@@ -3,13 +3,13 @@
 import math
 import random
 from collections import Counter
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from spanwatch.llm import attention, language_model
+from spanwatch.llm import attention, language_model, vocabulary
+from spanwatch.llm.spelling import Spelling
 from spanwatch.llm.subwords import Subwords, read_ranks
 from tests.llm import corpus
 from tests.llm.corpus import documents, lower_words_of, prose
@@ -25,7 +25,16 @@ def network():
 
 def scores_of(network, ids):
     windows, targets, _ = attention.windows_of(np.array(ids), np.array([len(ids)]), END)
-    return network.log_probabilities(windows, targets).ravel()[: len(ids) + 1]
+    of_classes = network.log_probabilities(windows, targets).ravel()[: len(ids) + 1]
+    return of_classes + network.lexicon.log_shares[[*ids, END]]
+
+
+def trained_scores(training, docs, broadcast_words=vocabulary.BROADCAST_WORDS, **options):
+    counts = vocabulary.count_words(training)
+    known = vocabulary.fit_vocabulary(counts, broadcast_words=broadcast_words)
+    examples, encoded = (vocabulary.encode_documents(rows, known) for rows in (training, docs))
+    model = language_model.train_language_model(examples, known.lexicon, **options)
+    return language_model.score_documents(docs, encoded, model, counts)
 
 
 def test_overlapping_windows_score_each_subword_once():
@@ -65,8 +74,34 @@ def test_a_word_has_the_same_subwords_among_any_others():
     subwords = Subwords(read_ranks())
     words = ["harbour", "x ", "", "<|endoftext|>", "😀é", "a" * 1000, "1,5", "\x00"]
     alone = [subwords.encode(pa.array([word]))[0].as_py() for word in words]
-    for encode, first in product([subwords.encode, subwords.encode_recurring], [5, 0, 2]):
-        assert encode(pa.array(words[first:])).to_pylist() == alone[first:]
+    for first in (5, 0, 2):
+        assert subwords.encode(pa.array(words[first:])).to_pylist() == alone[first:]
+
+
+def test_frequent_and_other_words_are_encoded_alike(spark):
+    counts = vocabulary.count_words(documents(spark, [(1, "harbourmasters drawbridges")]))
+    known, words = vocabulary.fit_vocabulary(counts), ["drawbridges", "😀é", "harbourmasters"]
+    docs = documents(spark, [(2, " " + "\n".join(words))])
+
+    encoded = vocabulary.encode_documents(docs, known).toArrow()
+
+    pieces = Subwords(read_ranks()).encode(pa.array(words))
+    ids, _ = vocabulary.unpacked(encoded["subwords"], known.lexicon)
+    assert ids.tolist() == pieces.flatten().to_pylist()
+    assert encoded["log_shares"][0].as_py() == pytest.approx(sum(known.spelling.log_shares(pieces)))
+    assert encoded["rare"].to_pylist() == [["😀é"]]
+
+
+@pytest.mark.parametrize("beginning", [[3], [3, 4], [6], [9, 4]])
+def test_the_shares_of_each_class_add_up_after_any_beginning(network, beginning):
+    words = pa.array([[3, 4, 5], [3, 4, 7], [3, 1], [3, 190], [6]])
+    spelling = Spelling.of(network.lexicon, words, np.array([9, 1, 2, 1, 5]))
+
+    logs = spelling.log_shares(pa.array([beginning] + [[*beginning, i] for i in range(END + 1)]))
+
+    shares, classes = np.exp(logs[1:] - logs[0]), network.lexicon.classes
+    assert np.bincount(classes, shares)[classes] == pytest.approx(1)
+    assert (shares[5] > 0.8) == (beginning == [3, 4])
 
 
 def sentences(seed: int) -> str:
@@ -77,13 +112,10 @@ def sentences(seed: int) -> str:
 
 def test_held_out_text_beats_unigrams_by_distant_context(spark):
     training = documents(spark, enumerate(map(sentences, range(300))))
-    counts = language_model.count_words(training)
-    model = language_model.train_language_model(training, counts)
     right = sentences(1000)
     wrong = right.replace("cat", "?").replace("dog", "cat").replace("?", "dog")
     held_out = documents(spark, [(1, right), (2, wrong)])
-    scored = language_model.score_documents(held_out, model, counts)
-    good, bad = scored.orderBy("doc_id").collect()
+    good, bad = trained_scores(training, held_out).orderBy("doc_id").collect()
     assert good.score > good.base_score / 3
     assert bad.score < good.score - 10
 
@@ -92,11 +124,10 @@ def test_held_out_text_beats_unigrams_by_distant_context(spark):
 def test_baseline_equals_a_plain_count(spark, broadcast_words):
     rows = corpus.with_odd_rows([prose(i).title() for i in range(20)] + [prose(20, 100_000)])
     training = rows[3:20] + rows[22:]
-    counts = language_model.count_words(documents(spark, training))
-    model = language_model.train_language_model(documents(spark, training), counts, warm_up_steps=5)
     docs = corpus.with_clashing_columns(documents(spark, rows), "score", "n_tokens")
 
-    scored = language_model.score_documents(docs, model, counts, broadcast_words).collect()
+    examples = documents(spark, training)
+    scored = trained_scores(examples, docs, broadcast_words, warm_up_steps=5).collect()
 
     corpus.assert_columns_passed_through(scored)
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(rows)
@@ -111,9 +142,7 @@ def test_baseline_equals_a_plain_count(spark, broadcast_words):
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     nothing = documents(spark, [])
-    counts = language_model.count_words(nothing)
-    model = language_model.train_language_model(nothing, counts)
-    assert language_model.score_documents(nothing, model, counts).collect() == []
-    (row,) = language_model.score_documents(documents(spark, [(1, "a b")]), model, counts).collect()
+    assert trained_scores(nothing, nothing).collect() == []
+    (row,) = trained_scores(nothing, documents(spark, [(1, "a b")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0))
     assert row.score < 0
