@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spanwatch.llm.attention import BATCH_WINDOWS, Lexicon, Network, initial_weights, windows_of
 from spanwatch.llm.batches import text_slices
 from spanwatch.llm.columns import uniform, with_results
-from spanwatch.llm.vocabulary import PSEUDO_COUNT, unpacked
+from spanwatch.llm.vocabulary import PSEUDO_COUNT, Vocabulary, rare_shares, unpacked
 from spanwatch.session import ship_package
 
 WARM_UP_STEPS = 600
@@ -51,11 +51,11 @@ def train_language_model(
 
 
 def score_documents(
-    docs: DataFrame, encoded: DataFrame, model: LanguageModel, counts: DataFrame
+    docs: DataFrame, encoded: DataFrame, model: LanguageModel, counts: DataFrame, known: Vocabulary
 ) -> DataFrame:
     """Add `score` and `base_score`, the log10 probabilities of a text under the two models.
 
-    `encoded` is the `encode_documents` of `docs`, by the vocabulary of the word `counts`.
+    `encoded` is the `encode_documents` of `docs`, by `known`, the vocabulary of the word `counts`.
 
     Both see the words with A to Z in lower case, followed by an end, so a null or empty text is
     just an end. Also added are `n_tokens` (words and end), `n_known` (those among `counts`) and
@@ -68,23 +68,32 @@ def score_documents(
         .groupBy(*_KEY)
         .agg(F.count("*").alias("copies"), *[F.min(n).alias(n) for n in [*figures, "score"]])
     )
-    count = F.zeroifnull("count")
+    log_count = F.log10(F.zeroifnull("count") + PSEUDO_COUNT)
+    # The end of a text is listed as the empty word, and has no spelling.
+    log_share = F.when(F.col("word") != "", F.col("log_share"))
     rare = (
         encoded.select(*_KEY, F.explode("rare").alias("word"))
         .join(counts.hint("merge"), "word", "left")
+        .join(rare_shares(encoded, known).hint("merge"), "word", "left")
         .groupBy(*_KEY)
-        .agg(F.count("count").alias("known"), F.sum(F.log10(count + PSEUDO_COUNT)).alias("logs"))
+        .agg(
+            F.count("count").alias("known"),
+            F.sum(log_count).alias("logs"),
+            F.sum(log_share).alias("shares"),
+        )
     )
 
     def fields(result: Column) -> Column:
         log_mass = math.log10(total + PSEUDO_COUNT * (distinct + 1))
-        known, logs = (F.zeroifnull(result[name]) / result["copies"] for name in ("known", "logs"))
+        seen, logs, shares = (
+            F.zeroifnull(result[name]) / result["copies"] for name in ("known", "logs", "shares")
+        )
         return F.struct(
             result["n_tokens"].alias("n_tokens"),
-            (result["n_known"] + known.cast("long")).alias("n_known"),
+            (result["n_known"] + seen.cast("long")).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             (result["log_counts"] + logs - result["n_tokens"] * log_mass).alias("base_score"),
-            result["score"].alias("score"),
+            (result["score"] + shares / math.log(10)).alias("score"),
         )
 
     # Inside a struct, null ids are equal.

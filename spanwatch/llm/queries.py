@@ -52,7 +52,7 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     known = vocabulary.fit_vocabulary(counts)
     encoded = vocabulary.encode_documents(docs, known)
     model = language_model.train_language_model(encoded.where(~held_out(10)), known.lexicon)
-    return language_model.score_documents(docs, encoded, model, counts).select(
+    return language_model.score_documents(docs, encoded, model, counts, known).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

@@ -1,17 +1,20 @@
 """The second factor of the network's softmax: which subword of a class comes next.
 
 Inside a word, that depends mostly on how the word began. A subword's share of its class is counted
-among the frequent words with the same beginning, and backs off to its share in the whole corpus.
+among all words with the same beginning, and backs off to its share in the whole corpus.
 After any beginning, the shares of a class add up to 1, and none depends on what follows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spanwatch.llm.attention import Lexicon
-from spanwatch.llm.batches import sums
+from spanwatch.session import ship_package, write_out
 
 # Taken off every count, and dealt out again by the shares in the whole corpus.
 DISCOUNT = 0.75
@@ -21,43 +24,68 @@ _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 @dataclass(frozen=True)
 class Spelling:
-    """Counts by sorted hashes: of a beginning and a subword (a step), or and a class (a fork)."""
+    """Tables of counts: by a beginning and a class (a fork), and by a fork and a subword (a step).
+
+    They grow with the corpus, so they are joined and never collected.
+    """
 
     lexicon: Lexicon
-    steps: np.ndarray
-    step_counts: np.ndarray
-    forks: np.ndarray
-    fork_counts: np.ndarray
-    fork_ways: np.ndarray
+    steps: DataFrame
+    forks: DataFrame
 
     @classmethod
-    def of(cls, lexicon: Lexicon, pieces: pa.ListArray, counts: np.ndarray) -> "Spelling":
-        """From the subwords of words, and how often each word occurs."""
-        inner, steps, forks = _hashes(pieces, lexicon)
-        each = np.repeat(counts, pieces.value_lengths().to_numpy())[inner]
-        steps, first, step_of = np.unique(steps, return_index=True, return_inverse=True)
-        forks, fork_of = np.unique(forks[first], return_inverse=True)
-        # One more slot, which stays 0, answers for all hashes that were not seen.
-        step_counts = np.bincount(step_of, each, len(steps) + 1)
-        fork_counts = np.bincount(fork_of, step_counts[:-1], len(forks) + 1)
-        fork_ways = np.bincount(fork_of, minlength=len(forks) + 1).astype(np.int32)
-        return cls(lexicon, steps, step_counts, forks, fork_counts, fork_ways)
-
-    def log_shares(self, pieces: pa.ListArray) -> np.ndarray:
-        """For each word, the sum of the natural logs of its subwords' shares of their classes."""
-        logs = self.lexicon.log_shares.take(pieces.flatten().to_numpy())
-        inner, steps, forks = _hashes(pieces, self.lexicon)
-        fork = _slots(self.forks, forks)
-        seen = fork < len(self.forks)
-        inner, fork = inner[seen], fork[seen]
-        own = np.maximum(self.step_counts[_slots(self.steps, steps[seen])] - DISCOUNT, 0)
-        dealt = DISCOUNT * self.fork_ways[fork] * np.exp(logs[inner])
-        logs[inner] = np.log((own + dealt) / self.fork_counts[fork])
-        return sums(logs, pieces.offsets.to_numpy())
-
-
-def _hashes(pieces: pa.ListArray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the subwords lie that don't open their word, and the step and fork of each."""
+    def of(cls, lexicon: Lexicon, words: DataFrame) -> "Spelling":
+        """From the `subwords` and the `count` of every word."""
+        each = _steps(words.select("subwords", "count"), lexicon)
+        steps = write_out(each.groupBy("fork", "subword").agg(F.sum("count").alias("step_count")))
+        totals = F.sum("step_count").alias("fork_count"), F.count("*").alias("ways")
+        return cls(lexicon, steps, write_out(steps.groupBy("fork").agg(*totals)))
+
+    def with_log_share(self, words: DataFrame) -> DataFrame:
+        """Add `log_share`, the sum of the natural logs of the `subwords`' shares of their class."""
+        logs = self.lexicon.log_shares
+        overall = pa.table({"subword": np.arange(len(logs), dtype=np.int32), "overall": logs})
+        overall = F.broadcast(words.sparkSession.createDataFrame(overall))
+        # Steps carry a number, as a long word would otherwise be copied once for each subword.
+        numbered = write_out(words.withColumn("word_no", F.monotonically_increasing_id()))
+
+        own = F.zeroifnull(F.col("step_count") - DISCOUNT)
+        dealt = DISCOUNT * F.col("ways") * F.exp("overall")
+        log_share = F.coalesce(F.log((own + dealt) / F.col("fork_count")), "overall")
+        inner = (
+            _steps(numbered.select("subwords", "word_no"), self.lexicon)
+            .join(self.steps.hint("merge"), ["fork", "subword"], "left")
+            .join(self.forks.hint("merge"), "fork", "left")
+            .join(overall, "subword")
+            .groupBy("word_no")
+            .agg(F.sum(log_share).alias("inner"))
+        )
+        return (
+            numbered.join(inner.hint("merge"), "word_no", "left")
+            .join(overall, F.col("subwords")[0] == F.col("subword"))
+            .select(*words.columns, (F.col("overall") + F.zeroifnull("inner")).alias("log_share"))
+        )
+
+
+def _steps(words: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """In place of `subwords`, a row for each `subword` but the first, with its hashed `fork`."""
+    ship_package(words.sparkSession)
+    classes = words.sparkSession.sparkContext.broadcast(lexicon.classes)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = batch["subwords"]
+            inner, forks = _forks(pieces, classes.value)
+            rows = batch.drop_columns("subwords").take(pieces.value_parent_indices().take(inner))
+            rows = rows.append_column("fork", pa.array(forks.view(np.int64)))
+            yield rows.append_column("subword", pieces.flatten().take(inner))
+
+    added = {"fork": F.lit(0).cast("long"), "subword": F.lit(0)}
+    return words.mapInArrow(split, words.drop("subwords").withColumns(added).schema)
+
+
+def _forks(pieces: pa.ListArray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the subwords lie that don't open their word, and the fork of each."""
     ids = pieces.flatten().to_numpy()
     starts = np.repeat(pieces.offsets.to_numpy()[:-1], pieces.value_lengths().to_numpy())
     places = np.arange(len(ids)) - starts
@@ -65,7 +93,7 @@ def _hashes(pieces: pa.ListArray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndar
     terms = _scattered((places + 1 << 32) + ids)
     before = np.cumsum(terms) - terms
     beginnings = before[inner] - before[starts[inner]]
-    return inner, beginnings + terms[inner], beginnings + _scattered(lexicon.classes[ids[inner]])
+    return inner, beginnings + _scattered(classes[ids[inner]])
 
 
 def _scattered(numbers: np.ndarray) -> np.ndarray:
@@ -73,14 +101,3 @@ def _scattered(numbers: np.ndarray) -> np.ndarray:
     for shift, mixer in zip((30, 27), _MIXERS):
         bits = (bits ^ bits >> shift) * mixer
     return bits ^ bits >> 31
-
-
-def _slots(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted hash among the sorted known ones, or else their number."""
-    # Searching in ascending order keeps the part of the table that is in use in the cache.
-    order, slots = np.argsort(wanted), np.full(len(wanted), len(known))
-    if len(known):
-        found = np.searchsorted(known, wanted[order])
-        hit = known.take(found, mode="clip") == wanted[order]
-        slots[order[hit]] = found[hit]
-    return slots

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.llm.attention import Lexicon
-from spanwatch.llm.batches import SLICE_BYTES, Words, sums, text_slices, word_counts
+from spanwatch.llm.batches import SLICE_BYTES, Words, sliced_udf, sums, text_slices, word_counts
 from spanwatch.llm.columns import document_key
 from spanwatch.llm.spelling import Spelling
-from spanwatch.llm.subwords import read_ranks, subwords_of
+from spanwatch.llm.subwords import Subwords, read_ranks, subwords_of
 from spanwatch.session import materialize, ship_package, write_out
 
 PSEUDO_COUNT = 0.1
@@ -27,7 +27,7 @@ _ENCODED = (
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Of bounded size. `frequent` has the `count`, `subwords` and `log_share` of each `word`."""
+    """`frequent` has the `count`, `subwords` and `log_share` of each `word` that needs no join."""
 
     ranks_file: bytes
     lexicon: Lexicon
@@ -44,37 +44,44 @@ def count_words(docs: DataFrame) -> DataFrame:
 def fit_vocabulary(
     counts: DataFrame, ranks_path: str | None = None, broadcast_words: int = BROADCAST_WORDS
 ) -> Vocabulary:
-    """The subword classes of all `count_words`, and at most `broadcast_words` frequent words."""
+    """The subword classes and spellings of all `count_words`.
+
+    At most `broadcast_words` of them are kept at hand, which saves work and changes no score.
+    """
     ship_package(counts.sparkSession)
     ranks_file = read_ranks(ranks_path)
     subwords = subwords_of(ranks_file)
     lexicon = Lexicon.of(_subword_counts(counts, ranks_file), subwords.opens_word)
-    words, times = (c.combine_chunks() for c in _frequent_words(counts, broadcast_words).columns)
-    pieces = subwords.encode(words)
-    spelling = Spelling.of(lexicon, pieces, times.to_numpy())
-    frequent = pa.table(
-        [words, times, pieces, spelling.log_shares(pieces)],
-        ["word", "count", "subwords", "log_share"],
-    )
+    spelling = Spelling.of(lexicon, _with_subwords(counts, ranks_file))
+    frequent = _with_subwords(_frequent_words(counts, broadcast_words), ranks_file)
+    frequent = spelling.with_log_share(frequent).toArrow().combine_chunks()
     return Vocabulary(ranks_file, lexicon, spelling, frequent)
 
 
+def rare_shares(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The `log_share` of each distinct `word` that `encode_documents` listed as rare."""
+    words = encoded.select(F.explode("rare").alias("word")).distinct()
+    spelled = _with_subwords(words, vocabulary.ranks_file)
+    return vocabulary.spelling.with_log_share(spelled).drop("subwords")
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """A table in the shared folder with a row for each row of `docs`, under its `document_key`.
 
-    `subwords` packs the ids of the words with A to Z in lower case, none for a null text, and
-    `log_shares` sums the logs of their shares of their classes. `n_tokens` counts the words and an
-    end. `n_known` and `log_counts` cover the frequent ones of these, and `rare` lists the others.
+    `subwords` packs the ids of the words with A to Z in lower case, none for a null text.
+    `n_tokens` counts the words and an end. `n_known` and `log_counts` cover the frequent ones of
+    these, and `rare` lists the others. `log_shares` sums the `log_share` of the frequent words.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    at_hand = vocabulary.frequent, vocabulary.ranks_file
+    shared = docs.sparkSession.sparkContext.broadcast(at_hand)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], 2 * SLICE_BYTES):
                 key = {name: batch[name][part] for name in ("doc_id", "variant")}
                 words = Words.of(pc.ascii_lower(batch["text"][part]))
-                yield pa.record_batch(key | _encoded(words, shared.value))
+                yield pa.record_batch(key | _encoded(words, *shared.value))
 
     keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
     return write_out(keyed.mapInArrow(encode, _ENCODED))
@@ -86,11 +93,12 @@ def unpacked(subwords: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarr
     return ids, pc.binary_length(subwords).to_numpy().astype(np.int64) // ids.itemsize
 
 
-def _encoded(words: Words, vocabulary: Vocabulary) -> dict[str, np.ndarray | pa.Array]:
+def _encoded(words: Words, known: pa.Table, ranks_file: bytes) -> dict[str, np.ndarray | pa.Array]:
+    subwords = subwords_of(ranks_file)
     tokens = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
-    entries = _entries(tokens, vocabulary)
+    entries = _entries(tokens, known, subwords)
     by_word = entries["subwords"].combine_chunks().take(words.ids)
-    packed = by_word.values.to_numpy().astype(np.min_scalar_type(vocabulary.lexicon.end))
+    packed = by_word.values.to_numpy().astype(np.min_scalar_type(subwords.end))
     texts = np.split(packed, by_word.offsets.to_numpy()[words.offsets[1:-1]])
 
     ids = np.insert(words.ids, words.offsets[1:], pc.index(tokens, "").as_py())
@@ -109,22 +117,27 @@ def _encoded(words: Words, vocabulary: Vocabulary) -> dict[str, np.ndarray | pa.
     }
 
 
-def _entries(words: pa.Array, vocabulary: Vocabulary) -> pa.Table:
-    """The row of `frequent` for each distinct word. Other words get a new one with count 0."""
-    known = vocabulary.frequent
+def _entries(words: pa.Array, known: pa.Table, subwords: Subwords) -> pa.Table:
+    """The row of `known` for each distinct word. Other words get their subwords and zeros."""
     # Arrow hashes the second argument anew in every call, so that is the shorter list.
     places = pc.index_in(known["word"], words).fill_null(len(words)).to_numpy()
     slots = np.full(len(words) + 1, -1)
     slots[places] = np.arange(len(known))
     unknown = np.flatnonzero(slots[:-1] < 0)
     slots[unknown] = len(known) + np.arange(len(unknown))
-    pieces = subwords_of(vocabulary.ranks_file).encode(words.take(unknown))
-    new = [np.zeros(len(unknown), np.int64), pieces, vocabulary.spelling.log_shares(pieces)]
+    pieces = subwords.encode(words.take(unknown))
+    new = [np.zeros(len(unknown), np.int64), pieces, np.zeros(len(unknown))]
     figures = known.drop_columns("word")
     return pa.concat_tables([figures, pa.table(new, schema=figures.schema)]).take(slots[:-1])
 
 
-def _frequent_words(counts: DataFrame, most: int) -> pa.Table:
+def _with_subwords(words: DataFrame, ranks_file: bytes) -> DataFrame:
+    shared = words.sparkSession.sparkContext.broadcast(ranks_file)
+    encode = sliced_udf(lambda some: subwords_of(shared.value).encode(some), "array<int>")
+    return words.withColumn("subwords", encode("word"))
+
+
+def _frequent_words(counts: DataFrame, most: int) -> DataFrame:
     """The short words whose count reaches the lowest power of two that leaves at most `most`."""
     short = counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
     bits = F.length(F.bin("count"))
@@ -133,7 +146,7 @@ def _frequent_words(counts: DataFrame, most: int) -> pa.Table:
         taken += words
         if taken <= most:
             fewest_bits = size
-    return short.where(bits >= fewest_bits).toArrow()
+    return short.where(bits >= fewest_bits)
 
 
 def _subword_counts(counts: DataFrame, ranks_file: bytes) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from spanwatch.llm import attention, language_model, vocabulary
 from spanwatch.llm.spelling import Spelling
 from spanwatch.llm.subwords import Subwords, read_ranks
 from tests.llm import corpus
-from tests.llm.corpus import documents, lower_words_of, prose
+from tests.llm.corpus import documents, frame, lower_words_of, prose
 
 END = 199
 
@@ -34,7 +34,12 @@ def trained_scores(training, docs, broadcast_words=vocabulary.BROADCAST_WORDS, *
     known = vocabulary.fit_vocabulary(counts, broadcast_words=broadcast_words)
     examples, encoded = (vocabulary.encode_documents(rows, known) for rows in (training, docs))
     model = language_model.train_language_model(examples, known.lexicon, **options)
-    return language_model.score_documents(docs, encoded, model, counts)
+    return language_model.score_documents(docs, encoded, model, counts, known)
+
+
+def log_shares_of(spark, spelling, pieces):
+    words = frame(spark, enumerate(pieces), "no int, subwords array<int>")
+    return np.array([row.log_share for row in sorted(spelling.with_log_share(words).collect())])
 
 
 def test_overlapping_windows_score_each_subword_once():
@@ -83,27 +88,60 @@ def test_frequent_and_other_words_are_encoded_alike(spark):
     known, words = vocabulary.fit_vocabulary(counts), ["drawbridges", "😀é", "harbourmasters"]
     docs = documents(spark, [(2, " " + "\n".join(words))])
 
-    encoded = vocabulary.encode_documents(docs, known).toArrow()
+    rows = vocabulary.encode_documents(docs, known)
+    encoded, (rare,) = rows.toArrow(), vocabulary.rare_shares(rows, known).collect()
 
     pieces = Subwords(read_ranks()).encode(pa.array(words))
     ids, _ = vocabulary.unpacked(encoded["subwords"], known.lexicon)
     assert ids.tolist() == pieces.flatten().to_pylist()
-    assert encoded["log_shares"][0].as_py() == pytest.approx(sum(known.spelling.log_shares(pieces)))
+    shares = log_shares_of(spark, known.spelling, pieces.to_pylist())
+    assert encoded["log_shares"][0].as_py() + rare.log_share == pytest.approx(sum(shares))
     assert encoded["rare"].to_pylist() == [["😀é"]]
 
 
 @pytest.mark.parametrize("beginning", [[3], [3, 4], [6], [9, 4]])
-def test_the_shares_of_each_class_add_up_after_any_beginning(network, beginning):
-    words = pa.array([[3, 4, 5], [3, 4, 7], [3, 1], [3, 190], [6]])
-    spelling = Spelling.of(network.lexicon, words, np.array([9, 1, 2, 1, 5]))
+def test_the_shares_of_each_class_add_up_after_any_beginning(spark, network, beginning):
+    words = zip([[3, 4, 5], [3, 4, 7], [3, 1], [3, 190], [6]], [9, 1, 2, 1, 5])
+    spelling = Spelling.of(network.lexicon, frame(spark, words, "subwords array<int>, count long"))
 
-    logs = spelling.log_shares(pa.array([beginning] + [[*beginning, i] for i in range(END + 1)]))
+    logs = log_shares_of(spark, spelling, [beginning] + [[*beginning, i] for i in range(END + 1)])
 
     shares, classes = np.exp(logs[1:] - logs[0]), network.lexicon.classes
     assert np.bincount(classes, shares)[classes] == pytest.approx(1)
     assert (shares[5] > 0.8) == (beginning == [3, 4])
 
 
+def test_rare_and_long_words_count_towards_the_shares(spark):
+    training = [*prose(1, 300).split(), "drawbridge" * 5]
+    counts = vocabulary.count_words(documents(spark, [(1, " ".join(training))]))
+    known = vocabulary.fit_vocabulary(counts, broadcast_words=0)
+    subwords, lexicon, forks = Subwords(read_ranks()), known.lexicon, defaultdict(Counter)
+    for ids in subwords.encode(pa.array(training)).to_pylist():
+        for place in range(1, len(ids)):
+            forks[*ids[:place], lexicon.classes[ids[place]]][ids[place]] += 1
+
+    def share(beginning, subword):
+        ways, overall = forks[*beginning, lexicon.classes[subword]], lexicon.log_shares[subword]
+        own, dealt = max(ways[subword] - 0.75, 0), 0.75 * len(ways) * math.exp(overall)
+        return math.log((own + dealt) / ways.total()) if ways else overall
+
+    pieces = subwords.encode(pa.array(training + prose(2).split())).to_pylist()
+    plain = [sum(share(ids[:place], i) for place, i in enumerate(ids)) for ids in pieces]
+    assert log_shares_of(spark, known.spelling, pieces) == pytest.approx(plain)
+
+
+def test_scores_are_the_same_however_many_words_are_broadcast(spark):
+    rows = corpus.with_odd_rows([*map(prose, range(20)), "drawbridge" * 5])
+    training, docs = documents(spark, rows[3:]).coalesce(1), documents(spark, rows)
+
+    def scores(broadcast_words):
+        scored = trained_scores(training, docs, broadcast_words, warm_up_steps=5)
+        return [row.score for row in scored.orderBy("doc_id", "text").collect()]
+
+    none, some, every = map(scores, [0, 300, 100_000])
+    assert none == pytest.approx(every) and some == pytest.approx(every)
+
+
 def sentences(seed: int) -> str:
     """Made-up text in which a sentence's last word follows from its first."""
     pairs = [("red", "cat"), ("blue", "dog"), ("green", "fish"), ("black", "bird")]
