@@ -5,6 +5,11 @@ tokens and the next ones are its leading tokens, where a token with a digit is a
 leaf, a token that few lines have at its position is a variable field, and becomes a wildcard too.
 What remains is the line's template.
 
+"Few" is measured against the line's frame, which is those of its tokens that most of the leaf has.
+So a field stays one however often each of its values comes in a large corpus, and a template is
+found also where it is a small part of its leaf. If the template doesn't recur, the line falls back
+to a narrower one, in which only the tokens that don't recur at all are wildcards.
+
 Leaves are not clustered line by line, which would depend on the order of the input and send a
 popular leaf to one task. Every step is a count that shrinks before its shuffle.
 """
@@ -29,6 +34,8 @@ class TemplateTree:
     min_documents: int = 10
     # A line with a smaller share of fixed tokens is too vague for a template, and is its own.
     min_fixed_share: float = 0.5
+    # A token in a smaller share of the documents of its line's frame is a variable field.
+    min_token_share: float = 0.25
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -44,17 +51,22 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     templates = _templates(candidates.groupBy("leaf", "line").agg(_documents()), tree)
     places = candidates.select("key", "content", "line_no", "leaf", _line_id())
     named = materialize(templates.withColumn("template_id", F.xxhash64("template")))
-    parsed = materialize(
-        lookup_join(places, named.drop("template"), ["leaf", "line_id"], ["key", "line_no"])
-    )
+    line = ["leaf", "line_id"]
+    parsed = lookup_join(places, named.select(*line, "template_id"), line, ["key", "line_no"])
     template = ["leaf", "template_id"]
+    sizes = parsed.groupBy(*template).agg(_documents())
+    sizes = sizes.where(F.col("n_documents") >= tree.min_documents)
+    widest = F.min(F.struct("rank", "template_id", "template", "n_documents"))
     recurring = (
-        parsed.groupBy(*template)
-        .agg(_documents(), F.min("key").alias("first"))
-        .where(F.col("n_documents") >= tree.min_documents)
-        .join(named.drop("line_id").distinct(), template)
+        lookup_join(named, sizes, template, ["line_id"])
+        .where(F.col("n_documents") >= F.col("needed"))
+        .groupBy(*line)
+        .agg(widest.alias("widest"))
+        .select(*line, "widest.*")
     )
-    found = lookup_join(parsed, recurring, template, ["key", "line_no"])
+    found = materialize(lookup_join(places, recurring, line, ["key", "line_no"]))
+    firsts = found.groupBy(*template).agg(F.min("key").alias("first"))
+    found = lookup_join(found, firsts, template, ["key", "line_no"])
     return found.select("key", "line_no", "template", "n_documents", "first")
 
 
@@ -115,7 +127,10 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
 
 
 def _templates(distinct_lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each `leaf` and `line_id`."""
+    """Each `template` of a `leaf` and `line_id` that may recur, by `rank` from the widest.
+
+    It recurs if it is in as many documents as `needed`.
+    """
     lines = materialize(distinct_lines.select("*", _line_id()))
     each_token = F.posexplode(_masked(words("line"))).alias("position", "token")
     fields = (
@@ -127,24 +142,53 @@ def _templates(distinct_lines: DataFrame, tree: TemplateTree) -> DataFrame:
         fields.groupBy("field")
         .agg(F.sum("n_documents").alias("support"))
         .where(F.col("support") >= tree.min_documents)
-        .select("field")
     )
-    fixed = (
+    supported = (
         lookup_join(fields, common, ["field"], ["line_id"])
         .groupBy("leaf", "line_id")
-        .agg(F.sort_array(F.collect_list("position")).alias("fixed"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "support"))).alias("common"))
     )
 
-    def template(tokens: Column) -> Column:
-        def after_wildcards(position: Column, i: Column) -> Column:
-            skipped = position - F.coalesce(F.get("fixed", i - 1), F.lit(-1)) - 1
-            return F.concat(F.repeat(F.lit(f"{WILDCARD} "), skipped), tokens[position])
+    def readings(tokens: Column) -> Column:
+        fewest = F.greatest(F.ceil(tree.min_fixed_share * F.size(tokens)), F.lit(1)).cast("int")
+        frame = F.get(F.sort_array("common.support", asc=False), fewest - 1)
+
+        def reading(template: Column, needed: Column) -> Column:
+            return F.struct(F.array_join(template, " ").alias("template"), needed.alias("needed"))
+
+        def general(fixed: Column, needed: Column) -> Column:
+            template = _with_wildcards(tokens, fixed["position"])
+            return F.when(F.array_size(fixed) >= fewest, reading(template, needed))
+
+        def of_frame(fixed: Column) -> Column:
+            # A frame's tokens come together, unlike frequent words that meet by chance in prose.
+            together = tree.min_token_share * F.get(F.sort_array(fixed["support"]), 1)
+            return general(fixed, F.greatest(together, enough))
+
+        def reaching(support: Column) -> Column:
+            return F.filter("common", lambda field: field["support"] >= support)
+
+        enough = F.lit(float(tree.min_documents))
+        return F.array(
+            let(let(tree.min_token_share * frame, reaching), of_frame),
+            F.coalesce(general(F.col("common"), enough), reading(tokens, enough)),
+        )
+
+    each_reading = F.posexplode(let(words("line"), readings)).alias("rank", "reading")
+    return (
+        lines.join(supported, ["leaf", "line_id"], "left")
+        .select("leaf", "line_id", each_reading)
+        .where(F.col("reading").isNotNull())
+        .select("leaf", "line_id", "rank", "reading.*")
+    )
 
-        trailing = F.array_repeat(F.lit(WILDCARD), F.size(tokens) - F.array_max("fixed") - 1)
-        general = F.concat(F.transform("fixed", after_wildcards), trailing)
-        specific = F.array_size("fixed") >= tree.min_fixed_share * F.size(tokens)
-        return F.array_join(F.when(specific, general).otherwise(tokens), " ")
 
-    return lines.join(fixed, ["leaf", "line_id"], "left").select(
-        "leaf", "line_id", let(words("line"), template).alias("template")
-    )
+def _with_wildcards(tokens: Column, fixed: Column) -> Column:
+    """The tokens at the ascending positions `fixed`, with wildcards for all others."""
+
+    def after_wildcards(position: Column, before: Column) -> Column:
+        return F.concat(F.repeat(F.lit(f"{WILDCARD} "), position - before - 1), tokens[position])
+
+    earlier = F.slice(F.array_prepend(fixed, -1), 1, F.size(fixed))
+    trailing = F.array_repeat(F.lit(WILDCARD), F.size(tokens) - F.array_max(fixed) - 1)
+    return F.concat(F.zip_with(fixed, earlier, after_wildcards), trailing)

@@ -1,7 +1,10 @@
 """Lines go if their template recurs across documents, and all others stay."""
 
+import random
 from collections import Counter
 
+import pytest
+
 from spanwatch.llm import line_templates
 from tests.llm import corpus
 from tests.llm.corpus import VOCABULARY, documents, prose
@@ -31,6 +34,27 @@ def test_variable_fields_become_wildcards(spark, many_partitions):
     }
 
 
+def bylines(count: int) -> list[str]:
+    """Made-up lines of one template, with one of 500 names and one of 200 categories."""
+    pick, names, categories = random.Random(0).choice, VOCABULARY[:500], VOCABULARY[500:700]
+    return [f"Posted by {pick(names)} in the category {pick(categories)}" for _ in range(count)]
+
+
+@pytest.mark.parametrize("count", [500, 2000, 10_000, 50_000])
+def test_two_fields_stay_variable_in_a_corpus_of_any_size(spark, count):
+    found = line_templates.recurring_lines(documents(spark, enumerate(bylines(count))))
+    assert found.groupBy("template").count().collect() == [
+        ("Posted by <*> in the category <*>", count)
+    ]
+
+
+def test_templates_are_found_among_many_other_lines_of_their_leaf(spark):
+    few = [f"Posted by staff on day {no} here" for no in range(10)]
+    own = [f"Posted by {prose(no, 5)}" for no in range(60_000)]
+    found = line_templates.recurring_lines(documents(spark, enumerate(bylines(5000) + few + own)))
+    assert sorted(row.key.doc_id for row in found.collect()) == list(range(5010))
+
+
 def test_only_boilerplate_is_dropped(spark):
     rare = [f"Three times only\n{prose(i)}" for i in range(50, 53)]
     long = "\n".join(prose(i, 9) for i in range(1000, 21_000))
