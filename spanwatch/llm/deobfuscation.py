@@ -1,4 +1,4 @@
-"""Restoring disguised words, such as `1d10t`, `s t u p i d` and `looooser`, by a noisy channel.
+"""Restoring disguised words, like `1d10t`, `id-iot`, `f o o l` and `looooser`, by a noisy channel.
 
 Each character of a suspicious stretch may stand for itself, for a letter that it resembles, or for
 nothing. These choices form a lattice, in which the Viterbi algorithm finds the reading that is most
@@ -33,7 +33,7 @@ _SUBSTITUTED, _INSERTED, _LITERAL = -1.0, -0.5, -9.0
 _ORDER = 4
 _LOOK_ALIKE = r"[0-9@$!|+]"
 _SUSPICIOUS = "|".join(
-    [rf"{_LOOK_ALIKE}\pL", r"\pL[0-9@$]", r"(^|\PL)\pL[-._*]\pL[-._*]\pL"]
+    [rf"{_LOOK_ALIKE}\pL", r"\pL[0-9@$]", r"\pL[-._*]+\pL"]
     + [letter * 3 for letter in "abcdefghijklmnopqrstuvwxyzàáâäçèéêíîñóôöúüß"]
 )
 _SINGLE = rf"^(\pL|{_LOOK_ALIKE})[.,;:!?]*$"

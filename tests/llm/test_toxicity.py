@@ -33,6 +33,10 @@ def model(spark):
         ("W0RTHLE$$", "worthless"),
         ("so s t u p i d, really", "so stupid, really"),
         ("i.d.i.o.t", "idiot"),
+        ("stu.pid", "stupid"),
+        ("an id-iot.", "an idiot."),
+        ("st_up_id", "stupid"),
+        ("worth**less", "worthless"),
         ("looooser fooooool", "loser fool"),
         ("5 t u p 1 d", "stupid"),
         ("Plain words stay, 1984 too", "Plain words stay, 1984 too"),
@@ -68,6 +72,13 @@ def test_disguised_insults_are_found_in_texts_of_any_length(spark, model):
     assert {row.restored_text for row in scored if row.text in (None, "1d10t")} == {"", "idiot"}
 
 
+def test_insults_with_separators_inside_are_toxic(spark, model):
+    words = ["stu.pid", "id-iot", "st_up_id", "kalo-miren", "veldor.tusa"]
+    docs = documents(spark, enumerate(f"{prose(900, 30)} {word}" for word in words))
+    scored = toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in scored] == [True, True, True, False, False]
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     docs, nothing = documents(spark, [(1, "x4y"), (2, "b")]), documents(spark, [])
     harmless = toxicity.train_toxicity(docs, frame(spark, [(1, 0), (2, 0)], LABELS))
