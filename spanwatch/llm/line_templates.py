@@ -8,7 +8,8 @@ What remains is the line's template.
 "Few" is measured against the line's frame, which is those of its tokens that most of the leaf has.
 So a field stays one however often each of its values comes in a large corpus, and a template is
 found also where it is a small part of its leaf. If the template doesn't recur, the line falls back
-to a narrower one, in which only the tokens that don't recur at all are wildcards.
+to a narrower one, in which only the tokens that don't recur at all are wildcards, and then to its
+own words, for which fewer documents suffice.
 
 Leaves are not clustered line by line, which would depend on the order of the input and send a
 popular leaf to one task. Every step is a count that shrinks before its shuffle.
@@ -36,26 +37,34 @@ class TemplateTree:
     min_fixed_share: float = 0.5
     # A token in a smaller share of the documents of its line's frame is a variable field.
     min_token_share: float = 0.25
+    # A line of some length is not repeated word for word by chance, so it needs fewer documents.
+    # Two are too few, or a pair of near copies would lose its whole text.
+    min_exact_documents: int = 3
+    min_exact_words: int = 3
+    min_exact_characters: int = 20
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines whose `template` is in at least `tree.min_documents` documents.
 
+    For a line that is repeated word for word and long enough, `tree.min_exact_documents` suffice.
+
     Each has its document's `key`, its `line_no` from 0, the template's `n_documents` and the key
     of the `first` of them. Documents with the same text count once.
     """
     lines = _parsed_lines(docs, tree.leading_tokens)
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).drop("count")
+    fewest = min(tree.min_documents, tree.min_exact_documents)
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= fewest)
+    busy = busy.withColumnRenamed("count", "leaf_lines")
     candidates = materialize(lookup_join(lines, busy, ["leaf"], ["key", "line_no"]))
 
-    templates = _templates(candidates.groupBy("leaf", "line").agg(_documents()), tree)
+    templates = _templates(candidates.groupBy("leaf", "leaf_lines", "line").agg(_documents()), tree)
     places = candidates.select("key", "content", "line_no", "leaf", _line_id())
     named = materialize(templates.withColumn("template_id", F.xxhash64("template")))
     line = ["leaf", "line_id"]
     parsed = lookup_join(places, named.select(*line, "template_id"), line, ["key", "line_no"])
     template = ["leaf", "template_id"]
-    sizes = parsed.groupBy(*template).agg(_documents())
-    sizes = sizes.where(F.col("n_documents") >= tree.min_documents)
+    sizes = parsed.groupBy(*template).agg(_documents()).where(F.col("n_documents") >= fewest)
     widest = F.min(F.struct("rank", "template_id", "template", "n_documents"))
     recurring = (
         lookup_join(named, sizes, template, ["line_id"])
@@ -134,7 +143,8 @@ def _templates(distinct_lines: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = materialize(distinct_lines.select("*", _line_id()))
     each_token = F.posexplode(_masked(words("line"))).alias("position", "token")
     fields = (
-        lines.select("leaf", "line_id", "n_documents", each_token)
+        lines.where(F.col("leaf_lines") >= tree.min_documents)
+        .select("leaf", "line_id", "n_documents", each_token)
         .where(F.col("token") != WILDCARD)
         .withColumn("field", F.xxhash64("leaf", "position", "token"))
     )
@@ -169,9 +179,13 @@ def _templates(distinct_lines: DataFrame, tree: TemplateTree) -> DataFrame:
             return F.filter("common", lambda field: field["support"] >= support)
 
         enough = F.lit(float(tree.min_documents))
+        is_long = (F.size(tokens) >= tree.min_exact_words) & (
+            F.length(F.array_join(tokens, " ")) >= tree.min_exact_characters
+        )
         return F.array(
             let(let(tree.min_token_share * frame, reaching), of_frame),
-            F.coalesce(general(F.col("common"), enough), reading(tokens, enough)),
+            general(F.col("common"), enough),
+            reading(tokens, F.least(enough, F.when(is_long, tree.min_exact_documents))),
         )
 
     each_reading = F.posexplode(let(words("line"), readings)).alias("rank", "reading")

@@ -73,6 +73,18 @@ def test_only_boilerplate_is_dropped(spark):
         assert (row.n_lines, row.n_dropped) == (len(lines), len(lines) - len(own))
 
 
+def test_exact_lines_need_fewer_documents_than_templates(spark):
+    notices = ["All rights reserved.", "Licensed under CC BY-NC 4.0."]
+    own = [f"{prose(no)}\nThank you.\nLast changed on day {no} of the year" for no in range(3)]
+    pair = [f"{prose(10)}\n{prose(no)}" for no in (11, 12)]
+    texts = ["\n".join([text, *notices]) + " " * no for no, text in enumerate(own)]
+    docs = documents(spark, enumerate(texts + pair))
+
+    cleaned = line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()
+
+    assert [row.kept_text for row in cleaned] == own + pair
+
+
 def test_first_document_can_keep_its_lines(spark):
     docs = documents(spark, enumerate(map(page, range(4))))
     cleaned = line_templates.drop_recurring_lines(docs, TREE, keep_first=True)
