@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from spanwatch.llm.batches import SLICE_BYTES, Words, joined, ranges, text_slices
 from spanwatch.session import ship_package
 
-MOST_GRAMS = 100_000
 # The letters for which digits and symbols stand in leetspeak.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b",
@@ -41,8 +40,8 @@ _FEWEST_SPACED = 3
 _LETTERS = re.compile(r"[^\W\d_]")
 
 
-def count_character_grams(docs: DataFrame, most: int = MOST_GRAMS) -> dict[str, int]:
-    """The `most` frequent character 4-grams of all plain words, which are padded with spaces."""
+def count_character_grams(docs: DataFrame) -> dict[str, int]:
+    """The count of every character 4-gram of all plain words, which are padded with spaces."""
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +51,7 @@ def count_character_grams(docs: DataFrame, most: int = MOST_GRAMS) -> dict[str,
 
     partial = docs.select("text").mapInArrow(count, "gram string, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count"))
-    return dict(totals.orderBy(F.desc("count"), "gram").limit(most).collect())
+    return dict(zip(*totals.toArrow().to_pydict().values(), strict=True))
 
 
 class Decoder:

@@ -79,6 +79,19 @@ def test_insults_with_separators_inside_are_toxic(spark, model):
     assert [row.score >= 0.5 for row in scored] == [True, True, True, False, False]
 
 
+def test_a_rare_script_keeps_its_counts_among_many_grams(spark):
+    common = " ".join(map("".join, itertools.product("abcdefghijklmnopqr", repeat=4)))
+    texts = [common, common, "дурак"]
+
+    grams = deobfuscation.count_character_grams(documents(spark, enumerate(texts)))
+
+    padded = [f"   {word} " for text in texts for word in text.split()]
+    plain = Counter(word[i : i + 4] for word in padded for i in range(len(word) - 3))
+    assert len(grams) == len(plain) > 100_000
+    assert grams == plain
+    assert deobfuscation.Decoder(grams).decode("ду.рак") == "дурак"
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     docs, nothing = documents(spark, [(1, "x4y"), (2, "b")]), documents(spark, [])
     harmless = toxicity.train_toxicity(docs, frame(spark, [(1, 0), (2, 0)], LABELS))
