@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwatch.models import large_fits
+from spanwatch.models.mllib_models import as_mllib_model
 from spanwatch.schemas import DOUBLE, INT, LABEL, MODEL_INPUTS, SLOT_KEY, TEXT, schema_of, split_lag
 from spanwatch.session import map_concurrently, materialize, small_frame
 
@@ -19,6 +21,10 @@ _THIN_PARTITION_ROWS = 10_000
 _THIN_PARTITIONS = 8
 _FULL_PARTITION_ROWS = 250_000
 _CONCURRENT_FITS = 8
+# From this size on, packing the rows pays. Both ways use all rows and grow the same trees, except
+# that rounding may decide differently between two equally good splits.
+LARGE_TABLE_ROWS = 100_000
+_FITS_PER_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -61,6 +67,10 @@ def fit_each(
     partitions = max(math.ceil(row_count / _FULL_PARTITION_ROWS), thinly, 2)
     laid_out = rows.repartition(partitions, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
     examples = materialize(_examples(laid_out))
+    if row_count >= LARGE_TABLE_ROWS and settings.max_depth <= large_fits.MAX_DEPTH:
+        starts = range(0, len(conditions), _FITS_PER_PASS)
+        groups = [conditions[start : start + _FITS_PER_PASS] for start in starts]
+        return [model for group in groups for model in _boost_packed(examples, group, settings)]
 
     def fit_where(condition: Column) -> GBTClassificationModel | None:
         chosen = examples.where(condition)
@@ -118,7 +128,24 @@ def ranked_inputs(
 
 
 def _boost(examples: DataFrame, settings: Settings) -> GBTClassificationModel:
-    trees = GBTClassifier(
+    return _for_scoring(_estimator(settings).fit(_weighted(examples, settings)))
+
+
+def _boost_packed(
+    examples: DataFrame, conditions: Sequence[Column], settings: Settings
+) -> list[GBTClassificationModel | None]:
+    spark = examples.sparkSession
+    arrays = _weighted(examples, settings).withColumn("_inputs", vector_to_array(F.col("_inputs")))
+
+    def model_of(grown: large_fits.Fit | None) -> GBTClassificationModel | None:
+        return grown and _for_scoring(as_mllib_model(spark, grown, _estimator(settings)))
+
+    fits = large_fits.boost_together(arrays, conditions, **asdict(settings))
+    return map_concurrently(spark, model_of, fits)
+
+
+def _estimator(settings: Settings) -> GBTClassifier:
+    return GBTClassifier(
         featuresCol="_inputs",
         labelCol=LABEL,
         weightCol="_weight",
@@ -127,7 +154,9 @@ def _boost(examples: DataFrame, settings: Settings) -> GBTClassificationModel:
         maxDepth=settings.max_depth,
         seed=0,
     )
-    model = trees.fit(_weighted(examples, settings))
+
+
+def _for_scoring(model: GBTClassificationModel) -> GBTClassificationModel:
     return model.setProbabilityCol("_probabilities").setRawPredictionCol("").setPredictionCol("")
 
 
