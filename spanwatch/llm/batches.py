@@ -108,11 +108,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], 4 * SLICE_BYTES):
+            for part in text_slices(batch["text"], 2 * SLICE_BYTES):
                 words = Words.of(pc.ascii_lower(batch["text"][part]))
                 counts = np.bincount(words.ids, minlength=len(words.vocabulary))
                 counted = pa.record_batch({"word": words.vocabulary, "count": counts})
                 yield counted.filter(counts > 0)
+        pa.default_memory_pool().release_unused()
 
     partial = docs.select("text").mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))

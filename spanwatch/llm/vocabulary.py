@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwatch.llm.attention import Lexicon
-from spanwatch.llm.batches import SLICE_BYTES, Words, sliced_udf, sums, text_slices, word_counts
+from spanwatch.llm.batches import Words, sums, text_slices, word_counts
 from spanwatch.llm.columns import document_key
 from spanwatch.llm.spelling import Spelling
 from spanwatch.llm.subwords import Subwords, read_ranks, subwords_of
@@ -51,9 +51,12 @@ def fit_vocabulary(
     ship_package(counts.sparkSession)
     ranks_file = read_ranks(ranks_path)
     subwords = subwords_of(ranks_file)
-    lexicon = Lexicon.of(_subword_counts(counts, ranks_file), subwords.opens_word)
-    spelling = Spelling.of(lexicon, _with_subwords(counts, ranks_file))
-    frequent = _with_subwords(_frequent_words(counts, broadcast_words), ranks_file)
+    # Written out, as every further Python step in a task would take a process of its own, which
+    # keeps its memory while it idles through the later stages.
+    spelled = write_out(_with_subwords(counts, ranks_file))
+    lexicon = Lexicon.of(_subword_counts(spelled, subwords.end), subwords.opens_word)
+    spelling = Spelling.of(lexicon, spelled)
+    frequent = _frequent_words(spelled, broadcast_words)
     frequent = spelling.with_log_share(frequent).toArrow().combine_chunks()
     return Vocabulary(ranks_file, lexicon, spelling, frequent)
 
@@ -78,10 +81,11 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], 2 * SLICE_BYTES):
+            for part in text_slices(batch["text"]):
                 key = {name: batch[name][part] for name in ("doc_id", "variant")}
                 words = Words.of(pc.ascii_lower(batch["text"][part]))
                 yield pa.record_batch(key | _encoded(words, *shared.value))
+        pa.default_memory_pool().release_unused()
 
     keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
     return write_out(keyed.mapInArrow(encode, _ENCODED))
@@ -133,8 +137,15 @@ def _entries(words: pa.Array, known: pa.Table, subwords: Subwords) -> pa.Table:
 
 def _with_subwords(words: DataFrame, ranks_file: bytes) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(ranks_file)
-    encode = sliced_udf(lambda some: subwords_of(shared.value).encode(some), "array<int>")
-    return words.withColumn("subwords", encode("word"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = subwords_of(shared.value)
+        for batch in batches:
+            for part in text_slices(batch["word"]):
+                yield batch[part].append_column("subwords", subwords.encode(batch["word"][part]))
+
+    result = words.withColumn("subwords", F.lit(None).cast("array<int>"))
+    return words.mapInArrow(encode, result.schema)
 
 
 def _frequent_words(counts: DataFrame, most: int) -> DataFrame:
@@ -149,23 +160,10 @@ def _frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return short.where(bits >= fewest_bits)
 
 
-def _subword_counts(counts: DataFrame, ranks_file: bytes) -> np.ndarray:
-    shared = counts.sparkSession.sparkContext.broadcast(ranks_file)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = subwords_of(shared.value)
-        totals = np.zeros(subwords.end + 1, np.int64)
-        for batch in batches:
-            is_end = pc.equal(batch["word"], "")
-            totals[subwords.end] += batch["count"].filter(is_end).to_numpy().sum()
-            words = batch.filter(pc.invert(is_end))
-            ids = subwords.encode(words["word"])
-            each = words["count"].take(ids.value_parent_indices())
-            np.add.at(totals, ids.flatten().to_numpy(), each.to_numpy())
-        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-    partial = counts.mapInArrow(count, "id long, count long")
-    frequencies = np.zeros(subwords_of(ranks_file).end + 1, np.int64)
-    for subword, total in partial.groupBy("id").sum("count").collect():
-        frequencies[subword] = total
+def _subword_counts(spelled: DataFrame, end: int) -> np.ndarray:
+    ids = F.when(F.col("word") == "", F.array(F.lit(end))).otherwise(F.col("subwords"))
+    each = spelled.select(F.explode(ids).alias("id"), "count")
+    subwords, totals = each.groupBy("id").sum("count").toArrow().columns
+    frequencies = np.zeros(end + 1, np.int64)
+    frequencies[subwords.to_numpy()] = totals.to_numpy()
     return frequencies

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from spanwatch.llm import attention, language_model, vocabulary
 from spanwatch.llm.spelling import Spelling
 from spanwatch.llm.subwords import Subwords, read_ranks
+from spanwatch.session import write_out
 from tests.llm import corpus
 from tests.llm.corpus import documents, frame, lower_words_of, prose
 
@@ -142,6 +144,24 @@ def test_scores_are_the_same_however_many_words_are_broadcast(spark):
     assert none == pytest.approx(every) and some == pytest.approx(every)
 
 
+def test_a_task_needs_only_one_python_process(spark, monkeypatch, capsys):
+    python_steps = []
+
+    def explained(rows):
+        rows.explain()
+        python_steps.append(re.findall(r"MapInArrow|\w+EvalPython", capsys.readouterr().out))
+        return write_out(rows)
+
+    for module in ("vocabulary", "spelling"):
+        monkeypatch.setattr(f"spanwatch.llm.{module}.write_out", explained)
+    docs = documents(spark, [(1, "harbourmasters drawbridges")])
+
+    known = vocabulary.fit_vocabulary(vocabulary.count_words(docs), broadcast_words=0)
+    vocabulary.rare_shares(vocabulary.encode_documents(docs, known), known)
+
+    assert {tuple(steps) for steps in python_steps if steps} == {("MapInArrow",)}
+
+
 def sentences(seed: int) -> str:
     """Made-up text in which a sentence's last word follows from its first."""
     pairs = [("red", "cat"), ("blue", "dog"), ("green", "fish"), ("black", "bird")]
