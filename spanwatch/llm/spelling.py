@@ -24,22 +24,24 @@ _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 @dataclass(frozen=True)
 class Spelling:
-    """Tables of counts: by a beginning and a class (a fork), and by a fork and a subword (a step).
+    """A table of counts by a beginning and a class (a fork), and within that by subword (a step).
 
-    They grow with the corpus, so they are joined and never collected.
+    It grows with the corpus, so it is joined and never collected. A fork has no more steps than its
+    class has subwords. They are kept in the fork's row, so that one join finds both counts.
     """
 
     lexicon: Lexicon
-    steps: DataFrame
     forks: DataFrame
 
     @classmethod
     def of(cls, lexicon: Lexicon, words: DataFrame) -> "Spelling":
         """From the `subwords` and the `count` of every word."""
         each = _steps(words.select("subwords", "count"), lexicon)
-        steps = write_out(each.groupBy("fork", "subword").agg(F.sum("count").alias("step_count")))
-        totals = F.sum("step_count").alias("fork_count"), F.count("*").alias("ways")
-        return cls(lexicon, steps, write_out(steps.groupBy("fork").agg(*totals)))
+        steps = each.groupBy("fork", "subword").agg(F.sum("count").alias("count"))
+        by_subword = F.map_from_entries(F.collect_list(F.struct("subword", "count")))
+        totals = F.sum("count").alias("fork_count"), by_subword.alias("step_counts")
+        # Most forks have one step, which is smaller in a shuffle than a list of one.
+        return cls(lexicon, write_out(steps.repartition("fork").groupBy("fork").agg(*totals)))
 
     def with_log_share(self, words: DataFrame) -> DataFrame:
         """Add `log_share`, the sum of the natural logs of the `subwords`' shares of their class."""
@@ -49,26 +51,29 @@ class Spelling:
         # Steps carry a number, as a long word would otherwise be copied once for each subword.
         numbered = write_out(words.withColumn("word_no", F.monotonically_increasing_id()))
 
-        own = F.zeroifnull(F.col("step_count") - DISCOUNT)
-        dealt = DISCOUNT * F.col("ways") * F.exp("overall")
+        own = F.zeroifnull(F.try_element_at("step_counts", "subword") - DISCOUNT)
+        dealt = DISCOUNT * F.size("step_counts") * F.exp("overall")
         log_share = F.coalesce(F.log((own + dealt) / F.col("fork_count")), "overall")
         inner = (
             _steps(numbered.select("subwords", "word_no"), self.lexicon)
-            .join(self.steps.hint("merge"), ["fork", "subword"], "left")
             .join(self.forks.hint("merge"), "fork", "left")
             .join(overall, "subword")
             .groupBy("word_no")
             .agg(F.sum(log_share).alias("inner"))
         )
+        # The first subword is looked up before the shuffle, which then needs none of the others.
         return (
-            numbered.join(inner.hint("merge"), "word_no", "left")
-            .join(overall, F.col("subwords")[0] == F.col("subword"))
+            numbered.join(overall, F.col("subwords")[0] == F.col("subword"))
+            .join(inner.hint("merge"), "word_no", "left")
             .select(*words.columns, (F.col("overall") + F.zeroifnull("inner")).alias("log_share"))
         )
 
 
 def _steps(words: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """In place of `subwords`, a row for each `subword` but the first, with its hashed `fork`."""
+    """In place of `subwords`, a row for each `subword` but the first, with its hashed `fork`.
+
+    A subword that is alone in its class gets none, as its share is 1 after any beginning.
+    """
     ship_package(words.sparkSession)
     classes = words.sparkSession.sparkContext.broadcast(lexicon.classes)
 
@@ -85,11 +90,11 @@ def _steps(words: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _forks(pieces: pa.ListArray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the subwords lie that don't open their word, and the fork of each."""
+    """Where the subwords lie that share a class and don't open their word, and their forks."""
     ids = pieces.flatten().to_numpy()
     starts = np.repeat(pieces.offsets.to_numpy()[:-1], pieces.value_lengths().to_numpy())
     places = np.arange(len(ids)) - starts
-    inner = np.flatnonzero(places)
+    inner = np.flatnonzero((places > 0) & (np.bincount(classes) > 1)[classes[ids]])
     terms = _scattered((places + 1 << 32) + ids)
     before = np.cumsum(terms) - terms
     beginnings = before[inner] - before[starts[inner]]

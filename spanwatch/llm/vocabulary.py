@@ -65,7 +65,8 @@ def rare_shares(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The `log_share` of each distinct `word` that `encode_documents` listed as rare."""
     words = encoded.select(F.explode("rare").alias("word")).distinct()
     spelled = _with_subwords(words, vocabulary.ranks_file)
-    return vocabulary.spelling.with_log_share(spelled).drop("subwords")
+    # Written out, so that Spark can release the shuffles behind it while the texts are scored.
+    return write_out(vocabulary.spelling.with_log_share(spelled).drop("subwords"))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

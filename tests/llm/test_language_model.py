@@ -162,6 +162,28 @@ def test_a_task_needs_only_one_python_process(spark, monkeypatch, capsys):
     assert {tuple(steps) for steps in python_steps if steps} == {("MapInArrow",)}
 
 
+def test_shares_take_one_join_on_counts_and_shuffle_no_subword_lists(spark, network, capsys):
+    words = frame(spark, [([3, 4, 5], 9), ([3, 4, 7], 1)], "subwords array<int>, count long")
+
+    Spelling.of(network.lexicon, words).with_log_share(words).drop("subwords").explain("formatted")
+
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"hashpartitioning\(fork#", plan)) == 2
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("subwords#" in columns for columns in shuffled)
+
+
+def test_a_subword_alone_in_its_class_needs_no_counts(spark):
+    lexicon = attention.Lexicon(np.arange(4), np.array([0, 1, 2, 2]), np.log([1, 1, 0.5, 0.5]))
+    words = frame(spark, [([0, 1, 1, 2], 3)], "subwords array<int>, count long")
+
+    spelling = Spelling.of(lexicon, words)
+
+    assert spelling.forks.count() == 1
+    logs = log_shares_of(spark, spelling, [[0, 1, 1], [0, 1, 1, 2], [0, 1, 1, 3], [0, 1, 2]])
+    assert np.exp(logs) == pytest.approx([1, 0.875, 0.125, 0.5])
+
+
 def sentences(seed: int) -> str:
     """Made-up text in which a sentence's last word follows from its first."""
     pairs = [("red", "cat"), ("blue", "dog"), ("green", "fish"), ("black", "bird")]
