@@ -135,12 +135,11 @@ def _boost_packed(
     examples: DataFrame, conditions: Sequence[Column], settings: Settings
 ) -> list[GBTClassificationModel | None]:
     spark = examples.sparkSession
-    arrays = _weighted(examples, settings).withColumn("_inputs", vector_to_array(F.col("_inputs")))
 
     def model_of(grown: large_fits.Fit | None) -> GBTClassificationModel | None:
         return grown and _for_scoring(as_mllib_model(spark, grown, _estimator(settings)))
 
-    fits = large_fits.boost_together(arrays, conditions, **asdict(settings))
+    fits = large_fits.boost_together(_weighted(examples, settings), conditions, **asdict(settings))
     return map_concurrently(spark, model_of, fits)
 
 

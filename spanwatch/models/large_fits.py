@@ -1,8 +1,8 @@
 """Grow MLlib's boosted trees on large tables, with cheaper passes that several fits share.
 
-The rows stay on the executors, in blocks of one byte per value. For each level of a tree, one job
-sums them by fit, node, input and bin, and the driver picks the splits from these sums. Only the
-lighter child of a split is summed, as the other is the rest of its parent.
+The rows stay on the executors, in blocks of two bytes per pair of inputs. For each level of a tree,
+one job sums them by fit, node, input and bin, and the driver picks the splits from these sums. Only
+the lighter child of a split is summed, as the other is the rest of its parent.
 """
 
 import math
@@ -25,7 +25,8 @@ MAX_DEPTH = 8
 _BLOCK_ROWS = 100_000
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 50_000, 2_000_000
 # Applying a few trees again in every pass costs less than caching the blocks anew for each.
-_ROUNDS_PER_CACHE = 10
+# In well-filled tasks the rows cost more than the extra job, so their blocks are cached sooner.
+_ROUNDS_PER_CACHE, _ROUNDS_PER_FILLED_CACHE = 10, 4
 _TASKS_MERGED_AT_ONCE = 100
 _MIN_GAIN = 1e-12
 _ALL_LEFT = 255
@@ -63,34 +64,46 @@ class _Lookup(NamedTuple):
     last_bins: np.ndarray
     values: np.ndarray
 
-    def nodes(self, bins: np.ndarray) -> np.ndarray:
+    def nodes(self, block: "_Block") -> np.ndarray:
         """The node that each row reaches. Comparing whole columns beats following each row."""
-
-        def below(node: int, width: int) -> np.ndarray:
-            goes_right = (bins[self.inputs[node]] > self.last_bins[node]).view(np.uint8)
-            if width == 2:
-                return goes_right
-            left, right = below(2 * node + 1, width // 2), below(2 * node + 2, width // 2)
-            return left + goes_right * (right + width // 2 - left)
-
         width = len(self.values)
-        return below(0, width) if width > 1 else np.zeros(bins.shape[1], np.uint8)
+        return self._below(block, 0, width) if width > 1 else np.zeros_like(block.labels)
+
+    def _below(self, block: "_Block", node: int, width: int) -> np.ndarray:
+        goes_right = block.exceeds(self.inputs.item(node), self.last_bins.item(node)).view(np.uint8)
+        if width == 2:
+            return goes_right
+        left, right = (self._below(block, 2 * node + side, width // 2) for side in (1, 2))
+        right += width // 2
+        right *= goes_right
+        return np.maximum(left, right, out=left)
 
 
 class _Block(NamedTuple):
-    """Some rows of one fit. `bins` has a line for each input and a last one with the labels."""
+    """Some rows of one fit. A line of `cells` has two inputs' bins, the second in the low `bits`.
+
+    The two share a table of all their pairs of bins, which halves the gathering and the sums.
+    """
 
     fit_no: int
-    bins: np.ndarray
+    bits: int
+    cells: np.ndarray
+    labels: np.ndarray
     margins: np.ndarray
 
+    def exceeds(self, input_no: int, last_bin: int) -> np.ndarray:
+        """Whether each row's bin of that input lies above `last_bin`."""
+        line, low = self.cells[input_no // 2], 2**self.bits - 1
+        return (line & low) > last_bin if input_no % 2 else line > (last_bin << self.bits | low)
+
     def only(self, rows: np.ndarray) -> "_Block":
-        return _Block(self.fit_no, self.bins.take(rows, axis=1), self.margins.take(rows))
+        columns = self.cells, self.labels, self.margins
+        return _Block(self.fit_no, self.bits, *[c.take(rows, -1, mode="wrap") for c in columns])
 
     def after(self, rounds: Sequence[list[_Lookup]]) -> "_Block":
         """The block with the trees of these rounds added to its margins."""
         own = [trees[self.fit_no] for trees in rounds]
-        steps = (tree.values.take(tree.nodes(self.bins)) for tree in own)
+        steps = (tree.values.take(tree.nodes(self)) for tree in own)
         return self._replace(margins=sum(steps, self.margins))
 
 
@@ -104,7 +117,7 @@ def boost_together(
 ) -> list[Fit | None]:
     """One fit per condition on all the rows that meet it; None if there are none.
 
-    The `examples` have an array of `_inputs`, the label and its `_weight`.
+    The `examples` have a vector of `_inputs`, the label and its `_weight`.
     """
     spark = examples.sparkSession
     weights = [F.when(condition, F.col("_weight")) for condition in conditions]
@@ -120,11 +133,14 @@ def boost_together(
     packed = packed_rows(examples, [conditions[no] for no in filled], row_counts, borders, tasks)
     bin_count = 1 + max(len(of_input) for of_fit in borders for of_input in of_fit)
 
-    blocks = packed.rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = packed.rdd.mapPartitions(partial(_blocks, bin_count))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    well_filled = 2 * sum(row_counts) >= tasks * _MOST_TASK_ROWS
+    rounds_per_cache = _ROUNDS_PER_FILLED_CACHE if well_filled else _ROUNDS_PER_CACHE
     grown, recent = [], []
     try:
         for round_no in range(rounds):
-            if len(recent) == _ROUNDS_PER_CACHE:
+            if len(recent) == rounds_per_cache:
                 blocks, recent = _cached_after(blocks, recent), []
             sum_level = partial(_sum_level, recent, round_no == 0, positive_weight, bin_count)
             trees = [_stump(max_depth, learning_rate if round_no else 1.0) for _ in filled]
@@ -143,12 +159,18 @@ def _task_count(row_count: int, cores: int) -> int:
     return min(cores * waves, math.ceil(row_count / _FEWEST_TASK_ROWS))
 
 
-def _blocks(runs: Iterable[Row]) -> Iterator[_Block]:
+def _bits(bin_count: int) -> int:
+    return (bin_count - 1).bit_length()
+
+
+def _blocks(bin_count: int, runs: Iterable[Row]) -> Iterator[_Block]:
+    bits = _bits(bin_count)
     for fit_no, own in groupby(sorted(runs), lambda run: run.fit_no):
         rows = np.frombuffer(b"".join(run.packed for run in own), np.uint8)
         rows = rows.reshape(-1, len(MODEL_INPUTS) + 1)
         for part in np.array_split(rows, math.ceil(len(rows) / _BLOCK_ROWS)):
-            yield _Block(fit_no, part.T.copy(), np.zeros(len(part)))
+            cells = part[:, :-1:2].astype(np.uint16) << bits | part[:, 1::2]
+            yield _Block(fit_no, bits, cells.T.copy(), part[:, -1].copy(), np.zeros(len(part)))
 
 
 def _cached_after(blocks: RDD, rounds: Sequence[list[_Lookup]]) -> RDD:
@@ -200,31 +222,34 @@ def _sum_level(
     blocks: Iterable[_Block],
 ) -> dict[int, np.ndarray]:
     """Per fit, the loads of the rows in the wanted nodes, shaped (parent, input, bin)."""
-    sums, inputs = {}, len(MODEL_INPUTS)
+    sums, inputs, pair_count = {}, len(MODEL_INPUTS), bin_count << _bits(bin_count)
     for fit_no, own in groupby(blocks, lambda block: block.fit_no):
         level = levels[fit_no]
         parents = math.ceil(len(level.values) / 2)
-        # Two inputs share a table of all their pairs of bins, which halves the scattered sums.
-        pairs = np.zeros((math.ceil(inputs / 2), parents * bin_count**2), complex)
+        pairs = np.zeros((math.ceil(inputs / 2), parents * pair_count), complex)
         cell_type = np.min_scalar_type(pairs.shape[1])
         for block in own:
-            nodes = level.nodes(block.bins)
+            nodes = level.nodes(block)
             if len(level.values) > 1:
                 rows = np.flatnonzero(level.values.take(nodes))
                 block, nodes = block.only(rows), nodes.take(rows)
-            _, bins, margins = block.after(recent)
-            signs = 2.0 * bins[-1] - 1
-            targets = signs if is_first else 2 * (signs - np.tanh(margins))
-            loads = (targets + 1j) * np.where(bins[-1], float(positive_weight), 1.0)
-            starts = (nodes // 2).astype(cell_type) * bin_count
-            for table, one, other in zip(pairs, bins[::2], bins[1::2]):
-                np.add.at(table, ((starts + one) * bin_count + other).astype(np.intp), loads)
-        pairs = pairs.reshape(-1, parents, bin_count, bin_count)
+            loads = _loads(block.after(recent), is_first, positive_weight)
+            starts = (nodes // 2).astype(cell_type) * pair_count
+            for table, cells in zip(pairs, block.cells):
+                np.add.at(table, (cells + starts if parents > 1 else cells).astype(np.intp), loads)
+        pairs = pairs.reshape(len(pairs), parents, bin_count, -1)[..., :bin_count]
         by_input = np.stack([pairs.sum(axis=3), pairs.sum(axis=2)], axis=1)
         sums[fit_no] = by_input.reshape(-1, parents, bin_count)[:inputs].swapaxes(0, 1)
     return sums
 
 
+def _loads(block: _Block, is_first: bool, positive_weight: float) -> np.ndarray:
+    signs, loads = 2.0 * block.labels - 1, np.array([1j, 1j * positive_weight]).take(block.labels)
+    targets = signs if is_first else 2 * (signs - np.tanh(block.margins))
+    np.multiply(targets, loads.imag, out=loads.real)
+    return loads
+
+
 def _split(tree: Tree, sums: np.ndarray) -> np.ndarray:
     """Split the nodes of a level where the variance falls most; mark the lighter child of each."""
     nodes, bin_count = np.arange(len(sums)), sums.shape[2]
