@@ -138,8 +138,10 @@ def _fit(rows: DataFrame, seed: int, settings: Settings) -> GBTClassificationMod
 
 
 def _score_all(model: GBTClassificationModel | None, rows: DataFrame, seed: int) -> DataFrame:
+    """Test rows are scored at once, as several reports read them; the others when they are read."""
     scored = classifier.score(model, with_random_subset(rows, seed))
-    return materialize(scored.select(*_ROW_COLUMNS, "probability", "prediction"))
+    scored = scored.select(*_ROW_COLUMNS, "probability", "prediction")
+    return materialize(scored.where("subset = 'test'")).union(scored.where("subset = 'train'"))
 
 
 def _test_figures() -> list[Column]:
