@@ -78,7 +78,8 @@ def write_out(rows: DataFrame) -> DataFrame:
     until planning stalls. Files have their real size.
     """
     folder = f"{shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    # The files stay on disk through all later steps, and the default codec barely shrinks ids.
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

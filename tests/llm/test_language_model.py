@@ -4,6 +4,8 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -220,6 +222,19 @@ def test_baseline_equals_a_plain_count(spark, broadcast_words):
         assert row.train_tokens == plain.total() and -math.inf < row.score < 0
 
 
+def test_encoded_texts_take_less_disk_than_under_the_default_codec(spark, tmp_path):
+    docs = documents(spark, [(no, prose(no, 5000)) for no in range(20)]).coalesce(1)
+    known = vocabulary.fit_vocabulary(vocabulary.count_words(docs))
+    encoded = vocabulary.encode_documents(docs, known)
+    copy = str(tmp_path / "copy")
+    encoded.write.parquet(copy)
+    stored, by_default = (
+        sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles())
+        for rows in (encoded, spark.read.parquet(copy))
+    )
+    assert stored < 0.85 * by_default
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     nothing = documents(spark, [])
     assert trained_scores(nothing, nothing).collect() == []
