@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwatch.functions.times import QUARTER_HOURS, TimeGrid, epoch_micros, feed_time
-from spanwatch.operators.rows import first_per_key, spread, with_computed
+from spanwatch.operators.rows import first_per_key, spread, top_per_group, with_computed
 
 MEASURES = ["latitude", "longitude", "length", "width", "ship_type", "ship_heading", "ship_speed"]
 MAX_AGE = timedelta(minutes=30)
@@ -47,9 +47,14 @@ def track_points(positions: DataFrame) -> DataFrame:
 
 
 def first_in_slot(observed: DataFrame, grid: TimeGrid = QUARTER_HOURS) -> DataFrame:
-    """Each ship's earliest observation in every `slot` in which it has one."""
+    """Each ship's earliest observation in every `slot` in which it has one.
+
+    Most slots hold one or two rows, and ranking those is cheaper than folding them as structs.
+    """
+    key, order = ["ship_id", "slot"], [F.col("observed_at"), F.col("precedence")]
     slotted = observed.withColumn("slot", grid.floor(F.col("observed_at")))
-    return first_per_key(slotted, ["ship_id", "slot"], F.struct("observed_at", "precedence"))
+    others = [name for name in slotted.columns if name not in key]
+    return top_per_group(slotted, key, order, 1).select(*key, *others)
 
 
 def spans_back_to_previous(firsts: DataFrame) -> DataFrame:

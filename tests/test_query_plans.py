@@ -63,3 +63,9 @@ def test_zones_beyond_the_size_limit_are_not_broadcast(spark, awkward_dir, plan_
     assert "_edges" in broadcast_columns(spatial.BROADCAST_BYTES)
     hot_cell_list = {"_cell_size", "_cell_row", "_cell_column", "_salts"}
     assert broadcast_columns(100) == hot_cell_list
+
+
+def test_observations_are_ranked_before_the_shuffle_and_not_folded(spark, awkward_dir, plan_of):
+    plan = plan_of(feature_rows(*feature_inputs(spark, awkward_dir)))
+    assert "row_number(), 1, Partial" in plan
+    assert "SortAggregate" not in plan
