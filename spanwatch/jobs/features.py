@@ -10,7 +10,7 @@ from spanwatch.functions.times import QUARTER_HOURS
 from spanwatch.jobs.events import events_in_scope, read_answers
 from spanwatch.operators import features, folding, labels, pushes
 from spanwatch.schemas import FEATURE_ROW, LABEL
-from spanwatch.session import cached
+from spanwatch.session import cached, materialize
 from spanwatch.sources import messages
 from spanwatch.sources.bridge_states import ALL_EVENTS, EventScope, utc_events
 from spanwatch.storage.table import Table
@@ -66,7 +66,7 @@ def reprocess_raw_feeds(
     scope: EventScope = ALL_EVENTS,
 ) -> None:
     """Build the feature table in one batch from what the collector would make of the messages."""
-    answered = events_in_scope(warehouse, read_answers(warehouse, feeds), scope)
+    answered = events_in_scope(warehouse, materialize(read_answers(warehouse, feeds)), scope)
     events = utc_events(state_changes, scope.zone).unionByName(answered)
     with cached(messages.parse_messages(raw_messages)) as parsed:
         warehouse.table(UNREADABLE_MESSAGES).insert_missing(messages.unreadable(parsed))
