@@ -4,7 +4,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ def bin_borders(examples: DataFrame, row_count: int, weight: float) -> list[np.n
     rows = examples.select("_inputs", "_weight")._jdf
     drawn = rows.javaRDD().sample(False, share, _BORDER_SEED)
     drawn = DataFrame(rows.sparkSession().createDataFrame(drawn, rows.schema()), spark)
-    sample = _as_arrays(drawn).toArrow()
+    sample = drawn.toArrow()
     inputs, weights = _matrix(sample["_inputs"].combine_chunks()), sample["_weight"].to_numpy()
     return [_borders(values, weights, share * weight) for values in inputs.T]
 
@@ -56,15 +55,11 @@ def packed_rows(
                     yield pa.record_batch({"task": owners, "fit_no": numbers, "packed": runs})
 
     fits = F.array(*[condition.eqNullSafe(True) for condition in conditions]).alias("fits")
-    marked = _as_arrays(examples.select("_inputs", LABEL, fits))
+    marked = examples.select("_inputs", LABEL, fits)
     runs = marked.mapInArrow(pack, "task int, fit_no long, packed binary")
     return runs.repartitionById(tasks, "task").drop("task")
 
 
-def _as_arrays(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("_inputs", vector_to_array(F.col("_inputs")))
-
-
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 

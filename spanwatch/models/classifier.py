@@ -66,11 +66,12 @@ def fit_each(
     thinly = min(math.ceil(row_count / _THIN_PARTITION_ROWS), _THIN_PARTITIONS)
     partitions = max(math.ceil(row_count / _FULL_PARTITION_ROWS), thinly, 2)
     laid_out = rows.repartition(partitions, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
-    examples = materialize(_examples(laid_out))
     if row_count >= LARGE_TABLE_ROWS and settings.max_depth <= large_fits.MAX_DEPTH:
+        arrays = materialize(laid_out.select(*SLOT_KEY, input_array().alias("_inputs"), LABEL))
         starts = range(0, len(conditions), _FITS_PER_PASS)
         groups = [conditions[start : start + _FITS_PER_PASS] for start in starts]
-        return [model for group in groups for model in _boost_packed(examples, group, settings)]
+        return [model for group in groups for model in _boost_packed(arrays, group, settings)]
+    examples = materialize(_examples(laid_out))
 
     def fit_where(condition: Column) -> GBTClassificationModel | None:
         chosen = examples.where(condition)
