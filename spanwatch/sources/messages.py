@@ -138,11 +138,21 @@ def _parts(message: Column, with_bodies: bool) -> Column:
     parts = [message["MessageType"].alias("message_type"), message["MetaData"].alias("_meta")]
     if with_bodies:
         bodies = message["Message"]
-        kind = F.coalesce(*[F.when(F.map_contains_key(bodies, kind), kind) for kind in BODY_FIELDS])
+        kind = _leading_kind(bodies)
         parts += [kind.alias("_kind"), F.try_element_at(bodies, kind).alias("_body")]
     return F.when(message["MessageType"].isNotNull(), F.struct(*parts))
 
 
+def _leading_kind(bodies: Column) -> Column:
+    """The first of `BODY_FIELDS` that is a key of `bodies`; null if none is.
+
+    The keys are ranked, since inside a lambda every hit of `map_contains_key` costs an exception.
+    """
+    places = [F.lit(part) for place, kind in enumerate(BODY_FIELDS) for part in (kind, place)]
+    ranks = F.transform(F.map_keys(bodies), lambda kind: F.create_map(*places)[kind])
+    return F.get(F.lit(list(BODY_FIELDS)), F.array_min(ranks))
+
+
 def _header_values() -> dict[str, Column]:
     return {
         "ship_id": F.col("_meta.MMSI"),
