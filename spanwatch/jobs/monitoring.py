@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from spanwatch.models.registry import SavedModel
 from spanwatch.operators import monitor
-from spanwatch.schemas import DOUBLE, INT, MONITOR_ENTRY, schema_of
+from spanwatch.operators.joins import lookup_join
+from spanwatch.schemas import DOUBLE, INT, MONITOR_ENTRY, SLOT_KEY, schema_of
 from spanwatch.session import materialize, small_frame
+from spanwatch.storage.table import Table
 from spanwatch.storage.warehouse import FEATURES, MONITOR, Warehouse
 
 _MODEL_IN_USE = schema_of(model_version=INT, saved_accuracy=DOUBLE)
@@ -17,9 +19,7 @@ def score_latest(warehouse: Warehouse, model: SavedModel) -> DataFrame:
 
     The returned entries also have their `probability`.
     """
-    features = warehouse.table(FEATURES)
-    newest = features.read().groupBy("bridge_id").agg(F.max("time").alias("time"))
-    frames = materialize(monitor.latest_frames(features.read_near(newest)))
+    frames = materialize(monitor.latest_frames(_newest_rows(warehouse.table(FEATURES))))
     forecast = monitor.state_text(F.col("prediction") == 1)
     scored = model.score(frames).withColumn("prediction", forecast)
     entries = scored.select(*MONITOR_ENTRY, "probability")
@@ -43,3 +43,14 @@ def settle_outcomes(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     entries = materialize(monitor.settled_outcomes(table.read(), events))
     table.upsert(entries.where("was_changed"))
     return entries
+
+
+def _newest_rows(features: Table) -> DataFrame:
+    """Each bridge's newest row, picked by its key so that no other wide row is sorted.
+
+    Choosing days is not enough: a bridge that fell quiet brings in the whole of its last day.
+    """
+    newest = materialize(features.read().groupBy("bridge_id").agg(F.max("time").alias("time")))
+    key = F.struct(*SLOT_KEY).alias("_key")
+    nearby = features.read_near(newest).select("*", key)
+    return lookup_join(nearby, newest.select(key), ["_key"], SLOT_KEY, "left_semi").drop("_key")
