@@ -4,6 +4,7 @@ An instant is always a TIMESTAMP_NTZ that holds UTC. Nothing here depends on the
 session or of the machine.
 """
 
+import re
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,6 +17,7 @@ CIVIL_BRIDGE_ZONE = "Europe/Stockholm"
 
 _CLOCK = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _OFFSET = r"[+-](?:[01]\d|2[0-3])[0-5]\d"
+_FIXED_ZONE = r"[+-](?:0[0-9]|1[0-7]):[0-5][0-9]"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _BEFORE_ANY_INSTANT = timedelta(days=10_000_000)
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
@@ -24,13 +26,13 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 def feed_time(text: Column) -> Column:
     """Read `2024-03-27 09:41:07.120456789 +0000 UTC`, cut to microseconds; else null."""
     readable = text.rlike(rf"\A{_CLOCK}(?:\.\d{{1,9}})? {_OFFSET} UTC\z")
-    return F.when(readable, _to_utc(text, F.substring(text, -9, 5)))
+    return F.when(readable, _to_utc(text, suffix=" UTC"))
 
 
 def monitor_time(text: Column) -> Column:
     """Read `2024-03-27 09:45:00.000000 +0000`; null for any other text."""
     readable = text.rlike(rf"\A{_CLOCK}\.\d{{6}} {_OFFSET}\z")
-    return F.when(readable, _to_utc(text, F.substring(text, -5, 5)))
+    return F.when(readable, _to_utc(text))
 
 
 def wall_time(text: Column, zone: str) -> Column:
@@ -39,6 +41,9 @@ def wall_time(text: Column, zone: str) -> Column:
     A time that summer time skips moves forward by the gap. One that it repeats means the first.
     """
     clock = F.when(text.rlike(rf"\A{_CLOCK}\z"), text.try_cast("timestamp_ntz"))
+    # A conversion looks both zones up again for every row, which a fixed offset doesn't need.
+    if re.fullmatch(_FIXED_ZONE, zone):
+        return clock - F.expr(f"INTERVAL '{zone}' HOUR TO MINUTE")
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), clock)
 
 
@@ -47,11 +52,12 @@ def written_date(text: Column) -> Column:
     return F.substring(text, 1, 10).try_cast("date")
 
 
-def _to_utc(text: Column, offset: Column) -> Column:
+def _to_utc(text: Column, suffix: str = "") -> Column:
     clock = F.substring_index(text, " ", 2).try_cast("timestamp_ntz")
-    hours_and_minutes = offset.try_cast("int")
+    hours_and_minutes = F.substring(text, -5 - len(suffix), 5).try_cast("int")
     minutes = _divide(hours_and_minutes, F.lit(100)) * 60 + hours_and_minutes % 100
-    return F.when(offset == "+0000", clock).otherwise(clock - F.expr("INTERVAL 1 MINUTE") * minutes)
+    is_utc = text.endswith(f"+0000{suffix}")
+    return F.when(is_utc, clock).otherwise(clock - F.expr("INTERVAL 1 MINUTE") * minutes)
 
 
 def monitor_text(instant: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spanwatch.session import shuffle_partitions
 
 _LONGEST_ARRAY = 4096
+_STARTS_DEALT_TOGETHER = 128
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -26,6 +27,7 @@ def spread(
 
     Numbers are generated in stretches, so a range of any length needs little memory. Where ranges
     may be long, `deal_by` names columns by which the stretches are first dealt out over all tasks.
+    Those that start close together share a task, so sums by number shrink before their shuffle.
     """
     stretch, end = F.col("_stretch"), F.col("_last")
     stretches = (
@@ -34,7 +36,8 @@ def spread(
         .withColumn("_stretch", F.explode(F.sequence("_first", end, F.lit(_LONGEST_ARRAY))))
     )
     if deal_by:
-        stretches = stretches.repartition(shuffle_partitions(rows.sparkSession), *deal_by, stretch)
+        nearby = F.floor(stretch / _STARTS_DEALT_TOGETHER)
+        stretches = stretches.repartition(shuffle_partitions(rows.sparkSession), *deal_by, nearby)
     numbers = F.sequence(stretch, F.least(stretch + (_LONGEST_ARRAY - 1), end))
     return stretches.withColumn(name, F.explode(numbers)).drop("_first", "_last", "_stretch")
 

@@ -13,23 +13,31 @@ from pyspark.sql import functions as F
 from spanwatch.functions import geometry
 from spanwatch.functions.geometry import Point
 from spanwatch.operators.joins import BROADCAST_BYTES, salted_join
+from spanwatch.session import materialize
 
 CELL_DEGREES = (0.0625, 1.0, 16.0, 256.0)
 _CELLS_ACROSS = 16
 _GRID_LIMIT_DEGREES = 1024.0
 _ENTRY_BYTES = 128
 _EDGE_BYTES = 64
-_CELL = ["_cell_size", "_cell_row", "_cell_column"]
+# A sort is fastest where its first column decides, and most rows have the same cell size.
+_CELL = ["_cell_column", "_cell_row", "_cell_size"]
 _BOX = ["_south", "_north", "_west", "_east"]
 
 
 def in_zones(
-    positions: DataFrame, bridges: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+    positions: DataFrame,
+    bridges: DataFrame,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    compute_once: bool = False,
 ) -> DataFrame:
     """One row per position and bridge whose zone strictly contains it.
 
     Adds `bridge_id`, `bridge_latitude` and `bridge_longitude`. The zone is a flat polygon under
     the even-odd rule; one with a missing coordinate or under three vertices contains nothing.
+
+    Zones that are too many to broadcast take two passes over the positions. With `compute_once`,
+    the positions are then stored in between, which pays if they are more than a table scan.
     """
     polygons = bridges.where(
         (F.size("vertices") >= 3)
@@ -43,7 +51,7 @@ def in_zones(
         geometry.polygon_edges("vertices").alias("_edges"),
     ).withColumn("_edges", F.filter("_edges", _can_meet_ray_from_cell))
     entry_bytes = F.size("_edges") * _EDGE_BYTES + _ENTRY_BYTES
-    candidates = _join_on_cells(positions, cells, entry_bytes, broadcast_bytes)
+    candidates = _join_on_cells(positions, cells, entry_bytes, broadcast_bytes, compute_once)
     inside = geometry.strictly_inside("_edges", "longitude", "latitude")
     return candidates.where(inside).drop("_edges")
 
@@ -121,7 +129,11 @@ def _covered_cells(bridges: DataFrame, low: Point, high: Point, *extras: Column)
 
 
 def _join_on_cells(
-    positions: DataFrame, cells: DataFrame, entry_bytes: Column, broadcast_bytes: int
+    positions: DataFrame,
+    cells: DataFrame,
+    entry_bytes: Column,
+    broadcast_bytes: int,
+    compute_once: bool = False,
 ) -> DataFrame:
     """Pair positions with the boxes that hold them.
 
@@ -130,6 +142,9 @@ def _join_on_cells(
     """
     bytes_by_grid = dict(cells.groupBy("_cell_size").agg(F.sum(entry_bytes)).collect())
     grids_in_use = sorted(bytes_by_grid) or [CELL_DEGREES[0]]
+    is_small = sum(bytes_by_grid.values()) <= broadcast_bytes
+    if compute_once and not is_small:
+        positions = materialize(positions)
     point = Point.named()
     located = (
         positions.where(point.is_present())
@@ -137,7 +152,7 @@ def _join_on_cells(
         .withColumn("_cell_row", _cell_number(point.latitude))
         .withColumn("_cell_column", _cell_number(point.longitude))
     )
-    if sum(bytes_by_grid.values()) <= broadcast_bytes:
+    if is_small:
         paired = located.join(F.broadcast(cells), _CELL)
     else:
         paired = salted_join(located, cells, _CELL, spread_by=positions.columns)

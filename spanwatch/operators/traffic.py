@@ -37,7 +37,7 @@ def contributions(
     for size in SIZES:
         amounts[f"{size}_sum"] = F.zeroifnull(size)
         amounts[f"{size}_count"] = F.col(size).isNotNull()
-    matched = in_zones(spans, bridges)
+    matched = in_zones(spans, bridges, compute_once=True)
     counted = matched.withColumns({name: amounts[name].cast("int") for name in TOTALS})
     return slots_of(counted, "bridge_id")
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from spanwatch.functions import times
@@ -65,3 +66,15 @@ def test_grid_rounds_down_and_up_also_before_1970(spark):
         return F.array(grid.round_down(instant), grid.start(grid.ceil(instant)))
 
     assert_maps(spark, both_ways, expected, TIME)
+
+
+@pytest.mark.parametrize("zone", ["-01:00", "-00:30", "+00:00", "+05:45", "-17:59"])
+def test_a_fixed_offset_needs_no_zone_lookup(spark, monkeypatch, zone):
+    texts = ["2024-03-31 02:30:00", "2024-02-29 23:59:59", "1582-10-10 00:00:00"]
+    given = small_frame(spark, [(text,) for text in texts], schema_of(value=TEXT))
+    converted = F.convert_timezone(F.lit(zone), F.lit("UTC"), given.value.cast(TIME))
+    expected = dict(given.select("value", converted).collect())
+    monkeypatch.setattr(F, "convert_timezone", None)
+
+    unreadable = {"2023-02-29 00:00:00": None, None: None}
+    assert_maps(spark, lambda text: times.wall_time(text, zone), expected | unreadable)
