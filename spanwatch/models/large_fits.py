@@ -5,9 +5,10 @@ one job sums them by fit, node, input and bin, and the driver picks the splits f
 the lighter child of a split is summed, as the other is the rest of its parent.
 """
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -213,6 +214,17 @@ def _added(some: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int
     return some | {no: some[no] + sums if no in some else sums for no, sums in more.items()}
 
 
+@cache
+def _freeze_imports() -> None:
+    """Once per Python worker, exempt what it has loaded so far from garbage collection.
+
+    PySpark collects garbage after every task. In the hundreds of short passes of a fit, walking
+    through the imported modules each time would cost as much as summing the rows.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _sum_level(
     recent: Sequence[list[_Lookup]],
     is_first: bool,
@@ -222,6 +234,7 @@ def _sum_level(
     blocks: Iterable[_Block],
 ) -> dict[int, np.ndarray]:
     """Per fit, the loads of the rows in the wanted nodes, shaped (parent, input, bin)."""
+    _freeze_imports()
     sums, inputs, pair_count = {}, len(MODEL_INPUTS), bin_count << _bits(bin_count)
     for fit_no, own in groupby(blocks, lambda block: block.fit_no):
         level = levels[fit_no]
